@@ -11,6 +11,8 @@ from skyledger.operators.ordering import sorted_report
 from skyledger.places import located
 from skyledger.weather import DAILY_VALUES, DAY_KEY, TEMPERATURE
 
+WET_DAY_MM = 1
+
 # Per category: the measure, the condition for taking part, and whether greater values lead.
 LEADER_CATEGORIES = {
     "hottest": ("max_temp_c", TEMPERATURE.holds, True),
@@ -21,9 +23,12 @@ LEADER_CATEGORIES = {
 
 _BY_DAY = "PARTITION BY city ORDER BY obs_date"
 
+# The same for all of a city's rows that lie on consecutive dates.
+_STREAK = f"obs_date - row_number() OVER ({_BY_DAY})"
+
 
 def write_report(serving: DataFrame, path: str) -> DataFrame:
-    """Write the history with line numbers to a new folder whose files follow city and date order."""
+    """Write the numbered history to a new folder whose files follow city and date order."""
     report = sorted_report(serving.select(*DAY_KEY, *DAILY_VALUES), DAY_KEY, "line_no")
     report.write.parquet(path)
     return serving.sparkSession.read.schema(report.schema).parquet(path)
@@ -42,7 +47,7 @@ def monthly_rollup(serving: DataFrame) -> DataFrame:
         min_temp_c=f"min({TEMPERATURE.keep('min_temp_c')})",
         max_temp_c=f"max({TEMPERATURE.keep('max_temp_c')})",
         total_precip_mm=f"sum({finite('total_precip_mm')})",
-        wet_days=f"count_if({finite('total_precip_mm')} >= 1)",
+        wet_days=f"count_if({finite('total_precip_mm')} >= {WET_DAY_MM})",
     )
     # The cube multiplies its input by four, so it runs on the months and not on the days.
     return serving.sparkSession.sql(
@@ -67,7 +72,8 @@ def monthly_rollup(serving: DataFrame) -> DataFrame:
 def leaders(serving: DataFrame, count: int = 10) -> DataFrame:
     """Each day's first ``count`` cities in every category. Ties go to the name that sorts first."""
     entries = ", ".join(
-        f"'{category}', IF({takes_part(measure)}, {measure}, NULL), {'-' if descending else ''}{measure}"
+        f"'{category}', IF({takes_part(measure)}, {measure}, NULL),"
+        f" {'-' if descending else ''}{measure}"
         for category, (measure, takes_part, descending) in LEADER_CATEGORIES.items()
     )
     stacked = f"stack({len(LEADER_CATEGORIES)}, {entries}) AS (category, measure_value, score)"
@@ -107,7 +113,7 @@ def hot_spells(
     hot_days = (
         ranked.selectExpr("*", f"max({at_place}) OVER (PARTITION BY city) AS threshold_c")
         .where(f"history >= {min_history} AND max_temp_c > threshold_c")
-        .selectExpr("*", f"obs_date - row_number() OVER ({_BY_DAY}) AS wave")
+        .selectExpr("*", f"{_STREAK} AS wave")
     )
     waves = summarize(
         hot_days,
@@ -121,6 +127,31 @@ def hot_spells(
     return waves.where(f"day_count >= {min_length}").drop("wave")
 
 
+def droughts(serving: DataFrame, min_length: int = 10) -> DataFrame:
+    """Runs of consecutive days with under 1 mm of rain. A day without a total ends a run."""
+    dry_days = serving.where(f"total_precip_mm >= 0 AND total_precip_mm < {WET_DAY_MM}")
+    spells = summarize(
+        dry_days.selectExpr("*", f"{_STREAK} AS spell"),
+        ["city", "spell"],
+        start_date="min(obs_date)",
+        end_date="max(obs_date)",
+        day_count="count(*)",
+        total_precip_mm="sum(total_precip_mm)",
+    )
+    return spells.where(f"day_count >= {min_length}").drop("spell")
+
+
+def degree_days(serving: DataFrame, base_c: float = 18) -> DataFrame:
+    """Per city and month, the degrees by which daily means lie below and above ``base_c``."""
+    return summarize(
+        serving.where(TEMPERATURE.holds("avg_temp_c")),
+        ["city", "trunc(obs_date, 'month') AS month_start"],
+        day_count="count(*)",
+        heating_degree_days=f"sum(greatest({base_c} - avg_temp_c, 0))",
+        cooling_degree_days=f"sum(greatest(avg_temp_c - {base_c}, 0))",
+    )
+
+
 def records(serving: DataFrame, min_history: int = 30) -> DataFrame:
     """The days that beat all of a city's earlier highs or lows, with the record that they broke."""
     kinds = "stack(2, 'high', max_temp_c, -max_temp_c, 'low', min_temp_c, min_temp_c)"

@@ -78,6 +78,16 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.hot_spells(table_scan(spark, data_dir, "serving_daily"))
 
 
+def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least ten days without notable rain."""
+    return daily.droughts(table_scan(spark, data_dir, "serving_daily"))
+
+
+def monthly_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heating and cooling degree days per city and month, for estimating energy demand."""
+    return daily.degree_days(table_scan(spark, data_dir, "serving_daily"))
+
+
 def record_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a city set a new record high or low."""
     return daily.records(table_scan(spark, data_dir, "serving_daily"))

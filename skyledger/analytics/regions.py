@@ -33,7 +33,8 @@ def areas(cities: DataFrame, link_km: float = 15) -> DataFrame:
     edges = nearby.links.selectExpr("home AS a", "partner_home AS b")
     placed = materialize(with_component(counted, edges))
     named = summarize(placed, ["component"], area_name="min(city)", area_size="count(*)")
-    return placed.join(materialize(named), "component").select("city", "area_name", "area_size", "links")
+    described = placed.join(materialize(named), "component")
+    return described.select("city", "area_name", "area_size", "links")
 
 
 def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> DataFrame:
@@ -56,7 +57,8 @@ def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> Dat
         first=f"min({micros('obs_time')})",
         last=f"max({micros('obs_time')})",
     )
-    reaching = showers.selectExpr("node", "vertex AS a", "last", "explode(array(hour, hour + 1)) AS hour")
+    same_or_next = "explode(array(hour, hour + 1)) AS hour"
+    reaching = showers.selectExpr("node", "vertex AS a", "last", same_or_next)
     reached = showers.selectExpr("node AS partner", "hour", "vertex AS b", "first")
     edges = (
         reaching.join(nearby.links, "node")

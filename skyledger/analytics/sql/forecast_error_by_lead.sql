@@ -1,5 +1,5 @@
 WITH points AS (
-    SELECT * FROM $response_hours WHERE http_status < 400 AND temperature_c BETWEEN -90 AND 60
+    SELECT * FROM $response_elements WHERE http_status < 400 AND temperature_c BETWEEN -90 AND 60
 ), observations AS (
     SELECT city, obs_time, temperature_c AS observed_c
     FROM points

@@ -90,11 +90,12 @@ def measure_quantiles(landed: DataFrame) -> DataFrame:
             percentile_approx({name}, {levels}, {_QUANTILE_ACCURACY}) AS quantiles)"""
         for name, key in MEASURE_KEYS.items()
     )
-    days = summarize(parse_payload(landed), ["date(landed_at) AS landed_date"], of=f"array({profiles})")
+    days = summarize(
+        parse_payload(landed), ["date(landed_at) AS landed_date"], profiles=f"array({profiles})"
+    )
+    quantiles = (f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES))
     return (
-        days.selectExpr("landed_date", "inline(of)")
+        days.selectExpr("landed_date", "inline(profiles)")
         .where("value_count > 0")
-        .selectExpr(
-            "* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES))
-        )
+        .selectExpr("* EXCEPT (quantiles)", *quantiles)
     )

@@ -1,12 +1,10 @@
 """Reports on whether the layers meet their checks and constraints, and where they do not."""
 
-import sys
 import unicodedata
 from collections.abc import Mapping
 from functools import reduce
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ from skyledger.operators.grouping import summarize
 from skyledger.operators.quality import Check, check_not_null, count_violations, run_checks
 from skyledger.readings import CITY_DAY
 from skyledger.scratch import materialize
+from skyledger.session import ship_with_tasks
 from skyledger.weather import MAX_READINGS_PER_DAY, READING_KEY, VERSION
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,7 +83,11 @@ def constraint_report(
     }
     reports = (
         run_checks(rows, [CITY_LENGTH, *checks]).selectExpr(
-            f"'{name}' AS table_name", "check_name AS rule_name", "observed AS violations", "total", "passed"
+            f"'{name}' AS table_name",
+            "check_name AS rule_name",
+            "observed AS violations",
+            "total",
+            "passed",
         )
         for name, (rows, checks) in rules.items()
     )

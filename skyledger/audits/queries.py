@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.audits import deliveries, payloads, quality, revisions, sensors, volume
 from skyledger.checks import SILVER_CHECKS
+from skyledger.operators.grouping import duplicate_keys
 from skyledger.operators.quality import run_checks
+from skyledger.readings import cast_timestamps
 from skyledger.scratch import work_folder
 from skyledger.sources.cursors import cursor_get
 from skyledger.sources.inputs import table_scan, table_scans
 from skyledger.sources.tables import Table
-from skyledger.weather import LANDING_FEED
+from skyledger.weather import LANDING_FEED, READING_KEY
 
 LAYERS = ("staged_readings", "landed_readings", "silver_readings", "gold_extract", "serving_daily")
 
@@ -31,6 +33,12 @@ def city_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scorecard(table_scan(spark, data_dir, "silver_readings"))
 
 
+def silver_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that make silver fail its uniqueness check, to find the days to backfill."""
+    silver = cast_timestamps(table_scan(spark, data_dir, "silver_readings"))
+    return duplicate_keys(silver, READING_KEY)
+
+
 def overfull_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-days with more than 24 readings, and the likely cause."""
     return quality.overfull_days(table_scan(spark, data_dir, "silver_readings"))
@@ -146,6 +154,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.gaps(table_scan(spark, data_dir, "silver_readings"))
 
 
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely the configured cities cover each day."""
+    return sensors.coverage(*table_scans(spark, data_dir, "silver_readings", "cities"))
+
+
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single readings that jump away from both neighbours in time yet pass the range check."""
     return sensors.spikes(table_scan(spark, data_dir, "silver_readings"))
@@ -158,4 +171,10 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that disagree with the nearby cities at the same time."""
-    return sensors.neighbour_disagreements(*table_scans(spark, data_dir, "silver_readings", "cities"))
+    silver, cities = table_scans(spark, data_dir, "silver_readings", "cities")
+    return sensors.neighbour_disagreements(silver, cities)
+
+
+def sensor_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thermometers that read steadily warmer or colder than those around them."""
+    return sensors.biases(*table_scans(spark, data_dir, "silver_readings", "cities"))

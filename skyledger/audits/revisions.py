@@ -21,9 +21,9 @@ def history(landed: DataFrame) -> DataFrame:
     series = Series(cast_timestamps(landed), READING_KEY, [VERSION])
     versions = latest_per_key(project_readings(landed), [*READING_KEY, VERSION], MEASURES)
     changes = drop_unchanged(versions, series, MEASURES)
-    return series.scan(changes, version_no=running("sum", "1"), next=following(VERSION)).selectExpr(
-        *READING_KEY, "version_no", f"{VERSION} AS valid_from", f"next.{VERSION} AS valid_to", *MEASURES
-    )
+    numbered = series.scan(changes, version_no=running("sum", "1"), next=following(VERSION))
+    period = [f"{VERSION} AS valid_from", f"next.{VERSION} AS valid_to"]
+    return numbered.selectExpr(*READING_KEY, "version_no", *period, *MEASURES)
 
 
 def drift(landed: DataFrame) -> DataFrame:
@@ -85,11 +85,12 @@ def restatements(landed: DataFrame, reported_at: datetime) -> DataFrame:
         "avg_temp_c": lambda state: exact_mean(finite(f"{state}.temperature_c"), 2),
         "precip_mm": lambda state: exact_sum(finite(f"{state}.precipitation_mm"), 2),
     }
-    days = summarize(
-        readings,
-        CITY_DAY,
-        **{f"{state}_{name}": of(state) for name, of in figures.items() for state in ("old", "new")},
-    )
+    pairs = {
+        f"{state}_{name}": aggregate(state)
+        for name, aggregate in figures.items()
+        for state in ("old", "new")
+    }
+    days = summarize(readings, CITY_DAY, **pairs)
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in figures)
     return days.where(f"old_readings > 0 AND NOT ({unchanged})")
 
@@ -113,9 +114,10 @@ def known_at_runs(landed: DataFrame, run_hour: int = 7) -> DataFrame:
     run_days = landed.selectExpr("collect_set(unix_date(date(landed_at)))").scalar()
     covered = "filter(run_days, day -> day >= from_day AND (day < until_day OR until_day IS NULL))"
     run_at = f"timestamp_micros(run_day * {DAY} + {run_hour * HOUR})"
+    age = floor_div(micros_between("obs_time", "run_at"), MINUTE)
     return (
         periods.withColumn("run_days", run_days)
         .selectExpr("city", "known", f"explode({covered}) AS run_day")
         .selectExpr("city", f"{run_at} AS run_at", "known.*")
-        .selectExpr("*", f"{floor_div(micros_between('obs_time', 'run_at'), MINUTE)} AS age_minutes")
+        .selectExpr("*", f"{age} AS age_minutes")
     )

@@ -8,7 +8,13 @@ from skyledger.operators.grouping import summarize
 from skyledger.operators.proximity import within_radius
 from skyledger.operators.series import Series, following, previous
 from skyledger.places import city_points
-from skyledger.readings import city_series, distinct_readings, possible_temperatures
+from skyledger.readings import (
+    CITY_DAY,
+    city_series,
+    distinct_readings,
+    keyed_rows,
+    possible_temperatures,
+)
 from skyledger.scratch import materialize
 from skyledger.weather import READING_KEY, TEMPERATURE
 
@@ -19,7 +25,7 @@ def gaps(silver: DataFrame) -> DataFrame:
     Rows are first folded to hours, so the calendar bounds each city's window.
     """
     hours = (
-        silver.where("city IS NOT NULL AND obs_time IS NOT NULL")
+        keyed_rows(silver)
         .selectExpr("city", f"{floor_div(micros('obs_time'), HOUR)} AS hour")
         .distinct()
         .selectExpr("*", "lead(hour) OVER (PARTITION BY city ORDER BY hour) AS next_hour")
@@ -32,17 +38,46 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def coverage(silver: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each day with rows, how many configured cities cover all, some or none of its hours."""
+    # One bit per clock hour counts the distinct hours in a single aggregate.
+    city_days = summarize(
+        keyed_rows(silver), CITY_DAY, hours="bit_count(bit_or(shiftleft(1, hour(obs_time))))"
+    )
+    days = summarize(
+        city_days.join(cities, "city", "left_semi"),
+        ["obs_date"],
+        complete_cities="count_if(hours = 24)",
+        partial_cities="count_if(hours < 24)",
+        hours="sum(hours)",
+    )
+    return days.withColumn("configured", cities.selectExpr("count(*)").scalar()).selectExpr(
+        "* EXCEPT (hours, configured)",
+        "configured - complete_cities - partial_cities AS absent_cities",
+        "hours / (24 * configured) AS hour_coverage",
+    )
+
+
 def spikes(silver: DataFrame, jump_c: float = 10, within_hours: int = 2) -> DataFrame:
     """Readings over ``jump_c`` above both, or below both, of their close neighbours in time."""
     point = ("obs_time", "temperature_c")
     rows = city_series(silver).scan(
         possible_temperatures(silver), before=previous(*point), after=following(*point)
     )
-    waits = f"{micros_between('before.obs_time', 'obs_time')}, {micros_between('obs_time', 'after.obs_time')}"
-    rise, fall = (round_measure(f"temperature_c - {side}.temperature_c", 6) for side in ("before", "after"))
-    jumps = f"({rise} > {jump_c} AND {fall} > {jump_c}) OR ({rise} < -{jump_c} AND {fall} < -{jump_c})"
-    return rows.where(f"greatest({waits}) <= {within_hours * HOUR} AND ({jumps})").selectExpr(
-        *READING_KEY, "temperature_c", "before.temperature_c AS previous_c", "after.temperature_c AS next_c"
+    since_before = micros_between("before.obs_time", "obs_time")
+    until_after = micros_between("obs_time", "after.obs_time")
+    above_both = round_measure("temperature_c - greatest(previous_c, next_c)", 6)
+    below_both = round_measure("least(previous_c, next_c) - temperature_c", 6)
+    return (
+        rows.where(f"{since_before} <= {within_hours * HOUR}")
+        .where(f"{until_after} <= {within_hours * HOUR}")
+        .selectExpr(
+            *READING_KEY,
+            "temperature_c",
+            "before.temperature_c AS previous_c",
+            "after.temperature_c AS next_c",
+        )
+        .where(f"{above_both} > {jump_c} OR {below_both} > {jump_c}")
     )
 
 
@@ -78,6 +113,30 @@ def neighbour_disagreements(
     return compared.where(f"abs(deviation_c) > {tolerance_c}")
 
 
+def biases(
+    silver: DataFrame,
+    cities: DataFrame,
+    radius_km: float = 50,
+    min_neighbours: int = 3,
+    tolerance_c: float = 2,
+) -> DataFrame:
+    """How far each city's temperatures lie from those of its neighbours on average.
+
+    A city is ``biased`` if, over at least a day of comparisons, nine in ten are more than
+    ``tolerance_c`` off in the same direction. A few spikes therefore do not make it so.
+    """
+    cities_compared = summarize(
+        neighbour_medians(silver, cities, radius_km, min_neighbours),
+        ["city"],
+        comparisons="count(*)",
+        bias_c="avg(deviation_c)",
+        too_warm=f"count_if(deviation_c > {tolerance_c})",
+        too_cold=f"count_if(deviation_c < -{tolerance_c})",
+    )
+    one_sided = "greatest(too_warm, too_cold) * 10 >= comparisons * 9"
+    return cities_compared.selectExpr("*", f"comparisons >= 24 AND {one_sided} AS biased")
+
+
 def neighbour_medians(
     silver: DataFrame, cities: DataFrame, radius_km: float, min_neighbours: int
 ) -> DataFrame:
@@ -117,9 +176,10 @@ def neighbour_medians(
         **{name: f"max({name})" for name in places},
     )
     halves = (f"IF(temperature_c > {name}, {name}, after_{name})" for name in ("low", "high"))
+    median = f"({' + '.join(halves)}) / 2"
     return (
         readings.join(districts, "city")
         .join(materialize(middles), keys)
-        .selectExpr(*READING_KEY, "temperature_c", "neighbours", f"({' + '.join(halves)}) / 2 AS median_c")
+        .selectExpr(*READING_KEY, "temperature_c", "neighbours", f"{median} AS median_c")
         .selectExpr("*", f"{round_measure('temperature_c - median_c', 6)} AS deviation_c")
     )

@@ -38,6 +38,10 @@ GOLD_CHECKS = [
     check_group_size("overfull_days", "readings", MAX_READINGS_PER_DAY),
 ]
 
-# Rows are only published if all of them would fit the serving table.
-PUBLISH_CHECKS = [check_not_empty(), check_not_null("null_keys", DAY_KEY), CITY_LENGTH]
-CONVERSION_CHECK = Check("unconverted_text", "unconverted")
+SERVING_ROW_CHECKS = [
+    check_not_null("null_keys", DAY_KEY),
+    CITY_LENGTH,
+    Check("unconverted_text", "unconverted"),
+]
+
+PUBLISH_CHECKS = [check_not_empty(), *SERVING_ROW_CHECKS]

@@ -1,10 +1,14 @@
-"""Strict JSON: one value in standard syntax, where the last of a repeated key counts."""
+"""Strict JSON: one value in standard syntax, where the last of a repeated key counts.
+
+Parsed values leave through a generator of one row. Spark does not push filters below a generator,
+so a filter on the result never parses the text a second time.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-_STRICT_OPTIONS = (
+_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_damaged')"
 )
@@ -13,7 +17,6 @@ _STRICT_OPTIONS = (
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: ``text`` parsed, or null unless it is valid JSON."""
     parsed = rows.selectExpr("*", f"{_parse_to_singleton(text)} AS _parsed")
-    # Passing the value through a generator stops later filters from each parsing the text again.
     return parsed.selectExpr("* EXCEPT (_parsed)", f"explode_outer(_parsed) AS {name}")
 
 
@@ -21,22 +24,41 @@ def with_json_numbers(rows: DataFrame, text: str, keys: Mapping[str, str]) -> Da
     """Add a double column per entry of ``keys``, which maps column names to top-level JSON keys.
 
     A column is null unless the text is valid JSON with a number under exactly that key.
-
-    ``from_json`` is over twice as fast as parsing a variant but overlooks trailing text and keeps
-    parts of damaged records. It is trusted where it reports no damage and the text ends at its
-    first closing brace; the few other rows are parsed again as variants.
     """
-    schema = "".join(f"`{key}` DOUBLE, " for key in keys.values()) + "_damaged STRING"
-    trusted = f"_quick._damaged IS NULL AND instr({text}, '}}') = length({text})"
-    quick = ", ".join(f"_quick.`{key}` AS {name}" for name, key in keys.items())
-    strict = ", ".join(
-        f"{json_number(json_member('_value', key))} AS {name}" for name, key in keys.items()
+    # Nothing can follow an object whose text ends at its first closing brace.
+    first_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1"
+    return _with_fields(
+        rows,
+        text,
+        schema=", ".join(f"`{key}` DOUBLE" for key in keys.values()),
+        is_one_value=f"{first_brace} = octet_length({text})",
+        quick={name: f"_quick.`{key}`" for name, key in keys.items()},
+        strict={name: json_number(json_member("_value", key)) for name, key in keys.items()},
     )
-    reparsed = f"transform({_parse_to_singleton(text)}, _value -> struct({strict}))[0]"
-    return (
-        rows.selectExpr("*", f"from_json({text}, '{schema}', {_STRICT_OPTIONS}) AS _quick")
-        .selectExpr("* EXCEPT (_quick)", f"IF({trusted}, struct({quick}), {reparsed}) AS _numbers")
-        .selectExpr("* EXCEPT (_numbers)", "inline(array(_numbers))")
+
+
+def with_json_arrays(
+    rows: DataFrame, text: str, section: str, arrays: Mapping[str, str]
+) -> DataFrame:
+    """Add a column per array in the object ``section``; ``arrays`` gives 'STRING' or 'DOUBLE'.
+
+    A column is null unless the text is valid JSON with such an array. In an array of doubles,
+    anything but a number is null.
+    """
+
+    def elements(key: str, element_type: str) -> str:
+        array = json_member(json_member("_value", section), key)
+        convert = json_number("item") if element_type == "DOUBLE" else "CAST(item AS STRING)"
+        return f"transform(try_cast({array} AS ARRAY<VARIANT>), item -> {convert})"
+
+    members = ", ".join(f"`{key}`: ARRAY<{element_type}>" for key, element_type in arrays.items())
+    return _with_fields(
+        rows,
+        text,
+        schema=f"`{section}` STRUCT<{members}>",
+        is_one_value=f"{_parse_to_singleton(text)}[0] IS NOT NULL",
+        quick={key: f"_quick.`{section}`.`{key}`" for key in arrays},
+        strict={key: elements(key, element_type) for key, element_type in arrays.items()},
     )
 
 
@@ -57,7 +79,7 @@ def json_type(value: str) -> str:
 
 def json_number(value: str) -> str:
     """A JSON number as a double. Anything else is null, quoted numbers and booleans included."""
-    return f"IF({json_type(value)} = 'number', CAST({value} AS DOUBLE), NULL)"
+    return f"IF({json_type(value)} = 'number', try_cast({value} AS DOUBLE), NULL)"
 
 
 def pack_payload(columns: Sequence[str]) -> str:
@@ -67,6 +89,34 @@ def pack_payload(columns: Sequence[str]) -> str:
     return f"""replace(replace({text}, '"Infinity"', '1e999'), '"-Infinity"', '-1e999')"""
 
 
+def _with_fields(
+    rows: DataFrame,
+    text: str,
+    schema: str,
+    is_one_value: str,
+    quick: Mapping[str, str],
+    strict: Mapping[str, str],
+) -> DataFrame:
+    """Add the ``quick`` fields where ``from_json`` can be trusted, and else the ``strict`` ones.
+
+    ``from_json``, whose result is ``_quick``, is much faster than taking a variant apart. But it
+    keeps parts of damaged records and overlooks trailing text, which ``is_one_value`` must rule
+    out. The few other rows are parsed again into the variant ``_value``.
+    """
+
+    def struct(fields: Mapping[str, str]) -> str:
+        return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"
+
+    reparsed = f"transform({_parse_to_singleton(text)}, _value -> {struct(strict)})[0]"
+    fields = f"IF(_quick._damaged IS NULL AND {is_one_value}, {struct(quick)}, {reparsed})"
+    attempt = f"from_json({text}, '{schema}, _damaged STRING', {_OPTIONS})"
+    return (
+        rows.selectExpr("*", f"{attempt} AS _quick")
+        .selectExpr("* EXCEPT (_quick)", f"{fields} AS _fields")
+        .selectExpr("* EXCEPT (_fields)", "inline(array(_fields))")
+    )
+
+
 def _parse_to_singleton(text: str) -> str:
     """An array of one variant: the parsed text, or null if it is not valid JSON.
 

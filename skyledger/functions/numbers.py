@@ -6,8 +6,8 @@ decimals and add whole parts and millionths separately, both without error. That
 times faster than summing decimals, and no group is large enough to overflow it.
 """
 
-# From this magnitude on, a double has no decimals left to round.
-_NO_DECIMALS = "1e15"
+# A sum beyond this no longer fits an integer in millionths, and is divided in floating point.
+_LARGEST_EXACT_SUM = "4e12"
 
 
 def is_finite(value: str) -> str:
@@ -59,7 +59,8 @@ def exact_mean(value: str, decimals: int) -> str:
 def _rounded_quotient(value: str, divisor: str, decimals: int) -> str:
     wholes = f"sum(rint({value}))"
     millionths = f"sum(bigint(rint(({round_measure(value, 6)} - rint({value})) * 1e6)))"
-    total = f"(CAST(bigint({wholes}) AS DECIMAL(18, 0)) * 1000000 + {millionths})"
+    total = f"(bigint({wholes}) * 1000000 + {millionths})"
     step = f"({divisor} * {10 ** (6 - decimals)}L)"
     steps = f"(2 * {total} + IF({total} < 0, -{step}, {step})) DIV (2 * {step})"
-    return f"IF(abs({wholes}) < {_NO_DECIMALS}, ({steps}) / 1e{decimals}, {wholes} / {divisor})"
+    huge = f"round(({wholes} + {millionths} / 1e6) / {divisor}, {decimals})"
+    return f"IF(abs({wholes}) < {_LARGEST_EXACT_SUM}, ({steps}) / 1e{decimals}, {huge})"

@@ -4,11 +4,10 @@ Values too far from the mean are discarded and the mean is taken again, until no
 done on counts per distinct temperature, so it does not grow with a city's number of readings.
 """
 
-import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +15,14 @@ from skyledger.functions.numbers import is_finite
 from skyledger.operators.grouping import summarize
 from skyledger.readings import distinct_readings
 from skyledger.scratch import materialize
+from skyledger.session import ship_with_tasks
 
 # Keeps rounding noise from discarding the values of a city whose temperatures are all equal.
 _SLACK = 1e-9
 
 _RESULT_SCHEMA = "kept BIGINT, discarded BIGINT, rounds INT, mean_c DOUBLE, stddev_c DOUBLE"
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def clipped_baselines(silver: DataFrame, sigmas: float = 3, task_values: int = 5_000) -> DataFrame:
@@ -43,7 +42,7 @@ def clipped_baselines(silver: DataFrame, sigmas: float = 3, task_values: int = 5
     )
 
 
-def clip(values: np.ndarray, copies: np.ndarray, sigmas: float) -> tuple[int, int, int, float, float]:
+def clip(values: np.ndarray, copies: np.ndarray, sigmas: float) -> tuple:
     """Clip one histogram. Returns kept, discarded, the number of clippings, mean and deviation."""
     total, clippings = copies.sum(), 0
     while True:
@@ -69,7 +68,7 @@ def _clip_in_passes(counts: DataFrame, sigmas: float) -> DataFrame:
     """Each pass finishes the cities that have nothing to discard and trims the others."""
     totals = summarize(counts, ["city"], total="sum(copies)")
     limit = f"{sigmas} * stddev_c + {_SLACK}D"
-    finished, clippings = None, 0
+    finished = []
     while not counts.isEmpty():
         means = summarize(counts, ["city"], mean_c="sum(value * copies) / sum(copies)")
         fits = materialize(
@@ -79,11 +78,13 @@ def _clip_in_passes(counts: DataFrame, sigmas: float) -> DataFrame:
                 kept="sum(copies)",
                 stddev_c="sqrt(sum(pow(value - mean_c, 2) * copies) / sum(copies))",
                 farthest="max(abs(value - mean_c))",
-            ).selectExpr("*", f"{clippings} AS rounds", f"NOT farthest > {limit} AS settled")
+            ).selectExpr("*", f"{len(finished)} AS rounds", f"NOT farthest > {limit} AS settled")
         )
-        finished = fits.where("settled") if finished is None else finished.union(fits.where("settled"))
-        remaining = counts.join(fits.where("NOT settled"), "city").where(f"abs(value - mean_c) <= {limit}")
-        counts, clippings = materialize(remaining.select(*counts.columns)), clippings + 1
-    return finished.join(totals, "city").selectExpr(
+        finished.append(fits.where("settled"))
+        unsettled = counts.join(fits.where("NOT settled"), "city")
+        remaining = unsettled.where(f"abs(value - mean_c) <= {limit}")
+        counts = materialize(remaining.select(*counts.columns))
+    fits = reduce(DataFrame.union, finished)
+    return fits.join(totals, "city").selectExpr(
         "city", "kept", "total - kept AS discarded", "rounds", "mean_c", "stddev_c"
     )

@@ -52,14 +52,13 @@ def backtest(silver: DataFrame, test_from: datetime, store: ModelStore) -> DataF
 
     cases = materialize(_with_features(readings, normals.read()))
     model = fit_linear(cases.where(is_training), list(FEATURES), "observed_pct - normal_pct", 0.0)
-    estimate = f"least(greatest(normal_pct + {model.expression()}, {HUMIDITY.low}), {HUMIDITY.high})"
+    estimate = HUMIDITY.clamp(f"normal_pct + {model.expression()}")
     estimates = cases.where(f"obs_time >= {instant(test_from)}").selectExpr(
         "*", f"{estimate} AS estimated_pct"
     )
     store.save(model, estimates, "observed_pct", "estimated_pct", baseline="normal_pct")
-    return estimates.selectExpr(
-        *READING_KEY, "observed_pct", "estimated_pct", "coalesce(observed_pct, estimated_pct) AS filled_pct"
-    )
+    filled = "coalesce(observed_pct, estimated_pct) AS filled_pct"
+    return estimates.selectExpr(*READING_KEY, "observed_pct", "estimated_pct", filled)
 
 
 def _normals(training: DataFrame) -> DataFrame:

@@ -63,14 +63,16 @@ def temperature_index(serving: DataFrame, matrix_days: int = 2_000) -> DataFrame
         matrix = _sharing_matrix(dates, calendar)
         shared_means, links = matrix.dot, matrix.nonzero()
     else:
-        shared_means, links = _shared_means_by_pass(dates, calendar), _successive_days(dates, calendar)
+        shared_means = _shared_means_by_pass(dates, calendar)
+        links = _successive_days(dates, calendar)
     index = _solve(shared_means, counts, departure)
 
     # The equations leave one level free per connected set of days; the offsets' sum fixes it.
     sets = least_connected(*links, len(calendar))
     index += np.bincount(sets, weighted - weight * index)[sets] / np.bincount(sets, weight)[sets]
     columns = (calendar, counts, plain_mean, index)
-    return literal_rows(serving.sparkSession, zip(*(column.tolist() for column in columns)), _SCHEMA)
+    rows = zip(*(column.tolist() for column in columns), strict=True)
+    return literal_rows(serving.sparkSession, rows, _SCHEMA)
 
 
 def _solve(shared_means: SharedMeans, counts: np.ndarray, departure: np.ndarray) -> np.ndarray:
@@ -78,14 +80,17 @@ def _solve(shared_means: SharedMeans, counts: np.ndarray, departure: np.ndarray)
     solution, residual = np.zeros(len(counts)), departure.copy()
     direction = residual / counts
     misfit = residual @ direction
-    while np.abs(residual / counts).max(initial=0) > 1e-9:
+    # Without rounding errors it would take one step per day at most.
+    for _ in range(10 * len(counts) + 1):
+        if np.abs(residual / counts).max(initial=0) < 1e-10:
+            return solution
         effect = counts * direction - shared_means(direction)
         step = misfit / (direction @ effect)
         solution += step * direction
         residual -= step * effect
         misfit, last_misfit = residual @ (residual / counts), misfit
         direction = residual / counts + misfit / last_misfit * direction
-    return solution
+    raise ArithmeticError("the index did not converge")
 
 
 def _sharing_matrix(dates: DataFrame, calendar: np.ndarray) -> np.ndarray:
@@ -99,7 +104,7 @@ def _sharing_matrix(dates: DataFrame, calendar: np.ndarray) -> np.ndarray:
                 block = batch["dates"].slice(start, _CITIES_PER_BLOCK)
                 lengths = block.value_lengths().to_numpy()
                 present = np.zeros((len(block), size))
-                places = calendar.searchsorted(block.flatten().to_numpy(zero_copy_only=False))
+                places = calendar.searchsorted(np.asarray(block.flatten()))
                 present[np.arange(len(block)).repeat(lengths), places] = 1
                 total += present.T @ (present / lengths[:, None])
         cells = np.flatnonzero(np.triu(total))
@@ -116,7 +121,7 @@ def _shared_means_by_pass(dates: DataFrame, calendar: np.ndarray) -> SharedMeans
             total = np.zeros(len(calendar))
             for batch in batches:
                 lengths = batch["dates"].value_lengths().to_numpy()
-                places = calendar.searchsorted(batch["dates"].flatten().to_numpy(zero_copy_only=False))
+                places = calendar.searchsorted(np.asarray(batch["dates"].flatten()))
                 means = np.add.reduceat(values[places], lengths.cumsum() - lengths) / lengths
                 total += np.bincount(places, means.repeat(lengths), len(calendar))
             yield pa.record_batch([np.arange(len(calendar)), total], names=["cell", "value"])
@@ -134,6 +139,7 @@ def _summed(parts: DataFrame, size: int) -> np.ndarray:
 
 def _successive_days(dates: DataFrame, calendar: np.ndarray) -> list[np.ndarray]:
     """The distinct steps from one day of a city to its next, as two arrays of calendar places."""
-    steps = dates.selectExpr("inline(arrays_zip(dates, slice(dates, 2, size(dates)))) AS (day, next)")
+    shifted = "slice(dates, 2, size(dates))"
+    steps = dates.selectExpr(f"inline(arrays_zip(dates, {shifted})) AS (day, next)")
     steps = steps.where("next IS NOT NULL").distinct().toArrow()
     return [calendar.searchsorted(column.to_numpy()) for column in steps.columns]

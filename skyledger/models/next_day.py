@@ -35,11 +35,16 @@ def daily_cases(serving: DataFrame) -> DataFrame:
     return cases.withColumnRenamed("target_date", "obs_date")
 
 
+def fit(cases: DataFrame) -> LinearModel:
+    """Learn the change from one day to the next. Without any outcome, it predicts no change."""
+    known = cases.where("actual_c IS NOT NULL")
+    return fit_linear(known, list(_MEMORY_DAYS), "actual_c - previous_c", default=0.0)
+
+
 def backtest(serving: DataFrame, test_from: date, store: ModelStore) -> DataFrame:
     """Fit on the days before ``test_from``, store the model, and forecast the days from then on."""
     cases = materialize(daily_cases(serving).where("actual_c IS NOT NULL"))
-    training = cases.where(f"obs_date < DATE '{test_from}'")
-    model = fit_linear(training, list(_MEMORY_DAYS), "actual_c - previous_c", default=0.0)
+    model = fit(cases.where(f"obs_date < DATE '{test_from}'"))
     forecasts = cases.where(f"obs_date >= DATE '{test_from}'").selectExpr(
         "city", "obs_date", "actual_c", "previous_c", _prediction(model)
     )
@@ -47,10 +52,11 @@ def backtest(serving: DataFrame, test_from: date, store: ModelStore) -> DataFram
     return forecasts
 
 
-def forecast_tomorrow(serving: DataFrame, model: LinearModel) -> DataFrame:
-    """The forecast for the day after each city's last usable day."""
-    latest = latest_per_key(daily_cases(serving), ["city"], ["obs_date"])
-    return latest.selectExpr("city", "obs_date", "previous_c", _prediction(model))
+def forecast_tomorrow(serving: DataFrame) -> DataFrame:
+    """Fit on the whole history, and forecast the day after each city's last usable one."""
+    cases = materialize(daily_cases(serving))
+    latest = latest_per_key(cases, ["city"], ["obs_date"])
+    return latest.selectExpr("city", "obs_date", "previous_c", _prediction(fit(cases)))
 
 
 def _prediction(model: LinearModel) -> str:

@@ -5,12 +5,10 @@ Mahalanobis distance from the wave, so it also catches a mix that is odd althoug
 range, such as heavy rain in very dry air. A city with little history leans on its region.
 """
 
-import sys
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from skyledger.operators.grouping import summarize
 from skyledger.places import located
 from skyledger.readings import distinct_readings
 from skyledger.scratch import materialize
+from skyledger.session import ship_with_tasks
 from skyledger.sources.tables import Table
 from skyledger.weather import HUMIDITY, MEASURES, READING_KEY, TEMPERATURE, Range
 
@@ -46,8 +45,7 @@ _PHASE = f"2 * pi() * pmod({micros('obs_time')}, {DAY}) / {DAY}"
 _WAVE_TERMS = {"one": "1D", "day_cos": f"cos({_PHASE})", "day_sin": f"sin({_PHASE})"}
 _INPUTS = [*_WAVE_TERMS, *(f"x_{name}" for name in MEASURES)]
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def score_readings(silver: DataFrame, cities: DataFrame, norms: Table) -> DataFrame:
@@ -80,7 +78,7 @@ def apply_norms(readings: DataFrame, norms: DataFrame) -> DataFrame:
 
 def _with_inputs(readings: DataFrame) -> DataFrame:
     """Add the wave's terms, and the measures made finite and with rain on a logarithmic scale."""
-    bounded = {name: f"IF({name} IS NULL, NULL, greatest(least({name}, 1e6), -1e6))" for name in MEASURES}
+    bounded = {name: Range(-1e6, 1e6).clamp(name) for name in MEASURES}
     rain = bounded["precipitation_mm"]
     # Negative rain cannot happen, so however small it is, it is placed far out.
     bounded["precipitation_mm"] = f"IF({rain} < 0, {rain} - 5, log1p({rain}))"
@@ -90,12 +88,15 @@ def _with_inputs(readings: DataFrame) -> DataFrame:
 
 def _learn_norms(readings: DataFrame, regions: DataFrame) -> DataFrame:
     """Spark sums products of the inputs per city; Python only inverts one small matrix for each."""
-    products = {f"{x}_by_{y}": f"sum({x} * {y})" for x, y in combinations_with_replacement(_INPUTS, 2)}
+    pairs = combinations_with_replacement(_INPUTS, 2)
+    products = {f"{x}_by_{y}": f"sum({x} * {y})" for x, y in pairs}
     own = materialize(regions.join(summarize(readings, ["city"], **products), "city", "left"))
     regional = summarize(
         own, ["region"], **{f"near_{name}": f"sum({name}) / sum(one_by_one)" for name in products}
     )
-    blended = (f"coalesce({name}, 0) + {_REGION_WEIGHT} * coalesce(near_{name}, 0)" for name in products)
+    blended = (
+        f"coalesce({name}, 0) + {_REGION_WEIGHT} * coalesce(near_{name}, 0)" for name in products
+    )
     moments = own.join(materialize(regional), "region").selectExpr(
         "city", f"array({', '.join(blended)}) AS sums"
     )
@@ -114,7 +115,7 @@ def _solve_norms(sums: pd.Series) -> pd.DataFrame:
     noise = moments[:, terms:, terms:] - moments[:, terms:, :terms] @ wave
     precision = np.linalg.inv(noise + np.diag(_NOISE_FLOOR**2))
     return pd.DataFrame(
-        {"wave": list(wave.reshape(len(sums), -1)), "precision": list(precision.reshape(len(sums), -1))}
+        {"wave": [each.ravel() for each in wave], "precision": [each.ravel() for each in precision]}
     )
 
 
@@ -129,7 +130,8 @@ def _with_scores(readings: DataFrame, norms: DataFrame) -> DataFrame:
     for k, name in enumerate(MEASURES):
         pulls.append(f"{column_product('precision', list(gaps), k)} AS pull_{k}")
         surprise = f"abs(pull_{k}) / sqrt(precision[{k * len(MEASURES) + k}])"
-        suspects.append(f"IF({name} IS NULL, NULL, struct({surprise} AS surprise, '{name}' AS name))")
+        suspect = f"struct({surprise} AS surprise, '{name}' AS name)"
+        suspects.append(f"IF({name} IS NULL, NULL, {suspect})")
     squared = " + ".join(f"gap_{k} * pull_{k}" for k in range(len(MEASURES)))
     return (
         readings.join(norms, "city")

@@ -8,7 +8,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import baseline, climate, humidity, index, next_day, next_hour_rain, outliers, seasons
+from skyledger.models import (
+    baseline,
+    climate,
+    humidity,
+    index,
+    next_day,
+    next_hour_rain,
+    outliers,
+    seasons,
+)
 from skyledger.models.store import ModelStore
 from skyledger.scratch import materialize, work_folder
 from skyledger.sources.inputs import table_scan, table_scans
@@ -50,6 +59,11 @@ def next_day_temperature_model(
     return next_day.backtest(table_scan(spark, data_dir, "serving_daily"), test_from, store)
 
 
+def tomorrow_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's forecast mean temperature for the day after its history ends."""
+    return next_day.forecast_tomorrow(table_scan(spark, data_dir, "serving_daily"))
+
+
 def rain_next_hour_model(
     spark: SparkSession, data_dir: str, test_from: datetime = HOURLY_TEST_FROM
 ) -> DataFrame:
@@ -69,4 +83,5 @@ def humidity_imputation(
 def unusual_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading scored by how implausible its mix of measures is for its city."""
     norms = Table(spark, work_folder(spark, "reading_norms"), outliers.NORMS_SCHEMA)
-    return outliers.score_readings(*table_scans(spark, data_dir, "silver_readings", "cities"), norms)
+    silver, cities = table_scans(spark, data_dir, "silver_readings", "cities")
+    return outliers.score_readings(silver, cities, norms)

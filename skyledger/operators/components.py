@@ -1,34 +1,32 @@
 """Connected components of a graph of any size and diameter."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from skyledger.operators.grouping import summarize
 from skyledger.scratch import materialize
+from skyledger.session import ship_with_tasks
 
 # Session setting: about how many edges one task holds in memory.
 TASK_EDGES_SETTING = "spark.skyledger.components.taskEdges"
 DEFAULT_TASK_EDGES = 250_000
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` the least vertex of its ``component``.
 
-    ``edges`` has the string columns ``a`` and ``b``. A vertex without an edge to another is left out.
+    ``edges`` has the string columns ``a`` and ``b``. Vertices with no edge to another are left out.
 
     The edges are spread over tasks in equal ranges, which also splits a hub, and each task
     contracts what it sees. Where a vertex got several roots, those roots are the edges of a much
-    smaller graph that is solved the same way. It takes fewest passes if neighbours have similar names.
+    smaller graph that is solved the same way. Similar names for neighbours make for few passes.
     """
     ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     edges = materialize(ordered.where("a != b").distinct())
@@ -52,7 +50,7 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """For vertices 0 to ``count`` - 1 and the edges (a[i], b[i]), each one's least connected vertex."""
+    """The least vertex connected to each of ``range(count)``, given the edges (a[i], b[i])."""
     roots = np.arange(count)
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]

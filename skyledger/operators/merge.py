@@ -23,8 +23,9 @@ def merge_if_newer(
     """
     values = [name for name in target.columns if name not in keys]
     offered = source.selectExpr(*keys, f"struct({', '.join(values)}) AS _new")
+    is_newer = f"_new.{version} > {version}"
     stored = target.join(offered, list(keys), "left").selectExpr(
-        *keys, *(f"IF(_new.{version} > {version}, _new.{name}, {name}) AS {name}" for name in values)
+        *keys, *(f"IF({is_newer}, _new.{name}, {name}) AS {name}" for name in values)
     )
     inserted = source.join(target.select(*keys).distinct(), list(keys), "left_anti")
     return stored.unionByName(inserted).select(*target.columns)

@@ -5,6 +5,8 @@ and are grouped into cubic cells. The search works on pairs of cells. A pair is
 bounding boxes are too far apart, and is settled in bulk if all its points would get the same
 answer. Otherwise it is compared point by point if that is cheap, or else both cells are halved.
 Sparse places finish in one pass, and a crowd costs one more pass per halving.
+
+Points are rows with a unique name in ``point``, and with ``latitude`` and ``longitude`` in degrees.
 """
 
 import math
@@ -35,8 +37,8 @@ class Neighbourhoods:
 
     ``members`` has a row per ``point`` and ``node``, a group that it belongs to. Groups are nested;
     a greater ``level`` means a smaller one. ``links`` has a row per ``node`` and ``partner`` such
-    that each point of the one is in reach of all ``partner_size`` points of the other. Every ordered
-    pair of points in reach, a point and itself included, is covered by exactly one link.
+    that each point of the one is in reach of all ``partner_size`` points of the other. Every
+    ordered pair of points in reach, a point and itself included, is covered by exactly one link.
 
     ``home`` and ``partner_home`` name the outermost group, of level 0. Every point has one, and all
     its points are in reach of each other.
@@ -47,7 +49,7 @@ class Neighbourhoods:
 
 
 def within_radius(points: DataFrame, radius_km: float) -> Neighbourhoods:
-    """Link rows of a unique ``point`` name, ``latitude`` and ``longitude`` up to ``radius_km`` apart."""
+    """Link the points that are at most ``radius_km`` apart."""
     grid = _Grid(points, radius_km)
     pairs, cells = grid.descend(lambda pairs: pairs.selectExpr("*", f"far <= {radius_km} AS alike"))
     homes = ["a.home AS home", "b.home AS partner_home"]
@@ -78,20 +80,25 @@ def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame
         """Keep the cells that are no farther than it takes to be sure of enough neighbours."""
         sure = "sum(b.size) OVER (PARTITION BY cell ORDER BY far) AS sure"
         enough = f"min(IF(sure > {count}, far, {radius_km})) OVER (PARTITION BY cell) AS enough"
+        equally_far = f"{_metres('near')} = {_metres('far')}"
         return (
             pairs.selectExpr("*", "a.cell AS cell")
             .selectExpr("*", sure)
             .selectExpr("*", enough)
             .where(f"{_metres('near')} <= {_metres('enough')}")
-            .selectExpr("a", "b", f"{_metres('near')} = {_metres('far')} AND far <= {radius_km} AS alike")
+            .selectExpr("a", "b", f"{equally_far} AND far <= {radius_km} AS alike")
         )
 
     pairs, cells = _Grid(points, radius_km).descend(judge)
     # A small pair needs all points of its cell. Where all are equally far, the first names win.
     by_name = top_per_key(cells, ["cell"], ["point"], SMALL_PAIR, "place")
-    candidates = _point_pairs(pairs, cells, by_name, radius_km, f"NOT alike OR b.place <= {count + 1}")
+    may_win = f"NOT alike OR b.place <= {count + 1}"
+    candidates = _point_pairs(pairs, cells, by_name, radius_km, may_win)
     others = candidates.where("a.point != b.point").selectExpr(
-        "a.point AS point", "b.point AS neighbour", "distance_km", f"{_metres('distance_km')} AS metres"
+        "a.point AS point",
+        "b.point AS neighbour",
+        "distance_km",
+        f"{_metres('distance_km')} AS metres",
     )
     nearest = top_per_key(others, ["point"], ["metres", "neighbour"], count, "rank")
     return nearest.select("point", "rank", "neighbour", "distance_km")
@@ -118,22 +125,22 @@ class _Grid:
         """The settled pairs of cells, and each point's cell on every level that was needed.
 
         ``judge`` gets pairs of cells ``a`` and ``b`` with the least and greatest distance between
-        their boxes, ``near`` and ``far``. It may drop pairs, and marks those to settle as ``alike``.
+        their boxes, ``near`` and ``far``. It may drop pairs, and marks some to settle as ``alike``.
         """
         settled, pairs = [], self._top_pairs()
         for level in range(_DEEPEST_LEVEL + 1):
-            measured = pairs.selectExpr("a", "b", *_box_distances()).where(f"near <= {self.radius_km}")
+            measured = pairs.selectExpr("a", "b", *_box_distances())
+            kept = judge(measured.where(f"near <= {self.radius_km}"))
             alike = "true" if level == _DEEPEST_LEVEL else "alike"
-            crowded = f"NOT {alike} AND double(a.size) * b.size > {SMALL_PAIR}"
-            judged = materialize(
-                judge(measured).selectExpr("a", "b", f"{alike} AS alike", f"{crowded} AS crowded")
-            )
+            crowded = f"NOT {alike} AND double(a.size) * b.size > {SMALL_PAIR} AS crowded"
+            judged = materialize(kept.selectExpr("a", "b", f"{alike} AS alike", crowded))
             settled.append(judged.where("NOT crowded"))
             if judged.where("crowded").isEmpty():
                 break
             pairs = self._halve(judged.where("crowded"), level + 1)
         places = ", ".join(
-            f"struct({level} AS level, {self._cell(level)} AS cell)" for level in range(len(settled))
+            f"struct({level} AS level, {self._cell(level)} AS cell)"
+            for level in range(len(settled))
         )
         cells = self.points.selectExpr("*", f"{self._cell(0)} AS home", f"inline(array({places}))")
         return reduce(DataFrame.union, settled), cells
@@ -145,7 +152,8 @@ class _Grid:
     def _boxes(self, level: int) -> DataFrame:
         """The occupied cells of a level, with their sizes and bounding boxes."""
         names = {"cell": level, "parent": max(level - 1, 0), "home": 0}
-        placed = self.points.selectExpr("*", *(f"{self._cell(n)} AS {name}" for name, n in names.items()))
+        cells = (f"{self._cell(depth)} AS {name}" for name, depth in names.items())
+        placed = self.points.selectExpr("*", *cells)
         bounds = {f"{edge}_{axis}": f"{edge}({axis})" for edge in ("min", "max") for axis in _AXES}
         return summarize(placed, list(names), size="count(*)", **bounds)
 
@@ -176,7 +184,7 @@ class _Grid:
 def _point_pairs(
     pairs: DataFrame, left: DataFrame, right: DataFrame, radius_km: float, wanted: str = "true"
 ) -> DataFrame:
-    """The points ``a`` of ``left`` and ``wanted`` points ``b`` of ``right`` in reach, per pair of cells."""
+    """For each pair of cells, points ``a`` of ``left`` with points ``b`` of ``right`` in reach."""
     cell_pairs = pairs.selectExpr("a.cell AS a_cell", "b.cell AS b_cell", "alike")
     distance = _arc_km([f"a.{axis} - b.{axis}" for axis in _AXES])
     return (

@@ -13,7 +13,7 @@ _RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``intercept`` plus the weighted features. ``mean`` is the target's mean over the ``cases``."""
+    """``intercept`` plus the weighted features. ``mean`` is that of the target in training."""
 
     intercept: float
     weights: dict[str, float]
@@ -26,7 +26,9 @@ class LinearModel:
         return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
 
 
-def fit_linear(cases: DataFrame, features: Sequence[str], target: str, default: float) -> LinearModel:
+def fit_linear(
+    cases: DataFrame, features: Sequence[str], target: str, default: float
+) -> LinearModel:
     """Least squares over finite, non-null columns. Without cases the model predicts ``default``.
 
     Only means and covariances leave the executors.
@@ -47,4 +49,5 @@ def fit_linear(cases: DataFrame, features: Sequence[str], target: str, default:
     penalty = np.diag(_RIDGE * among_features.diagonal() + 1e-9)
     weights = np.linalg.solve(among_features + penalty, covariance[:-1, -1])
     intercept = float(means[-1] - weights @ means[:-1])
-    return LinearModel(intercept, dict(zip(features, weights.tolist(), strict=True)), count, means[-1])
+    named_weights = dict(zip(features, weights.tolist(), strict=True))
+    return LinearModel(intercept, named_weights, count, means[-1])

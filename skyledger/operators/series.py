@@ -74,8 +74,12 @@ def overall(function: str, value: str) -> Scan:
 
 
 def combine(function: str, near: str, far: str) -> str:
-    """Join the results of a function over two stretches of a series; an empty stretch gives null."""
-    joined = {"sum": f"{near} + {far}", "min": f"least({near}, {far})", "max": f"greatest({near}, {far})"}
+    """Join a function's results over two stretches of a series, either of which may be null."""
+    joined = {
+        "sum": f"{near} + {far}",
+        "min": f"least({near}, {far})",
+        "max": f"greatest({near}, {far})",
+    }
     return f"coalesce({joined.get(function, near)}, {near}, {far})"
 
 

@@ -17,7 +17,7 @@ def trailing(
     aggregates: Mapping[str, tuple[str, str]],
     positions: DataFrame | None = None,
 ) -> DataFrame:
-    """Add aggregates over the key's rows in the ``period`` microseconds up to and including each row.
+    """Add aggregates over the key's rows in the ``period`` microseconds that end with each row.
 
     ``aggregates`` maps column names to a function, 'sum', 'min' or 'max', and a SQL expression.
     ``positions`` may be a cheaper table with the same keys and times; see ``Series``.
@@ -39,5 +39,7 @@ def trailing(
         scans[f"_start_{name}"] = running(function, f"IF(_is_copy, NULL, {value})")
         scans[f"_end_{name}"] = later(function, f"IF(_is_copy, {value}, NULL)")
         results.append(f"{combine(function, f'_start_{name}', f'_end_{name}')} AS {name}")
-    blocks = Series(in_blocks(rows if positions is None else positions), [*keys, "_block"], ["_offset"])
-    return blocks.scan(in_blocks(rows), **scans).where("NOT _is_copy").selectExpr(*rows.columns, *results)
+    positions = rows if positions is None else positions
+    blocks = Series(in_blocks(positions), [*keys, "_block"], ["_offset"])
+    parts = blocks.scan(in_blocks(rows), **scans).where("NOT _is_copy")
+    return parts.selectExpr(*rows.columns, *results)

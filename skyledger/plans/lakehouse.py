@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.times import observation_date
+from skyledger.readings import OBSERVATION_DAY
 from skyledger.session import configure
 from skyledger.sources.cursors import TableCursors
 from skyledger.sources.journal import Journal
@@ -20,8 +20,6 @@ from skyledger.weather import (
     STAGING_SCHEMA,
 )
 
-OBSERVATION_DAY = observation_date("obs_time")
-
 SQL_LAYERS = ("responses", "response_outcomes", "staging", "bronze", "silver", "gold", "serving")
 
 
@@ -44,10 +42,16 @@ class Lakehouse:
         self.landing = f"{root}/landing"
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, OBSERVATION_DAY)
+        self.silver_checks = Journal(spark, f"{root}/silver/checks")
         self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, "obs_date")
         self.serving = Table(spark, f"{root}/serving", SERVING_SCHEMA, "trunc(obs_date, 'month')")
         self.runs = Journal(spark, f"{root}/runs")
 
+    def tables(self) -> list[Table]:
+        """The tables that get rewritten; the landing folder and bronze only ever grow."""
+        feeding = [self.responses, self.response_outcomes, self.staging, self.cursors.table]
+        return [*feeding, self.silver, self.gold, self.serving]
+
     def sql_view(self, layer: str) -> str:
         """Make a layer's current rows readable from SQL, and return the name to use."""
         name = f"{self.name}_{layer}"

@@ -9,7 +9,7 @@ from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
 from skyledger.operators.series import Series, overall
 from skyledger.readings import cast_timestamps, newest_readings
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
 from skyledger.weather import BATCH_SCHEMA, READING_KEY, VERSION
 
@@ -70,6 +70,7 @@ def preview_merge(landed: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+@temporary_results()
 def compact_bronze(landed: DataFrame, expire_before: datetime, compacted: Table) -> tuple[int, int]:
     """Write one row per revision that is still of use; return the row counts before and after.
 

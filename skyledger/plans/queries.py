@@ -17,31 +17,28 @@ from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
 from skyledger.plans import maintenance, refine
 from skyledger.plans.database import CURSOR_TABLE, STAGING_TABLE, database_feed
-from skyledger.plans.extract import (
-    OUTCOME_COLUMNS,
-    judge_responses,
-    stage_responses,
-    with_staged_values,
-)
+from skyledger.plans.extract import OUTCOME_COLUMNS, good_hours, judge_responses, with_staged_values
 from skyledger.plans.fetch import REQUEST_FAILURE, ReplySource, fetch_replies, recorded_replies
-from skyledger.plans.lakehouse import OBSERVATION_DAY, Lakehouse
-from skyledger.plans.publish import publish
-from skyledger.plans.run import (
+from skyledger.plans.lakehouse import Lakehouse
+from skyledger.plans.publish import preview_publish, publish
+from skyledger.plans.run import run_steps
+from skyledger.plans.steps import (
     end_to_end_steps,
     export_step,
-    failed_step,
+    extract_step,
     landing_feed,
     refine_steps,
-    run_steps,
+    run_past_failed_responses,
 )
-from skyledger.readings import cast_timestamps
+from skyledger.readings import OBSERVATION_DAY, cast_timestamps
 from skyledger.scratch import work_folder
-from skyledger.sources.inputs import table_scan
+from skyledger.sources.inputs import table_scan, table_scans
 from skyledger.sources.jdbc import Database, embedded_database
 from skyledger.sources.landing import read_landing
 from skyledger.sources.literals import literal_rows
 from skyledger.sources.replay import deliver_all, replay
 from skyledger.sources.tables import Table
+from skyledger.streaming.layers import apply_increment, touched_city_days
 from skyledger.weather import DAY_KEY, PAYLOAD_KEYS, READING_KEY, SILVER_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -51,7 +48,9 @@ RUN_TIME = datetime(2024, 3, 23, 7)
 CUTOFF = datetime(2024, 3, 8)
 
 
-def fetch_cities(spark: SparkSession, data_dir: str, source: ReplySource | None = None) -> DataFrame:
+def fetch_cities(
+    spark: SparkSession, data_dir: str, source: ReplySource | None = None
+) -> DataFrame:
     """Each configured city's reply or failure, from ``source`` or else from recorded responses."""
     lake = _new_lakehouse(spark, "fetch")
     source = source or recorded_replies(table_scan(spark, data_dir, "api_responses"))
@@ -67,16 +66,21 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_responses(table_scan(spark, data_dir, "api_responses")).select(*OUTCOME_COLUMNS)
 
 
+def response_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of the good responses, forecasts included, to trace a value to its response."""
+    judged = judge_responses(table_scan(spark, data_dir, "api_responses"))
+    is_forecast = "obs_time > fetched_at AS is_forecast"
+    return good_hours(judged).selectExpr("response_id", *READING_KEY, is_forecast, *PAYLOAD_KEYS)
+
+
 def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, with its payloads parsed, after the recorded responses have been applied to it."""
     lake = _new_lakehouse(spark, "extract")
     lake.staging.replace(table_scan(spark, data_dir, "staged_readings"))
     responses = table_scan(spark, data_dir, "api_responses")
-    run_steps(
-        {"extract": lambda: stage_responses(responses, lake.staging, lake.response_outcomes)},
-        lake.runs,
-    )
-    return with_staged_values(lake.staging.read()).select(*READING_KEY, *PAYLOAD_KEYS, "ingested_at")
+    run_steps(extract_step(lake, responses), lake.runs)
+    staged = with_staged_values(lake.staging.read())
+    return staged.select(*READING_KEY, *PAYLOAD_KEYS, "ingested_at")
 
 
 def export_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +140,7 @@ def export_from_database(
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, stop_at: datetime = CUTOFF) -> DataFrame:
-    """Bronze after three starts: on the files up to ``stop_at``, on the rest, and on nothing new."""
+    """Bronze after three starts: on the files before ``stop_at``, on the rest, and on none."""
     lake = _new_lakehouse(spark, "ingest")
     ingest = {"ingest": lambda: refine.ingest(lake)}
     for _ in replay(table_scan(spark, data_dir, "landed_readings"), lake.landing, [stop_at]):
@@ -171,8 +175,8 @@ def gold_incremental_refresh(
     landed = table_scan(spark, data_dir, "landed_readings")
     increment = landed.where(f"landed_at >= {instant(increment_from)}")
     for rows in (landed.where(f"landed_at < {instant(increment_from)}"), increment):
-        refine.apply_increment(rows, lake.silver, lake.gold)
-    touched = refine.touched_city_days(increment).selectExpr("*", "true AS touched")
+        apply_increment(rows, lake.silver, lake.gold)
+    touched = touched_city_days(increment).selectExpr("*", "true AS touched")
     return lake.gold.read().join(touched, DAY_KEY, "left").fillna({"touched": False})
 
 
@@ -185,6 +189,11 @@ def publish_serving(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
     return lake.serving.read()
 
 
+def serving_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing the gold extract would insert or change, and which rows would block it."""
+    return preview_publish(*table_scans(spark, data_dir, "gold_extract", "serving_daily"))
+
+
 def refine_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the daily job ran on empty tables; it has no rows if an earlier step failed."""
     lake = _new_lakehouse(spark, "refine")
@@ -217,12 +226,13 @@ def end_to_end_run(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME)
     lake.serving.replace(table_scan(spark, data_dir, "serving_daily"))
     deliver_all(table_scan(spark, data_dir, "landed_readings"), lake.landing)
     steps = end_to_end_steps(lake, now, table_scan(spark, data_dir, "api_responses"))
-    if failed_step(run_steps(steps, lake.runs)) == "extract":
-        run_steps(steps, lake.runs, start_at="export")
+    run_past_failed_responses(steps, lake.runs)
     return lake.serving.read()
 
 
-def silver_rebuild_as_of(spark: SparkSession, data_dir: str, moment: datetime = CUTOFF) -> DataFrame:
+def silver_rebuild_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = CUTOFF
+) -> DataFrame:
     """Silver as bronze would have given it at ``moment``, stored apart from the live table."""
     landed = table_scan(spark, data_dir, "landed_readings")
     rebuilt = Table(spark, work_folder(spark, "rebuilt_silver"), SILVER_SCHEMA, OBSERVATION_DAY)
@@ -246,9 +256,8 @@ def silver_backfill_days(
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging bronze into silver would insert, update or turn down."""
-    return maintenance.preview_merge(
-        table_scan(spark, data_dir, "landed_readings"), table_scan(spark, data_dir, "silver_readings")
-    )
+    landed, silver = table_scans(spark, data_dir, "landed_readings", "silver_readings")
+    return maintenance.preview_merge(landed, silver)
 
 
 def bronze_compaction(
@@ -279,5 +288,5 @@ def _staging_database(spark: SparkSession, data_dir: str) -> Iterator[Database]:
     with embedded_database(spark) as database:
         for table in (STAGING_TABLE, CURSOR_TABLE):
             database.ensure(table)
-            database.append(table_scan(spark, data_dir, table.name), table)
+            database.append(table_scan(spark, data_dir, table.name), table.without("id"))
         yield database

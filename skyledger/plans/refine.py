@@ -7,16 +7,17 @@ so that later steps do not build on the table. Each step returns its table's row
 from pyspark.sql import DataFrame
 
 from skyledger.checks import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
-from skyledger.operators.merge import merge_greatest, merge_if_newer, upsert
-from skyledger.operators.quality import enforce, run_checks
+from skyledger.operators.merge import merge_if_newer
+from skyledger.operators.quality import count_violations, enforce, run_checks, verdicts
 from skyledger.plans.lakehouse import Lakehouse
-from skyledger.readings import CITY_DAY, daily_rollup, newest_readings, project_readings
-from skyledger.scratch import materialize
+from skyledger.readings import daily_rollup, newest_readings
+from skyledger.scratch import materialize, temporary_results
+from skyledger.sources.literals import literal_rows
 from skyledger.sources.tables import Table
 from skyledger.streaming.runner import run_available
-from skyledger.weather import DAY_KEY, READING_KEY, VERSION
+from skyledger.weather import READING_KEY, VERSION
 
-# Gold's mark for the version of silver that it summarizes.
+# Under this name, gold and the saved check counts note the version of silver that they reflect.
 _SILVER_VERSION = "silver_version"
 
 
@@ -64,10 +65,24 @@ def refresh_gold(silver_name: str, gold: Table, marks: dict | None = None) -> in
 
 
 def check_silver(lake: Lakehouse) -> int:
-    """Run the silver checks on the stored table, which also gives it its name in SQL."""
-    return enforce(run_checks(lake.spark.table(lake.sql_view("silver")), SILVER_CHECKS))
-
+    """Run the silver checks on the whole table, reading only the days changed since the last time.
 
+    A key lies within one day, so every count is a sum over days, and the days' counts are saved.
+    """
+    saved, version = lake.silver_checks.read(), lake.silver.version()
+    changed = lake.silver.changed_since(saved.get(_SILVER_VERSION, 0))
+    days = {day: counts for day, counts in saved.get("days", {}).items() if day not in changed}
+    rows = lake.silver.read(changed).withColumn("day", lake.silver.partition_name())
+    counted = count_violations(rows, SILVER_CHECKS, by=["day"])
+    if changed:
+        days |= {day: counts for day, *counts in counted.collect()}
+        lake.silver_checks.add({_SILVER_VERSION: version, "days": days})
+    schema = counted.drop("day").schema
+    totals = [sum(counts[place] for counts in days.values()) for place in range(len(schema))]
+    return enforce(verdicts(literal_rows(lake.spark, [totals], schema), SILVER_CHECKS))
+
+
+@temporary_results()
 def merge_into_silver(landed: DataFrame, silver: Table) -> None:
     """Merge each landed reading's newest revision where it is newer than the stored row.
 
@@ -82,36 +97,3 @@ def merge_into_silver(landed: DataFrame, silver: Table) -> None:
         silver.partitions_of(newest),
         lambda stored: merge_if_newer(stored, newest, READING_KEY, VERSION),
     )
-
-
-def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
-    """Make silver what a rebuild from all rows so far would give; return the days touched.
-
-    Unlike ``merge_into_silver``, a tie of versions goes to the greater measures and not to the
-    stored row, so the result does not depend on how the rows were split into batches.
-    """
-    days = silver.partitions_of(landed)
-    revisions = project_readings(landed)
-    silver.rewrite(days, lambda stored: merge_greatest(stored, revisions, READING_KEY, [VERSION]))
-    return days
-
-
-def touched_city_days(landed: DataFrame) -> DataFrame:
-    """The city-days that the landed rows belong to."""
-    return landed.selectExpr(*CITY_DAY).distinct()
-
-
-def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
-    """Absorb landed rows into silver and summarize again only the city-days that they touch.
-
-    Summaries are recomputed from silver and not adjusted, so a replaced value leaves no trace in
-    a minimum or maximum, and applying an increment twice changes nothing.
-    """
-    days = absorb_revisions(landed, silver)
-    readings = silver.read(days)
-    if not days & gold.partitions():
-        gold.replace(daily_rollup(readings), days)
-        return
-    touched = materialize(touched_city_days(landed))
-    readings = readings.selectExpr("*", CITY_DAY[1]).join(touched, DAY_KEY, "left_semi")
-    gold.rewrite(days, lambda stored: upsert(stored, daily_rollup(readings), DAY_KEY, touched))

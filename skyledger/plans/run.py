@@ -3,19 +3,10 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import datetime
-
-from pyspark.sql import DataFrame
 
 from skyledger.errors import StepFailed
 from skyledger.functions.times import run_clock
-from skyledger.plans import refine
-from skyledger.plans.export import Feed, incremental_scan
-from skyledger.plans.extract import stage_responses
-from skyledger.plans.lakehouse import Lakehouse
-from skyledger.plans.publish import publish
 from skyledger.sources.journal import Journal
-from skyledger.weather import LANDING_FEED
 
 logger = logging.getLogger(__name__)
 
@@ -63,46 +54,3 @@ def run_steps(steps: Steps, log: Journal, start_at: str | None = None) -> list[S
 def failed_step(results: list[StepResult]) -> str | None:
     """The name of the step that stopped the run, if any."""
     return next((result.step for result in results if result.outcome == "failed"), None)
-
-
-def refine_steps(lake: Lakehouse) -> Steps:
-    """The scheduled daily job: landing files to bronze to silver to gold."""
-    return {
-        "ingest": lambda: refine.ingest(lake),
-        "transform": lambda: refine.transform(lake),
-        "aggregate": lambda: refine.aggregate(lake),
-    }
-
-
-def landing_feed(lake: Lakehouse, staged: DataFrame | None = None) -> Feed:
-    """The export to the lakehouse's landing folder, from its own staging table or ``staged``."""
-
-    def changes(cursor: datetime) -> DataFrame:
-        return incremental_scan(lake.staging.read() if staged is None else staged, cursor)
-
-    return Feed(LANDING_FEED, changes, lake.cursors, lake.landing)
-
-
-def export_step(feed: Feed, now: datetime | None = None) -> Steps:
-    """An export as a step, which counts the rows that it lands."""
-
-    def export() -> int:
-        batch = feed.export(now)
-        return batch.rows if batch else 0
-
-    return {"export": export}
-
-
-def end_to_end_steps(lake: Lakehouse, now: datetime, responses: DataFrame | None = None) -> Steps:
-    """The whole run up to the serving table, from ``responses`` or those that were last fetched."""
-
-    def extract() -> int:
-        pending = lake.responses.read() if responses is None else responses
-        return stage_responses(pending, lake.staging, lake.response_outcomes)
-
-    return {
-        "extract": extract,
-        **export_step(landing_feed(lake), now),
-        **refine_steps(lake),
-        "publish": lambda: publish(lake.gold.read(), lake.serving, now),
-    }

@@ -12,7 +12,8 @@ from skyledger.operators.grouping import latest_per_key, summarize
 from skyledger.operators.series import Series
 from skyledger.weather import MEASURE_KEYS, MEASURES, READING_KEY, TEMPERATURE, VERSION
 
-CITY_DAY = ["city", f"{observation_date('obs_time')} AS obs_date"]
+OBSERVATION_DAY = observation_date("obs_time")
+CITY_DAY = ["city", f"{OBSERVATION_DAY} AS obs_date"]
 
 DAILY_FIGURES = {
     "avg_temp_c": exact_mean("temperature_c", 2),

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.files import Folder
+from skyledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,15 +32,29 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared Parquet files, which last until Spark exits.
+    """Compute rows once into temporary Parquet files in the shared folder.
 
-    The result survives lost executors, and Spark knows its real size when it chooses a join.
+    The result survives lost executors. As a side of a join it has a known size, so Spark can tell
+    whether to broadcast it, and a shuffle of its own, without which Spark cannot split a hot key
+    of the other side. The files last until ``temporary_results`` ends, or else until Spark exits.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark))
-    path = folder / f"{folder.temporary_name()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.enter_context(folder)
+    rows.write.parquet(folder / "rows")
+    return spark.read.schema(rows.schema).parquet(folder / "rows")
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what is materialized in this block, or decorated function, when it ends.
+
+    Jobs that store their result use it, so that a long-running stream does not pile up files.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Spark sessions and the settings that the library depends on."""
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Results depend on these, so they are always applied.
@@ -13,8 +16,9 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the following aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON text compresses well and is costly to parse, so a small file is still worth splitting.
+    # Readings compress so well that a small file or shuffle block is still worth its own task.
     "spark.sql.files.openCostInBytes": "131072",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "65536",
     # Listing a few months of day folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
@@ -47,3 +51,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them.
+
+    Executors then need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

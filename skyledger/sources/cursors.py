@@ -40,6 +40,5 @@ class TableCursors:
 
     def advance(self, feed: str, value: datetime) -> None:
         moved = literal_rows(self.table.spark, [(feed, value)], self.table.schema)
-        self.table.rewrite(
-            [DEFAULT_PARTITION], lambda stored: stored.where(F.col("feed_name") != feed).union(moved)
-        )
+        is_other = F.col("feed_name") != feed
+        self.table.rewrite([DEFAULT_PARTITION], lambda stored: stored.where(is_other).union(moved))

@@ -1,6 +1,7 @@
 """Folders and small text files on any file system that Spark can reach."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -57,10 +58,22 @@ class Folder:
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"cannot rename {self / name} to {new_name}")
 
-    def temporary_name(self) -> str:
-        """Make a new hidden subfolder that is removed when Spark exits, unless it is renamed."""
-        name = f"_tmp-{uuid.uuid4().hex}"
-        location = self._locate(name)
-        self._files.mkdirs(location)
-        self._files.deleteOnExit(location)
-        return name
+
+class TemporaryFolder(Folder):
+    """A new hidden folder inside ``parent``, which is removed at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = f"_tmp-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self.create()
+        self._files.deleteOnExit(self._locate(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._locate(""), True)
+        self._files.cancelDeleteOnExit(self._locate(""))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()

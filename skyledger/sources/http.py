@@ -1,6 +1,5 @@
 """HTTP requests made by the executors, one per row."""
 
-import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
@@ -9,17 +8,17 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from skyledger.session import ship_with_tasks
+
 TIMEOUT_SECONDS = 30
 
 # Takes a full URL and a timeout in seconds. Returns status and body, or raises OSError.
 Transport = Callable[[str, float], tuple[int, str]]
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:

@@ -9,7 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from skyledger.functions.times import instant
-from skyledger.sources.files import Folder
+from skyledger.sources.files import Folder, TemporaryFolder
+
+_LEAST_ROWS_PER_FILE = 10_000
 
 
 def even_stops(landed: DataFrame, deliveries: int) -> list[datetime]:
@@ -26,18 +28,22 @@ def replay(landed: DataFrame, landing: str, stops: Sequence[datetime] = ()) -> I
     All files are written in one pass under a hidden name, and a delivery is one rename. The
     numbers yielded count from 1. A delivery without rows adds nothing to the folder.
     """
-    folder = Folder(landed.sparkSession, landing)
-    waiting = f"{folder.temporary_name()}/rows"
+    spark = landed.sparkSession
+    deliveries = range(1, len(stops) + 2)
     number = " + ".join(["1", *(f"int(landed_at >= {instant(stop)})" for stop in stops)])
-    landed.selectExpr("*", f"{number} AS delivery").write.partitionBy("delivery").parquet(
-        folder / waiting
-    )
-    for delivery in range(1, len(stops) + 2):
-        if folder.exists(f"{waiting}/delivery={delivery}"):
-            folder.rename(f"{waiting}/delivery={delivery}", f"replay_{delivery:04d}")
-        yield delivery
+    writer = landed.selectExpr("*", f"{number} AS delivery").write.partitionBy("delivery")
+    # Files small enough that every core gets a share of each delivery.
+    shares = len(deliveries) * spark.sparkContext.defaultParallelism
+    writer.option("maxRecordsPerFile", max(landed.count() // shares, _LEAST_ROWS_PER_FILE))
+    with TemporaryFolder(spark, landing) as waiting:
+        writer.parquet(waiting / "rows")
+        for delivery in deliveries:
+            files = f"rows/delivery={delivery}"
+            if waiting.exists(files):
+                Folder(spark, landing).rename(f"{waiting.name}/{files}", f"replay_{delivery:04d}")
+            yield delivery
 
 
 def deliver_all(landed: DataFrame, landing: str) -> None:
     """Put the whole history into the landing folder as one delivery."""
-    next(replay(landed, landing))
+    list(replay(landed, landing))

@@ -48,11 +48,15 @@ class Table:
         """Names of the partitions that hold rows."""
         return set(self._folders())
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.expr(f"coalesce(string({self.partition_by or 'NULL'}), '{DEFAULT_PARTITION}')")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the partitions that ``rows`` belong to."""
         if self.partition_by is None:
             return {DEFAULT_PARTITION}
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
 
     def changed_since(self, version: int) -> set[str]:
         """Names of the partitions that were written or emptied after ``version``."""
@@ -108,16 +112,15 @@ class Table:
         """Paths of the data folders that the current version does not use."""
         current = {folder for folders in self._folders().values() for folder in folders}
         written = (
-            f"{write}/{entry}" for write in self._data.entries() for entry in self._data.entries(write)
+            f"{write}/{entry}"
+            for write in self._data.entries()
+            for entry in self._data.entries(write)
         )
         return [self._data / folder for folder in written if folder not in current]
 
     def _folders(self, version: int | None = None) -> dict[str, list[str]]:
         return self._listings.read(version).get("folders", {})
 
-    def _partition_name(self) -> Column:
-        return F.expr(f"coalesce(string({self.partition_by or 'NULL'}), '{DEFAULT_PARTITION}')")
-
     def _replace(
         self, rows: DataFrame, partitions: Collection[str] | None, version: int, marks: dict | None
     ) -> None:
@@ -132,7 +135,7 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         rows = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        ).withColumn("part", self._partition_name())
+        ).withColumn("part", self.partition_name())
         if self.partition_by is not None:
             # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", "part")

@@ -1,7 +1,7 @@
 -- Staging, with parsed measures, after all good responses have been applied in order.
 WITH writes AS (
     SELECT *, fetched_at AS ingested_at, 1 AS turn
-    FROM $response_hours
+    FROM $response_elements
     WHERE obs_time <= fetched_at
       AND response_id IN (SELECT response_id FROM $judged_responses WHERE outcome = 'ok')
     QUALIFY place = max(place) OVER (PARTITION BY response_id, obs_time)

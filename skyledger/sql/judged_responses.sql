@@ -9,5 +9,5 @@ SELECT response_id, city,
             ELSE 'ok' END AS outcome,
        count(*) FILTER (obs_time <= fetched_at) AS due,
        count(*) FILTER (obs_time > fetched_at) AS future
-FROM $response_hours
+FROM $response_elements
 GROUP BY response_id, city, http_status, has_times

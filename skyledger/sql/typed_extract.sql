@@ -1,18 +1,2 @@
--- The gold extract with its types restored, or no rows if any of them cannot be published.
-WITH converted AS (
-    SELECT city, try_strptime(obs_date, '%Y-%m-%d')::DATE AS obs_date,
-           try_cast(COLUMNS('^(avg|min|max|total)_') AS DOUBLE),
-           try_cast(readings AS INT) AS readings,
-           length(city) <= 64
-               AND regexp_full_match(extract.obs_date, '\d{4}-\d\d-\d\d')
-               AND regexp_full_match(extract.readings, '\s*[+-]?\d+\s*')
-               AND list_bool_and([
-                   value IS NULL OR coalesce(isfinite(try_cast(value AS DOUBLE)), false)
-                   FOR value IN [extract.avg_temp_c, extract.min_temp_c, extract.max_temp_c,
-                                 extract.avg_humidity_pct, extract.total_precip_mm,
-                                 extract.avg_wind_kmh]]) AS fits
-    FROM gold_extract AS extract
-)
-SELECT * EXCLUDE (fits)
-FROM converted
-QUALIFY bool_and(fits AND obs_date IS NOT NULL AND readings IS NOT NULL) OVER ()
+-- The converted gold extract, or no rows if any of them cannot be published.
+SELECT * EXCLUDE (fits) FROM $converted_extract QUALIFY bool_and(fits) OVER ()

@@ -12,6 +12,7 @@ from skyledger.functions.times import HOUR, micros
 from skyledger.operators.grouping import summarize
 from skyledger.operators.series import Series, later
 from skyledger.readings import project_readings
+from skyledger.scratch import temporary_results
 from skyledger.sources.tables import Table
 from skyledger.weather import READING_KEY, TEMPERATURE, VERSION
 
@@ -57,6 +58,7 @@ def keep_repairs(
 ) -> DataStreamWriter:
     """Pair each null or impossible temperature with the first good revision soon after it."""
 
+    @temporary_results()
     def update(batch: DataFrame, _: int) -> None:
         days = record.partitions_of(batch)
         record.rewrite(days, lambda stored: _record_versions(stored, batch))

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.grouping import summarize
-from skyledger.plans.refine import absorb_revisions, apply_increment
+from skyledger.operators.merge import merge_greatest, upsert
+from skyledger.readings import CITY_DAY, OBSERVATION_DAY, daily_rollup, project_readings
+from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
+from skyledger.weather import DAY_KEY, READING_KEY, VERSION
 
 
 def keep_silver(landed: DataFrame, silver: Table) -> DataStreamWriter:
@@ -31,6 +34,41 @@ def keep_first_deliveries(landed: DataFrame, revisions: Table) -> DataStreamWrit
     return landed.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, revisions))
 
 
+def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
+    """Make silver what a rebuild from all rows so far would give; return the days touched.
+
+    Unlike in the daily merge, a tie of versions goes to the greater measures and not to the
+    stored row, so the result does not depend on how the rows were split into batches.
+    """
+    days = silver.partitions_of(landed)
+    revisions = project_readings(landed)
+    silver.rewrite(days, lambda stored: merge_greatest(stored, revisions, READING_KEY, [VERSION]))
+    return days
+
+
+def touched_city_days(landed: DataFrame) -> DataFrame:
+    """The city-days that the landed rows belong to."""
+    return landed.selectExpr(*CITY_DAY).distinct()
+
+
+@temporary_results()
+def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
+    """Absorb landed rows into silver and summarize again only the city-days that they touch.
+
+    Summaries are recomputed from silver and not adjusted, so a replaced value leaves no trace in
+    a minimum or maximum, and applying an increment twice changes nothing.
+    """
+    days = absorb_revisions(landed, silver)
+    readings = silver.read(days)
+    if not days & gold.partitions():
+        gold.replace(daily_rollup(readings), days)
+        return
+    touched = materialize(touched_city_days(landed))
+    readings = readings.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date")
+    summaries = daily_rollup(readings.join(touched, DAY_KEY, "left_semi"), DAY_KEY)
+    gold.rewrite(days, lambda stored: upsert(stored, summaries, DAY_KEY, touched))
+
+
 def append_unseen(rows: DataFrame, table: Table) -> None:
     """Append the distinct rows that the table does not hold yet. Null equals null."""
     columns = table.schema.names

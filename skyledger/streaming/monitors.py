@@ -42,7 +42,8 @@ def keep_current_conditions(landed: DataFrame, board: Table) -> DataStreamWriter
     """Show each city's newest revision of its latest hour, as it is, and count the city's rows."""
     latest = f"max(struct(obs_time, {VERSION}, {', '.join(MEASURES)}))"
     cities = summarize(project_readings(landed), ["city"], latest=latest, rows_seen="count(*)")
-    return _store_updates(cities.select("city", "latest.*", "rows_seen"), board, ["city"], "rows_seen")
+    conditions = cities.select("city", "latest.*", "rows_seen")
+    return _store_updates(conditions, board, ["city"], "rows_seen")
 
 
 def keep_quality_windows(
@@ -68,7 +69,9 @@ def keep_quality_windows(
     return _store_updates(figures, windows, ["window_start"], "row_count")
 
 
-def keep_delivery_sessions(landed: DataFrame, sessions: Table, gap_hours: int = 26) -> DataStreamWriter:
+def keep_delivery_sessions(
+    landed: DataFrame, sessions: Table, gap_hours: int = 26
+) -> DataStreamWriter:
     """Track each city's periods without a pause of over ``gap_hours`` between rows.
 
     The default lets a daily fetch run two hours late, so a missed fetch shows as a break.

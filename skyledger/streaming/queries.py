@@ -7,7 +7,7 @@ from its checkpoint for each and stops in between, and the table that it has kep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.plans.lakehouse import OBSERVATION_DAY
+from skyledger.readings import OBSERVATION_DAY
 from skyledger.scratch import work_folder
 from skyledger.sources.inputs import table_scan
 from skyledger.sources.replay import even_stops, replay

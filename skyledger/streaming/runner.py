@@ -24,7 +24,8 @@ def stream_new_files(
 
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def run_continuously(job: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:

@@ -17,6 +17,11 @@ class Range(NamedTuple):
         """SQL expression for ``value`` if it lies in the range, else null."""
         return f"IF({self.holds(value)}, {value}, NULL)"
 
+    def clamp(self, value: str) -> str:
+        """SQL expression for the nearest value in the range. Null stays null; NaN becomes high."""
+        low, high = self
+        return f"IF({value} > {high}, {high}, IF({value} < {low}, {low}, {value}))"
+
 
 # A reading is identified by its city and the time observed; the version orders its revisions.
 READING_KEY = ["city", "obs_time"]
@@ -55,6 +60,7 @@ MAX_CITY_LENGTH = 64
 # The feed that carries staging to the landing folder.
 LANDING_FEED = "readings_to_landing"
 
+CITY_SCHEMA = "city STRING, latitude DOUBLE, longitude DOUBLE"
 RESPONSE_SCHEMA = (
     "response_id BIGINT, city STRING, latitude DOUBLE, longitude DOUBLE,"
     " fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"
