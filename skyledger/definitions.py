@@ -16,9 +16,14 @@ _SHARED = Path(__file__).parent / "sql"
 def sql_definition(query: Callable) -> str | None:
     """The complete SQL for a query function, or None if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _expand(file) if file.exists() else None
+    return expand(file.read_text(encoding="utf-8")) if file.exists() else None
 
 
-def _expand(file: Path) -> str:
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda use: f"(\n{_expand(_SHARED / f'{use[1]}.sql')})", text)
+def expand(sql: str) -> str:
+    """Replace each ``$name`` by its shared subquery, in parentheses."""
+
+    def subquery(use: re.Match) -> str:
+        text = (_SHARED / f"{use[1]}.sql").read_text(encoding="utf-8")
+        return f"(\n{expand(text)})"
+
+    return re.sub(r"\$([a-z_]+)", subquery, sql)

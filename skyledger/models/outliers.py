@@ -26,6 +26,10 @@ NORMS_SCHEMA = "city STRING, wave ARRAY<DOUBLE>, precision ARRAY<DOUBLE>"
 # With well-behaved noise, about one reading in 20,000 scores higher.
 UNUSUAL_SCORE = 5
 
+# A fault widens the norms that it is part of, so in a short history it can never score as unusual.
+# The second fit therefore leaves out readings from this lower score on.
+_DOUBTFUL_SCORE = 4
+
 # Only readings within these ranges are learned from: temperature, humidity, rain and wind.
 _CREDIBLE = dict(zip(MEASURES, [TEMPERATURE, HUMIDITY, Range(0, 150), Range(0, 250)]))
 
@@ -52,7 +56,7 @@ def score_readings(silver: DataFrame, cities: DataFrame, norms: Table) -> DataFr
     """Learn and store each city's norms, and give every reading its ``score``.
 
     ``odd_measure`` is the measure that agrees least with the others. A null measure counts as
-    normal, and NaN as far out. Norms are learned twice, the second time without unusual readings.
+    normal, and NaN as far out. Norms are learned twice, the second time without doubtful readings.
     """
     readings = materialize(distinct_readings(silver))
     credible = _with_inputs(readings).where(
@@ -66,7 +70,8 @@ def score_readings(silver: DataFrame, cities: DataFrame, norms: Table) -> DataFr
         .selectExpr("city", f"coalesce({cell}, 'only ' || city) AS region")
     )
     rough = materialize(_learn_norms(credible, regions))
-    norms.replace(_learn_norms(_with_scores(credible, rough).where("NOT unusual"), regions))
+    trusted = _with_scores(credible, rough).where(f"score < {_DOUBTFUL_SCORE}")
+    norms.replace(_learn_norms(trusted, regions))
     return apply_norms(readings, norms.read())
 
 

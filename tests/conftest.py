@@ -1,10 +1,14 @@
 import os
 from functools import partial
+from itertools import count
 
 import pytest
 
+from skyledger.plans.lakehouse import Lakehouse
 from skyledger.session import build_session
 from skyledger.sources.literals import literal_rows
+from skyledger.weather import LANDED_SCHEMA
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +47,37 @@ def set_conf(spark):
         spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A folder of small input tables full of ties and damage."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A folder of input tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lakehouse:
+    """A lakehouse without any tables yet."""
+    return Lakehouse(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def deliver(frame, lake):
+    """Puts landed rows into the landing folder of ``lake`` as one new delivery."""
+    numbers = count(1)
+
+    def write(*rows: tuple) -> None:
+        frame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(f"{lake.landing}/d{next(numbers)}")
+
+    return write

@@ -168,7 +168,7 @@ def _landed(draw: random.Random) -> list[tuple]:
             for batch in draw.sample(range(len(landings)), draw.randrange(5)):
                 row = *key, _payload(draw, 0.4), draw.choice(versions), f"b{batch}", landings[batch]
                 rows += [row] * draw.choice([1, 1, 2])
-            last = _payload(draw, 0) if draw.random() < 0.98 else None
+            last = None if city == "Pole" and hour < 1 else _payload(draw, 0)
             rows.append((*key, last, datetime(2024, 3, 17), "last", datetime(2024, 3, 18)))
     return rows
 

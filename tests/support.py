@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -39,6 +41,20 @@ def landed_row(city: str, hour: float, text: str | None, version: float) -> tupl
     return city, at(hour), text, at(version), f"batch_{version}", at(version)
 
 
+def response_row(number: int, city: str, fetched: float, hours: Sequence, **arrays) -> tuple:
+    """A good API response for ``hours``, whose measure arrays can be replaced by their keys."""
+    times = [hour if isinstance(hour, str) else f"{at(hour):%Y-%m-%dT%H:%M}" for hour in hours]
+    usual = {key: [value] * len(times) for key, value in json.loads(payload()).items()}
+    body = json.dumps({"hourly": {"time": times, **usual, **arrays}})
+    return number, city, 0.0, 0.0, at(fetched), 200, body
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with timestamps as naive UTC datetimes."""
     table = _zoneless(rows)
@@ -48,7 +64,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance=1e-9) -> None:
     """Assert equal rows in any order. NaN equals NaN, and floats may differ by ``tolerance``."""
     found, wanted = tuples(actual), _in_order(map(tuple, expected))
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:10]}"
     for left, right in zip(found, wanted, strict=True):
         same = all(_same(a, b, tolerance) for a, b in zip(left, right, strict=True))
         assert same, f"{left} != {right}"
