@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         if on_lakehouse:
             subparser.add_argument("--root", required=True, help="folder of the lakehouse")
+            subparser.add_argument("--city-buckets", type=int, help="partitions per day, if new")
         return subparser
 
     run = command("run", _run)
@@ -151,7 +152,7 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(build_session(), options.root, SQL_PREFIX)
+    return Lakehouse(build_session(), options.root, SQL_PREFIX, options.city_buckets)
 
 
 def _cities(spark: SparkSession, path: str) -> DataFrame:

@@ -41,9 +41,10 @@ def ceil_div(value: str, divisor: int) -> str:
 
 
 def round_measure(value: str, decimals: int) -> str:
-    """Round half away from zero. A value that needs no rounding skips Spark's slow ``round``."""
-    unchanged = f"rint(({value}) * 1e{decimals}) / 1e{decimals} = ({value})"
-    return f"IF({unchanged}, {value}, round({value}, {decimals}))"
+    """Round half away from zero. Only a value near a tie needs Spark's slow decimal ``round``."""
+    scaled = f"({value}) * 1e{decimals}"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.49 AND abs({scaled}) < 1e13"
+    return f"IF({is_clear}, rint({scaled}) / 1e{decimals} + 0, round({value}, {decimals}))"
 
 
 def exact_sum(value: str, decimals: int) -> str:

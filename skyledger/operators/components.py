@@ -12,9 +12,11 @@ from skyledger.operators.grouping import summarize
 from skyledger.scratch import materialize
 from skyledger.session import ship_with_tasks
 
-# Session setting: about how many edges one task holds in memory.
+# Session setting: about how many edges one task may hold in memory.
 TASK_EDGES_SETTING = "spark.skyledger.components.taskEdges"
-DEFAULT_TASK_EDGES = 250_000
+DEFAULT_TASK_EDGES = 1_000_000
+
+_LEAST_TASK_EDGES = 10_000
 
 ship_with_tasks(__name__)
 
@@ -30,8 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     edges = materialize(ordered.where("a != b").distinct())
-    task_edges = int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
-    tasks = max(1, math.ceil(edges.count() / task_edges))
+    tasks = _task_count(edges)
     ranges = edges.repartitionByRange(tasks, "a", "b")
     roots = materialize(ranges.mapInArrow(_contract, "vertex STRING, component STRING"))
     if tasks == 1:
@@ -60,6 +61,15 @@ def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
+def _task_count(edges: DataFrame) -> int:
+    """Enough tasks to respect the memory limit, and all cores unless only a remnant is left."""
+    spark = edges.sparkSession
+    count = edges.count()
+    needed = math.ceil(count / int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES))))
+    useful = min(spark.sparkContext.defaultParallelism, count // _LEAST_TASK_EDGES)
+    return max(needed, useful, 1)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.readings import OBSERVATION_DAY
 from skyledger.session import configure
 from skyledger.sources.cursors import TableCursors
+from skyledger.sources.files import Folder
 from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
 from skyledger.streaming.bronze import Bronze
@@ -27,23 +28,34 @@ class Lakehouse:
     """The tables of one deployment, each in its own folder under ``root``.
 
     Hourly tables and gold are partitioned by observation day. The day is part of their key, so a
-    correction never moves a row and a run rewrites only the days that it touches. In SQL a layer
-    is called ``<name>_<layer>``; ``name`` defaults to that of the root folder.
+    correction never moves a row and a run rewrites only the days that it touches. Where a day is
+    large, ``city_buckets`` splits it further, so that a late delivery from a few cities rewrites
+    only their buckets. It can only be chosen for a new lakehouse, and is remembered.
+
+    In SQL a layer is called ``<name>_<layer>``; ``name`` defaults to that of the root folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str | None = None,
+        city_buckets: int | None = None,
+    ):
         self.spark = configure(spark)
         self.root = root = root.rstrip("/")
         self.name = name or re.sub(r"\W", "_", root.rpartition("/")[2], flags=re.ASCII)
+        buckets = self._settle_buckets(city_buckets)
+        hourly, daily = (_bucketed(day, buckets) for day in (OBSERVATION_DAY, "obs_date"))
         self.responses = Table(spark, f"{root}/responses", RESPONSE_SCHEMA)
         self.response_outcomes = Table(spark, f"{root}/response_outcomes", OUTCOME_SCHEMA)
-        self.staging = Table(spark, f"{root}/staging", STAGING_SCHEMA, OBSERVATION_DAY)
+        self.staging = Table(spark, f"{root}/staging", STAGING_SCHEMA, hourly)
         self.cursors = TableCursors(Table(spark, f"{root}/cursors", CURSOR_SCHEMA))
         self.landing = f"{root}/landing"
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, OBSERVATION_DAY)
+        self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, hourly)
         self.silver_checks = Journal(spark, f"{root}/silver/checks")
-        self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, "obs_date")
+        self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, daily)
         self.serving = Table(spark, f"{root}/serving", SERVING_SCHEMA, "trunc(obs_date, 'month')")
         self.runs = Journal(spark, f"{root}/runs")
 
@@ -64,3 +76,20 @@ class Lakehouse:
             if f"{self.name}_{layer}".lower() in query.lower():
                 self.sql_view(layer)
         return self.spark.sql(query)
+
+    def _settle_buckets(self, wanted: int | None) -> int:
+        layout = Journal(self.spark, f"{self.root}/layout")
+        current = layout.read().get("city_buckets", 1)
+        if wanted in (None, current):
+            return current
+        if wanted < 1:
+            raise ValueError("there must be at least one city bucket")
+        if {"staging", "silver", "gold"} & set(Folder(self.spark, self.root).entries()):
+            raise ValueError(f"{self.root} is already laid out in {current} city buckets")
+        layout.add({"city_buckets": wanted})
+        return wanted
+
+
+def _bucketed(day: str, buckets: int) -> str:
+    """Partition names such as 2024-03-01, or 2024-03-01_17 where there are several buckets."""
+    return day if buckets == 1 else f"concat({day}, '_', pmod(xxhash64(city), {buckets}))"

@@ -29,9 +29,11 @@ def backfill_days(landed: DataFrame, silver: Table, first_day: date, last_day: d
     Stored rows of those days go whatever their version, and a day without landed rows ends up
     empty. Other days are not rewritten. The change takes effect all at once.
     """
-    days = [str(first_day + timedelta(step)) for step in range((last_day - first_day).days + 1)]
-    start, end = f"TIMESTAMP_NTZ '{first_day}'", f"TIMESTAMP_NTZ '{last_day + timedelta(1)}'"
-    silver.replace(newest_readings(landed.where(f"obs_time >= {start} AND obs_time < {end}")), days)
+    start, end = str(first_day), str(last_day + timedelta(days=1))
+    in_range = landed.where(f"obs_time >= '{start}' AND obs_time < '{end}'")
+    # A partition's name starts with its day.
+    stored = {name for name in silver.partitions() if start <= name < end}
+    silver.replace(newest_readings(in_range), stored | silver.partitions_of(in_range))
 
 
 def preview_merge(landed: DataFrame, silver: DataFrame) -> DataFrame:

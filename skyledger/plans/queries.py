@@ -8,6 +8,7 @@ them useful as drills before a deployment.
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -286,7 +287,8 @@ def _reporting_failure(step: str) -> Iterator[None]:
 @contextmanager
 def _staging_database(spark: SparkSession, data_dir: str) -> Iterator[Database]:
     with embedded_database(spark) as database:
-        for table in (STAGING_TABLE, CURSOR_TABLE):
+        # The copy is only read, in ranges of its ids, so it needs no other index.
+        for table in (replace(STAGING_TABLE, key=["id"], indexed=[]), CURSOR_TABLE):
             database.ensure(table)
-            database.append(table_scan(spark, data_dir, table.name), table.without("id"))
+            database.append(table_scan(spark, data_dir, table.name), table)
         yield database

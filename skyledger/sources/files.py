@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -31,7 +32,10 @@ class Folder:
         if not self.exists(name):
             return []
         statuses = self._files.listStatus(self._locate(name))
-        names = (status.getPath().getName() for status in statuses)
+        # Joined inside the JVM, so that a long listing is fetched with one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

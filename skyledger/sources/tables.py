@@ -23,8 +23,9 @@ DEFAULT_PARTITION = "default"
 class Table:
     """A stored table with a fixed schema and one writer at a time.
 
-    ``partition_by`` is a SQL expression that maps a row to a date, such as its day or month.
-    Partition names are therefore bounded by the calendar and safe to hold in the application.
+    ``partition_by`` is a SQL expression that maps a row to a date, such as its day or month, or to
+    a date and a bucket number. Partition names are thus bounded by the calendar, not by the rows,
+    and safe to hold in the application.
 
     A write may carry ``marks``: small named values, such as the number of a streaming batch,
     that are saved together with the rows.

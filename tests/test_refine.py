@@ -42,6 +42,23 @@ def test_a_late_correction_rewrites_only_its_own_day(lake, deliver):
     assert (lake.silver.version(), lake.gold.version()) == versions
 
 
+def test_with_city_buckets_a_correction_rewrites_only_part_of_its_day(spark, lake, deliver):
+    deliver(*(landed_row(city, 0, payload(10), 1) for city in "ABCDEFGH"))
+    bucketed = Lakehouse(spark, lake.root, city_buckets=4)
+    run(lake)
+    versions = bucketed.silver.version(), bucketed.gold.version()
+    deliver(landed_row("A", 0, payload(12), 2))
+    assert run(lake) == [("ok", 9), ("ok", 8), ("ok", 8)]
+    assert daily_means(bucketed) == [(FIRST, 10.0, 1)] * 7 + [(FIRST, 12.0, 1)]
+    [rewritten] = bucketed.silver.changed_since(versions[0])
+    assert bucketed.gold.changed_since(versions[1]) == {rewritten} < bucketed.gold.partitions()
+
+    backfill_days(bucketed.bronze.read().where("city = 'A'"), bucketed.silver, FIRST, FIRST)
+    assert refine.aggregate(bucketed) == 1
+    with pytest.raises(ValueError, match="4 city buckets"):
+        Lakehouse(spark, lake.root, city_buckets=8)
+
+
 def test_a_failed_check_keeps_gold_as_it_was_until_a_correction_lands(lake, deliver):
     deliver(landed_row("A", 0, payload(10), 1))
     run(lake)
