@@ -24,13 +24,15 @@ def areas(cities: DataFrame, link_km: float = 15) -> DataFrame:
     An area is named after its first city, and ``links`` counts a city's direct neighbours.
     """
     nearby = within_radius(city_points(cities), link_km)
-    in_reach = summarize(nearby.links, ["node"], cities="sum(partner_size)")
+    in_reach = materialize(
+        summarize(nearby.links, ["node", "home", "partner_home"], cities="sum(partner_size)")
+    )
     counted = summarize(
-        nearby.members.join(materialize(in_reach), "node"),
+        nearby.members.join(in_reach, ["node", "home"]),
         ["point AS city", "home AS vertex"],
         links="sum(cities) - 1",
     )
-    edges = nearby.links.selectExpr("home AS a", "partner_home AS b")
+    edges = in_reach.selectExpr("home AS a", "partner_home AS b")
     placed = materialize(with_component(counted, edges))
     named = summarize(placed, ["component"], area_name="min(city)", area_size="count(*)")
     described = placed.join(materialize(named), "component")

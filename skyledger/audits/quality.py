@@ -1,25 +1,21 @@
 """Reports on whether the layers meet their checks and constraints, and where they do not."""
 
-import unicodedata
 from collections.abc import Mapping
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.checks import CITY_LENGTH, SILVER_CHECKS
 from skyledger.functions.json import with_json
+from skyledger.functions.text import fold_name
 from skyledger.functions.times import HOUR, micros
 from skyledger.operators.grouping import summarize
 from skyledger.operators.quality import Check, check_not_null, count_violations, run_checks
 from skyledger.readings import CITY_DAY
 from skyledger.scratch import materialize
-from skyledger.session import ship_with_tasks
 from skyledger.weather import MAX_READINGS_PER_DAY, READING_KEY, VERSION
 
-ship_with_tasks(__name__)
-
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct cities and distinct complete keys of each named hourly or daily table."""
@@ -94,12 +90,6 @@ def constraint_report(
     return reduce(DataFrame.union, reports)
 
 
-def fold_name(name: str) -> str:
-    """A name as a database that ignores case, accents and outer spaces sees it."""
-    letters = unicodedata.normalize("NFD", name)
-    return "".join(c for c in letters if unicodedata.category(c) != "Mn").lower().strip(" ")
-
-
 def name_collisions(cities: DataFrame, landed: DataFrame, silver: DataFrame) -> DataFrame:
     """Spellings that the layers keep apart but that fold to the same name."""
     mentions = (
@@ -114,13 +104,7 @@ def name_collisions(cities: DataFrame, landed: DataFrame, silver: DataFrame) ->
         landed_rows="count_if(layer = 'landed')",
         silver_rows="count_if(layer = 'silver')",
     )
-
-    # Spark has no Unicode normalization. Python sees each spelling once, not each row.
-    @F.pandas_udf("string")
-    def folded(names: pd.Series) -> pd.Series:
-        return names.map(fold_name)
-
-    spellings = materialize(spellings.withColumn("folded_name", folded("city")))
+    spellings = materialize(spellings.selectExpr("*", f"{fold_name('city')} AS folded_name"))
     shared = summarize(spellings, ["folded_name"], spellings="count(*)").where("spellings > 1")
     return spellings.join(materialize(shared), "folded_name").select(
         "city", "folded_name", "spellings", "configured", "landed_rows", "silver_rows"

@@ -59,19 +59,11 @@ def score_readings(silver: DataFrame, cities: DataFrame, norms: Table) -> DataFr
     normal, and NaN as far out. Norms are learned twice, the second time without doubtful readings.
     """
     readings = materialize(distinct_readings(silver))
-    credible = _with_inputs(readings).where(
-        " AND ".join(limits.holds(name) for name, limits in _CREDIBLE.items())
-    )
-    cell = f"floor(latitude / {_REGION_DEGREES}) || ':' || floor(longitude / {_REGION_DEGREES})"
-    regions = materialize(
-        readings.select("city")
-        .distinct()
-        .join(located(cities), "city", "left")
-        .selectExpr("city", f"coalesce({cell}, 'only ' || city) AS region")
-    )
-    rough = materialize(_learn_norms(credible, regions))
-    trusted = _with_scores(credible, rough).where(f"score < {_DOUBTFUL_SCORE}")
-    norms.replace(_learn_norms(trusted, regions))
+    inputs = _with_inputs(readings)
+    is_credible = " AND ".join(limits.holds(name) for name, limits in _CREDIBLE.items())
+    rough = materialize(_learn_norms(inputs, is_credible, cities))
+    is_trusted = f"{is_credible} AND score < {_DOUBTFUL_SCORE}"
+    norms.replace(_learn_norms(_with_scores(inputs, rough), is_trusted, cities))
     return apply_norms(readings, norms.read())
 
 
@@ -91,11 +83,19 @@ def _with_inputs(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("*", *(f"{value} AS {name}" for name, value in values))
 
 
-def _learn_norms(readings: DataFrame, regions: DataFrame) -> DataFrame:
-    """Spark sums products of the inputs per city; Python only inverts one small matrix for each."""
+def _learn_norms(readings: DataFrame, is_used: str, cities: DataFrame) -> DataFrame:
+    """Norms for every city that has readings, from those that meet the condition ``is_used``.
+
+    Spark sums products of the inputs per city; Python only inverts one small matrix for each.
+    """
     pairs = combinations_with_replacement(_INPUTS, 2)
-    products = {f"{x}_by_{y}": f"sum({x} * {y})" for x, y in pairs}
-    own = materialize(regions.join(summarize(readings, ["city"], **products), "city", "left"))
+    products = {f"{x}_by_{y}": f"sum({x} * {y}) FILTER (WHERE is_used)" for x, y in pairs}
+    cell = f"floor(latitude / {_REGION_DEGREES}) || ':' || floor(longitude / {_REGION_DEGREES})"
+    own = materialize(
+        summarize(readings.selectExpr("*", f"{is_used} AS is_used"), ["city"], **products)
+        .join(located(cities), "city", "left")
+        .selectExpr("city", f"coalesce({cell}, 'only ' || city) AS region", *products)
+    )
     regional = summarize(
         own, ["region"], **{f"near_{name}": f"sum({name}) / sum(one_by_one)" for name in products}
     )

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.operators.grouping import summarize, top_per_key
 from skyledger.scratch import materialize
@@ -29,6 +28,7 @@ SMALL_PAIR = 256
 _DEEPEST_LEVEL = 36
 
 _AXES = "xyz"
+_POINT = "struct(point, home, x, y, z)"
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class Neighbourhoods:
     a greater ``level`` means a smaller one. ``links`` has a row per ``node`` and ``partner`` such
     that each point of the one is in reach of all ``partner_size`` points of the other. Every
     ordered pair of points in reach, a point and itself included, is covered by exactly one link.
+    The links are computed anew by each action, so reduce them to what you need in one go.
 
     ``home`` and ``partner_home`` name the outermost group, of level 0. Every point has one, and all
     its points are in reach of each other.
@@ -50,21 +51,26 @@ class Neighbourhoods:
 
 def within_radius(points: DataFrame, radius_km: float) -> Neighbourhoods:
     """Link the points that are at most ``radius_km`` apart."""
-    grid = _Grid(points, radius_km)
-    pairs, cells = grid.descend(lambda pairs: pairs.selectExpr("*", f"far <= {radius_km} AS alike"))
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("*", f"far <= {radius_km} AS alike")
+
+    pairs, placements = _Grid(points, radius_km).descend(judge)
     homes = ["a.home AS home", "b.home AS partner_home"]
     in_bulk = pairs.where("alike").selectExpr(
         "a.cell AS node", "b.cell AS partner", *homes, "b.size AS partner_size"
     )
-    one_by_one = _point_pairs(pairs.where("NOT alike"), cells, cells, radius_km).selectExpr(
-        "'=' || a.point AS node", "'=' || b.point AS partner", *homes, "1L AS partner_size"
+    # Where two cells are compared point by point, each point is a group of its own.
+    one_by_one = _in_reach(_offers(pairs.where("NOT alike"), placements), placements, radius_km)
+    single = one_by_one.selectExpr("'=' || a.point", "'=' || b.point", *homes, "1L")
+    used_cells = pairs.selectExpr("a.cell AS cell", "alike").distinct()
+    members = placements.join(used_cells, "cell").selectExpr(
+        "point",
+        "IF(alike, cell, '=' || point) AS node",
+        "home",
+        f"IF(alike, level, {_DEEPEST_LEVEL + 1}) AS level",
     )
-    links = materialize(in_bulk.union(one_by_one))
-    alone = cells.where("level = 0").selectExpr(
-        "point", "'=' || point AS node", "home", f"{_DEEPEST_LEVEL + 1} AS level"
-    )
-    groups = cells.selectExpr("point", "cell AS node", "home", "level").union(alone)
-    return Neighbourhoods(materialize(groups.join(links, "node", "left_semi")), links)
+    return Neighbourhoods(materialize(members.distinct()), in_bulk.union(single))
 
 
 def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame:
@@ -73,8 +79,6 @@ def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame
     They are ordered by distance in whole metres and then by name. Returns ``point``, ``rank``,
     ``neighbour`` and the unrounded ``distance_km``.
     """
-    if count >= SMALL_PAIR:
-        raise ValueError(f"count must be below {SMALL_PAIR}")
 
     def judge(pairs: DataFrame) -> DataFrame:
         """Keep the cells that are no farther than it takes to be sure of enough neighbours."""
@@ -89,16 +93,17 @@ def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame
             .selectExpr("a", "b", f"{equally_far} AND far <= {radius_km} AS alike")
         )
 
-    pairs, cells = _Grid(points, radius_km).descend(judge)
-    # A small pair needs all points of its cell. Where all are equally far, the first names win.
-    by_name = top_per_key(cells, ["cell"], ["point"], SMALL_PAIR, "place")
-    may_win = f"NOT alike OR b.place <= {count + 1}"
-    candidates = _point_pairs(pairs, cells, by_name, radius_km, may_win)
-    others = candidates.where("a.point != b.point").selectExpr(
-        "a.point AS point",
-        "b.point AS neighbour",
-        "distance_km",
-        f"{_metres('distance_km')} AS metres",
+    pairs, placements = _Grid(points, radius_km).descend(judge)
+    # Where all points of a cell are equally far, only the first few names can win.
+    alike = pairs.where("alike")
+    tied = placements.join(alike.selectExpr("b.cell AS cell"), "cell", "left_semi")
+    first_names = top_per_key(tied, ["cell"], ["point"], count + 1, "place")
+    offers = _offers(alike, first_names).union(_offers(pairs.where("NOT alike"), placements))
+    others = (
+        _in_reach(offers, placements, radius_km)
+        .where("a.point != b.point")
+        .selectExpr("a.point AS point", "b.point AS neighbour", "distance_km")
+        .selectExpr("*", f"{_metres('distance_km')} AS metres")
     )
     nearest = top_per_key(others, ["point"], ["metres", "neighbour"], count, "rank")
     return nearest.select("point", "rank", "neighbour", "distance_km")
@@ -142,8 +147,9 @@ class _Grid:
             f"struct({level} AS level, {self._cell(level)} AS cell)"
             for level in range(len(settled))
         )
-        cells = self.points.selectExpr("*", f"{self._cell(0)} AS home", f"inline(array({places}))")
-        return reduce(DataFrame.union, settled), cells
+        home = f"{self._cell(0)} AS home"
+        placements = self.points.selectExpr("*", home, f"inline(array({places}))")
+        return reduce(DataFrame.union, settled), placements
 
     def _cell(self, level: int) -> str:
         indexes = ", ".join(f"floor({axis} / {self.side}D * {2**level})" for axis in _AXES)
@@ -181,17 +187,18 @@ class _Grid:
         return parents
 
 
-def _point_pairs(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, radius_km: float, wanted: str = "true"
-) -> DataFrame:
-    """For each pair of cells, points ``a`` of ``left`` with points ``b`` of ``right`` in reach."""
-    cell_pairs = pairs.selectExpr("a.cell AS a_cell", "b.cell AS b_cell", "alike")
+def _offers(pairs: DataFrame, placements: DataFrame) -> DataFrame:
+    """For each pair of cells, the name of the first with every point ``b`` of the second."""
+    points = placements.selectExpr("cell AS b_cell", f"{_POINT} AS b")
+    return pairs.selectExpr("a.cell AS cell", "b.cell AS b_cell").join(points, "b_cell")
+
+
+def _in_reach(offers: DataFrame, placements: DataFrame, radius_km: float) -> DataFrame:
+    """Each point ``a`` with the points ``b`` offered to its cell that lie within the radius."""
     distance = _arc_km([f"a.{axis} - b.{axis}" for axis in _AXES])
     return (
-        cell_pairs.join(right.selectExpr("cell AS b_cell", "struct(*) AS b"), "b_cell")
-        .where(wanted)
-        .join(left.selectExpr("cell AS a_cell", "struct(*) AS a"), "a_cell")
-        .withColumn("distance_km", F.expr(distance))
+        offers.join(placements.selectExpr("cell", f"{_POINT} AS a"), "cell")
+        .selectExpr("a", "b", f"{distance} AS distance_km")
         .where(f"distance_km <= {radius_km}")
     )
 

@@ -18,7 +18,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that a small file or shuffle block is still worth its own task.
     "spark.sql.files.openCostInBytes": "131072",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "65536",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
     # Listing a few months of day folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

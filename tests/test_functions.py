@@ -6,7 +6,7 @@ from math import inf, nan
 
 from skyledger.functions.json import pack_payload, with_json, with_json_arrays, with_json_numbers
 from skyledger.functions.numbers import ceil_div, exact_mean, exact_sum, floor_div, round_measure
-from skyledger.functions.text import decode_payload
+from skyledger.functions.text import decode_payload, fold_name
 from skyledger.functions.times import batch_label, parse_obs_time, run_clock
 from skyledger.operators.grouping import summarize
 from skyledger.weather import MEASURE_KEYS, PAYLOAD_KEYS
@@ -87,6 +87,12 @@ def test_payload_that_is_not_utf8_decodes_to_null(frame):
     assert_rows(rows.selectExpr(decode_payload("payload")), [("é",), (None,)])
 
 
+def test_folding_drops_case_accents_and_only_outer_plain_spaces(frame):
+    cases = [("  São  TOMÉ ", "sao  tome"), ("Łódź\t", "łodz\t"), ("İﬁ", "iﬁ"), ("ガ", "カ")]
+    rows = frame([(name,) for name, _ in cases], "name STRING")
+    assert_rows(rows.selectExpr("name", fold_name("name")), cases)
+
+
 def test_api_times_need_no_padding_but_must_be_real_and_without_seconds(frame):
     seven = datetime(2024, 2, 29, 7, 5)
     bad = ["2023-02-29T07:05", "2024-02-29T07:05:00", "2024-02-29T24:00", "2024-02-29T07:05\n", ""]

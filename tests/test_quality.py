@@ -3,7 +3,6 @@ from math import nan
 import pytest
 
 from skyledger.audits.payloads import quarantine
-from skyledger.audits.quality import fold_name
 from skyledger.checks import CITY_LENGTH, GOLD_CHECKS, SILVER_CHECKS
 from skyledger.errors import StepFailed
 from skyledger.operators.quality import enforce, run_checks
@@ -53,11 +52,6 @@ def test_enforce_names_every_failed_check(frame):
     assert failure.value.rows == 2
 
 
-def test_folding_drops_case_accents_and_only_outer_plain_spaces():
-    assert fold_name("  São  TOMÉ ") == "sao  tome"
-    assert fold_name("Łódź\t") == "łodz\t"
-
-
 def test_quarantine_splits_the_input_without_losing_a_row(frame, tmp_path):
     # Made-up damage, one kind per reason.
     defects = {
