@@ -14,23 +14,35 @@ from skyledger.operators.grouping import summarize
 from skyledger.operators.quality import Check, check_not_null, count_violations, run_checks
 from skyledger.readings import CITY_DAY
 from skyledger.scratch import materialize
+from skyledger.sources.literals import literal_rows
 from skyledger.weather import MAX_READINGS_PER_DAY, READING_KEY, VERSION
 
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct cities and distinct complete keys of each named hourly or daily table."""
-
-    def measure(name: str, rows: DataFrame) -> DataFrame:
-        time = "obs_time" if "obs_time" in rows.columns else "obs_date"
-        cities = summarize(rows, ["city"], row_count="count(*)", times=f"count(DISTINCT {time})")
-        return cities.selectExpr(
-            "coalesce(sum(row_count), 0) AS row_count",
-            "count(city) AS city_count",
-            "coalesce(sum(times) FILTER (WHERE city IS NOT NULL), 0) AS key_count",
-            "count(*) > 0 AS not_empty",
-        ).select(F.lit(name).alias("table_name"), "*")
-
-    return reduce(DataFrame.union, (measure(name, rows) for name, rows in layers.items()))
+    spark = next(iter(layers.values())).sparkSession
+
+    def keys(name: str, rows: DataFrame) -> DataFrame:
+        period = micros("obs_time") if "obs_time" in rows.columns else "obs_date"
+        named = rows.withColumn("table_name", F.lit(name))
+        return named.selectExpr("table_name", "city", f"string({period}) AS period")
+
+    cities = summarize(
+        reduce(DataFrame.union, (keys(name, rows) for name, rows in layers.items())),
+        ["table_name", "city"],
+        row_count="count(*)",
+        periods="count(DISTINCT period)",
+    )
+    sizes = summarize(
+        cities,
+        ["table_name"],
+        row_count="sum(row_count)",
+        city_count="count(city)",
+        key_count="sum(periods) FILTER (WHERE city IS NOT NULL)",
+    )
+    names = literal_rows(spark, ([name] for name in layers), "table_name STRING")
+    listed = names.join(sizes, "table_name", "left").fillna(0)
+    return listed.selectExpr("*", "row_count > 0 AS not_empty")
 
 
 def scorecard(silver: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.numbers import ceil_div, exact_mean, exact_sum, finite, floor_div
 from skyledger.functions.times import DAY, HOUR, MINUTE, instant, micros, micros_between
-from skyledger.operators.grouping import latest_per_key, summarize
+from skyledger.operators.grouping import contenders, latest_per_key, summarize
 from skyledger.operators.merge import drop_unchanged
 from skyledger.operators.series import Series, following, running
 from skyledger.readings import CITY_DAY, cast_timestamps, parse_payload, project_readings
@@ -102,9 +102,11 @@ def known_at_runs(landed: DataFrame, run_hour: int = 7) -> DataFrame:
     leaves a city one row per day, and the best so far is carried forward to the later runs.
     """
     known_from = f"{micros('greatest(landed_at, obs_time)')} - {run_hour * HOUR}"
+    arrivals = cast_timestamps(landed).selectExpr("*", f"{ceil_div(known_from, DAY)} AS from_day")
+    latest = contenders(arrivals, ["city", "from_day"], ["obs_time", VERSION])
     news = summarize(
-        parse_payload(cast_timestamps(landed), ["temperature_c"]),
-        ["city", f"{ceil_div(known_from, DAY)} AS from_day"],
+        parse_payload(latest, ["temperature_c"]),
+        ["city", "from_day"],
         best=f"max(struct(obs_time, {VERSION}, temperature_c))",
     )
     by_day = "OVER (PARTITION BY city ORDER BY from_day)"

@@ -24,6 +24,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return best.selectExpr(*(name if name in keys else f"_best.{name}" for name in columns))
 
 
+def contenders(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop the rows that another row of their key beats on ``order`` within the same task.
+
+    Every row that could be its key's greatest stays, ties included. Use it before a costly
+    tie-break. A window never has more rows than one task held, however many are tied.
+    """
+    descending = [F.desc(name) for name in order]
+    rank = F.rank().over(Window.partitionBy("_task", *keys).orderBy(*descending))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
+    return ranked.where("_rank = 1").drop("_task", "_rank")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
-from skyledger.operators.series import Series, overall
 from skyledger.readings import cast_timestamps, newest_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
@@ -79,17 +78,18 @@ def compact_bronze(landed: DataFrame, expire_before: datetime, compacted: Table)
     Redeliveries are folded into ``first_landed_at`` and ``deliveries``. A revision expires if it
     is older than ``expire_before`` and has been superseded, so silver comes out the same.
     """
+    is_old = f"{VERSION} < {instant(expire_before)}"
+    newest = summarize(landed, READING_KEY, **{VERSION: f"max({VERSION})"})
+    old_but_current = landed.where(is_old).join(
+        materialize(newest.where(is_old)), [*READING_KEY, VERSION], "left_semi"
+    )
     revisions = summarize(
-        landed,
+        landed.where(f"NOT {is_old}").unionByName(old_but_current),
         [*READING_KEY, VERSION, "payload"],
         first_landed_at="min(landed_at)",
         deliveries="count(*)",
     )
-    # The payload's hash lets a reading be split even where many revisions share a version.
-    digest = "xxhash64(payload) AS digest"
-    history = Series(landed.selectExpr("*", digest), READING_KEY, [VERSION, "digest"])
-    dated = history.scan(revisions.selectExpr("*", digest), newest=overall("max", VERSION))
-    compacted.replace(dated.where(f"{VERSION} = newest OR {VERSION} >= {instant(expire_before)}"))
+    compacted.replace(revisions)
     before, after = landed.count(), compacted.read().count()
     logger.info("compacted %d bronze rows to %d", before, after)
     return before, after

@@ -42,7 +42,7 @@ def run_steps(steps: Steps, log: Journal, start_at: str | None = None) -> list[S
             logger.info("%s: ok, %d rows", name, results[name].rows)
     except StepFailed as failure:
         results[name] = StepResult(name, "failed", failure.rows, str(failure))
-        logger.warning("%s: %s", name, failure)
+        logger.warning("%s: %s; rows in its table: %s", name, failure, failure.rows)
     except Exception as error:
         results[name] = StepResult(name, "failed", detail=repr(error))
         raise

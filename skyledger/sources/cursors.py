@@ -23,10 +23,14 @@ class Cursors(Protocol):
         """Store the feed's cursor. Other feeds keep theirs."""
 
 
+def all_cursors(cursors: DataFrame) -> dict[str, datetime]:
+    """Each feed's cursor. The table has one row per configured feed, however large the data."""
+    return dict(cursors.select("feed_name", "last_loaded_at").collect())
+
+
 def cursor_get(cursors: DataFrame, feed: str) -> datetime:
     """The cursor of the feed with exactly this name, or INITIAL_CURSOR if it has no row."""
-    row = cursors.where(F.col("feed_name") == feed).select("last_loaded_at").first()
-    return row[0] if row else INITIAL_CURSOR
+    return all_cursors(cursors).get(feed, INITIAL_CURSOR)
 
 
 class TableCursors:

@@ -16,7 +16,7 @@ from skyledger.operators.grouping import summarize
 from skyledger.operators.merge import merge_greatest
 from skyledger.readings import cast_timestamps, project_readings
 from skyledger.sources.tables import DEFAULT_PARTITION, Table
-from skyledger.weather import MEASURES, SILVER_SCHEMA, VERSION
+from skyledger.weather import MEASURES, READING_KEY, SILVER_SCHEMA, VERSION
 
 BOARD_SCHEMA = f"{SILVER_SCHEMA}, rows_seen BIGINT"
 WINDOW_SCHEMA = (
@@ -76,7 +76,7 @@ def keep_delivery_sessions(
 
     The default lets a daily fetch run two hours late, so a missed fetch shows as a break.
     """
-    return landed.writeStream.foreachBatch(
+    return landed.select(*READING_KEY, VERSION).writeStream.foreachBatch(
         once_per_batch(sessions, lambda stored, batch: extend_sessions(stored, batch, gap_hours))
     )
 

@@ -1,6 +1,6 @@
 from math import nan
 
-from skyledger.operators.grouping import duplicate_keys, latest_per_key, top_per_key
+from skyledger.operators.grouping import contenders, duplicate_keys, latest_per_key, top_per_key
 from skyledger.operators.merge import merge_if_newer, upsert, upsert_in_order, upsert_stamped
 from tests.support import assert_rows, physical_plan
 
@@ -30,6 +30,11 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     assert "3, Partial" in physical_plan(top_per_key(rows, ["key"], ["version"], 3, "place"))
 
 
+def test_contenders_are_the_tied_leaders_of_each_task(spark):
+    rows = spark.range(0, 40, 1, 2).selectExpr("'a' AS key", "id DIV 2 AS version")
+    assert_rows(contenders(rows, ["key"], ["version"]), [("a", 9), ("a", 19)] * 2)
+
+
 def test_duplicate_keys_treat_null_as_a_value(frame):
     rows = frame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "key STRING")
     assert_rows(duplicate_keys(rows, ["key"]), [("a", 3), (None, 2)])

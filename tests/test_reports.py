@@ -10,7 +10,8 @@ from skyledger.sources.inputs import table_scan
 from tests.support import physical_plan
 
 
-def test_report_files_in_name_order_follow_the_line_numbers(spark, data_dir, tmp_path):
+def test_report_files_in_name_order_follow_the_line_numbers(spark, data_dir, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     serving = table_scan(spark, data_dir, "serving_daily")
     write_report(serving, str(tmp_path / "report"))
     files = sorted((tmp_path / "report").glob("*.parquet"))
