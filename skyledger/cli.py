@@ -75,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     query = command("query", _query, on_lakehouse=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    tables = query.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--root", help="folder of a lakehouse")
+    tables.add_argument("--data", help="folder of input tables, or catalog:PREFIX")
     for reporting in (sql, query):
         reporting.add_argument("--output", help="write Parquet to this new folder; else show rows")
     return parser
@@ -147,8 +149,10 @@ def _sql(options: argparse.Namespace) -> int:
 
 
 def _query(options: argparse.Namespace) -> int:
-    """Run a ready-made query over a folder of input tables."""
-    return _deliver(all_queries()[options.name](build_session(), options.data), options.output)
+    """Run a ready-made query over a lakehouse or over other input tables."""
+    spark = build_session()
+    tables = options.data or Lakehouse(spark, options.root).as_inputs()
+    return _deliver(all_queries()[options.name](spark, tables), options.output)
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:

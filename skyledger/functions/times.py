@@ -45,3 +45,9 @@ def observation_date(time: str) -> str:
 def batch_label(moment: datetime) -> str:
     """The start of a landing batch's name, such as ``batch_20240304T071640``."""
     return f"batch_{run_clock(moment):%Y%m%dT%H%M%S}"
+
+
+def batch_time(name: str) -> str:
+    """The time in a batch's name as a zoneless timestamp; null if the name holds none."""
+    digits = rf"replace(regexp_extract({name}, r'^batch_(\d{{8}}T\d{{6}})'), 'T', '')"
+    return f"CAST(try_to_timestamp({digits}, 'yyyyMMddHHmmss') AS TIMESTAMP_NTZ)"

@@ -8,6 +8,7 @@ from skyledger.readings import OBSERVATION_DAY
 from skyledger.session import configure
 from skyledger.sources.cursors import TableCursors
 from skyledger.sources.files import Folder
+from skyledger.sources.inputs import CATALOG
 from skyledger.sources.journal import Journal
 from skyledger.sources.tables import Table
 from skyledger.streaming.bronze import Bronze
@@ -77,6 +78,27 @@ class Lakehouse:
                 self.sql_view(layer)
         return self.spark.sql(query)
 
+    def as_inputs(self) -> str:
+        """Offer the layers' current rows to the ready-made queries; returns their ``data_dir``.
+
+        The configured cities are those of the latest fetch.
+        """
+        responses, staged, gold = self.responses.read(), self.staging.read(), self.gold.read()
+        inputs = {
+            "cities": responses.select("city", "latitude", "longitude"),
+            "api_responses": responses.drop("latitude", "longitude"),
+            # Parquet staging has no row numbers, so a hash of the key stands in.
+            "staged_readings": staged.selectExpr("xxhash64(city, obs_time) AS id", "*"),
+            "export_cursors": self.cursors.table.read(),
+            "landed_readings": self.bronze.as_landed(),
+            "silver_readings": self.silver.read(),
+            "gold_extract": gold.selectExpr(*(f"string({name})" for name in gold.columns)),
+            "serving_daily": self.serving.read(),
+        }
+        for name, rows in inputs.items():
+            rows.createOrReplaceTempView(f"{self.name}_{name}")
+        return f"{CATALOG}{self.name}_"
+
     def _settle_buckets(self, wanted: int | None) -> int:
         layout = Journal(self.spark, f"{self.root}/layout")
         current = layout.read().get("city_buckets", 1)

@@ -1,13 +1,19 @@
-"""Input tables: a folder that holds one Parquet file or dataset per table."""
+"""Input tables of the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import configure
 
+# In place of a folder, 'catalog:weather.' stands for the tables or views called weather.<name>.
+CATALOG = "catalog:"
+
 
 def table_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, after giving the session the library's settings."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    configure(spark)
+    if str(data_dir).startswith(CATALOG):
+        return spark.table(data_dir.removeprefix(CATALOG) + name)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def table_scans(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

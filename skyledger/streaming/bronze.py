@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.errors import StepFailed
+from skyledger.functions.times import batch_time
 from skyledger.sources.files import Folder
 from skyledger.sources.journal import Journal
+from skyledger.sources.literals import literal_rows
 from skyledger.streaming.runner import run_available, stream_new_files
 from skyledger.streaming.schemas import remembered_schema, track_schema
-from skyledger.weather import LANDED_SCHEMA
+from skyledger.weather import LANDED_SCHEMA, READING_KEY, VERSION
 
 LINEAGE_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP"
 
@@ -63,6 +65,23 @@ class Bronze:
         self._rows.create()
         return self.spark.read.schema(self.schema()).parquet(self._rows.path)
 
+    def as_landed(self) -> DataFrame:
+        """All loaded rows with ``batch_name`` and ``landed_at`` in place of their lineage.
+
+        Where a file did not carry them, they are its folder's name and the time in that name, or
+        failing that the time of loading.
+        """
+        usual_columns = literal_rows(self.spark, [], LANDED_SCHEMA)
+        rows = self.read().unionByName(usual_columns, allowMissingColumns=True)
+        folder = "split_part(_source_file, '/', -2)"
+        return rows.selectExpr(
+            *READING_KEY,
+            "payload",
+            VERSION,
+            f"coalesce(batch_name, {folder}) AS batch_name",
+            f"coalesce(landed_at, {batch_time(folder)}, _loaded_at::TIMESTAMP_NTZ) AS landed_at",
+        )
+
     def read_stream(self) -> DataFrame:
         """The loaded rows as a stream, for a job that wants only those it has not seen."""
         self._rows.create()

@@ -35,7 +35,14 @@ def test_a_run_stops_at_a_failed_city_and_resumes_at_the_export(
     assert command(*run, "--from-step", "export")[0] == 0
     served = lake.serving.read().select("city", "readings", "loaded_at")
     assert_rows(served, [('Up, "North"', 2, at(7))])
-    assert command(*run, "--keep-going")[0] == 0
+
+    status, output = command(*run, "--keep-going")
+    assert status == 0
+    assert "extract    partial" in output
+
+    command("query", "city_freshness", "--root", lake.root, "--output", tmp_path / "report")
+    report = pq.read_table(tmp_path / "report", columns=["city", "freshness", "last_landed_at"])
+    assert_rows(report, [('Up, "North"', "fresh", at(7)), ("Down", "silent", None)])
 
 
 def test_refine_backfill_and_sql_share_the_stored_layers(command, lake, deliver):
