@@ -43,9 +43,9 @@ def quarantine(landed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     One pass writes both, so together they are exactly the input. Returns the two tables.
     """
     spark = landed.sparkSession
-    judged = with_defect(landed)
+    assessed = with_defect(landed)
     verdict = "IF(reason IS NULL, 'accepted', 'rejected') AS verdict"
-    routed = judged.selectExpr("*", verdict)
+    routed = assessed.selectExpr("*", verdict)
     routed.write.partitionBy("verdict").parquet(path)
     stored = spark.read.schema(routed.schema).parquet(path)
     accepted = stored.where("verdict = 'accepted'").drop("verdict", "reason")

@@ -106,7 +106,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after observation each city's rows land, to judge when a day is final."""
+    """How long after observation each city's rows land, to tell when a day is final."""
     return deliveries.lag_percentiles(table_scan(spark, data_dir, "landed_readings"))
 
 

@@ -1,6 +1,6 @@
 """The chance of rain in the next hour, from the rain and humidity of the current one.
 
-A linear probability model minimizes exactly the squared error that such forecasts are judged by.
+A linear probability model minimizes exactly the squared error that such forecasts are assessed by.
 """
 
 from datetime import datetime

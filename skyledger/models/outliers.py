@@ -21,6 +21,7 @@ from skyledger.session import ship_with_tasks
 from skyledger.sources.tables import Table
 from skyledger.weather import HUMIDITY, MEASURES, READING_KEY, TEMPERATURE, Range
 
+# Both matrices are stored row by row and have one column per measure.
 NORMS_SCHEMA = "city STRING, wave ARRAY<DOUBLE>, precision ARRAY<DOUBLE>"
 
 # With well-behaved noise, about one reading in 20,000 scores higher.
@@ -30,8 +31,13 @@ UNUSUAL_SCORE = 5
 # The second fit therefore leaves out readings from this lower score on.
 _DOUBTFUL_SCORE = 4
 
-# Only readings within these ranges are learned from: temperature, humidity, rain and wind.
-_CREDIBLE = dict(zip(MEASURES, [TEMPERATURE, HUMIDITY, Range(0, 150), Range(0, 250)]))
+# Only readings within these ranges are learned from.
+_CREDIBLE = {
+    "temperature_c": TEMPERATURE,
+    "humidity_pct": HUMIDITY,
+    "precipitation_mm": Range(0, 150),
+    "wind_speed_kmh": Range(0, 250),
+}
 
 # The least noise assumed per measure, so that a frozen sensor or a desert is not over-trusted.
 _NOISE_FLOOR = np.array([1.0, 4.0, 0.5, 2.0])
@@ -110,6 +116,7 @@ def _learn_norms(readings: DataFrame, is_used: str, cities: DataFrame) -> DataFr
 
 
 def _solve_norms(sums: pd.Series) -> pd.DataFrame:
+    """Per city, regress the measures on the wave's terms and invert the covariance that is left."""
     size, terms = len(_INPUTS), len(_WAVE_TERMS)
     moments = np.zeros((len(sums), size, size))
     i, j = np.triu_indices(size)
@@ -125,6 +132,12 @@ def _solve_norms(sums: pd.Series) -> pd.DataFrame:
 
 
 def _with_scores(readings: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add ``score``, ``odd_measure`` and ``unusual``, with the matrix algebra written out in SQL.
+
+    gap = measures - terms @ wave, pull = gap @ precision, and score = sqrt(gap @ pull). A measure's
+    surprise, its pull over the root of its precision, is its error given the other three.
+    """
+
     def column_product(matrix: str, vector: list[str], column: int) -> str:
         terms = (f"{matrix}[{row * len(MEASURES) + column}] * {x}" for row, x in enumerate(vector))
         return f"({' + '.join(terms)})"

@@ -27,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the string columns ``a`` and ``b``. Vertices with no edge to another are left out.
 
     The edges are spread over tasks in equal ranges, which also splits a hub, and each task
-    contracts what it sees. Where a vertex got several roots, those roots are the edges of a much
+    connects what it sees. Where a vertex got several roots, those roots are the edges of a much
     smaller graph that is solved the same way. Similar names for neighbours make for few passes.
     """
     ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     edges = materialize(ordered.where("a != b").distinct())
     tasks = _task_count(edges)
     ranges = edges.repartitionByRange(tasks, "a", "b")
-    roots = materialize(ranges.mapInArrow(_contract, "vertex STRING, component STRING"))
+    roots = materialize(ranges.mapInArrow(_local_roots, "vertex STRING, component STRING"))
     if tasks == 1:
         return roots
     parents = materialize(summarize(roots, ["vertex"], parent="min(component)"))
@@ -70,7 +70,7 @@ def _task_count(edges: DataFrame) -> int:
     return max(needed, useful, 1)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
         return

@@ -17,7 +17,7 @@ def merge_if_newer(
     """Insert new keys, and replace a stored row only if the source's version is strictly later.
 
     ``source`` must have one row per key and is read twice. Stored rows that share a key are each
-    judged on their own, a null version on either side keeps the stored row, and null keys match
+    tested on their own, a null version on either side keeps the stored row, and null keys match
     nothing. A left join and an anti join stand in for one full outer join, because adaptive
     execution cannot split a hot key of a full outer join.
     """

@@ -30,6 +30,10 @@ _DEEPEST_LEVEL = 36
 _AXES = "xyz"
 _POINT = "struct(point, home, x, y, z)"
 
+# Gets pairs of cells ``a`` and ``b`` with the least and greatest distance between their boxes,
+# ``near`` and ``far``. It may drop pairs, and marks those to settle in bulk as ``alike``.
+Triage = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Neighbourhoods:
@@ -52,10 +56,10 @@ class Neighbourhoods:
 def within_radius(points: DataFrame, radius_km: float) -> Neighbourhoods:
     """Link the points that are at most ``radius_km`` apart."""
 
-    def judge(pairs: DataFrame) -> DataFrame:
+    def triage(pairs: DataFrame) -> DataFrame:
         return pairs.selectExpr("*", f"far <= {radius_km} AS alike")
 
-    pairs, placements = _Grid(points, radius_km).descend(judge)
+    pairs, placements = _Grid(points, radius_km).descend(triage)
     homes = ["a.home AS home", "b.home AS partner_home"]
     in_bulk = pairs.where("alike").selectExpr(
         "a.cell AS node", "b.cell AS partner", *homes, "b.size AS partner_size"
@@ -80,7 +84,7 @@ def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame
     ``neighbour`` and the unrounded ``distance_km``.
     """
 
-    def judge(pairs: DataFrame) -> DataFrame:
+    def triage(pairs: DataFrame) -> DataFrame:
         """Keep the cells that are no farther than it takes to be sure of enough neighbours."""
         sure = "sum(b.size) OVER (PARTITION BY cell ORDER BY far) AS sure"
         enough = f"min(IF(sure > {count}, far, {radius_km})) OVER (PARTITION BY cell) AS enough"
@@ -93,7 +97,7 @@ def nearest_points(points: DataFrame, count: int, radius_km: float) -> DataFrame
             .selectExpr("a", "b", f"{equally_far} AND far <= {radius_km} AS alike")
         )
 
-    pairs, placements = _Grid(points, radius_km).descend(judge)
+    pairs, placements = _Grid(points, radius_km).descend(triage)
     # Where all points of a cell are equally far, only the first few names can win.
     alike = pairs.where("alike")
     tied = placements.join(alike.selectExpr("b.cell AS cell"), "cell", "left_semi")
@@ -126,38 +130,40 @@ class _Grid:
             f"{EARTH_RADIUS_KM} * sin(radians(latitude)) AS z",
         )
 
-    def descend(self, judge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """The settled pairs of cells, and each point's cell on every level that was needed.
-
-        ``judge`` gets pairs of cells ``a`` and ``b`` with the least and greatest distance between
-        their boxes, ``near`` and ``far``. It may drop pairs, and marks some to settle as ``alike``.
-        """
-        settled, pairs = [], self._top_pairs()
-        for level in range(_DEEPEST_LEVEL + 1):
-            measured = pairs.selectExpr("a", "b", *_box_distances())
-            kept = judge(measured.where(f"near <= {self.radius_km}"))
-            alike = "true" if level == _DEEPEST_LEVEL else "alike"
-            crowded = f"NOT {alike} AND double(a.size) * b.size > {SMALL_PAIR} AS crowded"
-            judged = materialize(kept.selectExpr("a", "b", f"{alike} AS alike", crowded))
-            settled.append(judged.where("NOT crowded"))
-            if judged.where("crowded").isEmpty():
+    def descend(self, triage: Triage) -> tuple[DataFrame, DataFrame]:
+        """The settled pairs of cells, and each point's cell on every level that was needed."""
+        settled, level, pairs = {}, 0, self._top_pairs()
+        while True:
+            triaged = materialize(self._triaged(pairs, triage, is_last=level == _DEEPEST_LEVEL))
+            settled[level], crowded = triaged.where("NOT crowded"), triaged.where("crowded")
+            widths = (f"{box}.max_{axis} - {box}.min_{axis}" for box in "ab" for axis in _AXES)
+            widest = crowded.selectExpr(f"max(greatest({', '.join(widths)}))").first()[0]
+            if widest is None:
                 break
-            pairs = self._halve(judged.where("crowded"), level + 1)
-        places = ", ".join(
-            f"struct({level} AS level, {self._cell(level)} AS cell)"
-            for level in range(len(settled))
-        )
+            # Skip the levels whose cells are still too wide to split any crowd.
+            splitting = math.ceil(math.log2(self.side / widest))
+            finer = min(max(splitting, level + 1), _DEEPEST_LEVEL)
+            pairs, level = self._parts(crowded, level, finer), finer
+        places = ", ".join(f"struct({n} AS level, {self._cell(n)} AS cell)" for n in settled)
         home = f"{self._cell(0)} AS home"
         placements = self.points.selectExpr("*", home, f"inline(array({places}))")
-        return reduce(DataFrame.union, settled), placements
+        return reduce(DataFrame.union, settled.values()), placements
+
+    def _triaged(self, pairs: DataFrame, triage: Triage, is_last: bool) -> DataFrame:
+        """The pairs that matter, each marked ``alike``, ``crowded``, or neither if it is small."""
+        measured = pairs.selectExpr("a", "b", *_box_distances())
+        kept = triage(measured.where(f"near <= {self.radius_km}"))
+        alike = "true" if is_last else "alike"
+        crowded = f"NOT {alike} AND double(a.size) * b.size > {SMALL_PAIR}"
+        return kept.selectExpr("a", "b", f"{alike} AS alike", f"{crowded} AS crowded")
 
     def _cell(self, level: int) -> str:
         indexes = ", ".join(f"floor({axis} / {self.side}D * {2**level})" for axis in _AXES)
         return f"concat_ws(':', {level}, {indexes})"
 
-    def _boxes(self, level: int) -> DataFrame:
+    def _boxes(self, level: int, parent_level: int) -> DataFrame:
         """The occupied cells of a level, with their sizes and bounding boxes."""
-        names = {"cell": level, "parent": max(level - 1, 0), "home": 0}
+        names = {"cell": level, "parent": parent_level, "home": 0}
         cells = (f"{self._cell(depth)} AS {name}" for name, depth in names.items())
         placed = self.points.selectExpr("*", *cells)
         bounds = {f"{edge}_{axis}": f"{edge}({axis})" for edge in ("min", "max") for axis in _AXES}
@@ -166,7 +172,7 @@ class _Grid:
     def _top_pairs(self) -> DataFrame:
         """Pair up level 0 through blocks that each hold a fixed number of cells at most."""
         block = f"{2 * (self.chord + self.side)}D"
-        boxes = self._boxes(0)
+        boxes = self._boxes(0, 0)
         filed = boxes.selectExpr(
             "struct(*) AS b", *(f"floor(min_{axis} / {block}) AS block_{axis}" for axis in _AXES)
         )
@@ -177,10 +183,10 @@ class _Grid:
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
         return probes.join(filed, [f"block_{axis}" for axis in _AXES])
 
-    def _halve(self, pairs: DataFrame, level: int) -> DataFrame:
-        """Replace pairs of cells by the pairs of their parts, of which a cell has up to eight."""
+    def _parts(self, pairs: DataFrame, level: int, finer: int) -> DataFrame:
+        """Replace pairs of cells by the pairs of their parts, at most three along each axis."""
         parents = pairs.selectExpr("a.cell AS a_parent", "b.cell AS b_parent")
-        boxes = self._boxes(level)
+        boxes = self._boxes(finer, level)
         for side in "ab":
             parts = boxes.selectExpr(f"parent AS {side}_parent", f"struct(*) AS {side}")
             parents = parents.join(parts, f"{side}_parent")

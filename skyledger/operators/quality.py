@@ -13,7 +13,7 @@ from skyledger.operators.grouping import summarize
 class Check:
     """Counts the rows for which the SQL condition ``counts`` holds.
 
-    ``passes`` judges that count, ``{observed}``, against the number of rows, ``{total}``. A check
+    ``passes`` tests that count, ``{observed}``, against the number of rows, ``{total}``. A check
     with ``unique`` columns counts the keys that repeat instead.
     """
 

@@ -18,7 +18,12 @@ from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
 from skyledger.plans import maintenance, refine
 from skyledger.plans.database import CURSOR_TABLE, STAGING_TABLE, database_feed
-from skyledger.plans.extract import OUTCOME_COLUMNS, good_hours, judge_responses, with_staged_values
+from skyledger.plans.extract import (
+    OUTCOME_COLUMNS,
+    assess_responses,
+    good_hours,
+    with_staged_values,
+)
 from skyledger.plans.fetch import REQUEST_FAILURE, ReplySource, fetch_replies, recorded_replies
 from skyledger.plans.lakehouse import Lakehouse
 from skyledger.plans.publish import preview_publish, publish
@@ -64,14 +69,14 @@ def fetch_cities(
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each API response yields, or why it fails."""
-    return judge_responses(table_scan(spark, data_dir, "api_responses")).select(*OUTCOME_COLUMNS)
+    return assess_responses(table_scan(spark, data_dir, "api_responses")).select(*OUTCOME_COLUMNS)
 
 
 def response_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the good responses, forecasts included, to trace a value to its response."""
-    judged = judge_responses(table_scan(spark, data_dir, "api_responses"))
+    assessed = assess_responses(table_scan(spark, data_dir, "api_responses"))
     is_forecast = "obs_time > fetched_at AS is_forecast"
-    return good_hours(judged).selectExpr("response_id", *READING_KEY, is_forecast, *PAYLOAD_KEYS)
+    return good_hours(assessed).selectExpr("response_id", *READING_KEY, is_forecast, *PAYLOAD_KEYS)
 
 
 def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

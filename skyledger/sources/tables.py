@@ -19,6 +19,9 @@ from skyledger.sources.literals import literal_rows
 # The partition of rows whose partition value is null, and of all rows in an unpartitioned table.
 DEFAULT_PARTITION = "default"
 
+# The most folders that appends may add to one partition before they are folded into one.
+MAX_FRAGMENTS = 32
+
 
 class Table:
     """A stored table with a fixed schema and one writer at a time.
@@ -102,12 +105,14 @@ class Table:
         self._replace(change(self.read(partitions)), partitions, version, marks)
 
     def append(self, rows: DataFrame, marks: dict | None = None) -> None:
-        """Add rows without rewriting the stored ones."""
+        """Add rows. A partition is only rewritten once many appends have fragmented it."""
         version = self.version()
         folders = self._folders(version)
         for name, written in self._write(rows).items():
             folders[name] = folders.get(name, []) + written
         self._save(folders, version, marks)
+        if fragmented := [name for name in folders if len(folders[name]) > MAX_FRAGMENTS]:
+            self.rewrite(fragmented, lambda stored: stored)
 
     def superseded(self) -> list[str]:
         """Paths of the data folders that the current version does not use."""

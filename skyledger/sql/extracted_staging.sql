@@ -3,7 +3,7 @@ WITH writes AS (
     SELECT *, fetched_at AS ingested_at, 1 AS turn
     FROM $response_elements
     WHERE obs_time <= fetched_at
-      AND response_id IN (SELECT response_id FROM $judged_responses WHERE outcome = 'ok')
+      AND response_id IN (SELECT response_id FROM $assessed_responses WHERE outcome = 'ok')
     QUALIFY place = max(place) OVER (PARTITION BY response_id, obs_time)
 ), stored AS (
     SELECT city, obs_time, ingested_at, measures.* EXCLUDE (payload), 0 AS turn,

@@ -60,7 +60,7 @@ def test_merge_replaces_a_row_only_with_a_strictly_later_version(frame):
     assert_rows(merge_if_newer(merged, frame(source, SCHEMA), ["key"], "version"), expected)
 
 
-def test_merge_judges_each_stored_copy_and_matches_no_null_key(frame):
+def test_merge_tests_each_stored_copy_and_matches_no_null_key(frame):
     target = frame([("a", 1.0, 1), ("a", 1.0, 1), ("a", 3.0, 9), (None, 1.0, 1)], SCHEMA)
     source = frame([("a", 2.0, 5), (None, 2.0, 5)], SCHEMA)
     assert_rows(

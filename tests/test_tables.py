@@ -72,6 +72,16 @@ def test_a_second_writer_is_noticed_instead_of_losing_its_rows(frame, table):
     assert_rows(table.read(), [*ROWS, (at(2), 5)])
 
 
+def test_many_appends_to_a_day_are_folded_together(frame, table, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.tables.MAX_FRAGMENTS", 2)
+    files = []
+    for value in (5, 6):
+        table.append(frame([(at(25), value)], SCHEMA))
+        files.append(len(table.read([SECOND]).inputFiles()))
+    assert files == [2, 1]
+    assert_rows(table.read(), [*ROWS, (at(25), 5), (at(25), 6)])
+
+
 def test_marks_outlast_writes_that_do_not_set_them(frame, table):
     table.append(frame([], SCHEMA), {"batch": 3})
     table.replace(frame([], SCHEMA))
