@@ -42,6 +42,9 @@ _CREDIBLE = {
 # The least noise assumed per measure, so that a frozen sensor or a desert is not over-trusted.
 _NOISE_FLOOR = np.array([1.0, 4.0, 0.5, 2.0])
 
+# How far beyond its range an incredible value is placed, in multiples of the noise floor.
+_FAR_OUT = 50
+
 # Means and deviations of the wave's terms and the measures, for a region without any good reading.
 _VAGUE_MEAN = np.array([1.0, 0.0, 0.0, 15.0, 65.0, 0.1, 12.0])
 _VAGUE_SPREAD = np.array([0.0, 0.7, 0.7, 15.0, 20.0, 0.5, 10.0])
@@ -80,13 +83,19 @@ def apply_norms(readings: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _with_inputs(readings: DataFrame) -> DataFrame:
-    """Add the wave's terms, and the measures made finite and with rain on a logarithmic scale."""
-    bounded = {name: Range(-1e6, 1e6).clamp(name) for name in MEASURES}
-    rain = bounded["precipitation_mm"]
-    # Negative rain cannot happen, so however small it is, it is placed far out.
-    bounded["precipitation_mm"] = f"IF({rain} < 0, {rain} - 5, log1p({rain}))"
-    values = zip(_INPUTS, [*_WAVE_TERMS.values(), *bounded.values()], strict=True)
-    return readings.selectExpr("*", *(f"{value} AS {name}" for name, value in values))
+    """Add the wave's terms and the measures as the model sees them, with rain in logarithms.
+
+    A value outside its credible range, even narrowly, is placed far beyond that end of it.
+    """
+    values = list(_WAVE_TERMS.values())
+    for (name, limits), noise in zip(_CREDIBLE.items(), _NOISE_FLOOR, strict=True):
+        inside = limits.clamp(name)
+        if name == "precipitation_mm":
+            inside = f"log1p({inside})"
+        side = f"(int({name} > {limits.high}) - int({name} < {limits.low}))"
+        values.append(f"{inside} + {side} * {_FAR_OUT * noise}D")
+    named = zip(_INPUTS, values, strict=True)
+    return readings.selectExpr("*", *(f"{value} AS {name}" for name, value in named))
 
 
 def _learn_norms(readings: DataFrame, is_used: str, cities: DataFrame) -> DataFrame:

@@ -263,7 +263,7 @@ def test_models_without_training_cases_fall_back_to_neutral_answers(spark, odd_d
         assert_rows(rows.distinct(), [(neutral,)])
 
 
-def test_scores_single_out_readings_that_pass_every_range_check(spark, frame, tmp_path):
+def test_scores_single_out_odd_mixes_and_impossible_values(spark, frame, tmp_path):
     draw = random.Random(11)
 
     def usual(city: str, hour: int, level: float) -> tuple:
@@ -281,6 +281,7 @@ def test_scores_single_out_readings_that_pass_every_range_check(spark, frame, tm
         (("warm", at(504), 33.0, 90.0, 0.0, 10.0, None), "humidity_pct"),
         (("warm", at(528), 33.0, 36.0, -0.1, 10.0, None), "precipitation_mm"),
         (("warm", at(552), 33.0, 36.0, 0.0, nan, None), "wind_speed_kmh"),
+        (("warm", at(576), 33.0, 36.0, 0.0, -0.1, None), "wind_speed_kmh"),
         (("newcomer", at(24), 33.0, 36.0, 0.0, 70.0, None), "wind_speed_kmh"),
     ]
     silver = frame(normal + [row for row, _ in faults], SILVER_SCHEMA)
