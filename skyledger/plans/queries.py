@@ -293,7 +293,7 @@ def _reporting_failure(step: str) -> Iterator[None]:
 def _staging_database(spark: SparkSession, data_dir: str) -> Iterator[Database]:
     with embedded_database(spark) as database:
         # The copy is only read, in ranges of its ids, so it needs no other index.
-        for table in (replace(STAGING_TABLE, key=["id"], indexed=[]), CURSOR_TABLE):
+        for table in (replace(STAGING_TABLE, key=["id"], index=[]), CURSOR_TABLE):
             database.ensure(table)
             database.append(table_scan(spark, data_dir, table.name), table)
         yield database
