@@ -20,7 +20,7 @@ def history(landed: DataFrame) -> DataFrame:
     """Each reading's real changes, numbered, with the period in which each was current."""
     series = Series(cast_timestamps(landed), READING_KEY, [VERSION])
     versions = latest_per_key(project_readings(landed), [*READING_KEY, VERSION], MEASURES)
-    changes = drop_unchanged(versions, series, MEASURES)
+    changes = drop_unchanged(series.segment(versions), series, MEASURES)
     numbered = series.scan(changes, version_no=running("sum", "1"), next=following(VERSION))
     period = [f"{VERSION} AS valid_from", f"next.{VERSION} AS valid_to"]
     return numbered.selectExpr(*READING_KEY, "version_no", *period, *MEASURES)

@@ -25,6 +25,9 @@ MAX_CUTS = 65_536
 # A key that draws fewer cuts than this is short enough for one task.
 MIN_CUTS = 8
 
+# The number of cuts up to a row; null for a key without cuts.
+SEGMENT = "_segment"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -115,14 +118,23 @@ class Series:
         """Whether any key was long enough to be cut."""
         return self._cuts is not None
 
+    def segment(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for several scans in a row, which then share one shuffle.
+
+        This may add the column ``SEGMENT``; leave it out of the final result.
+        """
+        if not self.is_split or SEGMENT in rows.columns:
+            return rows
+        return materialize(self._with_segments(rows))
+
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per named scan."""
         if not self.is_split:
             plain = (f"{self._within(scan, self.keys)} AS {name}" for name, scan in scans.items())
             return rows.selectExpr("*", *plain)
-        segmented = materialize(self._with_segments(rows))
-        segment_keys = [*self.keys, "_segment"]
-        joined = _look_up(segmented, self._carried(segmented, scans), segment_keys)
+        segmented = self.segment(rows)
+        segment_keys = [*self.keys, SEGMENT]
+        joined = _look_up(segmented, materialize(self._carried(segmented, scans)), segment_keys)
         within = (f"{self._within(scan, segment_keys)} AS {name}" for name, scan in scans.items())
         stitched = (
             f"coalesce(_carried_{name}, {name}) AS {name}"
@@ -137,8 +149,9 @@ class Series:
 
         The condition sees the ``compared`` columns of the row before as the struct ``before``.
         """
-        linked = self.scan(rows, before=previous(*compared))
-        return self.scan(linked, run_no=running("sum", f"IF({continues}, 0, 1)")).drop("before")
+        linked = self.scan(self.segment(rows), before=previous(*compared))
+        numbered = self.scan(linked, run_no=running("sum", f"IF({continues}, 0, 1)"))
+        return numbered.drop("before", SEGMENT)
 
     def order_statistics(self, histogram: DataFrame, weight: str, /, **places: str) -> DataFrame:
         """Exact order statistics of a series whose order is one value, counted ``weight`` times.
@@ -172,13 +185,12 @@ class Series:
         return cuts.where(f"size(_cuts) >= {MIN_CUTS}")
 
     def _with_segments(self, rows: DataFrame) -> DataFrame:
-        """Add ``_segment``, the number of cuts up to the row; null for a key without cuts."""
         found = _look_up(rows, self._cuts, self.keys)
-        found = found.withColumn("_segment", F.expr("IF(_cuts IS NULL, NULL, 0)"))
+        found = found.withColumn(SEGMENT, F.expr("IF(_cuts IS NULL, NULL, 0)"))
         # An unrolled binary search stays in generated code, where the cuts are not copied per row.
         for power in reversed(range(self._most_cuts.bit_length())):
-            passed = f"get(_cuts, _segment + {2**power - 1}) <= {self._position}"
-            found = found.withColumn("_segment", F.expr(f"_segment + IF({passed}, {2**power}, 0)"))
+            passed = f"get(_cuts, {SEGMENT} + {2**power - 1}) <= {self._position}"
+            found = found.withColumn(SEGMENT, F.expr(f"{SEGMENT} + IF({passed}, {2**power}, 0)"))
         return found.drop("_cuts")
 
     def _carried(self, segmented: DataFrame, scans: dict[str, Scan]) -> DataFrame:
@@ -191,9 +203,9 @@ class Series:
             else:
                 summaries[name] = f"{scan.function}({scan.value})"
             end = "1 PRECEDING" if scan.frame_end == "CURRENT ROW" else scan.frame_end
-            carried.append(f"{scan.over(name, self.keys, ['_segment'], end)} AS _carried_{name}")
-        segment_keys = [*self.keys, "_segment"]
-        segments = summarize(segmented.where("_segment IS NOT NULL"), segment_keys, **summaries)
+            carried.append(f"{scan.over(name, self.keys, [SEGMENT], end)} AS _carried_{name}")
+        segment_keys = [*self.keys, SEGMENT]
+        segments = summarize(segmented.where(f"{SEGMENT} IS NOT NULL"), segment_keys, **summaries)
         return segments.selectExpr(*segment_keys, *carried)
 
 
