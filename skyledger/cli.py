@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.catalog import all_queries
 from skyledger.functions.times import run_clock
@@ -17,6 +19,7 @@ from skyledger.plans.lakehouse import Lakehouse
 from skyledger.plans.run import StepResult, failed_step, run_steps
 from skyledger.session import build_session
 from skyledger.sources.jdbc import Database
+from skyledger.streaming import jobs
 from skyledger.streaming.layers import keep_gold
 from skyledger.streaming.runner import run_available, run_continuously, stream_new_files
 from skyledger.weather import BATCH_SCHEMA, CITY_SCHEMA
@@ -24,6 +27,18 @@ from skyledger.weather import BATCH_SCHEMA, CITY_SCHEMA
 # In the sql command, the layers are called weather_silver, weather_gold and so on.
 SQL_PREFIX = "weather"
 
+MONITORS = {
+    "conditions": jobs.conditions,
+    "quality": jobs.quality,
+    "sessions": jobs.sessions,
+    "frost": jobs.frost,
+    "repairs": jobs.repairs,
+    "revisions": jobs.revisions,
+}
+
+# How a query parameter of each type is read from the command line.
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, str: str}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -60,9 +75,11 @@ def _parser() -> argparse.ArgumentParser:
     for resumable in (run, command("refine", _refine)):
         resumable.add_argument("--from-step", help="skip the steps before this one")
 
-    stream = command("stream", _stream)
-    stream.add_argument("--every", help="keep running and look this often, such as '1 minute'")
-    stream.add_argument("--batch-bytes", type=int, help="about how much to read per batch")
+    monitor = command("monitor", _monitor)
+    monitor.add_argument("name", choices=MONITORS)
+    for live in (monitor, command("stream", _stream)):
+        live.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+        live.add_argument("--batch-bytes", type=int, help="about how much to read per batch")
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("first_day", type=date.fromisoformat)
@@ -78,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     tables = query.add_mutually_exclusive_group(required=True)
     tables.add_argument("--root", help="folder of a lakehouse")
     tables.add_argument("--data", help="folder of input tables, or catalog:PREFIX")
-    for reporting in (sql, query):
+    query.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    for reporting in (sql, query, monitor):
         reporting.add_argument("--output", help="write Parquet to this new folder; else show rows")
     return parser
 
@@ -106,15 +124,21 @@ def _refine(options: argparse.Namespace) -> int:
 def _stream(options: argparse.Namespace) -> int:
     """Keep silver and gold current straight from the landing folder, in place of refine."""
     lake = _lakehouse(options)
-    landed = stream_new_files(lake.spark, lake.landing, BATCH_SCHEMA, options.batch_bytes)
-    job, checkpoint = keep_gold(landed, lake.silver, lake.gold), f"{lake.gold.path}/checkpoint"
-    if options.every:
-        run_continuously(job, checkpoint, options.every).awaitTermination()
-    else:
-        run_available(job, checkpoint)
+    job = keep_gold(_landing_stream(lake, options), lake.silver, lake.gold)
+    _run_stream(job, f"{lake.gold.path}/checkpoint", options.every)
     return 0
 
 
+def _monitor(options: argparse.Namespace) -> int:
+    """Bring a live board or list of alerts up to date from the landing folder, and show it."""
+    lake = _lakehouse(options)
+    space = jobs.Workspace(_landing_stream(lake, options), f"{lake.root}/monitors/{options.name}")
+    build = MONITORS[options.name]
+    job, result = build(space, lake.cities()) if build is jobs.frost else build(space)
+    _run_stream(job, space.checkpoint, options.every)
+    return _deliver(result.read(), options.output)
+
+
 def _backfill(options: argparse.Namespace) -> int:
     """Replace a range of days in silver from bronze, check silver, and update gold."""
     lake = _lakehouse(options)
@@ -150,15 +174,31 @@ def _sql(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> int:
     """Run a ready-made query over a lakehouse or over other input tables."""
+    query = all_queries()[options.name]
+    types = get_type_hints(query)
+    if unknown := [name for name, _ in options.set if types.get(name) not in _PARSERS]:
+        raise SystemExit(f"{options.name} has no setting {', '.join(unknown)}")
+    settings = {name: _PARSERS[types[name]](text) for name, text in options.set}
     spark = build_session()
     tables = options.data or Lakehouse(spark, options.root).as_inputs()
-    return _deliver(all_queries()[options.name](spark, tables), options.output)
+    return _deliver(query(spark, tables, **settings), options.output)
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(build_session(), options.root, SQL_PREFIX, options.city_buckets)
 
 
+def _landing_stream(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    return stream_new_files(lake.spark, lake.landing, BATCH_SCHEMA, options.batch_bytes)
+
+
+def _run_stream(job: DataStreamWriter, checkpoint: str, every: str | None) -> None:
+    if every:
+        run_continuously(job, checkpoint, every).awaitTermination()
+    else:
+        run_available(job, checkpoint)
+
+
 def _cities(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return spark.read.csv(

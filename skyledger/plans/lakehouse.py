@@ -78,15 +78,16 @@ class Lakehouse:
                 self.sql_view(layer)
         return self.spark.sql(query)
 
-    def as_inputs(self) -> str:
-        """Offer the layers' current rows to the ready-made queries; returns their ``data_dir``.
+    def cities(self) -> DataFrame:
+        """The configured cities, as of the latest fetch."""
+        return self.responses.read().select("city", "latitude", "longitude")
 
-        The configured cities are those of the latest fetch.
-        """
-        responses, staged, gold = self.responses.read(), self.staging.read(), self.gold.read()
+    def as_inputs(self) -> str:
+        """Offer the layers' current rows to the ready-made queries; returns their ``data_dir``."""
+        staged, gold = self.staging.read(), self.gold.read()
         inputs = {
-            "cities": responses.select("city", "latitude", "longitude"),
-            "api_responses": responses.drop("latitude", "longitude"),
+            "cities": self.cities(),
+            "api_responses": self.responses.read().drop("latitude", "longitude"),
             # Parquet staging has no row numbers, so a hash of the key stands in.
             "staged_readings": staged.selectExpr("xxhash64(city, obs_time) AS id", "*"),
             "export_cursors": self.cursors.table.read(),

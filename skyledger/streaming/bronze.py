@@ -68,18 +68,18 @@ class Bronze:
     def as_landed(self) -> DataFrame:
         """All loaded rows with ``batch_name`` and ``landed_at`` in place of their lineage.
 
-        Where a file did not carry them, they are its folder's name and the time in that name, or
-        failing that the time of loading.
+        Where a file did not carry them, they come from the batch label in its path, or failing
+        that are its folder's name and the time of loading.
         """
         usual_columns = literal_rows(self.spark, [], LANDED_SCHEMA)
         rows = self.read().unionByName(usual_columns, allowMissingColumns=True)
-        folder = "split_part(_source_file, '/', -2)"
+        label = r"nullif(regexp_extract(_source_file, r'.*/(batch_\d{8}T\w+)'), '')"
         return rows.selectExpr(
             *READING_KEY,
             "payload",
             VERSION,
-            f"coalesce(batch_name, {folder}) AS batch_name",
-            f"coalesce(landed_at, {batch_time(folder)}, _loaded_at::TIMESTAMP_NTZ) AS landed_at",
+            f"coalesce(batch_name, {label}, split_part(_source_file, '/', -2)) AS batch_name",
+            f"coalesce(landed_at, {batch_time(label)}, _loaded_at::TIMESTAMP_NTZ) AS landed_at",
         )
 
     def read_stream(self) -> DataFrame:

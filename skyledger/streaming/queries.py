@@ -4,104 +4,67 @@ The landed history is replayed into a new landing folder in several deliveries.
 from its checkpoint for each and stops in between, and the table that it has kept is returned.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.readings import OBSERVATION_DAY
 from skyledger.scratch import work_folder
 from skyledger.sources.inputs import table_scan
 from skyledger.sources.replay import even_stops, replay
-from skyledger.sources.tables import Table
-from skyledger.streaming import alerts, layers, monitors
+from skyledger.streaming import jobs
 from skyledger.streaming.runner import run_available, stream_new_files
-from skyledger.weather import BATCH_SCHEMA, GOLD_SCHEMA, LANDED_SCHEMA, SILVER_SCHEMA
+from skyledger.weather import BATCH_SCHEMA
 
 DELIVERIES = 3
 
 
-class Rehearsal:
-    """A new working folder with a landing stream, for trying one job on the landed history."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, label: str):
-        self._spark = spark
-        self._history = table_scan(spark, data_dir, "landed_readings")
-        self._root = work_folder(spark, label)
-        self.stream = stream_new_files(spark, f"{self._root}/landing", LANDED_SCHEMA)
-
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
-        """A table in the working folder."""
-        return Table(self._spark, f"{self._root}/{name}", schema, partition_by)
-
-    def run(self, job: DataStreamWriter) -> None:
-        """Deliver the history in parts, and run the job to its end after each."""
-        stops = even_stops(self._history, DELIVERIES)
-        for _ in replay(self._history, f"{self._root}/landing", stops):
-            run_available(job, f"{self._root}/checkpoint")
-
-
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current as new readings and corrections arrive."""
-    trial = Rehearsal(spark, data_dir, "stream_silver")
-    silver = trial.table("silver", SILVER_SCHEMA, OBSERVATION_DAY)
-    trial.run(layers.keep_silver(trial.stream, silver))
-    return silver.read()
+    return _replay_through(spark, data_dir, jobs.silver)
 
 
 def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily city summaries in which corrections replace earlier values."""
-    trial = Rehearsal(spark, data_dir, "stream_gold")
-    silver = trial.table("silver", SILVER_SCHEMA, OBSERVATION_DAY)
-    gold = trial.table("gold", GOLD_SCHEMA, "obs_date")
-    trial.run(layers.keep_gold(trial.stream, silver, gold))
-    return gold.read()
+    return _replay_through(spark, data_dir, jobs.gold)
 
 
 def stream_redelivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision exactly once, out of deliveries that may repeat it."""
-    trial = Rehearsal(spark, data_dir, "stream_revisions")
-    revisions = trial.table("revisions", BATCH_SCHEMA, OBSERVATION_DAY)
-    trial.run(layers.keep_first_deliveries(trial.stream, revisions))
-    return revisions.read()
+    return _replay_through(spark, data_dir, jobs.revisions)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each city's most recent conditions."""
-    trial = Rehearsal(spark, data_dir, "stream_board")
-    board = trial.table("board", monitors.BOARD_SCHEMA)
-    trial.run(monitors.keep_current_conditions(trial.stream, board))
-    return board.read()
+    return _replay_through(spark, data_dir, jobs.conditions)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature checks over 24-hour windows of incoming rows, one starting every 6 hours."""
-    trial = Rehearsal(spark, data_dir, "stream_quality")
-    windows = trial.table("windows", monitors.WINDOW_SCHEMA)
-    trial.run(monitors.keep_quality_windows(trial.stream, windows))
-    return windows.read()
+    return _replay_through(spark, data_dir, jobs.quality)
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken periods of delivery."""
-    trial = Rehearsal(spark, data_dir, "stream_sessions")
-    sessions = trial.table("sessions", monitors.SESSION_SCHEMA)
-    trial.run(monitors.keep_delivery_sessions(trial.stream, sessions))
-    return sessions.read()
+    return _replay_through(spark, data_dir, jobs.sessions)
 
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located frost alerts, withdrawn where a correction has overturned them."""
-    trial = Rehearsal(spark, data_dir, "stream_frost")
-    record = trial.table("record", alerts.FROST_RECORD_SCHEMA, OBSERVATION_DAY)
-    raised = trial.table("alerts", alerts.FROST_ALERT_SCHEMA, OBSERVATION_DAY)
     cities = table_scan(spark, data_dir, "cities")
-    trial.run(alerts.keep_frost_alerts(trial.stream, cities, record, raised))
-    return raised.read()
+    return _replay_through(spark, data_dir, partial(jobs.frost, cities=cities))
 
 
 def stream_bad_reading_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bad temperature with the correction that followed within two days, if any."""
-    trial = Rehearsal(spark, data_dir, "stream_repairs")
-    record = trial.table("record", alerts.VERSION_RECORD_SCHEMA, OBSERVATION_DAY)
-    repairs = trial.table("repairs", alerts.REPAIR_SCHEMA, OBSERVATION_DAY)
-    trial.run(alerts.keep_repairs(trial.stream, record, repairs))
-    return repairs.read()
+    return _replay_through(spark, data_dir, jobs.repairs)
+
+
+def _replay_through(spark: SparkSession, data_dir: str, build: jobs.JobBuilder) -> DataFrame:
+    history = table_scan(spark, data_dir, "landed_readings")
+    folder = work_folder(spark, "stream")
+    landing = f"{folder}/landing"
+    space = jobs.Workspace(stream_new_files(spark, landing, BATCH_SCHEMA), folder)
+    job, result = build(space)
+    for _ in replay(history, landing, even_stops(history, DELIVERIES)):
+        run_available(job, space.checkpoint)
+    return result.read()

@@ -10,9 +10,15 @@ from pyspark.sql.types import StructType
 from skyledger.sources.files import Folder
 from skyledger.sources.journal import Journal
 
+# Spark's errors on reading footers that are a delivery's own fault. Others may be passing.
+_FOOTER_CONFLICTS = {
+    "CANNOT_MERGE": "its files disagree about a column's type",
+    "PARQUET_TYPE_ILLEGAL": "it has a type that Spark cannot read, such as nanosecond times",
+}
+
 
 class TypeConflict(Exception):
-    """Two files disagree about the type of a column."""
+    """A column's type keeps a delivery from being read together with the others."""
 
 
 @dataclass(frozen=True)
@@ -82,11 +88,10 @@ def _admit(
 def _footer_schema(spark: SparkSession, paths: list[str]) -> StructType:
     try:
         return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+    except (AnalysisException, Py4JJavaError) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
             return StructType()
-        raise
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" in str(error):
-            raise TypeConflict("its files disagree about a column's type") from error
+        for condition, reason in _FOOTER_CONFLICTS.items():
+            if condition in str(error):
+                raise TypeConflict(reason) from error
         raise

@@ -1,13 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.errors import StepFailed
 from skyledger.plans.lakehouse import Lakehouse
 from skyledger.plans.queries import bronze_ingest
 from skyledger.plans.refine import ingest
-from tests.support import assert_rows, landed_row, run_sql, tuples
+from tests.support import assert_rows, at, landed_row, run_sql, tuples
 
 
 def test_bronze_holds_every_landed_row_once_with_its_lineage(spark, odd_dir):
@@ -54,3 +56,15 @@ def test_new_columns_widen_bronze_and_a_conflict_holds_up_only_its_delivery(fram
         lake.bronze.read().drop("_source_file", "_loaded_at"),
         [("first", 1, None), ("second", None, "new"), ("third", 3, None)],
     )
+
+
+def test_single_files_from_other_writers_load_unless_their_times_are_nanoseconds(lake):
+    Path(lake.landing).mkdir(parents=True)
+    for unit, name in [("us", "batch_20240301T070000"), ("ns", "batch_20240301T080000")]:
+        rows = pa.table({"city": [unit], "obs_time": pa.array([at(0)], pa.timestamp(unit))})
+        pq.write_table(rows, f"{lake.landing}/{name}.parquet")
+    with pytest.raises(StepFailed, match="080000.parquet: it has a type that Spark cannot read"):
+        ingest(lake)
+    assert_rows(
+        lake.bronze.as_landed(), [("us", at(0), None, None, "batch_20240301T070000", at(7))]
+    )

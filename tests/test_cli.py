@@ -60,6 +60,21 @@ def test_stream_fills_silver_and_gold(command, lake, deliver):
     assert (lake.silver.read().count(), lake.gold.read().count()) == (1, 1)
 
 
+def test_a_monitor_carries_on_from_its_checkpoint(command, lake, deliver):
+    deliver(landed_row("A", 0, payload(-1), 1))
+    assert "active" in command("monitor", "frost", "--root", lake.root)[1]
+    deliver(landed_row("A", 0, payload(1), 2))
+    assert "withdrawn" in command("monitor", "frost", "--root", lake.root)[1]
+
+
+def test_a_query_parameter_can_be_set(command, odd_dir, tmp_path):
+    query = ["query", "gold_restatements", "--data", odd_dir, "--output", tmp_path / "out"]
+    with pytest.raises(SystemExit, match="no setting moment"):
+        command(*query, "--set", "moment", "2030-01-01")
+    command(*query, "--set", "reported_at", "2030-01-01")
+    assert pq.read_table(tmp_path / "out").num_rows == 0
+
+
 def test_queries_are_listed_and_can_be_written_out(command, odd_dir, tmp_path):
     assert len(command("list")[1].splitlines()) == len(all_queries())
     command("query", "silver_quality_report", "--data", odd_dir, "--output", tmp_path / "out")
