@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.json import json_member, json_number, json_type, with_json
+from skyledger.functions.json import json_member, json_type, with_json
 from skyledger.operators.grouping import summarize
 from skyledger.readings import cast_timestamps, parse_payload
-from skyledger.weather import MEASURE_KEYS, PAYLOAD_KEYS, TEMPERATURE, VERSION
+from skyledger.weather import MEASURE_KEYS, MEASURES, PAYLOAD_KEYS, TEMPERATURE, VERSION
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -17,24 +17,24 @@ _MEASURE_TYPES = "('number', 'null')"
 
 def with_defect(landed: DataFrame) -> DataFrame:
     """Add ``reason``: why the payload would lose measures or fail the range check, else null."""
-    types = f"array({', '.join(json_type(json_member('parsed', key)) for key in PAYLOAD_KEYS)})"
-    temperature = json_number(json_member("parsed", MEASURE_KEYS["temperature_c"]))
-    places = range(len(PAYLOAD_KEYS))
+    # A payload that gave four numbers has the right shape; only the others need a closer look.
+    is_whole = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
+    measured = parse_payload(landed).selectExpr("*", f"{is_whole} AS is_whole")
+    inspected = with_json(measured, "IF(is_whole, NULL, payload)", "parsed")
+    types = [json_type(json_member("parsed", key)) for key in PAYLOAD_KEYS]
+    out_of_range = f"IF(NOT {TEMPERATURE.holds('temperature_c')}, 'impossible_temperature', NULL)"
     reason = f"""
         CASE
+            WHEN is_whole THEN {out_of_range}
             WHEN payload IS NULL THEN 'no_payload'
             WHEN parsed IS NULL THEN 'invalid_json'
-            WHEN {" OR ".join(f"types[{place}] IS NULL" for place in places)}
-                THEN IF({json_type("parsed")} = 'object', 'missing_key', 'not_object')
-            WHEN {" OR ".join(f"types[{place}] NOT IN {_MEASURE_TYPES}" for place in places)}
+            WHEN {json_type("parsed")} != 'object' THEN 'not_object'
+            WHEN {" OR ".join(f"{kind} IS NULL" for kind in types)} THEN 'missing_key'
+            WHEN {" OR ".join(f"{kind} NOT IN {_MEASURE_TYPES}" for kind in types)}
                 THEN 'wrong_type'
-            WHEN NOT {TEMPERATURE.holds("temperature")} THEN 'impossible_temperature'
+            ELSE {out_of_range}
         END"""
-    return (
-        with_json(landed, "payload", "parsed")
-        .selectExpr("*", f"{types} AS types", f"{temperature} AS temperature")
-        .selectExpr(*landed.columns, f"{reason} AS reason")
-    )
+    return inspected.selectExpr(*landed.columns, f"{reason} AS reason")
 
 
 def quarantine(landed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:

@@ -23,15 +23,19 @@ def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(layers.values())).sparkSession
 
     def keys(name: str, rows: DataFrame) -> DataFrame:
-        period = micros("obs_time") if "obs_time" in rows.columns else "obs_date"
+        """The key columns of either kind of table, with null for those of the other kind."""
+        is_hourly = "obs_time" in rows.columns
+        time, day = (micros("obs_time"), "NULL") if is_hourly else ("NULL", "obs_date")
         named = rows.withColumn("table_name", F.lit(name))
-        return named.selectExpr("table_name", "city", f"string({period}) AS period")
+        return named.selectExpr("table_name", "city", f"{time} AS time", f"string({day}) AS day")
 
-    cities = summarize(
+    per_key = summarize(
         reduce(DataFrame.union, (keys(name, rows) for name, rows in layers.items())),
-        ["table_name", "city"],
-        row_count="count(*)",
-        periods="count(DISTINCT period)",
+        ["table_name", "city", "time", "day"],
+        copies="count(*)",
+    )
+    cities = summarize(
+        per_key, ["table_name", "city"], row_count="sum(copies)", periods="count(time) + count(day)"
     )
     sizes = summarize(
         cities,

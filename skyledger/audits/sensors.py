@@ -148,17 +148,8 @@ def neighbour_medians(
     """
     nearby = within_radius(city_points(cities), radius_km)
     members = nearby.members.withColumnRenamed("point", "city")
-    districts = materialize(summarize(members, ["city"], district="max_by(node, level)"))
-    reach = materialize(
-        districts.join(members, "city")
-        .select("district", "node")
-        .distinct()
-        .join(nearby.links, "node")
-        .selectExpr("district", "partner AS node", "partner_size")
-    )
-    sizes = summarize(reach, ["district"], size="sum(partner_size)")
-    most_cities = sizes.selectExpr("coalesce(max(size), 0)").first()[0]
-    reach = reach.join(sizes.where(f"size > {min_neighbours}"), "district", "left_semi")
+    districts, reach = _districts(members, nearby.links, min_neighbours + 1)
+    most_cities = districts.selectExpr("coalesce(max(size), 0)").first()[0]
 
     readings = materialize(possible_temperatures(silver))
     value = ["obs_time", "temperature_c"]
@@ -183,3 +174,23 @@ def neighbour_medians(
         .selectExpr(*READING_KEY, "temperature_c", "neighbours", f"{median} AS median_c")
         .selectExpr("*", f"{round_measure('temperature_c - median_c', 6)} AS deviation_c")
     )
+
+
+def _districts(members: DataFrame, links: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each city's ``district`` with the ``size`` of its surroundings, and the nodes in those.
+
+    Cities that share their smallest node have the same partners, and so may those of other nodes.
+    A district is therefore named by a 128-bit fingerprint of its partners.
+    """
+    innermost = materialize(summarize(members, ["city"], inner_node="max_by(node, level)"))
+    enclosing = innermost.join(members, "city").select("inner_node", "node").distinct()
+    partners = materialize(enclosing.join(links, "node").drop("node", "home", "partner_home"))
+    fingerprints = summarize(
+        partners,
+        ["inner_node"],
+        district="hex(bit_xor(xxhash64(1, partner))) || ':' || hex(bit_xor(xxhash64(2, partner)))",
+        size="sum(partner_size)",
+    )
+    named = materialize(fingerprints.where(f"size >= {min_size}"))
+    reach = partners.join(named, "inner_node").selectExpr("district", "partner AS node").distinct()
+    return innermost.join(named, "inner_node"), reach

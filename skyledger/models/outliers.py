@@ -151,23 +151,27 @@ def _with_scores(readings: DataFrame, norms: DataFrame) -> DataFrame:
         terms = (f"{matrix}[{row * len(MEASURES) + column}] * {x}" for row, x in enumerate(vector))
         return f"({' + '.join(terms)})"
 
-    gaps, pulls, suspects = {}, [], []
+    places = range(len(MEASURES))
+    gap_names = [f"gap_{k}" for k in places]
+    gaps, pulls, surprises, blame = [], [], [], []
     for k, name in enumerate(MEASURES):
-        gaps[f"gap_{k}"] = f"coalesce(x_{name} - {column_product('wave', list(_WAVE_TERMS), k)}, 0)"
-    for k, name in enumerate(MEASURES):
-        pulls.append(f"{column_product('precision', list(gaps), k)} AS pull_{k}")
+        expected = column_product("wave", list(_WAVE_TERMS), k)
+        gaps.append(f"coalesce(x_{name} - {expected}, 0) AS gap_{k}")
+        pulls.append(f"{column_product('precision', gap_names, k)} AS pull_{k}")
         surprise = f"abs(pull_{k}) / sqrt(precision[{k * len(MEASURES) + k}])"
-        suspect = f"struct({surprise} AS surprise, '{name}' AS name)"
-        suspects.append(f"IF({name} IS NULL, NULL, {suspect})")
-    squared = " + ".join(f"gap_{k} * pull_{k}" for k in range(len(MEASURES)))
+        surprises.append(f"IF({name} IS NULL, NULL, {surprise}) AS surprise_{k}")
+        blame.append(f"WHEN surprise_{k} THEN '{name}'")
+    squared = " + ".join(f"gap_{k} * pull_{k}" for k in places)
+    greatest_surprise = f"greatest({', '.join(f'surprise_{k}' for k in places)})"
     return (
         readings.join(norms, "city")
-        .selectExpr("*", *(f"{gap} AS {name}" for name, gap in gaps.items()))
+        .selectExpr("*", *gaps)
         .selectExpr("*", *pulls)
+        .selectExpr("*", *surprises, f"sqrt(greatest({squared}, 0)) AS score")
         .selectExpr(
             *readings.columns,
-            f"sqrt(greatest({squared}, 0)) AS score",
-            f"greatest({', '.join(suspects)}).name AS odd_measure",
+            "score",
+            f"CASE {greatest_surprise} {' '.join(blame)} END AS odd_measure",
+            f"score > {UNUSUAL_SCORE} AS unusual",
         )
-        .selectExpr("*", f"score > {UNUSUAL_SCORE} AS unusual")
     )
