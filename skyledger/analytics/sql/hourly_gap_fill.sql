@@ -2,8 +2,8 @@ WITH readings AS (
     SELECT * FROM $distinct_silver WHERE temperature_c BETWEEN -90 AND 60
 ), grid AS (
     SELECT city,
-           unnest(generate_series(date_trunc('hour', min(obs_time)), max(obs_time), INTERVAL 1 HOUR))
-               AS hour_start
+           unnest(generate_series(
+               date_trunc('hour', min(obs_time)), max(obs_time), INTERVAL 1 HOUR)) AS hour_start
     FROM readings
     GROUP BY city
 )

@@ -64,14 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = command("run", _run)
-    source = run.add_mutually_exclusive_group()
-    source.add_argument("--api-url", help="fetch from the hourly weather API at this address")
-    source.add_argument("--responses", help="take recorded responses from this Parquet table")
-    run.add_argument("--cities", help="CSV or Parquet table of city, latitude and longitude")
-    run.add_argument("--staging-db", type=Path, help="JSON file of JDBC options, with the url")
-    run.add_argument("--serving-db", type=Path, help="JSON file of JDBC options, with the url")
-    run.add_argument("--now", type=datetime.fromisoformat, help="run time; UTC unless it says so")
-    run.add_argument("--keep-going", action="store_true", help="go on after failed responses")
+    _add_run_options(run)
     for resumable in (run, command("refine", _refine)):
         resumable.add_argument("--from-step", help="skip the steps before this one")
 
@@ -91,14 +84,29 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
     query = command("query", _query, on_lakehouse=False)
+    _add_query_options(query)
+    for reporting in (sql, query, monitor):
+        reporting.add_argument("--output", help="write Parquet to this new folder; else show rows")
+    return parser
+
+
+def _add_run_options(run: argparse.ArgumentParser) -> None:
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--api-url", help="fetch from the hourly weather API at this address")
+    source.add_argument("--responses", help="take recorded responses from this Parquet table")
+    run.add_argument("--cities", help="CSV or Parquet table of city, latitude and longitude")
+    run.add_argument("--staging-db", type=Path, help="JSON file of JDBC options, with the url")
+    run.add_argument("--serving-db", type=Path, help="JSON file of JDBC options, with the url")
+    run.add_argument("--now", type=datetime.fromisoformat, help="run time; UTC unless it says so")
+    run.add_argument("--keep-going", action="store_true", help="go on after failed responses")
+
+
+def _add_query_options(query: argparse.ArgumentParser) -> None:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     tables = query.add_mutually_exclusive_group(required=True)
     tables.add_argument("--root", help="folder of a lakehouse")
     tables.add_argument("--data", help="folder of input tables, or catalog:PREFIX")
     query.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    for reporting in (sql, query, monitor):
-        reporting.add_argument("--output", help="write Parquet to this new folder; else show rows")
-    return parser
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -132,7 +140,7 @@ def _stream(options: argparse.Namespace) -> int:
 def _monitor(options: argparse.Namespace) -> int:
     """Bring a live board or list of alerts up to date from the landing folder, and show it."""
     lake = _lakehouse(options)
-    space = jobs.Workspace(_landing_stream(lake, options), f"{lake.root}/monitors/{options.name}")
+    space = jobs.Workspace(_landing_stream(lake, options), lake.monitors / options.name)
     build = MONITORS[options.name]
     job, result = build(space, lake.cities()) if build is jobs.frost else build(space)
     _run_stream(job, space.checkpoint, options.every)

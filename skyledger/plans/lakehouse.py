@@ -58,12 +58,19 @@ class Lakehouse:
         self.silver_checks = Journal(spark, f"{root}/silver/checks")
         self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, daily)
         self.serving = Table(spark, f"{root}/serving", SERVING_SCHEMA, "trunc(obs_date, 'month')")
+        self.monitors = Folder(spark, f"{root}/monitors")
         self.runs = Journal(spark, f"{root}/runs")
 
     def tables(self) -> list[Table]:
         """The tables that get rewritten; the landing folder and bronze only ever grow."""
         feeding = [self.responses, self.response_outcomes, self.staging, self.cursors.table]
-        return [*feeding, self.silver, self.gold, self.serving]
+        monitored = (
+            Table.open(self.spark, self.monitors / f"{job}/{name}")
+            for job in self.monitors.entries()
+            for name in self.monitors.entries(job)
+            if self.monitors.entries(f"{job}/{name}/versions")
+        )
+        return [*feeding, self.silver, self.gold, self.serving, *monitored]
 
     def sql_view(self, layer: str) -> str:
         """Make a layer's current rows readable from SQL, and return the name to use."""

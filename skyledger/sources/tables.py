@@ -7,6 +7,7 @@ table. Nothing is deleted; ``Table.superseded`` names what a retention job may r
 
 import uuid
 from collections.abc import Callable, Collection
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._listings = Journal(spark, f"{path}/versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table stored at ``path``, with the schema and partitioning it was written with."""
+        listing = Journal(spark, f"{path}/versions").read()
+        if not listing:
+            raise FileNotFoundError(f"no table at {path}")
+        return cls(spark, path, listing["schema"], listing["partition_by"])
+
     def version(self) -> int:
         """How many times the table has been written; 0 if it does not exist."""
         return self._listings.last_number()
@@ -152,5 +161,5 @@ class Table:
 
     def _save(self, folders: dict[str, list[str]], version: int, marks: dict | None) -> None:
         marks = self._listings.read(version).get("marks", {}) | (marks or {})
-        listing = {"schema": self.schema.simpleString(), "folders": folders, "marks": marks}
-        self._listings.add(listing, after=version)
+        layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
+        self._listings.add({**layout, "folders": folders, "marks": marks}, after=version)

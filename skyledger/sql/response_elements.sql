@@ -1,4 +1,4 @@
--- One row per element of each response's time array, and one without a place for any other response.
+-- One row per element of each response's time array; one without a place if there is none.
 WITH bodies AS (
     SELECT * EXCLUDE (body),
            CASE WHEN json_valid(body) AND NOT regexp_matches(
@@ -25,6 +25,6 @@ SELECT response_id, city, fetched_at, http_status, has_times, place,
        try_cast(p[place]::VARCHAR AS DOUBLE) AS precipitation_mm,
        try_cast(w[place]::VARCHAR AS DOUBLE) AS wind_speed_kmh
 FROM (
-    SELECT *, unnest(CASE WHEN len(times) > 0 THEN range(1, len(times) + 1) ELSE [NULL] END) AS place
+    SELECT *, unnest(if(len(times) > 0, range(1, len(times) + 1), [NULL])) AS place
     FROM arrays
 )

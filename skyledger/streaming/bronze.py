@@ -43,7 +43,8 @@ class Bronze:
         """Load the landing files that have not been loaded yet, then stop.
 
         A delivery with a conflicting type loads nothing and does not hold up the others. The run
-        that finds it raises StepFailed once those are loaded.
+        that finds it raises StepFailed once those are loaded. A delivery that lands in the moment
+        between the schema check and the load is read with the columns known until then.
         """
         known = track_schema(self.spark, landing, self._schemas)
         if known.schema.fields:

@@ -65,6 +65,7 @@ def test_a_monitor_carries_on_from_its_checkpoint(command, lake, deliver):
     assert "active" in command("monitor", "frost", "--root", lake.root)[1]
     deliver(landed_row("A", 0, payload(1), 2))
     assert "withdrawn" in command("monitor", "frost", "--root", lake.root)[1]
+    assert "/monitors/frost/alerts/" in command("superseded", "--root", lake.root)[1]
 
 
 def test_a_query_parameter_can_be_set(command, odd_dir, tmp_path):

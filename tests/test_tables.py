@@ -32,6 +32,13 @@ def test_ensure_creates_a_typed_empty_table_and_keeps_an_existing_one(spark, tab
     assert_rows(table.read(), ROWS)
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, table, tmp_path):
+    opened = Table.open(spark, table.path)
+    assert (opened.schema, opened.partition_by) == (table.schema, table.partition_by)
+    with pytest.raises(FileNotFoundError):
+        Table.open(spark, str(tmp_path / "absent"))
+
+
 def test_one_day_is_read_from_its_own_files(table):
     assert table.partitions() == {FIRST, SECOND, DEFAULT_PARTITION}
     assert_rows(table.read([SECOND]), [(at(24), 3)])
