@@ -1,10 +1,12 @@
 """Alerts that a later revision can overturn: frost, and bad temperatures awaiting repair.
 
-Whether a row matters can depend on one that has not arrived yet, so each job keeps a small record
-of every reading in a day-partitioned table. A batch updates that record and then derives the
-alerts of the touched days afresh. Both writes can be repeated without harm.
+Whether a row matters can depend on one that has not arrived yet, so each job appends every
+revision's temperature to a day-partitioned record. It then derives the alerts of the touched days
+afresh. Repeated rows in the record change no alert, so a batch can be repeated without harm.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,27 +14,23 @@ from skyledger.functions.times import HOUR, micros
 from skyledger.operators.grouping import summarize
 from skyledger.operators.series import Series, later
 from skyledger.readings import project_readings
-from skyledger.scratch import temporary_results
+from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
 from skyledger.weather import READING_KEY, TEMPERATURE, VERSION
 
-FROST_RECORD_SCHEMA = (
-    "city STRING, obs_time TIMESTAMP, temperature_c DOUBLE, ingested_at TIMESTAMP,"
-    " raised_at TIMESTAMP"
-)
+RECORD_SCHEMA = "city STRING, obs_time TIMESTAMP, temperature_c DOUBLE, ingested_at TIMESTAMP"
 FROST_ALERT_SCHEMA = (
     "city STRING, obs_time TIMESTAMP, latitude DOUBLE, longitude DOUBLE, raised_at TIMESTAMP,"
     " temperature_c DOUBLE, alert_state STRING"
 )
-VERSION_RECORD_SCHEMA = (
-    "city STRING, obs_time TIMESTAMP, ingested_at TIMESTAMP, is_bad BOOLEAN, good_c DOUBLE"
-)
 REPAIR_SCHEMA = (
     "city STRING, obs_time TIMESTAMP, bad_ingested_at TIMESTAMP, repaired_at TIMESTAMP,"
     " repaired_c DOUBLE"
 )
 
 _SHOWS_FROST = f"temperature_c >= {TEMPERATURE.low} AND temperature_c < 0"
+_GOOD_TEMPERATURE = TEMPERATURE.keep("temperature_c")
+_IS_BAD = f"{_GOOD_TEMPERATURE} IS NULL"
 
 
 def keep_frost_alerts(
@@ -43,14 +41,17 @@ def keep_frost_alerts(
     The alert is 'active' while the reading's newest revision shows frost, else 'withdrawn'.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        days = record.partitions_of(batch)
-        record.rewrite(days, lambda stored: _record_frost(stored, batch))
-        raised = record.read(days).where("raised_at IS NOT NULL").join(cities, "city", "left")
+    def derive(revisions: DataFrame) -> DataFrame:
+        readings = summarize(
+            revisions,
+            READING_KEY,
+            raised_at=f"min({VERSION}) FILTER (WHERE {_SHOWS_FROST})",
+            temperature_c=f"max(struct({VERSION}, temperature_c)).temperature_c",
+        )
         state = f"IF({_SHOWS_FROST}, 'active', 'withdrawn') AS alert_state"
-        alerts.replace(raised.selectExpr("*", state), days)
+        return readings.join(cities, "city", "left").selectExpr("*", state)
 
-    return landed.writeStream.foreachBatch(update)
+    return _keep_derived(landed, record, alerts, _SHOWS_FROST, derive)
 
 
 def keep_repairs(
@@ -58,44 +59,43 @@ def keep_repairs(
 ) -> DataStreamWriter:
     """Pair each null or impossible temperature with the first good revision soon after it."""
 
+    def derive(revisions: DataFrame) -> DataFrame:
+        timed = revisions.selectExpr("*", f"{micros(VERSION)} AS moment")
+        versions = summarize(
+            timed,
+            [*READING_KEY, "moment"],
+            is_bad=f"bool_or({_IS_BAD})",
+            good_c=f"max({_GOOD_TEMPERATURE})",
+        )
+        next_good = later("min", "IF(good_c IS NULL, NULL, struct(moment, good_c))")
+        paired = Series(timed, READING_KEY, ["moment"]).scan(versions, next_good=next_good)
+        repair = f"IF(next_good.moment - moment <= {within_hours * HOUR}, next_good, NULL)"
+        return paired.where("is_bad").selectExpr(
+            *READING_KEY,
+            "timestamp_micros(moment) AS bad_ingested_at",
+            f"timestamp_micros({repair}.moment) AS repaired_at",
+            f"{repair}.good_c AS repaired_c",
+        )
+
+    return _keep_derived(landed, record, repairs, _IS_BAD, derive)
+
+
+def _keep_derived(
+    landed: DataFrame,
+    record: Table,
+    result: Table,
+    trigger: str,
+    derive: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Keep ``result`` derived from all revisions of the readings that ever met ``trigger``."""
+
     @temporary_results()
     def update(batch: DataFrame, _: int) -> None:
-        days = record.partitions_of(batch)
-        record.rewrite(days, lambda stored: _record_versions(stored, batch))
-        repairs.replace(_pair_with_repairs(record.read(days), within_hours), days)
+        before = record.version()
+        record.append(project_readings(batch, ["temperature_c"]))
+        days = record.changed_since(before)
+        revisions = record.read(days)
+        concerned = materialize(revisions.where(trigger).select(*READING_KEY).distinct())
+        result.replace(derive(revisions.join(concerned, READING_KEY, "left_semi")), days)
 
     return landed.writeStream.foreachBatch(update)
-
-
-def _record_frost(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    arrived = project_readings(landed, ["temperature_c"]).selectExpr(
-        "*", f"IF({_SHOWS_FROST}, {VERSION}, NULL) AS raised_at"
-    )
-    return summarize(
-        stored.unionByName(arrived),
-        READING_KEY,
-        newest=f"max(struct({VERSION}, temperature_c))",
-        raised_at="min(raised_at)",
-    ).select(*READING_KEY, "newest.*", "raised_at")
-
-
-def _record_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    good = TEMPERATURE.keep("temperature_c")
-    arrived = project_readings(landed, ["temperature_c"]).selectExpr(
-        *READING_KEY, VERSION, f"{good} IS NULL AS is_bad", f"{good} AS good_c"
-    )
-    versions = stored.unionByName(arrived)
-    return summarize(versions, [*READING_KEY, VERSION], is_bad="max(is_bad)", good_c="max(good_c)")
-
-
-def _pair_with_repairs(versions: DataFrame, within_hours: int) -> DataFrame:
-    versions = versions.selectExpr("*", f"{micros(VERSION)} AS moment")
-    next_good = later("min", f"IF(good_c IS NULL, NULL, struct(moment, {VERSION}, good_c))")
-    paired = Series(versions, READING_KEY, ["moment"]).scan(versions, next_good=next_good)
-    repair = f"IF(next_good.moment - moment <= {within_hours * HOUR}, next_good, NULL)"
-    return paired.where("is_bad").selectExpr(
-        *READING_KEY,
-        f"{VERSION} AS bad_ingested_at",
-        f"{repair}.{VERSION} AS repaired_at",
-        f"{repair}.good_c AS repaired_c",
-    )

@@ -71,13 +71,13 @@ def sessions(space: Workspace) -> Job:
 
 def frost(space: Workspace, cities: DataFrame) -> Job:
     """Frost alerts, located by ``cities``."""
-    record = space.table("record", alerts.FROST_RECORD_SCHEMA, OBSERVATION_DAY)
+    record = space.table("record", alerts.RECORD_SCHEMA, OBSERVATION_DAY)
     raised = space.table("alerts", alerts.FROST_ALERT_SCHEMA, OBSERVATION_DAY)
     return alerts.keep_frost_alerts(space.landed, cities, record, raised), raised
 
 
 def repairs(space: Workspace) -> Job:
     """Bad temperatures with their corrections."""
-    record = space.table("record", alerts.VERSION_RECORD_SCHEMA, OBSERVATION_DAY)
+    record = space.table("record", alerts.RECORD_SCHEMA, OBSERVATION_DAY)
     pairs = space.table("repairs", alerts.REPAIR_SCHEMA, OBSERVATION_DAY)
     return alerts.keep_repairs(space.landed, record, pairs), pairs

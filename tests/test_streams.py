@@ -99,7 +99,7 @@ def test_a_late_row_joins_two_sessions(stream, table, feed):
 
 
 def test_frost_that_arrives_after_its_correction_is_raised_as_withdrawn(frame, stream, table, feed):
-    record = table(alerts.FROST_RECORD_SCHEMA, OBSERVATION_DAY)
+    record = table(alerts.RECORD_SCHEMA, OBSERVATION_DAY)
     raised = table(alerts.FROST_ALERT_SCHEMA, OBSERVATION_DAY)
     job = alerts.keep_frost_alerts(stream, frame([("A", 1.0, 2.0)], CITY_SCHEMA), record, raised)
     feed(job, landed_row("A", 0, payload(0), 5), landed_row("B", 0, payload(-1), 5))
@@ -111,7 +111,7 @@ def test_frost_that_arrives_after_its_correction_is_raised_as_withdrawn(frame, s
 
 
 def test_a_repair_is_found_whichever_row_arrives_first(stream, table, feed):
-    record = table(alerts.VERSION_RECORD_SCHEMA, OBSERVATION_DAY)
+    record = table(alerts.RECORD_SCHEMA, OBSERVATION_DAY)
     repairs = table(alerts.REPAIR_SCHEMA, OBSERVATION_DAY)
     job = alerts.keep_repairs(stream, record, repairs)
     feed(job, landed_row("A", 0, payload(1), 49), *(landed_row(city, 0, None, 1) for city in "BC"))
