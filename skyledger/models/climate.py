@@ -94,6 +94,11 @@ def fit_climate_groups(climates: DataFrame, groups: int = 4) -> ClimateModel:
 def _group_statistics(points: DataFrame, model: ClimateModel, before: ClimateModel) -> list:
     """One row per non-empty group of ``model``; ``moved`` counts newcomers since ``before``."""
     axes = [f"point[{i}]" for i in range(len(FEATURES))]
+    extents = (
+        f"struct(max({axis}) - min({axis}) AS width, max(struct({axis}, point)).point AS extreme)"
+        for axis in axes
+    )
+    widest_axis = f"greatest({', '.join(extents)})"
     assigned = points.selectExpr(
         "point", f"{model.nearest()} AS group_no", f"{before.nearest()} AS old_group"
     )
@@ -103,7 +108,7 @@ def _group_statistics(points: DataFrame, model: ClimateModel, before: ClimateMod
         size="count(*)",
         moved="count_if(group_no != old_group)",
         mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-        width=f"greatest({', '.join(f'max({axis}) - min({axis})' for axis in axes)})",
-        extreme="max(point)",
+        width=f"{widest_axis}.width",
+        extreme=f"{widest_axis}.extreme",
     )
     return sorted(statistics.collect())
