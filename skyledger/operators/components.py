@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and diameter."""
 
-import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,8 @@ from skyledger.operators.grouping import summarize
 from skyledger.scratch import materialize
 from skyledger.session import ship_with_tasks
 
-# Session setting: about how many edges one task may hold in memory.
-TASK_EDGES_SETTING = "spark.skyledger.components.taskEdges"
-DEFAULT_TASK_EDGES = 1_000_000
-
-_LEAST_TASK_EDGES = 10_000
+# A task holds this many Arrow batches at once, by default a million edges.
+_HELD_BATCHES = 100
 
 ship_with_tasks(__name__)
 
@@ -24,24 +21,29 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` the least vertex of its ``component``.
 
-    ``edges`` has the string columns ``a`` and ``b``. Vertices with no edge to another are left out.
+    ``edges`` has the columns ``a`` and ``b``, both strings or both numbers. Vertices with no edge
+    to another are left out.
 
-    The edges are spread over tasks in equal ranges, which also splits a hub, and each task
-    connects what it sees. Where a vertex got several roots, those roots are the edges of a much
-    smaller graph that is solved the same way. Similar names for neighbours make for few passes.
+    In each round the tasks turn the edges that they see into stars. Then every vertex takes its
+    least neighbour as its parent, and all edges move up to the parents, which halves long chains.
+    The rounds end when no edge moves. Spark splits a hub over many tasks.
     """
-    ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    edges = materialize(ordered.where("a != b").distinct())
-    tasks = _task_count(edges)
-    ranges = edges.repartitionByRange(tasks, "a", "b")
-    roots = materialize(ranges.mapInArrow(_local_roots, "vertex STRING, component STRING"))
-    if tasks == 1:
-        return roots
-    parents = materialize(summarize(roots, ["vertex"], parent="min(component)"))
-    between_roots = roots.join(parents, "vertex").selectExpr("component AS a", "parent AS b")
-    merged = connected_components(between_roots).withColumnRenamed("vertex", "parent")
-    labelled = parents.join(merged, "parent", "left")
-    return materialize(labelled.selectExpr("vertex", "coalesce(component, parent) AS component"))
+    while True:
+        ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
+        stars = materialize(ordered.hint("rebalance", "a").mapInArrow(_stars, ordered.schema))
+        parents = materialize(summarize(stars, ["a AS vertex"], component="min(b)"))
+        moves = (
+            stars.join(parents.toDF("a", "above_a"), "a")
+            .join(parents.toDF("b", "above_b"), "b", "left")
+            .selectExpr(
+                "IF(b = above_a, a, above_a) AS a",
+                "coalesce(above_b, b) AS b",
+                "b != above_a OR above_b IS NOT NULL AS moved",
+            )
+        )
+        if moves.where("moved").count() == 0:
+            return parents
+        edges = moves
 
 
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -61,21 +63,10 @@ def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
-def _task_count(edges: DataFrame) -> int:
-    """Enough tasks to respect the memory limit, and all cores unless only a remnant is left."""
-    spark = edges.sparkSession
-    count = edges.count()
-    needed = math.ceil(count / int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES))))
-    useful = min(spark.sparkContext.defaultParallelism, count // _LEAST_TASK_EDGES)
-    return max(needed, useful, 1)
-
-
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-    vertices = pc.unique(ends).sort()
-    a, b = np.split(pc.index_in(ends, vertices).to_numpy(), 2)
-    roots = vertices.take(least_connected(a, b, len(vertices)))
-    yield pa.record_batch([vertices, roots], names=["vertex", "component"])
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, _HELD_BATCHES):
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held])
+        vertices = pc.unique(ends).sort()
+        a, b = np.split(pc.index_in(ends, vertices).to_numpy(), 2)
+        roots = vertices.take(least_connected(a, b, len(vertices)))
+        yield pa.record_batch({"a": vertices, "b": roots}).filter(pc.not_equal(vertices, roots))

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     whether to broadcast it, and a shuffle of its own, without which Spark cannot split a hot key
     of the other side. The files last until ``temporary_results`` ends, or else until Spark exits.
     """
+    return _write(rows, _scope.get())
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its other results are removed."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = _scope.get()
+        with temporary_results():
+            return _write(job(*args, **kwargs), callers_scope)
+
+    return run
+
+
+def _write(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.enter_context(folder)
     rows.write.parquet(folder / "rows")
     return spark.read.schema(rows.schema).parquet(folder / "rows")

@@ -12,7 +12,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These only affect speed, so they give way to whatever the session has set.
+# These only affect cost, so they give way to whatever the session has set.
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the following aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
     # Listing a few months of day folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs store each step's result, after which its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

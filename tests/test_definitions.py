@@ -6,7 +6,6 @@ import pytest
 
 from skyledger.catalog import all_queries
 from skyledger.definitions import sql_definition
-from skyledger.operators.components import TASK_EDGES_SETTING
 from skyledger.operators.series import SEGMENT_ROWS_SETTING
 from tests.support import assert_matches_definition
 
@@ -17,10 +16,10 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, odd_dir, empty_dir):
     """Runs the selected comparisons a few at a time, as small queries leave most cores idle."""
-    # On the odd tables, tiny limits send every series and graph down the path for huge ones.
+    # On the odd tables, tiny limits cut every series and graph into many pieces.
     splitting = spark.newSession()
     splitting.conf.set(SEGMENT_ROWS_SETTING, "2")
-    splitting.conf.set(TASK_EDGES_SETTING, "50")
+    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     inputs = {
         "realistic": (spark, data_dir),
         "odd": (splitting, odd_dir),

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from skyledger.operators.components import TASK_EDGES_SETTING, connected_components
+from skyledger.operators.components import connected_components
 from skyledger.operators.proximity import nearest_points, within_radius
 from tests.support import assert_rows, tuples
 
@@ -62,9 +62,9 @@ def test_a_huge_crowd_on_one_spot_is_a_single_link(spark):
     assert nearest_points(crowd, 2, 100).count() == 200_000
 
 
-@pytest.mark.parametrize("task_edges", [100_000, 150], ids=["one task", "many tasks"])
-def test_components_of_a_long_chain_a_hub_and_small_clusters(frame, set_conf, task_edges):
-    set_conf(TASK_EDGES_SETTING, task_edges)
+@pytest.mark.parametrize("coalesced", ["true", "false"], ids=["one task", "many tasks"])
+def test_components_of_a_long_chain_a_hub_and_small_clusters(frame, set_conf, coalesced):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
     draw = random.Random(6)
     names = [f"v{number}" for number in draw.sample(range(10_000), 1500)]
     chain, spokes, scattered = names[:700], names[700:1100], names[1100:]
