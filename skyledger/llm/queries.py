@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from skyledger.llm import bpe
 from skyledger.llm.corpus import in_fold
 from skyledger.llm.decontamination import find_leaks
+from skyledger.llm.katz import fit_katz, score_texts
 from skyledger.llm.language import fit_languages, identify_languages
+from skyledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from skyledger.llm.quality import KEEP_SCORE, fit_quality, quality_score, text_statistics
+from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.token_store import read_documents, write_tokens
 from skyledger.llm.toxicity import learn_insults, score_toxicity
 from skyledger.scratch import materialize, work_folder
@@ -27,6 +30,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    docs = table_scan(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=4)).drop("row_key")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:
     """Store the corpus as compressed token ids, and list what reading it back finds."""
     path = work_folder(spark, "tokens")
@@ -36,6 +45,17 @@ def stored_tokens(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFr
     )
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeat of 200 bytes or more takes from each document, and leaves."""
+    return remove_repeats(table_scan(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     return bpe.encode(table_scan(spark, data_dir, "documents"), decoded=True).selectExpr(
@@ -61,6 +81,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(*table_scans(spark, data_dir, "documents", "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the documents."""
+    docs = table_scan(spark, data_dir, "documents")
+    held_out = in_fold(2, 7)
+    model = fit_katz(docs.where(~held_out), work_folder(spark, "katz"))
+    train_tokens = F.lit(model.tables[0].tokens).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, with insults learned from four fifths of labels."""
     docs, labels = table_scans(spark, data_dir, "documents", "labels")
