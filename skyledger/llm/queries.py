@@ -17,7 +17,7 @@ from skyledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from skyledger.llm.quality import KEEP_SCORE, fit_quality, quality_score, text_statistics
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.token_store import read_documents, write_tokens
-from skyledger.llm.toxicity import learn_insults, score_toxicity
+from skyledger.llm.toxicity import fit_toxicity, score_toxicity
 from skyledger.scratch import materialize, work_folder
 from skyledger.sources.inputs import table_scan, table_scans
 
@@ -96,7 +96,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, with insults learned from four fifths of labels."""
     docs, labels = table_scans(spark, data_dir, "documents", "labels")
     held_out = in_fold(0, 5)
-    scored = score_toxicity(docs, learn_insults(docs, labels.where(~held_out)))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     return _decided(scored, held_out, 0.5)
 
 

@@ -1,7 +1,7 @@
 """The pattern grammar of toxic clauses: five weighted transducers over word classes, composed.
 
-A path through them picks one insult or threat of a clause and weighs it by its surroundings. The
-weight is evidence: a clause of weight ``w`` is toxic with the chance ``1 - exp(-w)``.
+A path through them picks one insult or threat of a clause and weighs it by its surroundings. A
+plain insult weighs 1.
 """
 
 from collections.abc import Iterator

@@ -1,98 +1,153 @@
 """Toxicity scores from a weighted finite-state grammar of insulting and threatening clauses.
 
 Words are tagged from a lexicon, and ``toxic_grammar`` weighs each clause: "you are an idiot" counts
-for much, "you are not an idiot" and "he said you are an idiot" for little. A text's score is the
-chance that any of its clauses is toxic. Labels extend the lexicon to a corpus's own insults, in any
-language. Scoring needs no shuffle.
+for much, "you are not an idiot" and "he said you are an idiot" for little. A text's score follows
+from the sum of those weights and its length. Labels add a corpus's own insults to the lexicon, in
+any language, and calibrate the score. Scoring needs no shuffle.
 
 Every row is scored on its own. A null text, an empty one or one without such clauses scores 0.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import changes, owners_of
 from skyledger.llm.corpus import known_labels, texts
 from skyledger.llm.tasks import apply_to_texts, broadcast_model, text_chunks
 from skyledger.llm.toxic_grammar import LEXICON, Tag, clause_grammar
+from skyledger.llm.transducers import Acceptor
 from skyledger.llm.words import PUNCTUATION, Words, plain_words, split_words
+from skyledger.operators.grouping import summarize
 from skyledger.scratch import materialize, temporary_results
 
 # A term is a word, or a word's first few letters and a star, which covers its other forms too.
-_STEM_LENGTHS = (6, 5, 4)
+_STEM_LENGTHS = (7, 6, 5, 4)
+# A toxic text names the suspects that have at least this share of its best one's merit.
+_NAMED_SHARE = 1 / 3
+_NEWTON_STEPS = 25
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Terms to add to the lexicon, and the log-odds' intercept and slopes (see ``_features``).
+
+    The defaults flag one plain insult in a text of any length.
+    """
+
+    insults: Sequence[str] = ()
+    coefficients: Sequence[float] = (0.5, 2.0, 0.0)
+
+    def assess(self, chunk: pa.Array) -> pa.StructArray:
+        """Each text's ``score``, the total ``weight`` of its clauses, and its ``length``."""
+        words = _words_and_marks(chunk)
+        terms, term_tags = self._lexicon
+        by_term = (term_tags.take(pc.index_in(form, terms)) for form in _terms(words.vocabulary))
+        tags = pc.coalesce(*by_term).fill_null(int(Tag.OTHER)).to_numpy()[words.codes]
+        bounds = np.union1d(np.flatnonzero(tags == Tag.STOP) + 1, words.offsets)
+        # The grammar rejects clauses that have nothing to pick, so it is not run on them.
+        cues = np.flatnonzero(np.isin(tags, [Tag.INSULT, Tag.SLIGHT, Tag.THREAT]))
+        clauses = np.unique(np.searchsorted(bounds, cues, "right") - 1)
+        spans = zip(bounds[clauses], bounds[clauses + 1], strict=True)
+        found = [self._grammar.best_weight(tags[start:end].tolist()) for start, end in spans]
+        owners = np.searchsorted(words.offsets, bounds[clauses], "right") - 1
+        weights = np.bincount(owners, found, len(chunk)).astype(float)
+        scores, matched = np.zeros(len(chunk)), weights > 0
+        features = _features(weights[matched], words.counts[matched])
+        scores[matched] = _logistic(features @ self.coefficients)
+        columns = {"score": scores, "weight": weights, "length": words.counts}
+        return pa.record_batch(columns).to_struct_array()
+
+    @cached_property
+    def _lexicon(self) -> tuple[pa.Array, pa.Array]:
+        tags = {word: tag for tag, words in LEXICON.items() for word in words.split()}
+        tags |= dict.fromkeys(self.insults, Tag.INSULT)
+        return pa.array(tags), pa.array(map(int, tags.values()), pa.int8())
+
+    @cached_property
+    def _grammar(self) -> Acceptor:
+        return clause_grammar()
 
 
 @temporary_results()
-def learn_insults(
+def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 30_000,
-    least_texts: int = 3,
-    least_precision: float = 0.9,
-) -> list[str]:
-    """The terms that explain why documents are labelled ``toxic``; none without such labels.
-
-    It learns from at most ``sample_rows`` labelled documents, picked by a hash of their ids. Copies
-    of a text count once, and a document without one clear label does not count. A term is suspect
-    if at least ``least_texts`` toxic texts have it, and they are ``least_precision`` of all that
-    do. Each toxic text names only its best-attested suspect, so the other words of a much-copied
-    toxic text are not blamed. A tie goes to the whole word, or else the longer stem.
+    least_uses: int = 4,
+    least_precision: float = 0.8,
+) -> ToxicityModel:
+    """Learn from documents labelled ``toxic`` or not. Without labels, the model is the default one.
+
+    At most ``sample_rows`` labelled documents are used, picked by a hash of their ids. Copies of a
+    text count once, and a document without one clear label does not count. A term is suspect if
+    toxic texts use it ``least_uses`` times, and that is ``least_precision`` of all its uses; a word
+    counts once per text. Each toxic text names only its best-attested suspects as insults, so the
+    other words of a much-copied toxic text are not blamed.
     """
     sample = known_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     labelled = texts(docs).join(F.broadcast(sample), "doc_id")
     cases = materialize(labelled.select("text", "label").distinct())
+    insults = _insults(cases, least_uses, least_precision)
+    assessed = cases.select("label", _assessment(docs.sparkSession, ToxicityModel(insults)))
+    figures = assessed.select("found.weight", "found.length", "label").toArrow()
+    weights, lengths, toxic = map(np.asarray, figures.filter(pc.field("weight") > 0).columns)
+    return ToxicityModel(insults, _calibrated(_features(weights, lengths), toxic))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """For each row its ``doc_id``, ``score``, and the total ``weight`` of its clauses."""
+    assessed = docs.select("doc_id", _assessment(docs.sparkSession, model))
+    return assessed.select("doc_id", "found.score", "found.weight")
+
+
+def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared, fields = broadcast_model(spark, model), "score DOUBLE, weight DOUBLE, length LONG"
+    return apply_to_texts(lambda chunk: shared.value.assess(chunk), "text", fields).alias("found")
+
+
+def _insults(cases: DataFrame, least_uses: int, least_precision: float) -> list[str]:
+    counts = cases.mapInArrow(_count_terms, "term STRING, toxic LONG, uses LONG")
     suspects = (
-        cases.mapInArrow(_count_terms, "term STRING, toxic LONG, texts LONG")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where(F.col("toxic") >= F.greatest(F.col("texts") * least_precision, F.lit(least_texts)))
+        summarize(counts, ["term"], toxic="sum(toxic)", uses="sum(uses)")
+        .where(f"toxic >= {least_uses} AND toxic >= uses * {least_precision}")
+        .selectExpr("term", "toxic * pow(toxic / uses, 4) AS merit")
     )
-    toxic = cases.where("label = 1").select(F.xxhash64("text").alias("case"), "text")
-    merit = "struct(toxic * pow(toxic / texts, 8), NOT endswith(term, '*'), length(term), term)"
+    toxic = cases.where("label = 1").select(F.xxhash64("text").alias("example"), "text")
     named = (
-        toxic.mapInArrow(_list_terms, "case LONG, term STRING")
+        toxic.mapInArrow(_list_terms, "example LONG, term STRING")
         .join(materialize(suspects), "term")
-        .groupBy("case")
-        .agg(F.expr(f"max({merit}).term AS term"))
+        .withColumn("best", F.max("merit").over(Window.partitionBy("example")))
+        .where(F.col("merit") >= F.col("best") * _NAMED_SHARE)
     )
     return sorted(row.term for row in named.select("term").distinct().collect())
 
 
-def score_toxicity(docs: DataFrame, insults: Iterable[str] = ()) -> DataFrame:
-    """For each row its ``doc_id``, ``score``, and the number of ``clauses`` that were matched."""
-    scorer = broadcast_model(docs.sparkSession, _Scorer(insults))
-    found = apply_to_texts(
-        lambda chunk: scorer.value.score(chunk), "text", "score DOUBLE, clauses LONG"
-    )
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+def _features(weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A constant, and the logarithms of the weight and of the length against a typical one."""
+    return np.column_stack([np.ones(len(weights)), np.log(weights), np.log(lengths / 200)])
 
 
-class _Scorer:
-    def __init__(self, insults: Iterable[str]):
-        tags = {word: tag for tag, words in LEXICON.items() for word in words.split()}
-        tags |= dict.fromkeys(insults, Tag.INSULT)
-        self._terms, self._tags = pa.array(tags), pa.array(map(int, tags.values()), pa.int8())
-        self._grammar = clause_grammar()
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
-    def score(self, chunk: pa.Array) -> pa.StructArray:
-        words = _words_and_marks(chunk)
-        by_term = (self._tags.take(pc.index_in(t, self._terms)) for t in _terms(words.vocabulary))
-        tags = pc.coalesce(*by_term).fill_null(int(Tag.OTHER)).to_numpy()[words.codes]
-        bounds = np.union1d(np.flatnonzero(tags == Tag.STOP) + 1, words.offsets)
-        # The grammar rejects clauses that have nothing to pick, so it is not run on them.
-        cues = np.flatnonzero(np.isin(tags, [Tag.INSULT, Tag.SLIGHT, Tag.THREAT]))
-        clauses = np.unique(np.searchsorted(bounds, cues, "right") - 1)
-        spans = zip(bounds[clauses], bounds[clauses + 1], strict=True)
-        weights = [self._grammar.best_weight(tags[start:end].tolist()) for start, end in spans]
-        owners = np.searchsorted(words.offsets, bounds[clauses], "right") - 1
-        scores = 1 - np.exp(-np.bincount(owners, weights, len(chunk)))
-        matched = np.bincount(owners, minlength=len(chunk))
-        return pa.StructArray.from_arrays([scores, matched], ["score", "clauses"])
+
+def _calibrated(features: np.ndarray, toxic: np.ndarray) -> list[float]:
+    """Logistic regression by damped Newton steps, with a unit prior around the defaults."""
+    coefficients = prior = np.array(ToxicityModel().coefficients)
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(features @ coefficients)
+        gradient = features.T @ (toxic - chances) - (coefficients - prior)
+        curvature = features.T * (chances * (1 - chances)) @ features + np.eye(len(prior))
+        step = np.linalg.solve(curvature, gradient)
+        coefficients = coefficients + step / max(1, np.abs(step).max())
+    return coefficients.tolist()
 
 
 def _words_and_marks(chunk: pa.Array) -> Words:
@@ -102,30 +157,34 @@ def _words_and_marks(chunk: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(stopped, PUNCTUATION, r" \0 "))
 
 
-def _terms(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words and their stems, the most specific first."""
-    stems = (pc.utf8_slice_codeunits(vocabulary, 0, length) for length in _STEM_LENGTHS)
-    return [vocabulary, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """The words, then their stems from long to short; null where a word is too short."""
+    yield vocabulary
+    lengths = pc.utf8_length(vocabulary)
+    for length in _STEM_LENGTHS:
+        star = pc.if_else(pc.greater_equal(lengths, length), "*", None)
+        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), star, "")
 
 
-def _distinct_terms(chunk: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The terms of a chunk, and the distinct pairs of a text's number and a term's."""
+def _term_uses(chunk: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A chunk's terms, and the text's and term's number for each distinct word of each text."""
     words = plain_words(chunk)
     terms = pa.concat_arrays(_terms(words.vocabulary)).dictionary_encode()
-    codes = terms.indices.to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
-    pairs = np.sort(owners_of(words.offsets) << 32 | codes[:, words.codes], axis=None)
+    pairs = np.sort(owners_of(words.offsets) << 32 | words.codes)
     pairs = pairs[changes(pairs)]
-    return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    by_word = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
+    codes = by_word[:, pairs & 0xFFFFFFFF]
+    return terms.dictionary, np.broadcast_to(pairs >> 32, codes.shape)[codes >= 0], codes[codes >= 0]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        terms, owners, codes = _distinct_terms(chunk["text"])
+        terms, owners, codes = _term_uses(chunk["text"])
         toxic = np.bincount(codes[chunk["label"].to_numpy()[owners] == 1], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "toxic": toxic, "texts": np.bincount(codes)})
+        yield pa.record_batch({"term": terms, "toxic": toxic, "uses": np.bincount(codes)})
 
 
 def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        terms, owners, codes = _distinct_terms(chunk["text"])
-        yield pa.record_batch({"case": chunk["case"].take(owners), "term": terms.take(codes)})
+        terms, owners, codes = _term_uses(chunk["text"])
+        yield pa.record_batch({"example": chunk["example"].take(owners), "term": terms.take(codes)})
