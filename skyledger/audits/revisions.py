@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.numbers import ceil_div, exact_mean, exact_sum, finite, floor_div
+from skyledger.functions.numbers import ceil_div, floor_div
 from skyledger.functions.times import DAY, HOUR, MINUTE, instant, micros, micros_between
+from skyledger.operators.exact import Exact, summarize_exactly
 from skyledger.operators.grouping import contenders, latest_per_key, summarize
 from skyledger.operators.merge import drop_unchanged
 from skyledger.operators.series import Series, following, running
@@ -82,15 +83,15 @@ def restatements(landed: DataFrame, reported_at: datetime) -> DataFrame:
     )
     figures = {
         "readings": lambda state: f"count({state})",
-        "avg_temp_c": lambda state: exact_mean(finite(f"{state}.temperature_c"), 2),
-        "precip_mm": lambda state: exact_sum(finite(f"{state}.precipitation_mm"), 2),
+        "avg_temp_c": lambda state: Exact(f"{state}.temperature_c", 2, mean=True),
+        "precip_mm": lambda state: Exact(f"{state}.precipitation_mm", 2),
     }
     pairs = {
         f"{state}_{name}": aggregate(state)
         for name, aggregate in figures.items()
         for state in ("old", "new")
     }
-    days = summarize(readings, CITY_DAY, **pairs)
+    days = summarize_exactly(readings, CITY_DAY, **pairs)
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in figures)
     return days.where(f"old_readings > 0 AND NOT ({unchanged})")
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from skyledger.operators.grouping import summarize
-from skyledger.operators.merge import upsert
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Partitioning, Table
 
 SKETCH_SCHEMA = "landed_date DATE, row_count BIGINT, sketch BINARY"
-SKETCH_PARTITION = "trunc(landed_date, 'month')"
+SKETCH_PARTITION = Partitioning("landed_month", "trunc(landed_date, 'month')")
 
 # 2**15 registers: 16 KB per day, for a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -27,7 +26,7 @@ def sketch_days(landed: DataFrame, sketches: Table) -> None:
             sketch=f"hll_sketch_agg(xxhash64(city, obs_time), {_SKETCH_BITS})",
         )
     )
-    sketches.rewrite(sketches.partitions_of(days), lambda old: upsert(old, days, ["landed_date"]))
+    sketches.update(days.select("landed_date"), lambda _: days)
 
 
 def distinct_growth(sketches: DataFrame) -> DataFrame:

@@ -38,10 +38,9 @@ GOLD_CHECKS = [
     check_group_size("overfull_days", "readings", MAX_READINGS_PER_DAY),
 ]
 
-SERVING_ROW_CHECKS = [
+PUBLISH_CHECKS = [
+    check_not_empty(),
     check_not_null("null_keys", DAY_KEY),
     CITY_LENGTH,
     Check("unconverted_text", "unconverted"),
 ]
-
-PUBLISH_CHECKS = [check_not_empty(), *SERVING_ROW_CHECKS]

@@ -13,20 +13,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.catalog import all_queries
 from skyledger.functions.times import run_clock
-from skyledger.plans import maintenance, refine, steps
+from skyledger.plans import maintenance, refine, repairs, steps
 from skyledger.plans.fetch import live_replies
 from skyledger.plans.lakehouse import Lakehouse
 from skyledger.plans.run import StepResult, failed_step, run_steps
 from skyledger.session import build_session
 from skyledger.sources.jdbc import Database
+from skyledger.sources.literals import literal_rows
 from skyledger.streaming import jobs
 from skyledger.streaming.layers import keep_gold
 from skyledger.streaming.runner import run_available, run_continuously, stream_new_files
 from skyledger.weather import BATCH_SCHEMA, CITY_SCHEMA
 
-# In the sql command, the layers are called weather_silver, weather_gold and so on.
-SQL_PREFIX = "weather"
-
 MONITORS = {
     "conditions": jobs.conditions,
     "quality": jobs.quality,
@@ -60,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         if on_lakehouse:
             subparser.add_argument("--root", required=True, help="folder of the lakehouse")
-            subparser.add_argument("--city-buckets", type=int, help="partitions per day, if new")
+            subparser.add_argument("--namespace", help="of its tables; else the folder's name")
         return subparser
 
     run = command("run", _run)
@@ -78,6 +76,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 
+    command("repair", _repair)
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("batches", nargs="+", metavar="BATCH")
+    respell = command("respell", _respell)
+    respell.add_argument("--cities", required=True, help="CSV or Parquet table of the cities")
+
     command("superseded", _superseded)
     command("list", _list, on_lakehouse=False)
 
@@ -85,8 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     query = command("query", _query, on_lakehouse=False)
     _add_query_options(query)
-    for reporting in (sql, query, monitor):
+    for reporting in (sql, query, monitor, withdraw, respell):
         reporting.add_argument("--output", help="write Parquet to this new folder; else show rows")
+        reporting.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
@@ -113,9 +118,10 @@ def _run(options: argparse.Namespace) -> int:
     """Carry readings all the way from the API to the serving table."""
     lake = _lakehouse(options)
     spark, now = lake.spark, run_clock(options.now)
-    responses = spark.read.parquet(options.responses) if options.responses else None
     staging, serving = _database(spark, options.staging_db), _database(spark, options.serving_db)
-    work = steps.end_to_end_steps(lake, now, responses, staging, serving)
+    work = steps.end_to_end_steps(lake, now, staging=staging, serving=serving)
+    if options.responses:
+        work = steps.record_step(lake, spark.read.parquet(options.responses)) | work
     if options.api_url:
         cities = _cities(spark, options.cities)
         work = steps.fetch_step(lake, cities, live_replies(options.api_url), now) | work
@@ -133,38 +139,58 @@ def _stream(options: argparse.Namespace) -> int:
     """Keep silver and gold current straight from the landing folder, in place of refine."""
     lake = _lakehouse(options)
     job = keep_gold(_landing_stream(lake, options), lake.silver, lake.gold)
-    _run_stream(job, f"{lake.gold.path}/checkpoint", options.every)
+    _run_stream(job, f"{lake.root}/stream_checkpoint", options.every)
     return 0
 
 
 def _monitor(options: argparse.Namespace) -> int:
     """Bring a live board or list of alerts up to date from the landing folder, and show it."""
     lake = _lakehouse(options)
-    space = jobs.Workspace(_landing_stream(lake, options), lake.monitors / options.name)
+    prefix = f"{lake.namespace}.{options.name}_"
+    space = jobs.Workspace(_landing_stream(lake, options), lake.monitors / options.name, prefix)
     build = MONITORS[options.name]
     job, result = build(space, lake.cities()) if build is jobs.frost else build(space)
     _run_stream(job, space.checkpoint, options.every)
-    return _deliver(result.read(), options.output)
+    return _deliver(result.read(), options)
 
 
 def _backfill(options: argparse.Namespace) -> int:
     """Replace a range of days in silver from bronze, check silver, and update gold."""
     lake = _lakehouse(options)
+    maintenance.backfill_days(lake.bronze.read(), lake.silver, options.first_day, options.last_day)
+    return _check_and_aggregate(lake)
+
+
+def _repair(options: argparse.Namespace) -> int:
+    """Move the rows that fail silver's key and range checks to quarantine, and update gold."""
+    lake = _lakehouse(options)
+    repairs.repair_silver(lake)
+    return _check_and_aggregate(lake)
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    """Take landing batches out of bronze, silver and gold, and show the readings concerned."""
+    lake = _lakehouse(options)
+    batches = literal_rows(lake.spark, zip(options.batches), "batch_name STRING")
+    return _deliver(repairs.withdraw_batches(lake, batches), options)
+
+
+def _respell(options: argparse.Namespace) -> int:
+    """Move readings under respelled names to their configured cities, and update gold."""
+    lake = _lakehouse(options)
+    _deliver(repairs.merge_spellings(lake, _cities(lake.spark, options.cities)), options)
+    return _check_and_aggregate(lake)
 
-    def backfill() -> int:
-        landed = lake.bronze.read()
-        maintenance.backfill_days(landed, lake.silver, options.first_day, options.last_day)
-        return refine.check_silver(lake)
 
-    work = {"backfill": backfill, "aggregate": lambda: refine.aggregate(lake)}
+def _check_and_aggregate(lake: Lakehouse) -> int:
+    work = {"check": lambda: refine.check_silver(lake), "aggregate": lambda: refine.aggregate(lake)}
     return _report(run_steps(work, lake.runs))
 
 
 def _superseded(options: argparse.Namespace) -> int:
     """Print the data folders that no current table uses, for a retention job."""
-    for table in _lakehouse(options).tables():
-        for path in table.superseded():
-            print(path)
+    for path in _lakehouse(options).superseded():
+        print(path)
     return 0
 
 
@@ -176,8 +202,11 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> int:
-    """Run SQL over weather_staging, weather_bronze, weather_silver and the other layers."""
-    return _deliver(_lakehouse(options).sql(options.statement), options.output)
+    """Run SQL over NAMESPACE.bronze, NAMESPACE.silver and the other tables of a lakehouse."""
+    lake = _lakehouse(options)
+    for table in lake.tables():
+        table.ensure()
+    return _deliver(lake.spark.sql(options.statement), options)
 
 
 def _query(options: argparse.Namespace) -> int:
@@ -189,11 +218,11 @@ def _query(options: argparse.Namespace) -> int:
     settings = {name: _PARSERS[types[name]](text) for name, text in options.set}
     spark = build_session()
     tables = options.data or Lakehouse(spark, options.root).as_inputs()
-    return _deliver(query(spark, tables, **settings), options.output)
+    return _deliver(query(spark, tables, **settings), options)
 
 
 def _lakehouse(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(build_session(), options.root, SQL_PREFIX, options.city_buckets)
+    return Lakehouse(build_session(), options.root, options.namespace)
 
 
 def _landing_stream(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
@@ -229,9 +258,9 @@ def _report(results: list[StepResult]) -> int:
     return 1 if failed_step(results) else 0
 
 
-def _deliver(rows: DataFrame, output: str | None) -> int:
-    if output:
-        rows.write.parquet(output)
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
     else:
-        rows.show(truncate=False)
+        rows.show(options.rows, truncate=False)
     return 0

@@ -1,13 +1,4 @@
-"""Arithmetic whose result does not depend on how rows are partitioned.
-
-A mean of one-decimal readings often falls exactly on a rounding tie, where the order of a
-floating-point sum decides which way it goes. The exact aggregates here take each value to six
-decimals and add whole parts and millionths separately, both without error. That is several
-times faster than summing decimals, and no group is large enough to overflow it.
-"""
-
-# A sum beyond this no longer fits an integer in millionths, and is divided in floating point.
-_LARGEST_EXACT_SUM = "4e12"
+"""Expressions on numbers."""
 
 
 def is_finite(value: str) -> str:
@@ -45,23 +36,3 @@ def round_measure(value: str, decimals: int) -> str:
     scaled = f"({value}) * 1e{decimals}"
     is_clear = f"abs({scaled} - rint({scaled})) < 0.49 AND abs({scaled}) < 1e13"
     return f"IF({is_clear}, rint({scaled}) / 1e{decimals} + 0, round({value}, {decimals}))"
-
-
-def exact_sum(value: str, decimals: int) -> str:
-    """Aggregate: the exact sum of finite or null values, rounded half away from zero."""
-    return _rounded_quotient(value, "1", decimals)
-
-
-def exact_mean(value: str, decimals: int) -> str:
-    """Aggregate: the exact mean of finite or null values, rounded half away from zero."""
-    return _rounded_quotient(value, f"greatest(count({value}), 1)", decimals)
-
-
-def _rounded_quotient(value: str, divisor: str, decimals: int) -> str:
-    wholes = f"sum(rint({value}))"
-    millionths = f"sum(bigint(rint(({round_measure(value, 6)} - rint({value})) * 1e6)))"
-    total = f"(bigint({wholes}) * 1000000 + {millionths})"
-    step = f"({divisor} * {10 ** (6 - decimals)}L)"
-    steps = f"(2 * {total} + IF({total} < 0, -{step}, {step})) DIV (2 * {step})"
-    huge = f"round(({wholes} + {millionths} / 1e6) / {divisor}, {decimals})"
-    return f"IF(abs({wholes}) < {_LARGEST_EXACT_SUM}, ({steps}) / 1e{decimals}, {huge})"

@@ -1,4 +1,4 @@
-"""Aggregates by key. Each one is combined within a task before anything is shuffled."""
+"""Rows by key. Each aggregate is combined within a task before anything is shuffled."""
 
 from collections.abc import Sequence
 
@@ -50,3 +50,18 @@ def top_per_key(
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``. Null equals null."""
     return summarize(rows, keys, copies="count(*)").where("copies > 1")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns. Null equals null."""
+    return _filtered(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _filtered(rows, keys, "left_anti")
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(same), how)

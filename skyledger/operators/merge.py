@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.grouping import latest_per_key
+from skyledger.operators.grouping import latest_per_key, summarize
 from skyledger.operators.series import Series, previous
 
 
@@ -31,6 +31,15 @@ def merge_if_newer(
     return stored.unionByName(inserted).select(*target.columns)
 
 
+def effective_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: str
+) -> DataFrame:
+    """The source rows with which ``merge_if_newer`` would insert or replace something."""
+    stored = summarize(target, keys, _oldest=f"min({version})", _rows="count(*)")
+    compared = source.join(stored, list(keys), "left")
+    return compared.where(f"_rows IS NULL OR {version} > _oldest").select(*source.columns)
+
+
 def merge_greatest(
     target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -38,17 +47,6 @@ def merge_greatest(
     return latest_per_key(target.unionByName(source), keys, order)
 
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None
-) -> DataFrame:
-    """Last write wins: source rows take the place of the stored rows with their keys.
-
-    Pass ``source_keys`` if they are known, to avoid computing the source twice.
-    """
-    replaced = (source if source_keys is None else source_keys).select(*keys)
-    return target.join(replaced, list(keys), "left_anti").unionByName(source)
-
-
 def upsert_stamped(
     target: DataFrame,
     source: DataFrame,

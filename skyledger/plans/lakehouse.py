@@ -1,100 +1,94 @@
 """Where the layers are stored. Steps share nothing but these tables."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skyledger.readings import OBSERVATION_DAY
+from skyledger.operators.grouping import latest_per_key
+from skyledger.readings import BY_DATE, BY_OBSERVATION_DAY
 from skyledger.session import configure
 from skyledger.sources.cursors import TableCursors
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import CATALOG
 from skyledger.sources.journal import Journal
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Partitioning, Table, name_of
 from skyledger.streaming.bronze import Bronze
 from skyledger.weather import (
     CURSOR_SCHEMA,
     GOLD_SCHEMA,
     OUTCOME_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RESPELLING_SCHEMA,
     RESPONSE_SCHEMA,
     SERVING_SCHEMA,
     SILVER_SCHEMA,
     STAGING_SCHEMA,
 )
 
-SQL_LAYERS = ("responses", "response_outcomes", "staging", "bronze", "silver", "gold", "serving")
+_BY_FETCH_DAY = Partitioning("fetch_date", "date(fetched_at)")
+_BY_MONTH = Partitioning("obs_month", "trunc(obs_date, 'month')")
+_BY_REPAIR = Partitioning("repair_no", "repair_no", "INT")
 
 
 class Lakehouse:
     """The tables of one deployment, each in its own folder under ``root``.
 
-    Hourly tables and gold are partitioned by observation day. The day is part of their key, so a
-    correction never moves a row and a run rewrites only the days that it touches. Where a day is
-    large, ``city_buckets`` splits it further, so that a late delivery from a few cities rewrites
-    only their buckets. It can only be chosen for a new lakehouse, and is remembered.
-
-    In SQL a layer is called ``<name>_<layer>``; ``name`` defaults to that of the root folder.
+    In Spark's catalog they are ``<namespace>.silver`` and so on; the namespace defaults to the name
+    of the root folder. Hourly tables and gold are partitioned by ``obs_date``. The day is part of
+    their key, so a correction never moves a row and a run rewrites only the days that it touches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name: str | None = None,
-        city_buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = configure(spark)
         self.root = root = root.rstrip("/")
-        self.name = name or re.sub(r"\W", "_", root.rpartition("/")[2], flags=re.ASCII)
-        buckets = self._settle_buckets(city_buckets)
-        hourly, daily = (_bucketed(day, buckets) for day in (OBSERVATION_DAY, "obs_date"))
-        self.responses = Table(spark, f"{root}/responses", RESPONSE_SCHEMA)
-        self.response_outcomes = Table(spark, f"{root}/response_outcomes", OUTCOME_SCHEMA)
-        self.staging = Table(spark, f"{root}/staging", STAGING_SCHEMA, hourly)
-        self.cursors = TableCursors(Table(spark, f"{root}/cursors", CURSOR_SCHEMA))
+        self.namespace = namespace = namespace or name_of(root)
+
+        def table(name: str, schema: str, partitioning: Partitioning | None = None) -> Table:
+            return Table(spark, f"{root}/{name}", schema, partitioning, f"{namespace}.{name}")
+
+        self.responses = table("responses", RESPONSE_SCHEMA)
+        self.response_history = table("response_history", RESPONSE_SCHEMA, _BY_FETCH_DAY)
+        self.response_outcomes = table("response_outcomes", OUTCOME_SCHEMA)
+        self.staging = table("staging", STAGING_SCHEMA, BY_OBSERVATION_DAY)
+        self.cursors = TableCursors(table("cursors", CURSOR_SCHEMA))
         self.landing = f"{root}/landing"
-        self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, hourly)
-        self.silver_checks = Journal(spark, f"{root}/silver/checks")
-        self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, daily)
-        self.serving = Table(spark, f"{root}/serving", SERVING_SCHEMA, "trunc(obs_date, 'month')")
+        self.bronze = Bronze(spark, f"{root}/bronze", f"{namespace}.bronze")
+        self.silver = table("silver", SILVER_SCHEMA, BY_OBSERVATION_DAY)
+        self.quarantine = table("quarantine", QUARANTINE_SCHEMA, _BY_REPAIR)
+        self.respellings = table("respellings", RESPELLING_SCHEMA)
+        self.gold = table("gold", GOLD_SCHEMA, BY_DATE)
+        self.serving = table("serving", SERVING_SCHEMA, _BY_MONTH)
         self.monitors = Folder(spark, f"{root}/monitors")
         self.runs = Journal(spark, f"{root}/runs")
 
+    def memory(self, step: str) -> Journal:
+        """Where a step notes how far it has come."""
+        return Journal(self.spark, f"{self.root}/progress/{step}")
+
     def tables(self) -> list[Table]:
-        """The tables that get rewritten; the landing folder and bronze only ever grow."""
-        feeding = [self.responses, self.response_outcomes, self.staging, self.cursors.table]
+        """All tables but those of the monitors."""
+        plain = (value for value in vars(self).values() if isinstance(value, Table))
+        return [*plain, self.cursors.table, self.bronze.table(), self.bronze.withdrawn()]
+
+    def superseded(self) -> list[str]:
+        """Paths of the data folders that no table, and no table of a monitor, still uses."""
         monitored = (
-            Table.open(self.spark, self.monitors / f"{job}/{name}")
+            Table(self.spark, self.monitors / f"{job}/tables/{name}", StructType())
             for job in self.monitors.entries()
-            for name in self.monitors.entries(job)
-            if self.monitors.entries(f"{job}/{name}/versions")
+            for name in self.monitors.entries(f"{job}/tables")
         )
-        return [*feeding, self.silver, self.gold, self.serving, *monitored]
-
-    def sql_view(self, layer: str) -> str:
-        """Make a layer's current rows readable from SQL, and return the name to use."""
-        name = f"{self.name}_{layer}"
-        getattr(self, layer).read().createOrReplaceTempView(name)
-        return name
-
-    def sql(self, query: str) -> DataFrame:
-        """Run a query over the current rows of the layers that it names."""
-        for layer in SQL_LAYERS:
-            if f"{self.name}_{layer}".lower() in query.lower():
-                self.sql_view(layer)
-        return self.spark.sql(query)
+        return [path for table in (*self.tables(), *monitored) for path in table.superseded()]
 
     def cities(self) -> DataFrame:
-        """The configured cities, as of the latest fetch."""
-        return self.responses.read().select("city", "latitude", "longitude")
+        """The cities that the latest run had responses for."""
+        latest = latest_per_key(self.responses.read().drop("body"), ["city"], ["fetched_at"])
+        return latest.select("city", "latitude", "longitude")
 
     def as_inputs(self) -> str:
-        """Offer the layers' current rows to the ready-made queries; returns their ``data_dir``."""
+        """Offer the layers to the ready-made queries; returns their ``data_dir``."""
         staged, gold = self.staging.read(), self.gold.read()
         inputs = {
             "cities": self.cities(),
-            "api_responses": self.responses.read().drop("latitude", "longitude"),
+            "api_responses": self.response_history.read().drop("latitude", "longitude"),
             # Parquet staging has no row numbers, so a hash of the key stands in.
             "staged_readings": staged.selectExpr("xxhash64(city, obs_time) AS id", "*"),
             "export_cursors": self.cursors.table.read(),
@@ -102,24 +96,9 @@ class Lakehouse:
             "silver_readings": self.silver.read(),
             "gold_extract": gold.selectExpr(*(f"string({name})" for name in gold.columns)),
             "serving_daily": self.serving.read(),
+            "serving_recent": self.serving.read(),
         }
+        prefix = f"{name_of(self.namespace)}_"
         for name, rows in inputs.items():
-            rows.createOrReplaceTempView(f"{self.name}_{name}")
-        return f"{CATALOG}{self.name}_"
-
-    def _settle_buckets(self, wanted: int | None) -> int:
-        layout = Journal(self.spark, f"{self.root}/layout")
-        current = layout.read().get("city_buckets", 1)
-        if wanted in (None, current):
-            return current
-        if wanted < 1:
-            raise ValueError("there must be at least one city bucket")
-        if {"staging", "silver", "gold"} & set(Folder(self.spark, self.root).entries()):
-            raise ValueError(f"{self.root} is already laid out in {current} city buckets")
-        layout.add({"city_buckets": wanted})
-        return wanted
-
-
-def _bucketed(day: str, buckets: int) -> str:
-    """Partition names such as 2024-03-01, or 2024-03-01_17 where there are several buckets."""
-    return day if buckets == 1 else f"concat({day}, '_', pmod(xxhash64(city), {buckets}))"
+            rows.createOrReplaceTempView(prefix + name)
+        return CATALOG + prefix

@@ -30,7 +30,6 @@ def backfill_days(landed: DataFrame, silver: Table, first_day: date, last_day: d
     """
     start, end = str(first_day), str(last_day + timedelta(days=1))
     in_range = landed.where(f"obs_time >= '{start}' AND obs_time < '{end}'")
-    # A partition's name starts with its day.
     stored = {name for name in silver.partitions() if start <= name < end}
     silver.replace(newest_readings(in_range), stored | silver.partitions_of(in_range))
 

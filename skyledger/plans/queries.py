@@ -13,11 +13,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.audits.layers import compare_layers
 from skyledger.errors import StepFailed
 from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
-from skyledger.plans import maintenance, refine
-from skyledger.plans.database import CURSOR_TABLE, STAGING_TABLE, database_feed
+from skyledger.plans import maintenance, refine, repairs
+from skyledger.plans.database import CURSOR_TABLE, STAGING_TABLE, database_feed, staged_rows
 from skyledger.plans.extract import (
     OUTCOME_COLUMNS,
     assess_responses,
@@ -36,10 +37,11 @@ from skyledger.plans.steps import (
     refine_steps,
     run_past_failed_responses,
 )
-from skyledger.readings import OBSERVATION_DAY, cast_timestamps
-from skyledger.scratch import work_folder
+from skyledger.readings import BY_OBSERVATION_DAY, cast_timestamps
+from skyledger.scratch import materialize, work_folder
+from skyledger.session import configure
 from skyledger.sources.inputs import table_scan, table_scans
-from skyledger.sources.jdbc import Database, embedded_database
+from skyledger.sources.jdbc import Database, SqlTable, embedded_database
 from skyledger.sources.landing import read_landing
 from skyledger.sources.literals import literal_rows
 from skyledger.sources.replay import deliver_all, replay
@@ -89,6 +91,22 @@ def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select(*READING_KEY, *PAYLOAD_KEYS, "ingested_at")
 
 
+def extract_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """A SQL database's staging table, parsed, after the recorded responses have been applied to it.
+
+    Without ``database``, the staging table is copied into an embedded one.
+    """
+    lake = _new_lakehouse(spark, "database_extract")
+    responses = table_scan(spark, data_dir, "api_responses")
+    opened = nullcontext(database) if database else _embedded_copy(spark, data_dir, STAGING_TABLE)
+    with opened as target:
+        run_steps(extract_step(lake, responses, target), lake.runs)
+        staged = with_staged_values(staged_rows(target))
+        return materialize(staged.select(*READING_KEY, *PAYLOAD_KEYS, "ingested_at"))
+
+
 def export_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder after two exports, of which the second finds nothing left to send."""
     lake = _new_lakehouse(spark, "export")
@@ -127,7 +145,9 @@ def export_from_database(
     Without ``database``, the staging and cursor tables are copied into an embedded one.
     """
     report = []
-    with nullcontext(database) if database else _staging_database(spark, data_dir) as source:
+    # The copy is only read, in ranges of its ids, so it needs no other index.
+    tables = replace(STAGING_TABLE, key=["id"], index=[]), CURSOR_TABLE
+    with nullcontext(database) if database else _embedded_copy(spark, data_dir, *tables) as source:
         feed = database_feed(source, feed_name, _new_lakehouse(spark, "database_export").landing)
         cursor = feed.cursors.get(feed_name)
         for run_no in (1, 2):
@@ -161,13 +181,13 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.replace(table_scan(spark, data_dir, "silver_readings"))
     refine.merge_into_silver(table_scan(spark, data_dir, "landed_readings"), lake.silver)
     run_steps({"check": lambda: refine.check_silver(lake)}, lake.runs)
-    return spark.table(lake.sql_view("silver"))
+    return lake.silver.read()
 
 
 def gold_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table rebuilt from silver as it is: one row of daily weather per city."""
     lake = _new_lakehouse(spark, "refresh")
-    silver_name = f"{lake.name}_silver"
+    silver_name = f"{lake.namespace}_silver"
     table_scan(spark, data_dir, "silver_readings").createTempView(silver_name)
     run_steps({"aggregate": lambda: refine.refresh_gold(silver_name, lake.gold)}, lake.runs)
     return lake.gold.read()
@@ -241,7 +261,7 @@ def silver_rebuild_as_of(
 ) -> DataFrame:
     """Silver as bronze would have given it at ``moment``, stored apart from the live table."""
     landed = table_scan(spark, data_dir, "landed_readings")
-    rebuilt = Table(spark, work_folder(spark, "rebuilt_silver"), SILVER_SCHEMA, OBSERVATION_DAY)
+    rebuilt = Table(spark, work_folder(spark, "rebuilt_silver"), SILVER_SCHEMA, BY_OBSERVATION_DAY)
     maintenance.rebuild_as_of(landed, moment, rebuilt)
     return rebuilt.read()
 
@@ -272,11 +292,64 @@ def bronze_compaction(
     """Bronze without redeliveries and without old revisions that have been superseded."""
     landed = table_scan(spark, data_dir, "landed_readings")
     path = work_folder(spark, "compacted_bronze")
-    compacted = Table(spark, path, maintenance.COMPACTED_SCHEMA, OBSERVATION_DAY)
+    compacted = Table(spark, path, maintenance.COMPACTED_SCHEMA, BY_OBSERVATION_DAY)
     maintenance.compact_bronze(landed, expire_before, compacted)
     return compacted.read()
 
 
+def catalog_layers(
+    spark: SparkSession, data_dir: str, namespace: str = "", stop_at: datetime = CUTOFF
+) -> DataFrame:
+    """What another session sees of bronze, silver and gold, per city-day, after two loads."""
+    lake = Lakehouse(spark, work_folder(spark, "layers"), namespace)
+    for table in (lake.bronze.table(), lake.silver, lake.gold):
+        table.ensure()
+    seen = f"{lake.root}/seen"
+    for run_no in replay(table_scan(spark, data_dir, "landed_readings"), lake.landing, [stop_at]):
+        _refine_despite_failures(lake)
+        names = lake.bronze.name, lake.silver.name, lake.gold.name
+        layers = compare_layers(configure(spark.newSession()), *names)
+        layers.selectExpr(f"{run_no} AS run_no", "*").write.parquet(seen, mode="append")
+    return spark.read.parquet(seen)
+
+
+def batch_rollback(
+    spark: SparkSession, data_dir: str, landed_on: date = date(2024, 3, 10)
+) -> DataFrame:
+    """What becomes of each reading when the batches that landed on one day are withdrawn."""
+    lake = _new_lakehouse(spark, "rollback")
+    landed = table_scan(spark, data_dir, "landed_readings")
+    deliver_all(landed, lake.landing)
+    _refine_despite_failures(lake)
+    return repairs.withdraw_batches(lake, landed.where(f"date(landed_at) = '{landed_on}'"))
+
+
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after it was made to pass its key and range checks, and the rows in quarantine."""
+    lake = _new_lakehouse(spark, "repair")
+    lake.silver.replace(table_scan(spark, data_dir, "silver_readings"))
+    repairs.repair_silver(lake)
+    run_steps({"check": lambda: refine.check_silver(lake)}, lake.runs)
+    quarantined = lake.quarantine.read().drop("repair_no")
+    return lake.silver.read().unionByName(quarantined, allowMissingColumns=True)
+
+
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after readings under respelled names were moved to their configured cities."""
+    lake = _new_lakehouse(spark, "spellings")
+    lake.silver.replace(table_scan(spark, data_dir, "silver_readings"))
+    renames = repairs.merge_spellings(lake, table_scan(spark, data_dir, "cities"))
+    renames.write.parquet(f"{lake.root}/renames")
+    logger.info("the old and new names, with the rows moved, are in %s/renames", lake.root)
+    run_steps({"aggregate": lambda: refine.aggregate(lake)}, lake.runs)
+    return lake.silver.read().join(lake.respellings.read(), READING_KEY, "left")
+
+
+def _refine_despite_failures(lake: Lakehouse) -> None:
+    for name, step in refine_steps(lake).items():
+        run_steps({name: step}, lake.runs)
+
+
 def _new_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
     return Lakehouse(spark, work_folder(spark, label))
 
@@ -290,10 +363,9 @@ def _reporting_failure(step: str) -> Iterator[None]:
 
 
 @contextmanager
-def _staging_database(spark: SparkSession, data_dir: str) -> Iterator[Database]:
+def _embedded_copy(spark: SparkSession, data_dir: str, *tables: SqlTable) -> Iterator[Database]:
     with embedded_database(spark) as database:
-        # The copy is only read, in ranges of its ids, so it needs no other index.
-        for table in (replace(STAGING_TABLE, key=["id"], index=[]), CURSOR_TABLE):
+        for table in tables:
             database.ensure(table)
             database.append(table_scan(spark, data_dir, table.name), table)
         yield database

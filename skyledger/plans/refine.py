@@ -7,19 +7,17 @@ so that later steps do not build on the table. Each step returns its table's row
 from pyspark.sql import DataFrame
 
 from skyledger.checks import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
-from skyledger.operators.merge import merge_if_newer
+from skyledger.operators.grouping import with_keys
+from skyledger.operators.merge import effective_rows, merge_if_newer
 from skyledger.operators.quality import count_violations, enforce, run_checks, verdicts
 from skyledger.plans.lakehouse import Lakehouse
+from skyledger.plans.progress import pending_partitions
 from skyledger.readings import daily_rollup, newest_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.literals import literal_rows
 from skyledger.sources.tables import Table
-from skyledger.streaming.runner import run_available
 from skyledger.weather import READING_KEY, VERSION
 
-# Under this name, gold and the saved check counts note the version of silver that they reflect.
-_SILVER_VERSION = "silver_version"
-
 
 def ingest(lake: Lakehouse) -> int:
     """Load new landing files into bronze."""
@@ -28,57 +26,50 @@ def ingest(lake: Lakehouse) -> int:
 
 
 def transform(lake: Lakehouse) -> int:
-    """Merge the bronze rows that silver has not seen yet.
+    """Merge the loads of bronze that silver has not seen yet.
 
     Rows merged before can never be newer than what is stored, so this equals merging all of
-    bronze. It also makes it harmless to repeat a batch after a stop.
+    bronze. It also makes it harmless to repeat a merge after a stop.
     """
-    lake.silver.ensure()
-    job = lake.bronze.read_stream().writeStream.foreachBatch(
-        lambda landed, _: merge_into_silver(landed, lake.silver)
-    )
-    run_available(job, f"{lake.silver.path}/checkpoint")
+    bronze = lake.bronze.table()
+    with pending_partitions(bronze, lake.memory("transform")) as loads:
+        if loads:
+            merge_into_silver(bronze.read(loads), lake.silver)
     return check_silver(lake)
 
 
 def aggregate(lake: Lakehouse) -> int:
     """Bring gold in line with silver, summarizing only the days that have changed in silver."""
-    summarized = lake.gold.mark(_SILVER_VERSION)
-    if summarized is None:
-        return rebuild_gold(lake)
-    marks = {_SILVER_VERSION: lake.silver.version()}
-    if days := lake.silver.changed_since(summarized):
-        lake.gold.replace(daily_rollup(lake.silver.read(days)), days, marks)
+    with pending_partitions(lake.silver, lake.memory("aggregate")) as days:
+        if days:
+            lake.gold.replace(daily_rollup(lake.silver.read(days)), days)
     return enforce(run_checks(lake.gold.read(), GOLD_CHECKS))
 
 
-def rebuild_gold(lake: Lakehouse) -> int:
-    """Replace gold whole with the summary of all of silver."""
-    marks = {_SILVER_VERSION: lake.silver.version()}
-    return refresh_gold(lake.sql_view("silver"), lake.gold, marks)
-
-
-def refresh_gold(silver_name: str, gold: Table, marks: dict | None = None) -> int:
+def refresh_gold(silver_name: str, gold: Table) -> int:
     """Replace ``gold`` whole with the summary of the table or view called ``silver_name``."""
-    gold.replace(daily_rollup(gold.spark.table(silver_name)), marks=marks)
+    gold.replace(daily_rollup(gold.spark.table(silver_name)))
     return enforce(run_checks(gold.read(), GOLD_CHECKS))
 
 
 def check_silver(lake: Lakehouse) -> int:
     """Run the silver checks on the whole table, reading only the days changed since the last time.
 
-    A key lies within one day, so every count is a sum over days, and the days' counts are saved.
+    A key lies within one day, so every count is a sum over days. The days' counts are saved under
+    the folder that they were taken from.
     """
-    saved, version = lake.silver_checks.read(), lake.silver.version()
-    changed = lake.silver.changed_since(saved.get(_SILVER_VERSION, 0))
-    days = {day: counts for day, counts in saved.get("days", {}).items() if day not in changed}
-    rows = lake.silver.read(changed).withColumn("day", lake.silver.partition_name())
+    memory, folders = lake.memory("silver_checks"), lake.silver.locations()
+    saved = memory.read()
+    changed = {day for day, folder in folders.items() if folder not in saved}
+    rows = lake.silver.read(changed).selectExpr("*", f"{lake.silver.partition_name()} AS day")
     counted = count_violations(rows, SILVER_CHECKS, by=["day"])
-    if changed:
-        days |= {day: counts for day, *counts in counted.collect()}
-        lake.silver_checks.add({_SILVER_VERSION: version, "days": days})
     schema = counted.drop("day").schema
-    totals = [sum(counts[place] for counts in days.values()) for place in range(len(schema))]
+    nothing = [0] * len(schema)
+    if changed:
+        saved |= {folders[day]: counts for day, *counts in counted.collect()}
+        saved = {folder: saved.get(folder, nothing) for folder in folders.values()}
+        memory.add(saved)
+    totals = list(map(sum, zip(nothing, *saved.values(), strict=True)))
     return enforce(verdicts(literal_rows(lake.spark, [totals], schema), SILVER_CHECKS))
 
 
@@ -86,14 +77,16 @@ def check_silver(lake: Lakehouse) -> int:
 def merge_into_silver(landed: DataFrame, silver: Table) -> None:
     """Merge each landed reading's newest revision where it is newer than the stored row.
 
-    Only the days that the landed rows touch are read and rewritten.
+    Only the days that the landed rows touch are read, and only those that change are rewritten.
     """
     newest = newest_readings(landed)
     if not silver.partitions():
         silver.replace(newest)
         return
     newest = materialize(newest)
-    silver.rewrite(
-        silver.partitions_of(newest),
-        lambda stored: merge_if_newer(stored, newest, READING_KEY, VERSION),
+    stored = with_keys(silver.read(silver.partitions_of(newest)), newest.select(*READING_KEY))
+    changes = materialize(effective_rows(stored, newest, READING_KEY, VERSION))
+    silver.update(
+        changes.select(*READING_KEY),
+        lambda matched: merge_if_newer(matched, changes, READING_KEY, VERSION),
     )

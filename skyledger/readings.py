@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampNTZType
 
 from skyledger.functions.json import with_json_numbers
-from skyledger.functions.numbers import exact_mean, exact_sum, finite
+from skyledger.functions.numbers import finite
 from skyledger.functions.times import observation_date
-from skyledger.operators.grouping import latest_per_key, summarize
+from skyledger.operators.exact import Exact, summarize_exactly
+from skyledger.operators.grouping import latest_per_key
 from skyledger.operators.series import Series
+from skyledger.sources.tables import Partitioning
 from skyledger.weather import MEASURE_KEYS, MEASURES, READING_KEY, TEMPERATURE, VERSION
 
 OBSERVATION_DAY = observation_date("obs_time")
 CITY_DAY = ["city", f"{OBSERVATION_DAY} AS obs_date"]
+BY_OBSERVATION_DAY = Partitioning("obs_date", OBSERVATION_DAY)
+BY_DATE = Partitioning("obs_date", "obs_date")
 
 DAILY_FIGURES = {
-    "avg_temp_c": exact_mean("temperature_c", 2),
-    "min_temp_c": "min(temperature_c)",
-    "max_temp_c": "max(temperature_c)",
-    "avg_humidity_pct": exact_mean("humidity_pct", 1),
-    "total_precip_mm": exact_sum("precipitation_mm", 2),
-    "avg_wind_kmh": exact_mean("wind_speed_kmh", 2),
+    "avg_temp_c": Exact("temperature_c", 2, mean=True),
+    "min_temp_c": f"min({finite('temperature_c')})",
+    "max_temp_c": f"max({finite('temperature_c')})",
+    "avg_humidity_pct": Exact("humidity_pct", 1, mean=True),
+    "total_precip_mm": Exact("precipitation_mm", 2),
+    "avg_wind_kmh": Exact("wind_speed_kmh", 2, mean=True),
     "readings": "count(*)",
 }
 
@@ -85,7 +89,4 @@ def daily_rollup(readings: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataFra
 
     Measures skip null, NaN and infinite values and are null without any; ``readings`` counts rows.
     """
-    usable = readings.selectExpr(
-        f"* EXCEPT ({', '.join(MEASURES)})", *(f"{finite(name)} AS {name}" for name in MEASURES)
-    )
-    return summarize(usable, keys, **DAILY_FIGURES)
+    return summarize_exactly(readings, keys, **DAILY_FIGURES)

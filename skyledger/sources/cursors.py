@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.literals import literal_rows
-from skyledger.sources.tables import DEFAULT_PARTITION, Table
+from skyledger.sources.tables import Table
 
 # Where a feed that has never exported starts.
 INITIAL_CURSOR = datetime(1970, 1, 2)
@@ -45,4 +45,4 @@ class TableCursors:
     def advance(self, feed: str, value: datetime) -> None:
         moved = literal_rows(self.table.spark, [(feed, value)], self.table.schema)
         is_other = F.col("feed_name") != feed
-        self.table.rewrite([DEFAULT_PARTITION], lambda stored: stored.where(is_other).union(moved))
+        self.table.rewrite(None, lambda stored: stored.where(is_other).union(moved))

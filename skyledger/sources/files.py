@@ -20,8 +20,12 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(self / name)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._locate(""))
+    def uri(self, name: str = "") -> str:
+        """The absolute path with its file system, as Spark reports paths."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._locate(name))
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))

@@ -2,9 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from skyledger.session import ship_with_tasks
 
 TIMEOUT_SECONDS = 30
 
-# Takes a full URL and a timeout in seconds. Returns status and body, or raises OSError.
+# Takes a full URL and a timeout in seconds. Returns status and body, or raises any error.
 Transport = Callable[[str, float], tuple[int, str]]
 
 ship_with_tasks(__name__)
@@ -48,9 +47,12 @@ def fetch_entities(
     """
 
     def request(entity: dict) -> tuple[int | None, str | None]:
+        address = urlsplit(url)
+        query = "&".join(filter(None, [address.query, urlencode({**entity, **parameters})]))
         try:
-            return transport(f"{url}?{urlencode({**entity, **parameters})}", TIMEOUT_SECONDS)
-        except (OSError, HTTPException):
+            return transport(address._replace(query=query).geturl(), TIMEOUT_SECONDS)
+        except Exception:
+            # Whatever goes wrong with one request, the other rows must still get their replies.
             return None, None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

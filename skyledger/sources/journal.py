@@ -21,15 +21,15 @@ class Journal:
             limit *= 2
         return bisect_left(range(1, limit), True, key=lambda number: not self._has(number))
 
-    def read(self, number: int | None = None) -> dict:
-        """An entry, by default the newest. Entry 0 is empty."""
-        number = self.last_number() if number is None else number
+    def read(self) -> dict:
+        """The newest entry, or an empty one."""
+        number = self.last_number()
         return json.loads(self._folder.read_text(_file_name(number))) if number else {}
 
-    def add(self, entry: dict, after: int | None = None) -> None:
-        """Save an entry. Raises FileExistsError if another writer already followed ``after``."""
-        after = self.last_number() if after is None else after
-        self._folder.write_text(_file_name(after + 1), json.dumps(entry, sort_keys=True))
+    def add(self, entry: dict) -> None:
+        """Save an entry."""
+        name = _file_name(self.last_number() + 1)
+        self._folder.write_text(name, json.dumps(entry, sort_keys=True))
 
     def _has(self, number: int) -> bool:
         return self._folder.exists(_file_name(number))

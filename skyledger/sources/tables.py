@@ -1,165 +1,235 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables in Spark's catalog, whose partitions are replaced by changing their location.
 
-Spark cannot merge into plain Parquet, and an overwrite that is interrupted loses rows. So every
-write goes to a new folder, and a small listing saved afterwards says which folders make up the
-table. Nothing is deleted; ``Table.superseded`` names what a retention job may remove.
+Spark cannot merge into Parquet, and an overwrite that is interrupted loses rows. So new contents
+are written to a new numbered folder, and ``ALTER TABLE`` then points the partitions at it. Any
+session that shares the catalog reads the table by name. Nothing is deleted; ``Table.superseded``
+names what a retention job may remove.
 """
 
-import uuid
+import hashlib
+import re
 from collections.abc import Callable, Collection
-from typing import Self
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.sources.files import Folder
-from skyledger.sources.journal import Journal
-from skyledger.sources.literals import literal_rows
+from skyledger.operators.grouping import with_keys, without_keys
+from skyledger.sources.files import Folder, TemporaryFolder
 
-# The partition of rows whose partition value is null, and of all rows in an unpartitioned table.
-DEFAULT_PARTITION = "default"
+# The names of the partition whose value is null, and of all rows in an unpartitioned table.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ALL_ROWS = "rows"
 
-# The most folders that appends may add to one partition before they are folded into one.
-MAX_FRAGMENTS = 32
 
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column and the SQL for its ``value``, such as a row's day.
+
+    Partitions are named by their values as text. The calendar or the number of runs must bound
+    them, since their names are held in the application.
+    """
+
+    column: str
+    value: str
+    type: str = "DATE"
+
+    def literal(self, name: str) -> str:
+        return "NULL" if name == NULL_PARTITION else f"'{name}'"
 
-class Table:
-    """A stored table with a fixed schema and one writer at a time.
 
-    ``partition_by`` is a SQL expression that maps a row to a date, such as its day or month, or to
-    a date and a bucket number. Partition names are thus bounded by the calendar, not by the rows,
-    and safe to hold in the application.
+class Table:
+    """The catalog table ``name``, with its files under ``path`` and one writer at a time.
 
-    A write may carry ``marks``: small named values, such as the number of a streaming batch,
-    that are saved together with the rows.
+    It is registered on first use, from its folders if the catalog did not outlast the application.
+    The default name is made from the path.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partitioning: Partitioning | None = None,
+        name: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = partition_by
-        self._data = Folder(spark, f"{path}/data")
-        self._listings = Journal(spark, f"{path}/versions")
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The table stored at ``path``, with the schema and partitioning it was written with."""
-        listing = Journal(spark, f"{path}/versions").read()
-        if not listing:
-            raise FileNotFoundError(f"no table at {path}")
-        return cls(spark, path, listing["schema"], listing["partition_by"])
-
-    def version(self) -> int:
-        """How many times the table has been written; 0 if it does not exist."""
-        return self._listings.last_number()
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partitioning = partitioning
+        self.name = name or f"{name_of(path)}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+        self._folder = Folder(spark, path)
+        self._last_write: int | None = None
 
-    def partitions(self) -> set[str]:
-        """Names of the partitions that hold rows."""
-        return set(self._folders())
+    def ensure(self) -> None:
+        """Create the namespace and table if absent, keeping stored rows; finish a stopped write."""
+        if self._last_write is not None:
+            return
+        self._register()
+        locations, known = self.locations(), self._registered_partitions()
+        last = max((_write_number(folder) for folder in locations.values()), default=0)
+        unsure = {p: f for p, f in locations.items() if p not in known or _write_number(f) == last}
+        self._point_at(unsure, known)
+        self._last_write = last
 
-    def partition_name(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.expr(f"coalesce(string({self.partition_by or 'NULL'}), '{DEFAULT_PARTITION}')")
+    def partitions(self) -> set[str]:
+        """Names of the table's partitions, including those that have been emptied."""
+        self.ensure()
+        return self._registered_partitions()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the partitions that ``rows`` belong to."""
-        if self.partition_by is None:
-            return {DEFAULT_PARTITION}
-        return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
+        if self.partitioning is None:
+            return {ALL_ROWS}
+        return {row[0] for row in rows.selectExpr(self.partition_name()).distinct().collect()}
 
-    def changed_since(self, version: int) -> set[str]:
-        """Names of the partitions that were written or emptied after ``version``."""
-        before, now = self._folders(version), self._folders()
-        return {name for name in before | now if before.get(name) != now.get(name)}
+    def partition_name(self) -> str:
+        """SQL for the name of the partition that a row belongs to."""
+        return f"coalesce(string({self.partitioning.value}), '{NULL_PARTITION}')"
 
-    def mark(self, name: str, default=None):
-        """The value that the latest write with this mark gave it."""
-        return self._listings.read().get("marks", {}).get(name, default)
+    def locations(self) -> dict[str, str]:
+        """Each partition's newest folder, relative to the path."""
+        return {_partition_in(folder): folder for folder in self._written_folders()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all or some partitions. Later writes do not change the result."""
-        paths = [
-            self._data / folder
-            for name, folders in self._folders().items()
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def superseded(self) -> list[str]:
+        """Paths of the folders that the table no longer uses."""
+        unused = set(self._written_folders()) - set(self.locations().values())
+        return [self._folder / folder for folder in sorted(unused)]
 
-    def ensure(self) -> None:
-        """Create the table empty if it is absent. Existing rows stay."""
-        if self.version() == 0:
-            self._save({}, 0, None)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All or some partitions, as they are when the result is first computed."""
+        self.ensure()
+        rows, by = self.spark.table(self.name), self.partitioning
+        if by and partitions is not None:
+            values = (f"{by.type}({by.literal(name)})" for name in {NULL_PARTITION, *partitions})
+            is_null = f"{by.column} IS NULL AND {NULL_PARTITION in partitions}"
+            rows = rows.where(f"{by.column} IN ({', '.join(sorted(values))}) OR {is_null}")
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, marks: dict | None = None
+        self, rows: DataFrame, partitions: Collection[str] | None = None, gather: bool = True
     ) -> None:
-        """Replace the whole table, or only ``partitions``; one that gets no rows ends up empty."""
-        self._replace(rows, partitions, self.version(), marks)
+        """Replace the whole table, or only ``partitions``; one that gets no rows ends up empty.
 
-    def rewrite(
-        self,
-        partitions: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
-        marks: dict | None = None,
-    ) -> None:
-        """Replace the stored rows of ``partitions`` with ``change(those rows)``."""
-        version = self.version()
-        self._replace(change(self.read(partitions)), partitions, version, marks)
-
-    def append(self, rows: DataFrame, marks: dict | None = None) -> None:
-        """Add rows. A partition is only rewritten once many appends have fragmented it."""
-        version = self.version()
-        folders = self._folders(version)
-        for name, written in self._write(rows).items():
-            folders[name] = folders.get(name, []) + written
-        self._save(folders, version, marks)
-        if fragmented := [name for name in folders if len(folders[name]) > MAX_FRAGMENTS]:
-            self.rewrite(fragmented, lambda stored: stored)
+        Unless ``gather`` is off, the rows are shuffled into files of a good size.
+        """
+        self._write(self._stored_form(rows, gather), partitions)
 
-    def superseded(self) -> list[str]:
-        """Paths of the data folders that the current version does not use."""
-        current = {folder for folders in self._folders().values() for folder in folders}
-        written = (
-            f"{write}/{entry}"
-            for write in self._data.entries()
-            for entry in self._data.entries(write)
-        )
-        return [self._data / folder for folder in written if folder not in current]
-
-    def _folders(self, version: int | None = None) -> dict[str, list[str]]:
-        return self._listings.read(version).get("folders", {})
-
-    def _replace(
-        self, rows: DataFrame, partitions: Collection[str] | None, version: int, marks: dict | None
+    def rewrite(
+        self, partitions: Collection[str] | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        folders = self._write(rows)
-        if partitions is not None:
-            if strays := folders.keys() - set(partitions):
-                raise ValueError(f"rows lie outside the replaced partitions: {sorted(strays)}")
-            stored = self._folders(version)
-            folders |= {name: stored[name] for name in stored if name not in partitions}
-        self._save(folders, version, marks)
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        rows = rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        ).withColumn("part", self.partition_name())
-        if self.partition_by is not None:
-            # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", "part")
-        write = uuid.uuid4().hex
-        rows.write.partitionBy("part").parquet(self._data / write)
-        entries = self._data.entries(write)
-        return {entry.removeprefix("part="): [f"{write}/{entry}"] for entry in entries}
-
-    def _save(self, folders: dict[str, list[str]], version: int, marks: dict | None) -> None:
-        marks = self._listings.read(version).get("marks", {}) | (marks or {})
-        layout = {"schema": self.schema.simpleString(), "partition_by": self.partition_by}
-        self._listings.add({**layout, "folders": folders, "marks": marks}, after=version)
+        """Replace the stored rows of all or some partitions with ``change(those rows)``."""
+        self.replace(change(self.read(partitions)), partitions)
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Replace the rows that have one of ``keys`` with ``change(those rows)``.
+
+        ``keys`` is read several times and must determine the partition; the partitions touched are
+        returned. If Spark finds the keys small enough to broadcast, no other row is shuffled.
+        """
+        if partitions := self.partitions_of(keys):
+            stored = self.read(partitions)
+            changed = self._stored_form(change(with_keys(stored, keys)), gather=True)
+            others = self._stored_form(without_keys(stored, keys), gather=False)
+            self._write(others.union(changed), partitions)
+        return partitions
+
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the partitions where they lie. A stop may leave only some of them added."""
+        self.ensure()
+        columns = self.spark.table(self.name).columns
+        self._stored_form(rows, gather=True).select(*columns).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _register(self) -> None:
+        spark, by = self.spark, self.partitioning
+        data = [field for field in self.schema if not by or field.name != by.column]
+        if spark.catalog.tableExists(self.name):
+            if spark.catalog.getTable(self.name).description != self._folder.uri():
+                raise ValueError(f"the catalog has a table {self.name} that is not at {self.path}")
+            if spark.table(self.name).schema.fields[: -1 if by else None] == data:
+                return
+            # The table is external, so its files stay.
+            spark.sql(f"DROP TABLE {self.name}")
+        if namespace := self.name.rpartition(".")[0]:
+            parent = _quoted(self._folder.uri().rpartition("/")[0])
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {parent}")
+        first = _write_name(0) if by else f"{_write_name(0)}/{ALL_ROWS}"
+        self._folder.create(first)
+        spark.sql(f"""
+            CREATE TABLE {self.name} ({StructType(data).toDDL()}) USING parquet
+            {f"PARTITIONED BY ({by.column} {by.type})" if by else ""}
+            LOCATION {_quoted(self._folder.uri(first))} COMMENT {_quoted(self._folder.uri())}""")
+
+    def _registered_partitions(self) -> set[str]:
+        if self.partitioning is None:
+            return {ALL_ROWS}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {_partition_in(row[0]) for row in listed}
+
+    def _point_at(self, locations: dict[str, str], known: set[str]) -> None:
+        added, by, root = [], self.partitioning, self._folder.uri()
+        for name, folder in locations.items():
+            partition = f"PARTITION ({by.column} = {by.literal(name)})" if by else ""
+            location = f"LOCATION {_quoted(f'{root}/{folder}')}"
+            if name in known:
+                self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
+            else:
+                added.append(f"{partition} {location}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+
+    def _written_folders(self) -> list[str]:
+        writes = filter(str.isdigit, self._folder.entries())
+        return [f"{write}/{entry}" for write in writes for entry in self._folder.entries(write)]
+
+    def _stored_form(self, rows: DataFrame, gather: bool) -> DataFrame:
+        columns = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema}
+        if by := self.partitioning:
+            columns[by.column] = f"{by.type}({by.value})"
+        rows = rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
+        return rows.hint("rebalance", by.column) if by and gather else rows
+
+    def _write(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
+        known, by = self.partitions(), self.partitioning
+        while self._folder.exists(_write_name(self._last_write + 1)):
+            self._last_write += 1
+        number = self._last_write + 1
+        with TemporaryFolder(self.spark, self.path) as draft:
+            if by is None:
+                rows.write.parquet(draft / f"new/{ALL_ROWS}")
+            else:
+                rows.write.partitionBy(by.column).parquet(draft / "new")
+                written = set(map(_partition_in, draft.entries("new")))
+                if partitions is not None and (strays := written - set(partitions)):
+                    raise ValueError(f"rows lie outside the replaced partitions: {sorted(strays)}")
+                for emptied in set(known if partitions is None else partitions) - written:
+                    draft.create(f"new/{by.column}={emptied}")
+            folders = [f"{_write_name(number)}/{entry}" for entry in draft.entries("new")]
+            # From here on, a stop leaves the rest to the next ``ensure``.
+            self._last_write = None
+            self._folder.rename(f"{draft.name}/new", _write_name(number))
+        self._point_at({_partition_in(folder): folder for folder in folders}, known)
+        self._last_write = number
+
+
+def name_of(path: str) -> str:
+    """The last part of a path as a SQL name."""
+    return re.sub(r"\W|^(?=\d)", "_", path.rstrip("/").rpartition("/")[2].lower(), flags=re.ASCII)
+
+
+def _write_name(number: int) -> str:
+    return f"{number:08d}"
+
+
+def _write_number(folder: str) -> int:
+    return int(folder.partition("/")[0])
+
+
+def _partition_in(folder: str) -> str:
+    return re.split("[/=]", folder)[-1]
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -9,9 +9,9 @@ FROM (
            numbers[6] AS avg_wind_kmh,
            CASE WHEN regexp_full_match(readings, '\s*[+-]?\d+\s*')
                 THEN try_cast(readings AS INT) END AS readings,
-           length(city) <= 64 AND list_count(numbers) = list_count(texts) AS fits
+           length(city) <= 64 AND list_count(numbers) = list_count(texts) AS fits, given
     FROM (
-        SELECT city, obs_date, readings,
+        SELECT city, obs_date, readings, gold_extract AS given,
                [avg_temp_c, min_temp_c, max_temp_c, avg_humidity_pct, total_precip_mm,
                 avg_wind_kmh] AS texts,
                [if(isfinite(try_cast(item AS DOUBLE)), try_cast(item AS DOUBLE), NULL)

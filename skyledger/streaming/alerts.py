@@ -1,8 +1,8 @@
 """Alerts that a later revision can overturn: frost, and bad temperatures awaiting repair.
 
 Whether a row matters can depend on one that has not arrived yet, so each job appends every
-revision's temperature to a day-partitioned record. It then derives the alerts of the touched days
-afresh. Repeated rows in the record change no alert, so a batch can be repeated without harm.
+revision's temperature to a day-partitioned record, unless it is there already. It then derives
+the alerts of the batch's readings afresh, so a batch can be repeated without harm.
 """
 
 from collections.abc import Callable
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import HOUR, micros
-from skyledger.operators.grouping import summarize
+from skyledger.operators.grouping import summarize, with_keys
 from skyledger.operators.series import Series, later
 from skyledger.readings import project_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
+from skyledger.streaming.layers import append_unseen
 from skyledger.weather import READING_KEY, TEMPERATURE, VERSION
 
 RECORD_SCHEMA = "city STRING, obs_time TIMESTAMP, temperature_c DOUBLE, ingested_at TIMESTAMP"
@@ -91,11 +92,11 @@ def _keep_derived(
 
     @temporary_results()
     def update(batch: DataFrame, _: int) -> None:
-        before = record.version()
-        record.append(project_readings(batch, ["temperature_c"]))
-        days = record.changed_since(before)
-        revisions = record.read(days)
-        concerned = materialize(revisions.where(trigger).select(*READING_KEY).distinct())
-        result.replace(derive(revisions.join(concerned, READING_KEY, "left_semi")), days)
+        arrived = materialize(project_readings(batch, ["temperature_c"]).distinct())
+        append_unseen(arrived, record)
+        revisions = record.read(record.partitions_of(arrived))
+        triggered = with_keys(revisions.where(trigger), arrived.select(*READING_KEY))
+        concerned = materialize(triggered.select(*READING_KEY).distinct())
+        result.update(concerned, lambda _: derive(with_keys(revisions, concerned)))
 
     return landed.writeStream.foreachBatch(update)

@@ -1,7 +1,7 @@
 """Bronze: every landed row exactly once, untouched but for two lineage columns."""
 
-from functools import reduce
-from operator import or_
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +9,22 @@ from pyspark.sql.types import StructType
 
 from skyledger.errors import StepFailed
 from skyledger.functions.times import batch_time
+from skyledger.operators.grouping import with_keys, without_keys
+from skyledger.scratch import materialize
 from skyledger.sources.files import Folder
 from skyledger.sources.journal import Journal
 from skyledger.sources.literals import literal_rows
-from skyledger.streaming.runner import run_available, stream_new_files
-from skyledger.streaming.schemas import remembered_schema, track_schema
+from skyledger.sources.tables import Partitioning, Table
+from skyledger.streaming.runner import run_available, stream_new_paths
+from skyledger.streaming.schemas import admit
 from skyledger.weather import LANDED_SCHEMA, READING_KEY, VERSION
 
 LINEAGE_SCHEMA = "_source_file STRING, _loaded_at TIMESTAMP"
 
+_BY_LOAD = Partitioning("load_no", "load_no", "INT")
+_LABEL_IN_PATH = r"nullif(regexp_extract(_source_file, r'.*/(batch_\d{8}T\w+)'), '')"
+_union = partial(DataFrame.unionByName, allowMissingColumns=True)
+
 
 def add_lineage(files: DataFrame) -> DataFrame:
     """Add the path of each row's file and the time it is loaded."""
@@ -27,44 +34,57 @@ def add_lineage(files: DataFrame) -> DataFrame:
 
 
 class Bronze:
-    """An append-only table that Spark's file sink fills from a landing folder.
+    """The catalog table ``name``, filled from a landing folder with one partition per load.
 
     The rows, the stream's checkpoint and the remembered schema share one folder, because none of
     them is valid without the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str):
         self.spark = spark
-        self._rows = Folder(spark, f"{path}/rows")
-        self._checkpoint = f"{path}/checkpoint"
+        self.path = path
+        self.name = name
         self._schemas = Journal(spark, f"{path}/schema")
 
     def ingest(self, landing: str) -> None:
         """Load the landing files that have not been loaded yet, then stop.
 
-        A delivery with a conflicting type loads nothing and does not hold up the others. The run
-        that finds it raises StepFailed once those are loaded. A delivery that lands in the moment
-        between the schema check and the load is read with the columns known until then.
+        A delivery is a file or folder directly in the landing folder. One with a damaged file or a
+        conflicting type loads nothing and does not hold up the others. The run that finds it raises
+        StepFailed once those are loaded.
         """
-        known = track_schema(self.spark, landing, self._schemas)
-        if known.schema.fields:
-            files = stream_new_files(self.spark, landing, known.schema)
-            rows = add_lineage(_without_deliveries(files, landing, list(known.refused)))
-            job = rows.writeStream.format("parquet").option("path", self._rows.path)
-            run_available(job, self._checkpoint)
-        if known.newly_refused:
-            conflicts = "; ".join(f"{name}: {known.refused[name]}" for name in known.newly_refused)
-            raise StepFailed(f"refused deliveries: {conflicts}")
+        root, refused = Folder(self.spark, landing).uri(), {}
+
+        def load(files: DataFrame, load_no: int) -> None:
+            deliveries = defaultdict(list)
+            for (path,) in files.collect():
+                deliveries[path.removeprefix(root).split("/")[1]].append(path)
+            refused.update(self._load(files.sparkSession, deliveries, load_no))
+
+        job = stream_new_paths(self.spark, landing).writeStream.foreachBatch(load)
+        run_available(job, f"{self.path}/checkpoint")
+        if refused:
+            reasons = "; ".join(f"{name}: {reason}" for name, reason in refused.items())
+            raise StepFailed(f"refused deliveries: {reasons}")
 
     def schema(self) -> StructType:
         """The remembered landing columns, or the usual ones before any delivery, and lineage."""
-        landed = remembered_schema(self._schemas).fields or StructType.fromDDL(LANDED_SCHEMA)
+        landed = self._remembered_schema().fields or StructType.fromDDL(LANDED_SCHEMA)
         return StructType([*landed, *StructType.fromDDL(LINEAGE_SCHEMA)])
 
+    def table(self) -> Table:
+        """The stored rows with their ``load_no``, in the columns known by now."""
+        schema = self.schema().add(_BY_LOAD.column, "integer")
+        return Table(self.spark, f"{self.path}/rows", schema, _BY_LOAD, self.name)
+
+    def withdrawn(self) -> Table:
+        """The rows that were taken out again, with the name of their ``_batch``."""
+        schema = self.schema().add("_batch", "string")
+        return Table(self.spark, f"{self.path}/withdrawn", schema, name=f"{self.name}_withdrawn")
+
     def read(self) -> DataFrame:
         """All loaded rows. A column is null in the rows loaded before it appeared."""
-        self._rows.create()
-        return self.spark.read.schema(self.schema()).parquet(self._rows.path)
+        return self.table().read().drop(_BY_LOAD.column)
 
     def as_landed(self) -> DataFrame:
         """All loaded rows with ``batch_name`` and ``landed_at`` in place of their lineage.
@@ -72,27 +92,47 @@ class Bronze:
         Where a file did not carry them, they come from the batch label in its path, or failing
         that are its folder's name and the time of loading.
         """
-        usual_columns = literal_rows(self.spark, [], LANDED_SCHEMA)
-        rows = self.read().unionByName(usual_columns, allowMissingColumns=True)
-        label = r"nullif(regexp_extract(_source_file, r'.*/(batch_\d{8}T\w+)'), '')"
+        rows = _with_batch(_union(self.read(), literal_rows(self.spark, [], LANDED_SCHEMA)))
+        landed_at = f"coalesce(landed_at, {batch_time(_LABEL_IN_PATH)}, _loaded_at::TIMESTAMP_NTZ)"
         return rows.selectExpr(
-            *READING_KEY,
-            "payload",
-            VERSION,
-            f"coalesce(batch_name, {label}, split_part(_source_file, '/', -2)) AS batch_name",
-            f"coalesce(landed_at, {batch_time(label)}, _loaded_at::TIMESTAMP_NTZ) AS landed_at",
+            *READING_KEY, "payload", VERSION, "_batch AS batch_name", f"{landed_at} AS landed_at"
         )
 
-    def read_stream(self) -> DataFrame:
-        """The loaded rows as a stream, for a job that wants only those it has not seen."""
-        self._rows.create()
-        return self.spark.readStream.schema(self.schema()).parquet(self._rows.path)
-
+    def withdraw(self, batches: DataFrame) -> DataFrame:
+        """Move batches, given by ``batch_name``, to the withdrawn rows, and return their rows.
 
-def _without_deliveries(files: DataFrame, landing: str, names: list[str]) -> DataFrame:
-    """Skip deliveries by a filter on file paths, which Spark applies before it opens a file."""
-    if not names:
-        return files
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) || '/'")
-    parent = landing.rstrip("/").rpartition("/")[2]
-    return files.where(~reduce(or_, (path.contains(f"/{parent}/{name}/") for name in names)))
+        They are not loaded again if they land once more.
+        """
+        table, withdrawn = self.table(), self.withdrawn()
+        names = materialize(batches.selectExpr("batch_name AS _batch").distinct())
+        leaving = materialize(with_keys(_with_batch(table.read()), names))
+        if loads := table.partitions_of(leaving):
+            withdrawn.update(materialize(leaving.select("_batch").distinct()), lambda _: leaving)
+            table.replace(without_keys(_with_batch(table.read(loads)), names), loads, gather=False)
+        return with_keys(withdrawn.read(), names)
+
+    def _remembered_schema(self) -> StructType:
+        return StructType.fromJson(self._schemas.read().get("schema", {"fields": []}))
+
+    def _load(self, session: SparkSession, deliveries: dict, load_no: int) -> dict[str, str]:
+        """Write one load's partition, anew if it is repeated, and return the refused deliveries."""
+        known = self._remembered_schema()
+        admission = admit(session, deliveries, known)
+        if admission.schema != known or admission.refused:
+            schema = admission.schema.jsonValue()
+            self._schemas.add({"schema": schema, "refused": admission.refused})
+        if admission.files:
+            parts = map(add_lineage, admission.read(session))
+            rows = reduce(_union, parts, literal_rows(session, [], self.schema()))
+            if (withdrawn := self.withdrawn()).locations():
+                barred = withdrawn.read().select("_batch").distinct()
+                rows = without_keys(_with_batch(rows), barred)
+            numbered = rows.withColumn(_BY_LOAD.column, F.lit(load_no))
+            self.table().replace(numbered, [str(load_no)], gather=False)
+        return admission.refused
+
+
+def _with_batch(rows: DataFrame) -> DataFrame:
+    given = "batch_name" if "batch_name" in rows.columns else "NULL"
+    folder = "split_part(_source_file, '/', -2)"
+    return rows.selectExpr("*", f"coalesce({given}, {_LABEL_IN_PATH}, {folder}) AS _batch")

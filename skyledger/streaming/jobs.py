@@ -6,25 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.readings import OBSERVATION_DAY
-from skyledger.sources.tables import Table
+from skyledger.readings import BY_DATE, BY_OBSERVATION_DAY
+from skyledger.sources.tables import Partitioning, Table
 from skyledger.streaming import alerts, layers, monitors
 from skyledger.weather import BATCH_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """What a job is given: the stream of landed rows, and a folder of its own."""
+    """What a job is given: the stream of landed rows, a folder, and a prefix for table names."""
 
     landed: DataFrame
     folder: str
+    prefix: str | None = None
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
-        return Table(self.landed.sparkSession, f"{self.folder}/{name}", schema, partition_by)
+    def table(self, name: str, schema: str, partitioning: Partitioning | None = None) -> Table:
+        path, listed_as = f"{self.folder}/tables/{name}", self.prefix and self.prefix + name
+        return Table(self.landed.sparkSession, path, schema, partitioning, listed_as)
 
 
 # A job that is ready to start, and the table in which it keeps its result.
@@ -34,20 +36,20 @@ JobBuilder = Callable[[Workspace], Job]
 
 def silver(space: Workspace) -> Job:
     """Each reading's newest revision."""
-    readings = space.table("silver", SILVER_SCHEMA, OBSERVATION_DAY)
+    readings = space.table("silver", SILVER_SCHEMA, BY_OBSERVATION_DAY)
     return layers.keep_silver(space.landed, readings), readings
 
 
 def gold(space: Workspace) -> Job:
     """Daily summaries of the newest revisions."""
-    readings = space.table("silver", SILVER_SCHEMA, OBSERVATION_DAY)
-    days = space.table("gold", GOLD_SCHEMA, "obs_date")
+    readings = space.table("silver", SILVER_SCHEMA, BY_OBSERVATION_DAY)
+    days = space.table("gold", GOLD_SCHEMA, BY_DATE)
     return layers.keep_gold(space.landed, readings, days), days
 
 
 def revisions(space: Workspace) -> Job:
     """Every revision once."""
-    distinct = space.table("revisions", BATCH_SCHEMA, OBSERVATION_DAY)
+    distinct = space.table("revisions", BATCH_SCHEMA, BY_OBSERVATION_DAY)
     return layers.keep_first_deliveries(space.landed, distinct), distinct
 
 
@@ -71,13 +73,13 @@ def sessions(space: Workspace) -> Job:
 
 def frost(space: Workspace, cities: DataFrame) -> Job:
     """Frost alerts, located by ``cities``."""
-    record = space.table("record", alerts.RECORD_SCHEMA, OBSERVATION_DAY)
-    raised = space.table("alerts", alerts.FROST_ALERT_SCHEMA, OBSERVATION_DAY)
+    record = space.table("record", alerts.RECORD_SCHEMA, BY_OBSERVATION_DAY)
+    raised = space.table("alerts", alerts.FROST_ALERT_SCHEMA, BY_OBSERVATION_DAY)
     return alerts.keep_frost_alerts(space.landed, cities, record, raised), raised
 
 
 def repairs(space: Workspace) -> Job:
     """Bad temperatures with their corrections."""
-    record = space.table("record", alerts.RECORD_SCHEMA, OBSERVATION_DAY)
-    pairs = space.table("repairs", alerts.REPAIR_SCHEMA, OBSERVATION_DAY)
+    record = space.table("record", alerts.RECORD_SCHEMA, BY_OBSERVATION_DAY)
+    pairs = space.table("repairs", alerts.REPAIR_SCHEMA, BY_OBSERVATION_DAY)
     return alerts.keep_repairs(space.landed, record, pairs), pairs

@@ -2,8 +2,8 @@
 
 A correction may come weeks late, so no watermark could ever expire per-reading state. That state
 therefore lives in day-partitioned tables and not in the state store, and each batch reads and
-writes only the days that it touches. Every update gives the same result when it is applied twice,
-which is what makes a restart safe.
+writes only the days that it touches. Of those it merges only the rows with its own keys. Every
+update gives the same result when it is applied twice, which is what makes a restart safe.
 
 Each function returns the job; start it with one of the functions in ``runner``.
 """
@@ -11,8 +11,8 @@ Each function returns the job; start it with one of the functions in ``runner``.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.grouping import summarize
-from skyledger.operators.merge import merge_greatest, upsert
+from skyledger.operators.grouping import summarize, with_keys
+from skyledger.operators.merge import merge_greatest
 from skyledger.readings import CITY_DAY, OBSERVATION_DAY, daily_rollup, project_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
@@ -34,16 +34,16 @@ def keep_first_deliveries(landed: DataFrame, revisions: Table) -> DataStreamWrit
     return landed.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, revisions))
 
 
+@temporary_results()
 def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
     """Make silver what a rebuild from all rows so far would give; return the days touched.
 
     Unlike in the daily merge, a tie of versions goes to the greater measures and not to the
     stored row, so the result does not depend on how the rows were split into batches.
     """
-    days = silver.partitions_of(landed)
     revisions = project_readings(landed)
-    silver.rewrite(days, lambda stored: merge_greatest(stored, revisions, READING_KEY, [VERSION]))
-    return days
+    keys = materialize(revisions.select(*READING_KEY).distinct())
+    return silver.update(keys, lambda old: merge_greatest(old, revisions, READING_KEY, [VERSION]))
 
 
 def touched_city_days(landed: DataFrame) -> DataFrame:
@@ -51,7 +51,6 @@ def touched_city_days(landed: DataFrame) -> DataFrame:
     return landed.selectExpr(*CITY_DAY).distinct()
 
 
-@temporary_results()
 def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
     """Absorb landed rows into silver and summarize again only the city-days that they touch.
 
@@ -59,19 +58,21 @@ def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
     a minimum or maximum, and applying an increment twice changes nothing.
     """
     days = absorb_revisions(landed, silver)
-    readings = silver.read(days)
-    if not days & gold.partitions():
-        gold.replace(daily_rollup(readings), days)
-        return
-    touched = materialize(touched_city_days(landed))
-    readings = readings.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date")
-    summaries = daily_rollup(readings.join(touched, DAY_KEY, "left_semi"), DAY_KEY)
-    gold.rewrite(days, lambda stored: upsert(stored, summaries, DAY_KEY, touched))
+    summarize_again(landed, silver.read(days), gold)
+
+
+@temporary_results()
+def summarize_again(changed: DataFrame, silver: DataFrame, gold: Table) -> None:
+    """Recompute gold's city-days that hold a changed reading; one without readings goes."""
+    touched = materialize(touched_city_days(changed))
+    readings = with_keys(silver.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date"), touched)
+    gold.update(touched, lambda _: daily_rollup(readings, DAY_KEY))
 
 
+@temporary_results()
 def append_unseen(rows: DataFrame, table: Table) -> None:
-    """Append the distinct rows that the table does not hold yet. Null equals null."""
-    columns = table.schema.names
+    """Append the distinct rows that a table of revisions does not hold yet. Null equals null."""
+    columns, keys = table.schema.names, materialize(rows.select(*READING_KEY, VERSION).distinct())
     offered = rows.selectExpr(*columns, "false AS seen")
-    stored = table.read(table.partitions_of(rows)).selectExpr(*columns, "true AS seen")
+    stored = with_keys(table.read(table.partitions_of(keys)), keys).selectExpr("*", "true AS seen")
     table.append(summarize(offered.union(stored), columns, seen="max(seen)").where("NOT seen"))

@@ -3,7 +3,7 @@
 Their state is small, one entry per city or window, and no row is ever too late to count.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from skyledger.functions.times import HOUR, micros, micros_between
 from skyledger.operators.grouping import summarize
 from skyledger.operators.merge import merge_greatest
 from skyledger.readings import cast_timestamps, project_readings
-from skyledger.sources.tables import DEFAULT_PARTITION, Table
+from skyledger.scratch import materialize, temporary_results
+from skyledger.sources.tables import Table
 from skyledger.weather import MEASURES, READING_KEY, SILVER_SCHEMA, VERSION
 
 BOARD_SCHEMA = f"{SILVER_SCHEMA}, rows_seen BIGINT"
@@ -25,7 +26,7 @@ WINDOW_SCHEMA = (
 )
 SESSION_SCHEMA = (
     "city STRING, session_start TIMESTAMP, session_end TIMESTAMP, row_count BIGINT,"
-    " first_obs_time TIMESTAMP, last_obs_time TIMESTAMP"
+    " first_obs_time TIMESTAMP, last_obs_time TIMESTAMP, batch_no BIGINT"
 )
 
 # How periods of one city are joined into a longer one.
@@ -74,11 +75,21 @@ def keep_delivery_sessions(
 ) -> DataStreamWriter:
     """Track each city's periods without a pause of over ``gap_hours`` between rows.
 
-    The default lets a daily fetch run two hours late, so a missed fetch shows as a break.
+    The default lets a daily fetch run two hours late, so a missed fetch shows as a break. Only the
+    cities in a batch are recomputed. Their rows note its number, so that a batch that is repeated
+    after a stop is skipped; the table must therefore be used with one checkpoint only.
     """
-    return landed.select(*READING_KEY, VERSION).writeStream.foreachBatch(
-        once_per_batch(sessions, lambda stored, batch: extend_sessions(stored, batch, gap_hours))
-    )
+
+    @temporary_results()
+    def extend(batch: DataFrame, batch_no: int) -> None:
+        def extended(stored: DataFrame) -> DataFrame:
+            periods = extend_sessions(stored.drop("batch_no"), batch, gap_hours)
+            return periods.withColumn("batch_no", F.lit(batch_no))
+
+        if sessions.read().where(f"batch_no = {batch_no}").isEmpty():
+            sessions.update(materialize(batch.select("city").distinct()), extended)
+
+    return landed.select(*READING_KEY, VERSION).writeStream.foreachBatch(extend)
 
 
 def extend_sessions(sessions: DataFrame, landed: DataFrame, gap_hours: int) -> DataFrame:
@@ -109,29 +120,12 @@ def extend_sessions(sessions: DataFrame, landed: DataFrame, gap_hours: int) -> D
     return summarize(numbered, ["city", "session_no"], **_JOINED_PERIOD).drop("session_no")
 
 
-def once_per_batch(
-    table: Table, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch function for an update of an unpartitioned table that must not be applied twice.
-
-    The batch's number is saved with the rows, so a batch that is repeated after a stop is skipped.
-    The table must be used with one checkpoint only.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.mark("batch_id") != batch_id:
-            marks = {"batch_id": batch_id}
-            table.rewrite([DEFAULT_PARTITION], lambda stored: combine(stored, batch), marks)
-
-    return apply
-
-
 def _store_updates(
     totals: DataFrame, table: Table, keys: Sequence[str], count: str
 ) -> DataStreamWriter:
     """Store a streaming aggregate's updated rows. ``count`` only grows, so it orders versions."""
 
     def store(updates: DataFrame, _: int) -> None:
-        table.rewrite([DEFAULT_PARTITION], lambda old: merge_greatest(old, updates, keys, [count]))
+        table.rewrite(None, lambda old: merge_greatest(old, updates, keys, [count]))
 
     return totals.writeStream.outputMode("update").foreachBatch(store)

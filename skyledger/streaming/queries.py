@@ -45,7 +45,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken periods of delivery."""
-    return _replay_through(spark, data_dir, jobs.sessions)
+    return _replay_through(spark, data_dir, jobs.sessions).drop("batch_no")
 
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,32 @@
 """Reading a folder as a stream, and running a streaming job to its end or continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
 
+# Session setting, such as '90d': a stream forgets, and ignores, files this much older than the
+# newest. By default none is too old, since a batch may be written long before it is moved in.
+FILE_AGE_SETTING = "spark.skyledger.landing.maxFileAge"
+
 
 def stream_new_files(
     spark: SparkSession, folder: str, schema: str | StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files under a folder as a stream, in batches of about ``batch_bytes`` if given.
-
-    A file counts as new however old its modification time is, since a batch may be written long
-    before it is moved into the folder.
-    """
-    Folder(spark, folder).create()
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    """The Parquet files under a folder as a stream, in batches of ``batch_bytes`` if given."""
+    reader = _new_files(spark, folder).schema(schema)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
+def stream_new_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file under a folder as a stream. The files are not opened."""
+    schema = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+    return _new_files(spark, folder).format("binaryFile").schema(schema).load(folder).select("path")
+
+
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
     query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -31,3 +36,9 @@ def run_available(job: DataStreamWriter, checkpoint: str) -> None:
 def run_continuously(job: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
     """Start looking for new files every ``interval``, such as '1 minute', until stopped."""
     return job.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
+def _new_files(spark: SparkSession, folder: str) -> DataStreamReader:
+    Folder(spark, folder).create()
+    age = spark.conf.get(FILE_AGE_SETTING, "36500d")
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)

@@ -1,97 +1,110 @@
-"""The landing schema: learned from the files, remembered between runs, and only ever widened."""
+"""The landing schema: learned from the files' footers, and only ever widened."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache, partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.sources.files import Folder
-from skyledger.sources.journal import Journal
+_FOOTER_THREADS = 16
+_NANOSECOND_COLUMN = re.compile(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,(\w+)\)\)", re.MULTILINE)
 
-# Spark's errors on reading footers that are a delivery's own fault. Others may be passing.
-_FOOTER_CONFLICTS = {
-    "CANNOT_MERGE": "its files disagree about a column's type",
-    "PARQUET_TYPE_ILLEGAL": "it has a type that Spark cannot read, such as nanosecond times",
-}
 
-
-class TypeConflict(Exception):
-    """A column's type keeps a delivery from being read together with the others."""
+class Refusal(Exception):
+    """Why a delivery cannot be loaded together with the others."""
 
 
 @dataclass(frozen=True)
-class LandingSchema:
-    """What is known about a landing folder. ``refused`` maps delivery names to their conflicts."""
+class Admission:
+    """The widened schema, the admitted files by Parquet layout, and the refused deliveries."""
 
     schema: StructType
+    files: dict[str, list[str]]
     refused: dict[str, str]
-    newly_refused: list[str]
-
 
-def track_schema(spark: SparkSession, landing: str, memory: Journal) -> LandingSchema:
-    """Inspect the deliveries that are new in the landing folder and remember what they show.
+    def read(self, spark: SparkSession) -> Iterator[DataFrame]:
+        return (_read(spark, layout, paths) for layout, paths in self.files.items())
 
-    A delivery is a file or folder directly in the landing folder. Its new columns join the schema
-    as nullable. If one of its types conflicts, the whole delivery is refused for good and the
-    schema is not affected. Only Parquet footers are read, and each only once.
-    """
-    state = memory.read()
-    schema = remembered_schema(memory)
-    folder = Folder(spark, landing)
-    deliveries = folder.entries()
-    new = sorted(set(deliveries) - set(state.get("inspected", [])))
-    refused = state.get("refused", {})
-    if not new:
-        return LandingSchema(schema, refused, [])
-    schema, conflicts = _admit(spark, folder, new, schema)
-    refused |= conflicts
-    memory.add({"schema": schema.jsonValue(), "inspected": deliveries, "refused": refused})
-    return LandingSchema(schema, refused, list(conflicts))
 
+def admit(spark: SparkSession, deliveries: dict[str, list[str]], known: StructType) -> Admission:
+    """Inspect the files of new deliveries. Their new columns join the schema as nullable.
 
-def remembered_schema(memory: Journal) -> StructType:
-    """The schema learned so far; it has no columns before the first delivery."""
-    return StructType.fromJson(memory.read().get("schema", {"fields": []}))
+    A delivery with a damaged file or a conflicting type is refused whole and does not affect the
+    schema. Times may be stored in any unit. The session must be one that only loads these files.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    paths = [path for files in deliveries.values() for path in files]
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        layouts = dict(zip(paths, pool.map(partial(_layout, spark), paths), strict=True))
+    examples = {layout: path for path, layout in layouts.items()}
+    schema_of = cache(lambda layout: _read(spark, layout, [examples[layout]]).schema)
+    admitted, refused = defaultdict(list), {}
+    for name, files in sorted(deliveries.items()):
+        try:
+            if damaged := [path.rpartition("/")[2] for path in files if layouts[path] is None]:
+                raise Refusal(f"{', '.join(damaged)} cannot be read as Parquet")
+            schemas = [schema_of(layout) for layout in sorted({layouts[path] for path in files})]
+            known = widen(known, _combined(schemas))
+        except Refusal as reason:
+            refused[name] = str(reason)
+            continue
+        for path in files:
+            admitted[layouts[path]].append(path)
+    return Admission(known, admitted, refused)
 
 
 def widen(known: StructType, found: StructType) -> StructType:
     """``known`` followed by the columns that only ``found`` has. Names match in any case."""
     types = {field.name.lower(): field.dataType for field in known}
     added = []
-    for field in found:
+    for field in found.toNullable():
         expected = types.get(field.name.lower())
         if expected is None:
             added.append(field)
         elif expected != field.dataType:
             found_type, known_type = field.dataType.simpleString(), expected.simpleString()
-            raise TypeConflict(f"{field.name} is {found_type} instead of {known_type}")
-    return StructType([*known, *added]).toNullable()
+            raise Refusal(f"{field.name} is {found_type} instead of {known_type}")
+    return StructType([*known, *added])
 
 
-def _admit(
-    spark: SparkSession, folder: Folder, deliveries: list[str], schema: StructType
-) -> tuple[StructType, dict[str, str]]:
-    """Widen the schema by many deliveries at once, halving the list only to locate a conflict."""
+def _combined(schemas: list[StructType]) -> StructType:
     try:
-        return widen(schema, _footer_schema(spark, [folder / name for name in deliveries])), {}
-    except TypeConflict as conflict:
-        if len(deliveries) == 1:
-            return schema, {deliveries[0]: str(conflict)}
-    middle = len(deliveries) // 2
-    schema, early = _admit(spark, folder, deliveries[:middle], schema)
-    schema, late = _admit(spark, folder, deliveries[middle:], schema)
-    return schema, early | late
+        return reduce(widen, schemas)
+    except Refusal as conflict:
+        raise Refusal(f"its files disagree: {conflict}") from conflict
+
+
+def _layout(spark: SparkSession, path: str) -> str | None:
+    """A file's Parquet schema, which unlike Spark's shows time units; None if it is damaged."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    try:
+        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    except Py4JJavaError as error:
+        # Other errors, such as those of the storage, may pass.
+        if re.search("is not a Parquet file|corrupted file|can not read class", str(error)):
+            return None
+        raise
+    return footer.getFileMetaData().getSchema().toString()
 
 
-def _footer_schema(spark: SparkSession, paths: list[str]) -> StructType:
+def _read(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
+    """Files of one layout, with nanosecond times rounded down to microseconds."""
+    literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
     try:
-        return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+        rows = spark.read.parquet(*literal_paths)
     except (AnalysisException, Py4JJavaError) as error:
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return StructType()
-        for condition, reason in _FOOTER_CONFLICTS.items():
-            if condition in str(error):
-                raise TypeConflict(reason) from error
+        if "PARQUET_TYPE_" in str(error):
+            raise Refusal("it has a type that Spark cannot read") from error
         raise
+    for name, has_zone in _NANOSECOND_COLUMN.findall(layout):
+        time = F.expr(f"timestamp_micros(`{name}` DIV 1000 - int(`{name}` % 1000 < 0))")
+        rows = rows.withColumn(name, time if has_zone == "true" else time.cast("timestamp_ntz"))
+    return rows

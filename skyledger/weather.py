@@ -77,6 +77,8 @@ SILVER_SCHEMA = (
     + "".join(f"{measure} DOUBLE, " for measure in MEASURES)
     + "ingested_at TIMESTAMP"
 )
+QUARANTINE_SCHEMA = f"{SILVER_SCHEMA}, reason STRING, repair_no INT"
+RESPELLING_SCHEMA = "city STRING, obs_time TIMESTAMP, former_city STRING"
 _DAILY_SCHEMA = "city STRING, obs_date DATE, " + ", ".join(f"{m} DOUBLE" for m in DAILY_MEASURES)
 GOLD_SCHEMA = f"{_DAILY_SCHEMA}, readings BIGINT"
 SERVING_SCHEMA = f"{_DAILY_SCHEMA}, readings INT, loaded_at TIMESTAMP"

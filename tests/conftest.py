@@ -1,4 +1,5 @@
 import os
+import uuid
 from functools import partial
 from itertools import count
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On such small tables, the JVM's optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -28,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A folder of realistic input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -69,7 +74,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     """A lakehouse without any tables yet."""
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    return Lakehouse(spark, str(tmp_path / f"lake_{uuid.uuid4().hex[:8]}"))
 
 
 @pytest.fixture

@@ -46,6 +46,7 @@ SCHEMAS = {
         "loaded_at": TIME,
     },
 }
+SCHEMAS["serving_recent"] = SCHEMAS["serving_daily"]
 
 CITIES = [
     ("Ávila", 10.0, 179.95),
@@ -114,6 +115,11 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "silver_readings": _silver(draw),
         "gold_extract": _extract(draw),
         "serving_daily": _serving(draw),
+        "serving_recent": [
+            (city, date(2024, 2, day), *draw.choices([0.0, 5.0, 60.0, nan, None], k=6), 12, CURSOR)
+            for city in NAMES
+            for day in (21, 22, 23)
+        ],
     }
 
 

@@ -24,6 +24,7 @@ TABLES = (
     "silver_readings",
     "gold_extract",
     "serving_daily",
+    "serving_recent",
 )
 
 
@@ -41,6 +42,11 @@ def landed_row(city: str, hour: float, text: str | None, version: float) -> tupl
     return city, at(hour), text, at(version), f"batch_{version}", at(version)
 
 
+def silver_row(city: str | None, hour: float, temperature, rain=None, version: float = 0) -> tuple:
+    """A silver row observed at ``hour`` and ingested at hour ``version``."""
+    return city, at(hour), temperature, None, rain, None, at(version)
+
+
 def response_row(number: int, city: str, fetched: float, hours: Sequence, **arrays) -> tuple:
     """A good API response for ``hours``, whose measure arrays can be replaced by their keys."""
     times = [hour if isinstance(hour, str) else f"{at(hour):%Y-%m-%dT%H:%M}" for hour in hours]

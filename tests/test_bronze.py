@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,13 +59,20 @@ def test_new_columns_widen_bronze_and_a_conflict_holds_up_only_its_delivery(fram
     )
 
 
-def test_single_files_from_other_writers_load_unless_their_times_are_nanoseconds(lake):
+def test_single_files_load_in_any_time_unit_and_a_cut_off_one_blocks_nothing(lake):
     Path(lake.landing).mkdir(parents=True)
-    for unit, name in [("us", "batch_20240301T070000"), ("ns", "batch_20240301T080000")]:
-        rows = pa.table({"city": [unit], "obs_time": pa.array([at(0)], pa.timestamp(unit))})
-        pq.write_table(rows, f"{lake.landing}/{name}.parquet")
-    with pytest.raises(StepFailed, match="080000.parquet: it has a type that Spark cannot read"):
+    for unit, hour in [("us", 7), ("ns", 8), ("ms", 9)]:
+        file = Path(lake.landing, f"batch_20240301T0{hour}0000.parquet")
+        pq.write_table(pa.table({"obs_time": pa.array([at(0)], pa.timestamp(unit))}), file)
+    Path(lake.landing, "cut[1].parquet").write_bytes(file.read_bytes()[:200])
+    with pytest.raises(StepFailed, match=r"cut\[1\].parquet cannot be read as Parquet"):
         ingest(lake)
     assert_rows(
-        lake.bronze.as_landed(), [("us", at(0), None, None, "batch_20240301T070000", at(7))]
+        lake.bronze.as_landed(),
+        [(None, at(0), None, None, f"batch_20240301T0{hour}0000", at(hour)) for hour in (7, 8, 9)],
     )
+    before_1970 = pa.table({"obs_time": pa.array([-1], pa.timestamp("ns"))})
+    pq.write_table(before_1970, Path(lake.landing, "early [*] +%.parquet"))
+    assert ingest(lake) == 4
+    earliest = lake.bronze.read().selectExpr("min(obs_time)")
+    assert_rows(earliest, [(datetime(1969, 12, 31, 23, 59, 59, 999_999),)])

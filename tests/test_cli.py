@@ -4,6 +4,7 @@ import pytest
 from skyledger import cli
 from skyledger.catalog import all_queries
 from skyledger.plans.fetch import live_replies
+from skyledger.weather import RESPONSE_SCHEMA
 from tests.support import assert_rows, at, landed_row, payload, response_row
 
 
@@ -51,7 +52,18 @@ def test_refine_backfill_and_sql_share_the_stored_layers(command, lake, deliver)
     assert command("superseded", "--root", lake.root) == (0, "")
     assert command("backfill", "--root", lake.root, "2024-03-01", "2024-03-01")[0] == 0
     assert len(command("superseded", "--root", lake.root)[1].splitlines()) == 2
-    assert "|12.25" in command("sql", "--root", lake.root, "SELECT avg_temp_c FROM weather_gold")[1]
+    statement = "SELECT avg_temp_c FROM weather.gold"
+    assert "|12.25" in command("sql", "--root", lake.root, "--namespace", "weather", statement)[1]
+
+
+def test_recorded_responses_of_all_runs_are_kept(command, frame, lake, tmp_path):
+    for number in (1, 2):
+        recorded = frame([response_row(number, "A", number, [1, 2])], RESPONSE_SCHEMA)
+        recorded.drop("latitude", "longitude").write.parquet(f"{tmp_path}/{number}")
+        assert command("run", "--root", lake.root, "--responses", f"{tmp_path}/{number}")[0] == 0
+    outcomes = ["query", "response_outcomes", "--root", lake.root]
+    assert [command(*outcomes, "--rows", rows)[1].count("|ok") for rows in (1, 5)] == [1, 2]
+    assert "|fresh " in command("query", "city_freshness", "--root", lake.root)[1]
 
 
 def test_stream_fills_silver_and_gold(command, lake, deliver):
@@ -65,7 +77,7 @@ def test_a_monitor_carries_on_from_its_checkpoint(command, lake, deliver):
     assert "active" in command("monitor", "frost", "--root", lake.root)[1]
     deliver(landed_row("A", 0, payload(1), 2))
     assert "withdrawn" in command("monitor", "frost", "--root", lake.root)[1]
-    assert "/monitors/frost/alerts/" in command("superseded", "--root", lake.root)[1]
+    assert "/monitors/frost/tables/alerts/" in command("superseded", "--root", lake.root)[1]
 
 
 def test_a_query_parameter_can_be_set(command, odd_dir, tmp_path):

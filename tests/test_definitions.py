@@ -1,6 +1,7 @@
 """Every query against its SQL definition, on realistic, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -14,17 +15,15 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+def comparisons(request, spark, odd_dir, empty_dir):
     """Runs the selected comparisons a few at a time, as small queries leave most cores idle."""
     # On the odd tables, tiny limits cut every series and graph into many pieces.
     splitting = spark.newSession()
     splitting.conf.set(SEGMENT_ROWS_SETTING, "2")
     splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    inputs = {
-        "realistic": (spark, data_dir),
-        "odd": (splitting, odd_dir),
-        "empty": (spark, empty_dir),
-    }
+    inputs = {"odd": (splitting, odd_dir), "empty": (spark, empty_dir)}
+    with suppress(pytest.skip.Exception):
+        inputs["realistic"] = spark, request.getfixturevalue("data_dir")
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
@@ -36,13 +35,15 @@ def comparisons(request, spark, data_dir, odd_dir, empty_dir):
         assert_matches_definition(session, QUERIES[name], folder)
 
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compare, *case) for case in selected if case[1] in inputs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("tables", ["realistic", "odd", "empty"])
 def test_query_matches_its_definition(comparisons, name, tables):
+    if (name, tables) not in comparisons:
+        pytest.skip("TEST_DATA_DIR is not set")
     comparisons[name, tables].result()
 
 

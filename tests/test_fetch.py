@@ -46,6 +46,18 @@ def test_each_city_is_requested_once_and_failures_stay_separate(frame, lake, tmp
     assert sorted(calls.read_text().split()) == ["1.5", "3.0", "91.0"]
 
 
+def test_any_error_stays_with_its_city_and_a_query_in_the_address_is_kept(frame):
+    def transport(url: str, _: float) -> tuple[int, str]:
+        query = dict(parse_qsl(urlsplit(url).query))
+        if query["latitude"] == "2.0":
+            raise ValueError("made-up fault in the transport")
+        return 200, query["units"]
+
+    cities = frame([("good", 1.0, 0.0), ("bad", 2.0, 0.0)], CITY_SCHEMA)
+    replies = live_replies(f"{URL}?units=metric", transport, 1)(cities).select("city", "body")
+    assert_rows(replies, [("good", "metric"), ("bad", None)])
+
+
 def test_an_error_status_is_returned_and_not_raised(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))

@@ -2,13 +2,14 @@ import json
 import random
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 from math import inf, nan
 
 from skyledger.functions.json import pack_payload, with_json, with_json_arrays, with_json_numbers
-from skyledger.functions.numbers import ceil_div, exact_mean, exact_sum, floor_div, round_measure
+from skyledger.functions.numbers import ceil_div, floor_div, round_measure
 from skyledger.functions.text import decode_payload, fold_name
 from skyledger.functions.times import batch_label, parse_obs_time, run_clock
-from skyledger.operators.grouping import summarize
+from skyledger.operators.exact import Exact, summarize_exactly
 from skyledger.weather import MEASURE_KEYS, PAYLOAD_KEYS
 from tests.odd_tables import ODD_PAYLOADS
 from tests.support import assert_rows, payload, physical_plan, tuples
@@ -134,6 +135,37 @@ def test_exact_aggregates_equal_decimal_arithmetic_however_rows_are_split(frame)
         figures = (rounded(total, "0.01"), rounded(total / len(group), "0.01"))
         expected.append((key, *map(float, figures)))
     for tasks in (1, 7):
-        figures = {"total": exact_sum("value", 2), "mean": exact_mean("value", 2)}
-        found = tuples(summarize(rows.repartition(tasks), ["key"], **figures))
+        figures = {"total": Exact("value", 2), "mean": Exact("value", 2, mean=True)}
+        found = tuples(summarize_exactly(rows.repartition(tasks), ["key"], **figures))
         assert sorted(found) == sorted(expected)
+
+
+def test_huge_values_neither_swallow_small_ones_nor_depend_on_row_order(frame):
+    cases = {
+        (4e12, 0.004999): (4e12, 2e12),
+        (1e16, 1.0, -1e16): (1.0, 0.33),
+        (1e300, -0.015, -1e300): (-0.02, -0.01),
+        (1e300, 2.0**200, -1e300, 0.0): (2.0**200, 2.0**198),
+        (2.0**24, -0.5): (2.0**24 - 0.5, 2.0**23 - 0.25),
+        (1.5e308, 1.5e308): (inf, 1.5e308),
+        (nan, inf): (None, None),
+    }
+    orders = [(order, figures) for group, figures in cases.items() for order in permutations(group)]
+    rows = [(key, value) for key, (order, _) in enumerate(orders) for value in order]
+    found = summarize_exactly(
+        frame(rows, "key INT, value DOUBLE"),
+        ["key"],
+        total=Exact("value", 2),
+        mean=Exact("value", 2, mean=True),
+    )
+    assert_rows(found, [(key, *figures) for key, (_, figures) in enumerate(orders)], tolerance=0)
+
+
+def test_names_fold_the_same_under_a_turkish_locale(spark, frame):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert_rows(frame([("ØIE",)], "name STRING").selectExpr(fold_name("name")), [("øie",)])
+    finally:
+        locales.setDefault(usual)

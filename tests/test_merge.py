@@ -1,7 +1,7 @@
 from math import nan
 
 from skyledger.operators.grouping import contenders, duplicate_keys, latest_per_key, top_per_key
-from skyledger.operators.merge import merge_if_newer, upsert, upsert_in_order, upsert_stamped
+from skyledger.operators.merge import merge_if_newer, upsert_in_order, upsert_stamped
 from tests.support import assert_rows, physical_plan
 
 SCHEMA = "key STRING, value DOUBLE, version INT"
@@ -69,11 +69,6 @@ def test_merge_tests_each_stored_copy_and_matches_no_null_key(frame):
     )
 
 
-def test_upsert_lets_even_an_older_row_win(frame):
-    target, source = frame([("a", 1.0, 9), ("b", 1.0, 9)], SCHEMA), frame([("a", None, 1)], SCHEMA)
-    assert_rows(upsert(target, source, ["key"]), [("a", None, 1), ("b", 1.0, 9)])
-
-
 def test_stamp_moves_only_on_insert_or_real_change(frame):
     stored = {"kept": 1.0, "same": 1.0, "changed": 1.0, "nulled": 1.0, "still null": None}
     offered = {"new": None, "same": 1.0, "changed": 2.0, "nulled": None, "still null": None}

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -23,40 +24,21 @@ def run(lake: Lakehouse, start_at: str | None = None) -> list[tuple]:
 
 
 def daily_means(lake: Lakehouse) -> list[tuple]:
-    return tuples(lake.sql("SELECT obs_date, avg_temp_c, readings FROM lake_gold"))
+    return tuples(lake.spark.sql(f"SELECT obs_date, avg_temp_c, readings FROM {lake.gold.name}"))
 
 
-def test_a_late_correction_rewrites_only_its_own_day(lake, deliver):
+def test_a_late_correction_rewrites_only_its_own_day_and_a_redelivery_none(lake, deliver):
     deliver(landed_row("A", 23, payload(10), 25), landed_row("A", 24, payload(20), 25))
     assert run(lake) == [("ok", 2), ("ok", 2), ("ok", 2)]
-    versions = lake.silver.version(), lake.gold.version()
 
     deliver(landed_row("A", 23, payload(12), 900), landed_row("A", 22, payload(13), 900))
     assert run(lake) == [("ok", 4), ("ok", 3), ("ok", 2)]
     assert daily_means(lake) == [(FIRST, 12.5, 2), (SECOND, 20.0, 1)]
-    assert lake.silver.changed_since(versions[0]) == {str(FIRST)}
-    assert lake.gold.changed_since(versions[1]) == {str(FIRST)}
-
-    versions = lake.silver.version(), lake.gold.version()
     assert run(lake, "transform") == [("ok", 3), ("ok", 2)]
-    assert (lake.silver.version(), lake.gold.version()) == versions
-
-
-def test_with_city_buckets_a_correction_rewrites_only_part_of_its_day(spark, lake, deliver):
-    deliver(*(landed_row(city, 0, payload(10), 1) for city in "ABCDEFGH"))
-    bucketed = Lakehouse(spark, lake.root, city_buckets=4)
-    run(lake)
-    versions = bucketed.silver.version(), bucketed.gold.version()
-    deliver(landed_row("A", 0, payload(12), 2))
-    assert run(lake) == [("ok", 9), ("ok", 8), ("ok", 8)]
-    assert daily_means(bucketed) == [(FIRST, 10.0, 1)] * 7 + [(FIRST, 12.0, 1)]
-    [rewritten] = bucketed.silver.changed_since(versions[0])
-    assert bucketed.gold.changed_since(versions[1]) == {rewritten} < bucketed.gold.partitions()
-
-    backfill_days(bucketed.bronze.read().where("city = 'A'"), bucketed.silver, FIRST, FIRST)
-    assert refine.aggregate(bucketed) == 1
-    with pytest.raises(ValueError, match="4 city buckets"):
-        Lakehouse(spark, lake.root, city_buckets=8)
+    deliver(landed_row("A", 24, payload(20), 25))
+    assert run(lake) == [("ok", 5), ("ok", 3), ("ok", 2)]
+    for table in (lake.silver, lake.gold):
+        assert [Path(path).name for path in table.superseded()] == [f"obs_date={FIRST}"]
 
 
 def test_a_failed_check_keeps_gold_as_it_was_until_a_correction_lands(lake, deliver):

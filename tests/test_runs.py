@@ -71,9 +71,9 @@ def test_a_correction_reaches_serving_and_a_further_run_changes_nothing(frame, l
     run(25, [1, 2])
     corrected = [(date(2024, 3, 1), 1.0, at(25)), (date(2024, 3, 2), 3.0, at(26))]
     assert run(26, [1, 3]) == corrected
-    versions = [table.version() for table in lake.tables()]
+    folders = [table.locations() for table in lake.tables()]
     assert run(27, [9, 9], start_at="export") == corrected
-    assert [table.version() for table in lake.tables()] == versions
+    assert [table.locations() for table in lake.tables()] == folders
 
 
 def test_increments_in_any_order_and_repeated_equal_a_full_rebuild(spark, lake, odd_dir):

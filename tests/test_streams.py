@@ -3,8 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.readings import OBSERVATION_DAY
-from skyledger.sources.journal import Journal
+from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.sources.tables import Table
 from skyledger.streaming import alerts, layers, monitors
 from skyledger.streaming.runner import run_available, run_continuously, stream_new_files
@@ -19,7 +18,7 @@ def stream(spark, lake):
 
 @pytest.fixture
 def table(spark, tmp_path_factory):
-    """Builds a new table from a schema and, if wanted, a partition expression."""
+    """Builds a new table from a schema and, if wanted, a partitioning."""
     return lambda *layout: Table(spark, str(tmp_path_factory.mktemp("table")), *layout)
 
 
@@ -27,16 +26,19 @@ def table(spark, tmp_path_factory):
 def feed(deliver, tmp_path, monkeypatch):
     """Delivers rows to a job that stops right after its first write and is then started again."""
     checkpoint = str(tmp_path / "checkpoint")
-    save = Journal.add
 
-    def save_and_stop(*arguments, **options):
-        save(*arguments, **options)
-        raise InterruptedError("made-up stop before the batch is committed")
+    def stopping_after(write):
+        def write_and_stop(*arguments, **options):
+            write(*arguments, **options)
+            raise InterruptedError("made-up stop before the batch is committed")
+
+        return write_and_stop
 
     def run(job, *rows: tuple) -> None:
         deliver(*rows)
         with monkeypatch.context() as patch:
-            patch.setattr(Journal, "add", save_and_stop)
+            for method in ("replace", "update", "append"):
+                patch.setattr(Table, method, stopping_after(getattr(Table, method)))
             with pytest.raises(StreamingQueryException, match="made-up stop"):
                 run_available(job, checkpoint)
         run_available(job, checkpoint)
@@ -56,7 +58,7 @@ def test_a_correction_leaves_no_trace_in_gold_and_a_stale_row_changes_nothing(la
 
 
 def test_each_revision_is_appended_once(stream, table, feed):
-    revisions = table(BATCH_SCHEMA, OBSERVATION_DAY)
+    revisions = table(BATCH_SCHEMA, BY_OBSERVATION_DAY)
     job = layers.keep_first_deliveries(stream, revisions)
     missing, plain, spaced = (landed_row("A", 0, text, 1) for text in (None, "{}", "{ }"))
     feed(job, missing, missing, plain)
@@ -93,14 +95,14 @@ def test_a_late_row_joins_two_sessions(stream, table, feed):
     feed(job, *(landed_row("A", hour, None, hour) for hour in (0, 52, 78.001)))
     assert sessions.read().count() == 3
     feed(job, landed_row("A", -5, None, 26))
-    joined = ("A", at(0), at(52), 3, at(-5), at(52))
+    joined = ("A", at(0), at(52), 3, at(-5), at(52), 1)
     alone = at(78.001)
-    assert_rows(sessions.read(), [joined, ("A", alone, alone, 1, alone, alone)])
+    assert_rows(sessions.read(), [joined, ("A", alone, alone, 1, alone, alone, 0)])
 
 
 def test_frost_that_arrives_after_its_correction_is_raised_as_withdrawn(frame, stream, table, feed):
-    record = table(alerts.RECORD_SCHEMA, OBSERVATION_DAY)
-    raised = table(alerts.FROST_ALERT_SCHEMA, OBSERVATION_DAY)
+    record = table(alerts.RECORD_SCHEMA, BY_OBSERVATION_DAY)
+    raised = table(alerts.FROST_ALERT_SCHEMA, BY_OBSERVATION_DAY)
     job = alerts.keep_frost_alerts(stream, frame([("A", 1.0, 2.0)], CITY_SCHEMA), record, raised)
     feed(job, landed_row("A", 0, payload(0), 5), landed_row("B", 0, payload(-1), 5))
     feed(job, landed_row("A", 0, payload(-2), 3), landed_row("B", 0, payload(-3), 4))
@@ -108,11 +110,12 @@ def test_frost_that_arrives_after_its_correction_is_raised_as_withdrawn(frame, s
         raised.read().drop("obs_time"),
         [("A", 1.0, 2.0, at(3), 0.0, "withdrawn"), ("B", None, None, at(4), -1.0, "active")],
     )
+    assert record.read().count() == 4
 
 
 def test_a_repair_is_found_whichever_row_arrives_first(stream, table, feed):
-    record = table(alerts.RECORD_SCHEMA, OBSERVATION_DAY)
-    repairs = table(alerts.REPAIR_SCHEMA, OBSERVATION_DAY)
+    record = table(alerts.RECORD_SCHEMA, BY_OBSERVATION_DAY)
+    repairs = table(alerts.REPAIR_SCHEMA, BY_OBSERVATION_DAY)
     job = alerts.keep_repairs(stream, record, repairs)
     feed(job, landed_row("A", 0, payload(1), 49), *(landed_row(city, 0, None, 1) for city in "BC"))
     too_late = landed_row("C", 0, payload(3), 49.001)
@@ -132,5 +135,5 @@ def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, lake, delive
         query.processAllAvailable()
     finally:
         query.stop()
-    assert lake.silver.version() == 2
+    assert len(lake.silver.superseded()) == 1
     assert_rows(lake.silver.read().select("temperature_c"), [(2.0,)])

@@ -8,17 +8,18 @@ import pytest
 from skyledger.scratch import materialize, shared_folder, temporary_results, work_folder
 from skyledger.session import configure
 from skyledger.sources.journal import Journal
-from skyledger.sources.tables import DEFAULT_PARTITION, Table
+from skyledger.sources.tables import NULL_PARTITION, Partitioning, Table
 from tests.support import assert_rows, at
 
 SCHEMA = "time TIMESTAMP, value INT"
+BY_DAY = Partitioning("day", "date(time)")
 FIRST, SECOND = "2024-03-01", "2024-03-02"
 ROWS = [(at(0), 1), (at(23), 2), (at(24), 3), (None, 4)]
 
 
 @pytest.fixture
 def table(spark, frame, tmp_path) -> Table:
-    stored = Table(spark, str(tmp_path / "table"), SCHEMA, "date(time)")
+    stored = Table(spark, str(tmp_path / "table"), SCHEMA, BY_DAY)
     stored.replace(frame(ROWS, SCHEMA))
     return stored
 
@@ -27,40 +28,65 @@ def test_ensure_creates_a_typed_empty_table_and_keeps_an_existing_one(spark, tab
     absent = Table(spark, str(tmp_path / "absent"), SCHEMA)
     absent.ensure()
     table.ensure()
-    assert (absent.version(), absent.read().count()) == (1, 0)
+    assert spark.table(absent.name).count() == 0
     assert absent.read().dtypes == [("time", "timestamp"), ("value", "int")]
     assert_rows(table.read(), ROWS)
 
 
-def test_a_table_can_be_opened_by_its_path_alone(spark, table, tmp_path):
-    opened = Table.open(spark, table.path)
-    assert (opened.schema, opened.partition_by) == (table.schema, table.partition_by)
-    with pytest.raises(FileNotFoundError):
-        Table.open(spark, str(tmp_path / "absent"))
+def test_other_sessions_see_each_write_by_name_and_read_only_the_day_they_ask_for(frame, table):
+    reader = table.spark.newSession()
+    assert reader.table(table.name).count() == len(ROWS)
+    table.replace(frame([(at(25), 9), (None, 8)], SCHEMA), [SECOND, NULL_PARTITION])
+    assert_rows(reader.table(table.name).select("value"), [(1,), (2,), (9,), (8,)])
+    [file] = reader.table(table.name).where(f"day = '{SECOND}'").inputFiles()
+    assert f"day={SECOND}" in file
+
+
+def test_a_catalog_that_was_lost_is_rebuilt_from_the_folders(spark, frame, table):
+    table.replace(frame([], SCHEMA), [FIRST])
+    table.append(frame([(at(25), 5), (at(48), 6)], SCHEMA))
+    spark.sql(f"DROP TABLE {table.name}")
+    reopened = Table(spark, table.path, SCHEMA, BY_DAY)
+    assert_rows(reopened.read(), [*ROWS[2:], (at(25), 5), (at(48), 6)])
+
+
+def test_a_name_that_belongs_to_another_table_is_refused(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="not at"):
+        Table(spark, str(tmp_path / "elsewhere"), SCHEMA, name=table.name).ensure()
 
 
 def test_one_day_is_read_from_its_own_files(table):
-    assert table.partitions() == {FIRST, SECOND, DEFAULT_PARTITION}
+    assert table.partitions() == {FIRST, SECOND, NULL_PARTITION}
     assert_rows(table.read([SECOND]), [(at(24), 3)])
     assert all(SECOND in file for file in table.read([SECOND]).inputFiles())
 
 
 def test_replacing_days_leaves_the_files_of_other_days_and_can_empty_one(frame, table):
-    untouched = table.read([DEFAULT_PARTITION]).inputFiles()
+    untouched = table.read([NULL_PARTITION]).inputFiles()
     table.replace(frame([(at(1), 9)], SCHEMA), [FIRST, SECOND])
     assert_rows(table.read(), [(at(1), 9), (None, 4)])
-    assert table.read([DEFAULT_PARTITION]).inputFiles() == untouched
-    assert table.changed_since(1) == {FIRST, SECOND}
-    assert [Path(path).name for path in table.superseded()] == [f"part={FIRST}", f"part={SECOND}"]
+    assert table.read([NULL_PARTITION]).inputFiles() == untouched
+    assert [Path(path).name for path in table.superseded()] == [f"day={FIRST}", f"day={SECOND}"]
 
 
-def test_a_reader_is_not_disturbed_by_a_later_replace(frame, table):
+def test_a_reader_that_has_begun_is_not_disturbed_by_a_later_replace(frame, table):
     before = table.read()
+    rows = before.collect()
     table.replace(frame([(at(0), 9)], SCHEMA))
-    assert_rows(before, ROWS)
+    assert before.collect() == rows
     assert_rows(table.read(), [(at(0), 9)])
 
 
+def test_an_update_is_given_only_the_rows_with_its_keys(frame, table):
+    def tenfold(matched):
+        assert_rows(matched, [(at(0), 1), (None, 4)])
+        return matched.selectExpr("time", "value * 10 AS value")
+
+    keys = frame([(at(0),), (None,)], "time TIMESTAMP")
+    assert table.update(keys, tenfold) == {FIRST, NULL_PARTITION}
+    assert_rows(table.read(), [(at(0), 10), *ROWS[1:3], (None, 40)])
+
+
 def test_a_write_that_fails_changes_nothing(frame, table):
     with pytest.raises(Exception, match="lost executor"):
         table.replace(table.read().selectExpr("time", "raise_error('lost executor') AS value"))
@@ -69,30 +95,17 @@ def test_a_write_that_fails_changes_nothing(frame, table):
     assert_rows(table.read(), ROWS)
 
 
-def test_a_second_writer_is_noticed_instead_of_losing_its_rows(frame, table):
-    def change_while_another_appends(stored):
-        table.append(frame([(at(2), 5)], SCHEMA))
-        return stored
-
-    with pytest.raises(FileExistsError):
-        table.rewrite([FIRST], change_while_another_appends)
-    assert_rows(table.read(), [*ROWS, (at(2), 5)])
-
-
-def test_many_appends_to_a_day_are_folded_together(frame, table, monkeypatch):
-    monkeypatch.setattr("skyledger.sources.tables.MAX_FRAGMENTS", 2)
-    files = []
-    for value in (5, 6):
-        table.append(frame([(at(25), value)], SCHEMA))
-        files.append(len(table.read([SECOND]).inputFiles()))
-    assert files == [2, 1]
-    assert_rows(table.read(), [*ROWS, (at(25), 5), (at(25), 6)])
+def test_a_write_that_stops_between_two_partitions_is_finished_later(frame, table, monkeypatch):
+    point_at = table._point_at
 
+    def only_the_first(locations, known):
+        point_at(dict([min(locations.items())]), known)
+        raise InterruptedError("made-up stop")
 
-def test_marks_outlast_writes_that_do_not_set_them(frame, table):
-    table.append(frame([], SCHEMA), {"batch": 3})
-    table.replace(frame([], SCHEMA))
-    assert (table.mark("batch"), table.mark("other")) == (3, None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_point_at", only_the_first)
+        table.replace(frame([(at(0), 7), (at(24), 8)], SCHEMA))
+    assert_rows(table.read(), [(at(0), 7), (at(24), 8)])
 
 
 def test_journal_finds_its_newest_entry_at_any_length(spark, tmp_path):
