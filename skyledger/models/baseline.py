@@ -6,70 +6,28 @@ done on counts per distinct temperature, so it does not grow with a city's numbe
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.grouping import summarize
 from skyledger.readings import distinct_readings
 from skyledger.scratch import materialize
-from skyledger.session import ship_with_tasks
 
 # Keeps rounding noise from discarding the values of a city whose temperatures are all equal.
 _SLACK = 1e-9
 
-_RESULT_SCHEMA = "kept BIGINT, discarded BIGINT, rounds INT, mean_c DOUBLE, stddev_c DOUBLE"
 
-ship_with_tasks(__name__)
-
-
-def clipped_baselines(silver: DataFrame, sigmas: float = 3, task_values: int = 5_000) -> DataFrame:
+def clipped_baselines(silver: DataFrame, sigmas: float = 3) -> DataFrame:
     """Per city, the values ``kept`` and ``discarded``, and the kept ones' mean and deviation.
 
-    A city with up to ``task_values`` distinct temperatures, which covers any thermometer that
-    reads in tenths, is clipped inside a task. Any other takes one Spark pass per clipping.
+    Each pass finishes the cities that have nothing to discard and trims the others.
     """
     usable = distinct_readings(silver).where(is_finite("temperature_c"))
     counts = materialize(summarize(usable, ["city", "temperature_c AS value"], copies="count(*)"))
-    wide = summarize(counts, ["city"], size="count(*)").where(f"size > {task_values}")
-    if wide.isEmpty():
-        return _clip_in_tasks(counts, sigmas)
-    wide = materialize(wide)
-    return _clip_in_tasks(counts.join(wide, "city", "left_anti"), sigmas).unionByName(
-        _clip_in_passes(counts.join(wide, "city", "left_semi"), sigmas)
-    )
-
-
-def clip(values: np.ndarray, copies: np.ndarray, sigmas: float) -> tuple:
-    """Clip one histogram. Returns kept, discarded, the number of clippings, mean and deviation."""
-    total, clippings = copies.sum(), 0
-    while True:
-        mean = np.average(values, weights=copies)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=copies))
-        far = np.abs(values - mean) > sigmas * deviation + _SLACK
-        if not far.any():
-            return copies.sum(), total - copies.sum(), clippings, mean, deviation
-        values, copies, clippings = values[~far], copies[~far], clippings + 1
-
-
-def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    @F.pandas_udf(_RESULT_SCHEMA)
-    def clipped(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(*histogram, sigmas) for histogram in zip(values, copies)])
-
-    histograms = summarize(counts, ["city"], bins="sort_array(collect_list(struct(value, copies)))")
-    fitted = histograms.select("city", clipped("bins.value", "bins.copies").alias("fit"))
-    return fitted.select("city", "fit.*")
-
-
-def _clip_in_passes(counts: DataFrame, sigmas: float) -> DataFrame:
-    """Each pass finishes the cities that have nothing to discard and trims the others."""
     totals = summarize(counts, ["city"], total="sum(copies)")
     limit = f"{sigmas} * stddev_c + {_SLACK}D"
     finished = []
-    while not counts.isEmpty():
+    while not (finished and counts.isEmpty()):
         means = summarize(counts, ["city"], mean_c="sum(value * copies) / sum(copies)")
         fits = materialize(
             summarize(

@@ -24,18 +24,14 @@ from skyledger.weather import TEMPERATURE
 
 _SCHEMA = "obs_date DATE, city_count BIGINT, plain_mean_c DOUBLE, index_c DOUBLE"
 
-# Cities whose days a task spreads out into a matrix at one time.
-_CITIES_PER_BLOCK = 1024
-
 # Takes a value per day, and gives each day the sum of its cities' means of those values.
 SharedMeans = Callable[[np.ndarray], np.ndarray]
 
 
-def temperature_index(serving: DataFrame, matrix_days: int = 2_000) -> DataFrame:
+def temperature_index(serving: DataFrame) -> DataFrame:
     """Each day's index beside its plain mean. Offsets sum to zero among cities that share days.
 
-    For a history of up to ``matrix_days`` days, the equations are summed in one pass. A longer one
-    takes a pass per step of the solver instead, and needs no day-by-day matrix.
+    Each step of the solver is one pass over the cities, which returns one number per day.
     """
     # A city has one row per day, so the calendar bounds its list.
     cities = materialize(
@@ -59,16 +55,10 @@ def temperature_index(serving: DataFrame, matrix_days: int = 2_000) -> DataFrame
     calendar, counts, plain_mean, departure, weight, weighted = (c.to_numpy() for c in days.columns)
     dates = cities.selectExpr("history.obs_date AS dates")
 
-    if len(calendar) <= matrix_days:
-        matrix = _sharing_matrix(dates, calendar)
-        shared_means, links = matrix.dot, matrix.nonzero()
-    else:
-        shared_means = _shared_means_by_pass(dates, calendar)
-        links = _successive_days(dates, calendar)
-    index = _solve(shared_means, counts, departure)
+    index = _solve(_shared_means(dates, calendar), counts, departure)
 
     # The equations leave one level free per connected set of days; the offsets' sum fixes it.
-    sets = least_connected(*links, len(calendar))
+    sets = least_connected(*_successive_days(dates, calendar), len(calendar))
     index += np.bincount(sets, weighted - weight * index)[sets] / np.bincount(sets, weight)[sets]
     columns = (calendar, counts, plain_mean, index)
     rows = zip(*(column.tolist() for column in columns), strict=True)
@@ -93,29 +83,7 @@ def _solve(shared_means: SharedMeans, counts: np.ndarray, departure: np.ndarray)
     raise ArithmeticError("the index did not converge")
 
 
-def _sharing_matrix(dates: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """Entry (i, j) is the sum of 1 / history length over the cities that have both days."""
-    size = len(calendar)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, len(batch), _CITIES_PER_BLOCK):
-                block = batch["dates"].slice(start, _CITIES_PER_BLOCK)
-                lengths = block.value_lengths().to_numpy()
-                present = np.zeros((len(block), size))
-                places = calendar.searchsorted(np.asarray(block.flatten()))
-                present[np.arange(len(block)).repeat(lengths), places] = 1
-                total += present.T @ (present / lengths[:, None])
-        cells = np.flatnonzero(np.triu(total))
-        yield pa.record_batch([cells, total.ravel()[cells]], names=["cell", "value"])
-
-    upper = _summed(dates.mapInArrow(add_up, "cell BIGINT, value DOUBLE"), size * size)
-    upper = upper.reshape(size, size)
-    return upper + np.triu(upper, 1).T
-
-
-def _shared_means_by_pass(dates: DataFrame, calendar: np.ndarray) -> SharedMeans:
+def _shared_means(dates: DataFrame, calendar: np.ndarray) -> SharedMeans:
     def shared_means(values: np.ndarray) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(calendar))

@@ -24,7 +24,7 @@ EARTH_RADIUS_KM = 6371.0
 # A pair of cells is compared point by point once it holds at most this many pairs of points.
 SMALL_PAIR = 256
 
-# After this many halvings a cell is under a micrometre wide, and counts as a single spot.
+# After this many halvings a cell is under a micrometre wide, and is not halved again.
 _DEEPEST_LEVEL = 36
 
 _AXES = "xyz"
@@ -153,9 +153,8 @@ class _Grid:
         """The pairs that matter, each marked ``alike``, ``crowded``, or neither if it is small."""
         measured = pairs.selectExpr("a", "b", *_box_distances())
         kept = triage(measured.where(f"near <= {self.radius_km}"))
-        alike = "true" if is_last else "alike"
-        crowded = f"NOT {alike} AND double(a.size) * b.size > {SMALL_PAIR}"
-        return kept.selectExpr("a", "b", f"{alike} AS alike", f"{crowded} AS crowded")
+        crowded = f"NOT alike AND double(a.size) * b.size > {SMALL_PAIR} AND NOT {is_last}"
+        return kept.selectExpr("a", "b", "alike", f"{crowded} AS crowded")
 
     def _cell(self, level: int) -> str:
         indexes = ", ".join(f"floor({axis} / {self.side}D * {2**level})" for axis in _AXES)

@@ -110,8 +110,10 @@ class Series:
         segment_rows = int(conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
         if longest is None or longest > MIN_CUTS * segment_rows:
             cuts = self._draw_cuts(positions, segment_rows)
-            self._most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
-            self._cuts = materialize(cuts) if self._most_cuts else None
+            drawn = cuts.toArrow()
+            self._most_cuts = max(map(len, drawn["_cuts"]), default=0)
+            if self._most_cuts:
+                self._cuts = positions.sparkSession.createDataFrame(drawn, cuts.schema)
 
     @property
     def is_split(self) -> bool:
@@ -125,10 +127,10 @@ class Series:
         """
         if not self.is_split or SEGMENT in rows.columns:
             return rows
-        return materialize(self._with_segments(rows))
+        return self._with_segments(rows)
 
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
-        """Add one column per named scan."""
+        """Add one column per named scan. The rows of long keys are computed twice."""
         if not self.is_split:
             plain = (f"{self._within(scan, self.keys)} AS {name}" for name, scan in scans.items())
             return rows.selectExpr("*", *plain)
@@ -205,13 +207,17 @@ class Series:
             end = "1 PRECEDING" if scan.frame_end == "CURRENT ROW" else scan.frame_end
             carried.append(f"{scan.over(name, self.keys, [SEGMENT], end)} AS _carried_{name}")
         segment_keys = [*self.keys, SEGMENT]
-        segments = summarize(segmented.where(f"{SEGMENT} IS NOT NULL"), segment_keys, **summaries)
+        # Spark pushes a semi join down to the source, so the other keys' rows are dropped early.
+        long_keys = _look_up(segmented, self._cuts.drop("_cuts"), self.keys, "left_semi")
+        segments = summarize(long_keys, segment_keys, **summaries)
         return segments.selectExpr(*segment_keys, *carried)
 
 
-def _look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join, with null equal to null, to a table whose size is bounded by MAX_CUTS."""
+def _look_up(
+    rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join, with null equal to null, to a table whose size is bounded by MAX_CUTS."""
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     lookup = F.broadcast(bounded.withColumnsRenamed(aliases))
-    return rows.join(lookup, same_key, "left").drop(*aliases.values())
+    return rows.join(lookup, same_key, how).drop(*aliases.values())

@@ -63,7 +63,7 @@ def test_baselines_equal_plain_repeated_clipping(spark, folder):
     assert_rows(queries.robust_city_baseline(spark, folder), expected)
 
 
-def test_cities_with_too_many_values_for_a_task_are_clipped_the_same_way(frame):
+def test_cities_finish_clipping_after_different_numbers_of_rounds(frame):
     draw = random.Random(8)
     cities = {
         "wide": [draw.random() for _ in range(60)] + [30.0, -900.0],
@@ -76,7 +76,7 @@ def test_cities_with_too_many_values_for_a_task_are_clipped_the_same_way(frame):
         for city, values in cities.items()
         for hour, value in enumerate(values)
     ]
-    fitted = baseline.clipped_baselines(frame(rows, SILVER_SCHEMA), task_values=10)
+    fitted = baseline.clipped_baselines(frame(rows, SILVER_SCHEMA))
     assert_rows(fitted, [(city, *clipped(values)) for city, values in cities.items()])
 
 
@@ -112,8 +112,7 @@ def test_index_equals_least_squares(spark, folder):
     assert_rows(found.drop("index_c"), tuples(run_sql(means, folder)))
 
 
-@pytest.mark.parametrize("matrix_days", [100, 0], ids=["one pass", "pass per step"])
-def test_index_treats_cities_without_shared_days_separately(frame, matrix_days):
+def test_index_treats_cities_without_shared_days_separately(frame):
     draw = random.Random(9)
 
     def history(city: str, *days: int) -> list[tuple]:
@@ -123,7 +122,7 @@ def test_index_treats_cities_without_shared_days_separately(frame, matrix_days):
     interleaved, alone = history("e", 1, 3, 5) + history("f", 3), history("g", 9)
     serving = frame(chain + interleaved + alone, "city STRING, obs_date DATE, avg_temp_c DOUBLE")
     expected = [day for rows in (chain, interleaved, alone) for day in index_by_least_squares(rows)]
-    found = index.temperature_index(serving, matrix_days).select("obs_date", "index_c")
+    found = index.temperature_index(serving).select("obs_date", "index_c")
     assert_rows(found, expected, tolerance=1e-6)
 
 
