@@ -17,6 +17,8 @@ from skyledger.readings import (
 )
 from skyledger.weather import LONGITUDE, READING_KEY, TEMPERATURE
 
+_BLOCK_HOURS = 4096
+
 
 def fill_hours(silver: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """A temperature for every whole hour between a city's first and last possible one.
@@ -35,9 +37,11 @@ def fill_hours(silver: DataFrame, max_gap_hours: int = 6) -> DataFrame:
         "next.temperature_c AS until_c",
     )
     first, last = ceil_div("since", HOUR), floor_div("until - 1", HOUR)
-    hours = spans.where(f"{first} <= {last}").selectExpr(
-        "*", f"explode(sequence({first} * {HOUR}, {last} * {HOUR}, {HOUR})) AS hour"
-    )
+    # A stray date can make a span of centuries, so it is cut into blocks before it is listed.
+    blocks = f"explode(sequence({first}, {last}, {_BLOCK_HOURS})) AS block"
+    in_block = f"explode(sequence(block, least(block + {_BLOCK_HOURS - 1}, {last}))) AS hour_no"
+    hours = spans.where(f"{first} <= {last}").selectExpr("*", blocks).selectExpr("*", in_block)
+    hours = hours.selectExpr("*", f"hour_no * {HOUR} AS hour")
     bridged = f"until - since <= {max_gap_hours * HOUR}"
     between = "since_c + (until_c - since_c) * ((hour - since) / (until - since))"
     return hours.selectExpr(

@@ -1,16 +1,20 @@
 """Figures that relate cities to those around them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.analytics.hourly import wet_readings
 from skyledger.functions.numbers import floor_div
 from skyledger.functions.times import HOUR, micros
 from skyledger.operators.components import with_component
-from skyledger.operators.grouping import summarize
+from skyledger.operators.grouping import summarize, top_per_key
 from skyledger.operators.proximity import nearest_points, within_radius
 from skyledger.places import city_points
 from skyledger.scratch import materialize
 
+# So many of the links between two cells are tried before all the others.
+_LIKELY_LINKS = 16
+
 
 def fallbacks(cities: DataFrame, count: int = 5, radius_km: float = 100) -> DataFrame:
     """Each city's nearest others, to stand in when its own feed fails."""
@@ -55,18 +59,11 @@ def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> Dat
     )
     showers = summarize(
         wet,
-        ["node", "hour", "vertex"],
+        ["node", "home", "hour", "vertex"],
         first=f"min({micros('obs_time')})",
         last=f"max({micros('obs_time')})",
     )
-    same_or_next = "explode(array(hour, hour + 1)) AS hour"
-    reaching = showers.selectExpr("node", "vertex AS a", "last", same_or_next)
-    reached = showers.selectExpr("node AS partner", "hour", "vertex AS b", "first")
-    edges = (
-        reaching.join(nearby.links, "node")
-        .join(reached, ["partner", "hour"])
-        .where(f"first - last <= {HOUR}")
-    )
+    edges = _witnessed_edges(materialize(showers), materialize(nearby.links))
     systems = summarize(
         with_component(wet.where("level = 0"), edges),
         ["component"],
@@ -78,3 +75,33 @@ def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> Dat
         peak_mm="max(precipitation_mm)",
     )
     return systems.drop("component")
+
+
+def _witnessed_edges(showers: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of wet cells ``a`` and ``b`` that a link between two of their showers joins.
+
+    One witness is enough. In widespread rain the largest few links between two cells supply it, and
+    only the pairs that they leave open are tried with the others.
+    """
+    cells, ends = ["home", "partner_home"], ["a", "b"]
+    vertices = showers.select("home", "hour", "vertex").distinct()
+    same_or_next = "explode(array(hour, hour + 1)) AS hour"
+    possible = (
+        vertices.selectExpr("home", "vertex AS a", same_or_next)
+        .join(links.select(*cells).distinct(), "home")
+        .join(vertices.toDF("partner_home", "hour", "b"), ["partner_home", "hour"])
+        .where("a != b")
+    )
+    reaching = showers.selectExpr("vertex AS a", "node", "last")
+    reached = showers.selectExpr("vertex", "node AS wet_node", "first")
+    in_time = F.expr(f"b = vertex AND partner = wet_node AND first - last <= {HOUR}")
+
+    def witnessed(pairs: DataFrame, by: DataFrame) -> DataFrame:
+        tried = pairs.join(reaching, "a").join(by, ["node", *cells])
+        return tried.join(reached, in_time, "left_semi").select(*ends).distinct()
+
+    largest = [F.desc("partner_size"), F.xxhash64("node", "partner")]
+    likely = top_per_key(links, cells, largest, _LIKELY_LINKS, "place")
+    found = materialize(witnessed(possible, likely))
+    with_more_links = possible.join(likely.where(f"place = {_LIKELY_LINKS}"), cells, "left_semi")
+    return found.union(witnessed(with_more_links.join(found, ends, "left_anti"), links))

@@ -4,7 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.audits import deliveries, payloads, quality, revisions, sensors, volume
+from skyledger.audits import (
+    deliveries,
+    layers,
+    neighbours,
+    payloads,
+    quality,
+    revisions,
+    sensors,
+    volume,
+)
 from skyledger.checks import SILVER_CHECKS
 from skyledger.operators.grouping import duplicate_keys
 from skyledger.operators.quality import run_checks
@@ -117,6 +126,12 @@ def staging_landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return deliveries.unlanded_rows(staged, landed, cursor)
 
 
+def gold_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows that disagree with what silver now gives, and days that only one side has."""
+    tables = table_scans(spark, data_dir, "silver_readings", "serving_recent")
+    return layers.reconcile_serving(*tables)
+
+
 def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities are up to date, stale or silent, and which deliver without being configured."""
     return deliveries.freshness(*table_scans(spark, data_dir, "cities", "landed_readings"))
@@ -154,6 +169,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.gaps(table_scan(spark, data_dir, "silver_readings"))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest API requests of up to two days that cover each city's gaps."""
+    return sensors.refetch_plan(*table_scans(spark, data_dir, "silver_readings", "cities"))
+
+
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely the configured cities cover each day."""
     return sensors.coverage(*table_scans(spark, data_dir, "silver_readings", "cities"))
@@ -172,9 +192,9 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that disagree with the nearby cities at the same time."""
     silver, cities = table_scans(spark, data_dir, "silver_readings", "cities")
-    return sensors.neighbour_disagreements(silver, cities)
+    return neighbours.disagreements(silver, cities)
 
 
 def sensor_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thermometers that read steadily warmer or colder than those around them."""
-    return sensors.biases(*table_scans(spark, data_dir, "silver_readings", "cities"))
+    """Periods in which a thermometer read steadily warmer or colder than those around it."""
+    return neighbours.biases(*table_scans(spark, data_dir, "silver_readings", "cities"))

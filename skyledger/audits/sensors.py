@@ -1,13 +1,11 @@
-"""Faults that pass the range check: gaps, spikes, frozen values and disagreeing neighbours."""
+"""Faults that pass the range check: gaps, spikes and frozen values."""
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.numbers import floor_div, round_measure
 from skyledger.functions.times import HOUR, micros, micros_between
 from skyledger.operators.grouping import summarize
-from skyledger.operators.proximity import within_radius
-from skyledger.operators.series import Series, following, previous
-from skyledger.places import city_points
+from skyledger.operators.series import following, previous
 from skyledger.readings import (
     CITY_DAY,
     city_series,
@@ -38,8 +36,43 @@ def gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(silver: DataFrame, cities: DataFrame, span_days: int = 2) -> DataFrame:
+    """The fewest requests of up to ``span_days`` whole days that cover each city's gaps.
+
+    A request starts on the earliest gap day not yet covered. The calendar bounds a city's lists.
+    """
+    if span_days < 1:
+        raise ValueError("a request spans at least one day")
+    found = materialize(
+        gaps(silver).selectExpr("*", "date(gap_start) AS first_day", "date(gap_end) AS last_day")
+    )
+    next_start = f"greatest(gap.first_day, try_element_at(starts, -1) + {span_days})"
+    needed = f"sequence({next_start}, gap.last_day, INTERVAL {span_days} DAYS)"
+    cover = f"(starts, gap) -> IF({next_start} > gap.last_day, starts, concat(starts, {needed}))"
+    in_order = "sort_array(collect_set(struct(first_day, last_day)))"
+    requested_days = (
+        summarize(found, ["city"], starts=f"aggregate({in_order}, array()::ARRAY<DATE>, {cover})")
+        .selectExpr("city", "posexplode(starts) AS (place, start_date)")
+        .selectExpr("*", f"explode(sequence(start_date, start_date + {span_days - 1})) AS day")
+    )
+    gap_days = found.selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+    hours = "IF(day = last_day, hour(gap_end), 23) - IF(day = first_day, hour(gap_start), 0) + 1"
+    requests = summarize(
+        requested_days.join(gap_days, ["city", "day"]),
+        ["city", "place + 1L AS request_no", "start_date"],
+        end_date="max(day)",
+        missing_hours=f"sum({hours})",
+    )
+    return requests.join(cities.select("city", "latitude", "longitude"), "city", "left")
+
+
 def coverage(silver: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each day with rows, how many configured cities cover all, some or none of its hours."""
+    """How many configured cities cover all, some or none of each day's hours.
+
+    Every day from silver's first to its last has a row, also one without any reading.
+    """
+    span = "sequence(date(min(obs_time)), date(max(obs_time)))"
+    calendar = keyed_rows(silver).selectExpr(f"explode({span}) AS obs_date")
     # One bit per clock hour counts the distinct hours in a single aggregate.
     city_days = summarize(
         keyed_rows(silver), CITY_DAY, hours="bit_count(bit_or(shiftleft(1, hour(obs_time))))"
@@ -51,10 +84,11 @@ def coverage(silver: DataFrame, cities: DataFrame) -> DataFrame:
         partial_cities="count_if(hours < 24)",
         hours="sum(hours)",
     )
+    days = calendar.join(days, "obs_date", "left").fillna(0)
     return days.withColumn("configured", cities.selectExpr("count(*)").scalar()).selectExpr(
         "* EXCEPT (hours, configured)",
         "configured - complete_cities - partial_cities AS absent_cities",
-        "hours / (24 * configured) AS hour_coverage",
+        "try_divide(hours, 24 * configured) AS hour_coverage",
     )
 
 
@@ -99,98 +133,3 @@ def stuck_runs(silver: DataFrame, min_readings: int = 6) -> DataFrame:
         temperature_c="max(temperature_c)",
     )
     return runs.where(f"readings >= {min_readings}").drop("run_no")
-
-
-def neighbour_disagreements(
-    silver: DataFrame,
-    cities: DataFrame,
-    radius_km: float = 50,
-    min_neighbours: int = 3,
-    tolerance_c: float = 5,
-) -> DataFrame:
-    """Temperatures over ``tolerance_c`` from the median of the nearby cities at the same time."""
-    compared = neighbour_medians(silver, cities, radius_km, min_neighbours)
-    return compared.where(f"abs(deviation_c) > {tolerance_c}")
-
-
-def biases(
-    silver: DataFrame,
-    cities: DataFrame,
-    radius_km: float = 50,
-    min_neighbours: int = 3,
-    tolerance_c: float = 2,
-) -> DataFrame:
-    """How far each city's temperatures lie from those of its neighbours on average.
-
-    A city is ``biased`` if, over at least a day of comparisons, nine in ten are more than
-    ``tolerance_c`` off in the same direction. A few spikes therefore do not make it so.
-    """
-    cities_compared = summarize(
-        neighbour_medians(silver, cities, radius_km, min_neighbours),
-        ["city"],
-        comparisons="count(*)",
-        bias_c="avg(deviation_c)",
-        too_warm=f"count_if(deviation_c > {tolerance_c})",
-        too_cold=f"count_if(deviation_c < -{tolerance_c})",
-    )
-    one_sided = "greatest(too_warm, too_cold) * 10 >= comparisons * 9"
-    return cities_compared.selectExpr("*", f"comparisons >= 24 AND {one_sided} AS biased")
-
-
-def neighbour_medians(
-    silver: DataFrame, cities: DataFrame, radius_km: float, min_neighbours: int
-) -> DataFrame:
-    """Each possible temperature with the median of the other cities in reach at the same time.
-
-    Readings are never paired. Cities with the same surroundings form a district, and the middle
-    values in reach of a district are found once per time, from counts per value. Leaving a city's
-    own reading out moves the median by at most one place.
-    """
-    nearby = within_radius(city_points(cities), radius_km)
-    members = nearby.members.withColumnRenamed("point", "city")
-    districts, reach = _districts(members, nearby.links, min_neighbours + 1)
-    most_cities = districts.selectExpr("coalesce(max(size), 0)").first()[0]
-
-    readings = materialize(possible_temperatures(silver))
-    value = ["obs_time", "temperature_c"]
-    per_node = summarize(readings.join(members, "city"), ["node", *value], votes="count(*)")
-    votes = summarize(per_node.join(reach, "node"), ["district", *value], votes="sum(votes)")
-    keys = ["district", "obs_time"]
-    # The two middle places among the n - 1 other cities, and the place after each.
-    low, high = "n DIV 2", "(n + 1) DIV 2"
-    places = {"low": low, "after_low": f"{low} + 1", "high": high, "after_high": f"{high} + 1"}
-    series = Series(votes, keys, ["temperature_c"], longest=most_cities)
-    middles = summarize(
-        series.order_statistics(votes, "votes", **places).where(f"n > {min_neighbours}"),
-        keys,
-        neighbours="max(n) - 1",
-        **{name: f"max({name})" for name in places},
-    )
-    halves = (f"IF(temperature_c > {name}, {name}, after_{name})" for name in ("low", "high"))
-    median = f"({' + '.join(halves)}) / 2"
-    return (
-        readings.join(districts, "city")
-        .join(materialize(middles), keys)
-        .selectExpr(*READING_KEY, "temperature_c", "neighbours", f"{median} AS median_c")
-        .selectExpr("*", f"{round_measure('temperature_c - median_c', 6)} AS deviation_c")
-    )
-
-
-def _districts(members: DataFrame, links: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each city's ``district`` with the ``size`` of its surroundings, and the nodes in those.
-
-    Cities that share their smallest node have the same partners, and so may those of other nodes.
-    A district is therefore named by a 128-bit fingerprint of its partners.
-    """
-    innermost = materialize(summarize(members, ["city"], inner_node="max_by(node, level)"))
-    enclosing = innermost.join(members, "city").select("inner_node", "node").distinct()
-    partners = materialize(enclosing.join(links, "node").drop("node", "home", "partner_home"))
-    fingerprints = summarize(
-        partners,
-        ["inner_node"],
-        district="hex(bit_xor(xxhash64(1, partner))) || ':' || hex(bit_xor(xxhash64(2, partner)))",
-        size="sum(partner_size)",
-    )
-    named = materialize(fingerprints.where(f"size >= {min_size}"))
-    reach = partners.join(named, "inner_node").selectExpr("district", "partner AS node").distinct()
-    return innermost.join(named, "inner_node"), reach
