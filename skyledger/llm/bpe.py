@@ -20,7 +20,6 @@ from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame

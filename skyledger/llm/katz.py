@@ -77,7 +77,7 @@ class Table:
         return Exchange(self.sharding.shards * max(self.replicas))
 
     def request(self, grams: Grams, senders: np.ndarray) -> pa.RecordBatch:
-        """Parcels that take n-grams, each with a number for its sender, to a copy of their shard."""
+        """Parcels that take n-grams, each with its sender's number, to a copy of their shard."""
         shards = self.sharding.shard_of(grams)
         copies = _scattered(senders) % np.array(self.replicas, np.int32)[shards]
         rows = Rows.of(grams.spelled(), senders)
@@ -93,7 +93,7 @@ class KatzModel:
 
 
 def fit_katz(docs: DataFrame, path: str, order: int = 2, shard_bytes: int = 8 << 20) -> KatzModel:
-    """Count all texts into a model in the new folder ``path``, a shard per ``shard_bytes`` of text."""
+    """Build a model of all texts in the new folder ``path``, with a shard per ``shard_bytes``."""
     spark, corpus = docs.sparkSession, texts(docs).select("text")
     size = corpus.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0]
     shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)

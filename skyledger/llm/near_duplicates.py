@@ -62,7 +62,7 @@ def near_duplicate_groups(
     A group is named after its least ``doc_id``, and that document is the one kept.
     """
     keyed = texts(docs, row_key().alias("row_key"))
-    sketched = keyed.select("doc_id", "row_key", sketch("text", similarity.shingle_words).alias("s"))
+    sketched = keyed.withColumn("s", sketch("text", similarity.shingle_words))
     rows = materialize(
         sketched.selectExpr("doc_id", "row_key", "s.*", "monotonically_increasing_id() AS row")
     )

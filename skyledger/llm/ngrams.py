@@ -78,7 +78,7 @@ def without_last(spelled: pa.Array) -> pa.Array:
 class Sharding:
     """N-grams of one ``order`` are kept with their context, so a shard can normalise them.
 
-    A context in ``spreads`` is too common for that, and is spread by last token over so many shards.
+    A context in ``spreads`` is too common for that, and is split by last token that many ways.
     """
 
     order: int
@@ -111,7 +111,7 @@ class Shard:
 
     @classmethod
     def load(cls, stored: pa.Table, discounted: list[float], spread_weights: dict) -> "Shard":
-        """Open a table's row, if there is one. Spread contexts get their weights over all shards."""
+        """Open a table's row, if there is one. Spread contexts get their overall weights."""
         if len(stored):
             grams, contexts = Rows.unpack(stored["grams"]), Rows.unpack(stored["contexts"])
         else:

@@ -82,7 +82,7 @@ def remove_repeats(
 def drop_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with all their columns, and repeats cut out of ``text``.
 
-    A character goes whole if part of it does. A document that is cut down to white space is dropped.
+    A character goes whole if part of it does. A document cut down to white space is dropped.
     """
     rest = _without_spans(
         F.col("row.text").cast("binary"), lambda piece: piece.decode(errors="ignore").encode()
@@ -106,7 +106,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, part_segments: int) -> DataFram
 
 
 def _merged(found: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the stretches of one text that overlap or touch, and give their ``start`` and ``end``."""
+    """Join the stretches of one text that overlap or touch into a ``start`` and ``end``."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (

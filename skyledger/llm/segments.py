@@ -16,7 +16,7 @@ from skyledger.llm.arrays import bytes_of, changes, mix, offsets_of, owners_of,
 
 SEGMENT = "key BINARY, start INT, length INT, anchor LONG, digest BINARY, copies LONG, uses LONG"
 
-# Long texts are handled in overlapping pieces of this many windows, which fit the processor's cache.
+# Long texts are read in overlapping pieces of this many windows, which fit the processor's cache.
 _PIECE_WINDOWS = 1 << 15
 _PLACE_BITS = 24
 _MULTIPLIERS = mix(np.arange(1, 33, dtype=np.uint64)) | 1

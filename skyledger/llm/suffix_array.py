@@ -40,7 +40,8 @@ class Repeats:
     def covered(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the stretches that overlapping occurrences cover."""
         longest = np.zeros(len(self.suffixes), np.int64)
-        for first, end, length in np.transpose([self.firsts, self.ends, self.lengths])[::-1].tolist():
+        outermost_first = np.transpose([self.firsts, self.ends, self.lengths])[::-1]
+        for first, end, length in outermost_first.tolist():
             longest[first:end] = length
         order = np.flatnonzero(longest)
         order = order[np.argsort(self.suffixes[order])]
@@ -55,7 +56,7 @@ def maximal_repeats(
 ) -> Repeats:
     """The maximal repeats of ``least`` bytes or more, among strings of at least that length.
 
-    The strings marked as ``repeated`` stand for two or more equal ones; their start is listed twice.
+    A string marked as ``repeated`` stands for two or more equal ones; its start is listed twice.
     """
     counts = np.diff(offsets) - least + 1
     starts = np.concatenate([ranges(offsets[:-1], counts), offsets[:-1][repeated]])

@@ -174,7 +174,8 @@ def _term_uses(chunk: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     pairs = pairs[changes(pairs)]
     by_word = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
     codes = by_word[:, pairs & 0xFFFFFFFF]
-    return terms.dictionary, np.broadcast_to(pairs >> 32, codes.shape)[codes >= 0], codes[codes >= 0]
+    owners = np.broadcast_to(pairs >> 32, codes.shape)
+    return terms.dictionary, owners[codes >= 0], codes[codes >= 0]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ BENCHMARK = "item_id LONG, text STRING"
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "score kept row row_key key spans found ids size vertex label statistics fingerprint item_id a.b"
+    "score kept row row_key key spans found ids size vertex label statistics fingerprint a.b"
 ).split()
 
 _SYLLABLES = "ka lo mi ne su ta ri vo pe da zu fé".split()

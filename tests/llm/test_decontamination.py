@@ -29,7 +29,8 @@ def test_realistic_leaks_are_those_that_a_plain_search_finds(spark, data_dir, co
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'\w+', text.casefold()))} "
 
-    items = [(i, plain(text)) for i, text in tuples(spark.read.parquet(f"{data_dir}/benchmark.parquet"))]
+    benchmark = tuples(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    items = [(item_id, plain(text)) for item_id, text in benchmark]
     texts = corpus.text.map(plain).items()
     expected = [(doc_id, i) for doc_id, text in texts for i, item in items if item in text]
     assert expected

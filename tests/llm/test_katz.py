@@ -2,7 +2,6 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 import pytest
 

@@ -64,5 +64,6 @@ def test_bit_counts_estimate_the_similarity(frame):
     shifts = [0, 100, 400, 1000]
     pairs = frame([(numbers(0, 1000), numbers(s, 1000)) for s in shifts], "a STRING, b STRING")
     sketched = pairs.select(*(sketch(end, 1)["signature"].alias(end) for end in "ab"))
-    found = [row[0] for row in sketched.select(estimated_similarity(F.col("a"), F.col("b"))).collect()]
+    estimates = sketched.select(estimated_similarity(F.col("a"), F.col("b")))
+    found = [row[0] for row in estimates.collect()]
     assert found == pytest.approx([(1000 - s) / (1000 + s) for s in shifts], abs=0.1)
