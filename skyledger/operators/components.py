@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from skyledger.operators.grouping import summarize
+from skyledger.operators.grouping import splittable, summarize
 from skyledger.scratch import materialize
 from skyledger.session import ship_with_tasks
 
@@ -26,24 +26,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round the tasks turn the edges that they see into stars. Then every vertex takes its
     least neighbour as its parent, and all edges move up to the parents, which halves long chains.
-    The rounds end when no edge moves. Spark splits a hub over many tasks.
+    The rounds end when the stars no longer touch. Spark splits a hub over many tasks.
     """
     while True:
         ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
         stars = materialize(ordered.hint("rebalance", "a").mapInArrow(_stars, ordered.schema))
-        parents = materialize(summarize(stars, ["a AS vertex"], component="min(b)"))
-        moves = (
+        parents = splittable(summarize(stars, ["a AS vertex"], component="min(b)"))
+        # A vertex is the root of its star or has one; in two different stars, it has two roots.
+        roots = stars.selectExpr("stack(2, a, b, b, b) AS (vertex, root)")
+        if not summarize(roots, ["vertex"], torn="min(root) < max(root)").where("torn").count():
+            return parents
+        edges = (
             stars.join(parents.toDF("a", "above_a"), "a")
             .join(parents.toDF("b", "above_b"), "b", "left")
-            .selectExpr(
-                "IF(b = above_a, a, above_a) AS a",
-                "coalesce(above_b, b) AS b",
-                "b != above_a OR above_b IS NOT NULL AS moved",
-            )
+            .selectExpr("IF(b = above_a, a, above_a) AS a", "coalesce(above_b, b) AS b")
         )
-        if moves.where("moved").count() == 0:
-            return parents
-        edges = moves
 
 
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:

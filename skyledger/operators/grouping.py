@@ -12,6 +12,14 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*map(F.expr, keys)).agg(*columns)
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """The same rows, as a side of a join in which Spark may split the other side's hot keys.
+
+    It does that only if both sides are shuffled for the join, so this hides their partitioning.
+    """
+    return aggregate.selectExpr("inline(array(struct(*)))")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, then by the other columns from left to right.
 
