@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.corpus import row_key, texts
 from skyledger.llm.minhash import estimate_error, estimated_similarity, shingle_set, sketch
 from skyledger.operators.components import with_component
-from skyledger.operators.grouping import summarize
+from skyledger.operators.grouping import splittable, summarize
 from skyledger.scratch import materialize, materialized
 
 # A pair is given up only if its estimate is this many standard deviations too low.
@@ -73,9 +73,13 @@ def near_duplicate_groups(
     placed = rows.join(sets.select("set_key", "vertex"), "set_key", "left").selectExpr(
         "doc_id", "row_key", "size", "coalesce(vertex, row) AS vertex"
     )
-    grouped = materialize(with_component(placed, _links(sets, keyed, similarity)))
+    grouped = materialize(
+        placed.join(_components(sets, keyed, similarity), "vertex", "left").withColumn(
+            "component", F.coalesce("component", "vertex")
+        )
+    )
     leader = "min(struct(doc_id IS NULL, doc_id, row_key))"
-    leaders = materialize(summarize(grouped, ["component"], leader=leader))
+    leaders = splittable(summarize(grouped, ["component"], leader=leader))
     return grouped.join(leaders, "component").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -92,11 +96,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
-@materialized
-def _links(sets: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``a`` and ``b`` between sets, which connect what all links together connect."""
-    members = _members(sets)
-    spokes = members.where("vertex != centre")
+def _components(sets: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of every ``vertex`` that may have a link."""
+    spokes = _spokes(sets)
     star = spokes.selectExpr("vertex AS a", "centre AS b").distinct()
     candidates = materialize(
         _pairs_where(similarity.plausible(), star, sets.select("vertex", "signature"))
@@ -116,23 +118,24 @@ def _links(sets: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFra
     groups = materialize(with_component(whole_sets.select("vertex"), star_links))
     labelled = spokes.join(groups, "vertex")
     mixed = summarize(labelled, ["bucket"], mixed="min(component) < max(component)").where("mixed")
-    unsettled = labelled.join(materialize(mixed), "bucket").select("vertex", "component").distinct()
+    unsettled = labelled.join(splittable(mixed), "bucket").select("vertex", "component").distinct()
     rest = _links_across_groups(materialize(whole_sets.join(unsettled, "vertex")), similarity)
-    return groups.toDF("a", "b").union(rest)
+    merged = with_component(groups.toDF("member", "vertex"), rest)
+    return merged.selectExpr("member AS vertex", "component")
 
 
 @materialized
-def _members(sets: DataFrame) -> DataFrame:
-    """Each ``vertex`` of each ``bucket`` with several ``members``, and the bucket's ``centre``.
+def _spokes(sets: DataFrame) -> DataFrame:
+    """Each ``bucket``, with its ``centre`` and number of ``members``, once per other ``vertex``.
 
     The centre is the member with the fullest buckets overall: among edited copies, the original.
     """
     entries = sets.selectExpr("vertex", "explode(bands) AS bucket")
     sizes = summarize(entries, ["bucket"], members="count(*)").where("members > 1")
-    members = materialize(entries.join(materialize(sizes), "bucket"))
+    members = materialize(entries.join(splittable(sizes), "bucket"))
     ranked = members.withColumn("company", F.sum("members").over(Window.partitionBy("vertex")))
     centres = summarize(ranked, ["bucket"], centre="max(struct(company, vertex)).vertex")
-    return members.join(materialize(centres), "bucket")
+    return members.join(splittable(centres), "bucket").where("vertex != centre")
 
 
 def _pairs_where(condition: Column, pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def _links_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     commonest_first = Window.partitionBy("vertex").orderBy(F.desc("sets"), "shingle")
     prefixes = materialize(
-        entries.join(materialize(frequencies.where("crosses")), "shingle")
+        entries.join(splittable(frequencies.where("crosses")), "shingle")
         .withColumn("rest", F.row_number().over(commonest_first))
         .where(similarity.reached(F.col("rest"), F.col("size"), F.col("rest")))
     )
@@ -170,7 +173,7 @@ def _links_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         groups="count(*)",
     )
     filed = materialize(
-        prefixes.join(materialize(crowds.where("groups > 1")), "shingle")
+        prefixes.join(splittable(crowds.where("groups > 1")), "shingle")
         .where(similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
         .selectExpr("shingle", "vertex", "rest", "component != main AS outsider")
     )
