@@ -46,7 +46,7 @@ from skyledger.scratch import materialize, materialized, temporary_results
 from skyledger.sources.files import Folder
 
 # Logarithms are added as whole multiples of this, so that sums do not depend on their order.
-_UNIT = 2.0**-30
+_UNIT = 2.0**-34
 _NO_ID = -(2**63)
 _COUNTED = f"{PARCELS}, tokens LONG, size LONG, spectrum ARRAY<LONG>"
 _STORED = """
@@ -55,6 +55,7 @@ _STORED = """
     spread ARRAY<STRUCT<context STRING, total DOUBLE, freed DOUBLE, covered DOUBLE>>
 """
 _FIGURES = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+_TOTALS = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -130,15 +131,16 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
             grams, tokens = Grams.in_texts(chunk["text"], top.sharding.order)
             yield top.request(grams, np.repeat(chunk["doc_id"].fill_null(_NO_ID), tokens))
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        partial = [_by_document(rows.numbers) for rows in in_steps(parcels["parcel"])]
-        return pa.table(list(_by_document(np.hstack(partial))), _FIGURES)
-
     figures = _back_off(model, len(model.tables), texts(docs).mapInArrow(ask, PARCELS))
-    schema = ", ".join(f"{name} LONG" for name in _FIGURES)
-    totals = Exchange(top.sharding.shards).deliver(figures).applyInArrow(add_up, schema)
-    scores = {name: F.col(name) * _UNIT for name in ("base_score", "score")}
-    return totals.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NO_ID)), **scores})
+    totals = Exchange(top.sharding.shards).deliver(figures).applyInArrow(_add_up, _TOTALS)
+    return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    *counts, base, score = np.hstack([_by_document(r.numbers) for r in in_steps(parcels["parcel"])])
+    partial = pa.table([*counts, base * _UNIT, score * _UNIT], _FIGURES)
+    totals = partial.group_by("doc_id").aggregate([(name, "sum") for name in _FIGURES[1:]])
+    return totals.rename_columns(_FIGURES)
 
 
 def _back_off(model: KatzModel, order: int, requests: DataFrame) -> DataFrame:

@@ -43,14 +43,18 @@ def test_lanes_wrap_around_and_come_back(spark):
     assert spark.range(1).select(fp.delete(fp.insert(full, of("a")), of("a")) == full).first()[0]
 
 
-def test_likeness_follows_the_share_of_common_paragraphs(spark):
-    def lines(start: int):
-        return of("\n".join(map(str, range(start, start + 30))))
-
-    pairs = [(lines(0), lines(shift)) for shift in (0, 10, 30)]
-    pairs += [(of(None), of("")), (of(""), of("a"))]
-    found = spark.range(1).select(F.array(*(fp.likeness(*pair) for pair in pairs))).first()[0]
-    assert found == [1, pytest.approx(0.5, abs=0.2), pytest.approx(0, abs=0.2), 1, 0]
+@pytest.mark.parametrize(("shift", "share"), [(0, 1), (10, 0.5), (30, 0)])
+def test_likeness_estimates_the_share_of_common_paragraphs_within_a_tenth(spark, shift, share):
+    def lines(start: str):
+        return fp.fingerprint(F.expr(f"array_join(sequence({start}, {start} + 29), '\\n')"))
+
+    pairs = spark.range(0, 20_000, 100).select(fp.likeness(lines("id"), lines(f"id + {shift}")))
+    assert np.sqrt(np.mean((np.array(pairs.collect()) - share) ** 2)) < 0.1
+
+
+def test_an_empty_text_is_like_a_null_one_and_unlike_any_other(spark):
+    found = spark.range(1).select(fp.likeness(of(""), of(None)), fp.likeness(of(""), of("a")))
+    assert tuple(found.first()) == (1, 0)
 
 
 def test_a_collection_has_the_fingerprint_of_all_its_paragraphs(odd_docs, documents):
