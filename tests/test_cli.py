@@ -60,7 +60,8 @@ def test_recorded_responses_of_all_runs_are_kept(command, frame, lake, tmp_path)
     for number in (1, 2):
         recorded = frame([response_row(number, "A", number, [1, 2])], RESPONSE_SCHEMA)
         recorded.drop("latitude", "longitude").write.parquet(f"{tmp_path}/{number}")
-        assert command("run", "--root", lake.root, "--responses", f"{tmp_path}/{number}")[0] == 0
+        run = ["run", "--root", lake.root, "--now", at(number).isoformat()]
+        assert command(*run, "--responses", f"{tmp_path}/{number}")[0] == 0
     outcomes = ["query", "response_outcomes", "--root", lake.root]
     assert [command(*outcomes, "--rows", rows)[1].count("|ok") for rows in (1, 5)] == [1, 2]
     assert "|fresh " in command("query", "city_freshness", "--root", lake.root)[1]

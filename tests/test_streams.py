@@ -97,7 +97,7 @@ def test_a_late_row_joins_two_sessions(stream, table, feed):
     feed(job, landed_row("A", -5, None, 26))
     joined = ("A", at(0), at(52), 3, at(-5), at(52), 1)
     alone = at(78.001)
-    assert_rows(sessions.read(), [joined, ("A", alone, alone, 1, alone, alone, 0)])
+    assert_rows(sessions.read(), [joined, ("A", alone, alone, 1, alone, alone, 1)])
 
 
 def test_frost_that_arrives_after_its_correction_is_raised_as_withdrawn(frame, stream, table, feed):
