@@ -12,6 +12,7 @@ A null text or one without a letter is ``und`` with score 0, and so is every tex
 was learned. A tie goes to the language with more training text, and then to the first by name.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -88,9 +89,10 @@ def fit_languages(
         .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
         .where(F.col("rate") >= F.greatest(F.col("highest") * least_share, F.lit(least_rate)))
     )
-    filters = _bloom_filters(typical.select("language", "gram"), len(languages), 1 << slot_bits)
-    filled = filters.sum(axis=1) / (filters.shape[1] + 1)
-    planes = np.packbits(filters, axis=0, bitorder="little")
+    size = 1 << slot_bits
+    planes = _planes(typical.select("language", "gram"), len(languages), size)
+    set_bits = [np.count_nonzero(planes[n // 8] & 1 << n % 8) for n in range(len(languages))]
+    filled = np.array(set_bits) / (size + 1)
     return LanguageFilters([row.lang for row in languages], planes, filled**_PROBES)
 
 
@@ -103,13 +105,14 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def _bloom_filters(typical: DataFrame, languages: int, size: int) -> np.ndarray:
-    """One row of bits per language. Spark merges them into 64-bit words, which are collected."""
+def _planes(typical: DataFrame, languages: int, size: int) -> np.ndarray:
+    """The filters' bytes. Spark merges their bits into 64-bit words, which are collected."""
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            plane, bit = np.divmod(batch["language"], 8)
             for slots in _slots(batch["gram"].to_numpy().view(np.uint64), size):
-                yield pa.record_batch({"bit": batch["language"].to_numpy() * size + slots})
+                yield pa.record_batch({"bit": (plane * size + slots) * 8 + bit})
 
     merged = (
         typical.mapInArrow(set_bits, "bit LONG")
@@ -117,9 +120,9 @@ def _bloom_filters(typical: DataFrame, languages: int, size: int) -> np.ndarray:
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
         .toArrow()
     )
-    words = np.zeros((languages, size // 64), "<i8")
+    words = np.zeros((math.ceil(languages / 8), size // 8), "<i8")
     words.flat[merged["word"].to_numpy()] = merged["bits"].to_numpy()
-    return np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
+    return words.view(np.uint8)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
