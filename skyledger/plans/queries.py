@@ -38,14 +38,14 @@ from skyledger.plans.steps import (
     run_past_failed_responses,
 )
 from skyledger.readings import BY_OBSERVATION_DAY, cast_timestamps
-from skyledger.scratch import materialize, work_folder
+from skyledger.scratch import materialize, shared_folder, work_folder
 from skyledger.session import configure
 from skyledger.sources.inputs import table_scan, table_scans
 from skyledger.sources.jdbc import Database, SqlTable, embedded_database
 from skyledger.sources.landing import read_landing
 from skyledger.sources.literals import literal_rows
 from skyledger.sources.replay import deliver_all, replay
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, name_of
 from skyledger.streaming.layers import apply_increment, touched_city_days
 from skyledger.weather import DAY_KEY, PAYLOAD_KEYS, READING_KEY, SILVER_SCHEMA
 
@@ -300,12 +300,16 @@ def bronze_compaction(
 def catalog_layers(
     spark: SparkSession, data_dir: str, namespace: str = "", stop_at: datetime = CUTOFF
 ) -> DataFrame:
-    """What another session sees of bronze, silver and gold, per city-day, after two loads."""
-    lake = Lakehouse(spark, work_folder(spark, "layers"), namespace)
+    """What another session sees of bronze, silver and gold, per city-day, after two loads.
+
+    A ``namespace`` that was used before keeps its rows; by default a new one is made up.
+    """
+    folder, landed = work_folder(spark, "layers"), table_scan(spark, data_dir, "landed_readings")
+    root = f"{shared_folder(spark)}/{namespace}" if namespace else folder
+    lake, seen = Lakehouse(spark, root, namespace), f"{folder}/seen"
     for table in (lake.bronze.table(), lake.silver, lake.gold):
         table.ensure()
-    seen = f"{lake.root}/seen"
-    for run_no in replay(table_scan(spark, data_dir, "landed_readings"), lake.landing, [stop_at]):
+    for run_no in replay(landed, f"{lake.landing}/{name_of(folder)}", [stop_at]):
         _refine_despite_failures(lake)
         names = lake.bronze.name, lake.silver.name, lake.gold.name
         layers = compare_layers(configure(spark.newSession()), *names)

@@ -1,5 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,13 +17,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("temporary_results", default=N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without a configured one."""
+    """The session's checkpoint folder. A local session without one gets one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="skyledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
