@@ -1,7 +1,7 @@
 """The pattern grammar of toxic clauses: five weighted transducers over word classes, composed.
 
 A path through them picks one insult or threat of a clause and weighs it by its surroundings. A
-plain insult weighs 1.
+plain insult weighs 1, and a clause weighs as much as all its paths.
 """
 
 from collections.abc import Iterator
@@ -52,7 +52,7 @@ _PICKED = (Tag.PICKED_INSULT, Tag.PICKED_THREAT)
 
 
 def clause_grammar() -> Acceptor:
-    """Gives a clause of tags the weight of its worst reading."""
+    """Weighs a clause of tags."""
     parts = [
         Transducer(False, _insult),
         Transducer(False, _threat, final=float),
@@ -83,16 +83,19 @@ def _threat(picked: bool, tag: Tag) -> Iterator[Arc]:
 def _target(reach: int, tag: Tag) -> Iterator[Arc]:
     """An insult is worse near a person, and a threat needs one to follow.
 
-    A positive state counts down from a target. A negative one bets that a target will come.
+    A positive state counts down from a target. A negative one bets that a target will come, and
+    its path carries what that target would add.
     """
     if tag == Tag.TARGET:
         yield _REACH, tag, 1.0
+    elif tag == Tag.PICKED_INSULT and reach > 0:
+        yield 0, tag, _AIMED_INSULT
     elif tag == Tag.PICKED_INSULT:
-        yield 0, tag, _AIMED_INSULT if reach > 0 else 1.0
-        yield -_REACH, tag, _AIMED_INSULT
+        yield 0, tag, 1.0
+        yield -_REACH, tag, _AIMED_INSULT - 1
     elif tag == Tag.PICKED_THREAT:
         yield 0, tag, _AIMLESS_THREAT
-        yield -_REACH, tag, 1.0
+        yield -_REACH, tag, 1 - _AIMLESS_THREAT
     elif reach >= 0:
         yield max(reach - 1, 0), tag, 1.0
     elif reach < -1 and tag != Tag.PAUSE:

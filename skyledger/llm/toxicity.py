@@ -27,8 +27,8 @@ from skyledger.llm.words import PUNCTUATION, Words, plain_words, split_words
 from skyledger.operators.grouping import summarize
 from skyledger.scratch import materialize, temporary_results
 
-# A term is a word, or a word's first few letters and a star, which covers its other forms too.
-_STEM_LENGTHS = (7, 6, 5, 4)
+# A term is a word, or a stem and a star, which covers all longer words that start with it.
+_STEM_LENGTHS = (7, 6, 5, 4, 3)
 # A toxic text names the suspects that have at least this share of its best one's merit.
 _NAMED_SHARE = 1 / 3
 _NEWTON_STEPS = 25
@@ -55,7 +55,7 @@ class ToxicityModel:
         cues = np.flatnonzero(np.isin(tags, [Tag.INSULT, Tag.SLIGHT, Tag.THREAT]))
         clauses = np.unique(np.searchsorted(bounds, cues, "right") - 1)
         spans = zip(bounds[clauses], bounds[clauses + 1], strict=True)
-        found = [self._grammar.best_weight(tags[start:end].tolist()) for start, end in spans]
+        found = [self._grammar.total_weight(tags[start:end].tolist()) for start, end in spans]
         owners = np.searchsorted(words.offsets, bounds[clauses], "right") - 1
         weights = np.bincount(owners, found, len(chunk)).astype(float)
         scores, matched = np.zeros(len(chunk)), weights > 0
@@ -117,7 +117,7 @@ def _insults(cases: DataFrame, least_uses: int, least_precision: float) -> list[
     suspects = (
         summarize(counts, ["term"], toxic="sum(toxic)", uses="sum(uses)")
         .where(f"toxic >= {least_uses} AND toxic >= uses * {least_precision}")
-        .selectExpr("term", "toxic * pow(toxic / uses, 4) AS merit")
+        .selectExpr("term", "toxic", "toxic * pow(toxic / uses, 4) AS merit")
     )
     toxic = cases.where("label = 1").select(F.xxhash64("text").alias("example"), "text")
     named = (
@@ -126,7 +126,11 @@ def _insults(cases: DataFrame, least_uses: int, least_precision: float) -> list[
         .withColumn("best", F.max("merit").over(Window.partitionBy("example")))
         .where(F.col("merit") >= F.col("best") * _NAMED_SHARE)
     )
-    return sorted(row.term for row in named.select("term").distinct().collect())
+    merits = dict(named.select("term", "merit").distinct().collect())
+    # A stem with no more merit than a longer term that it covers adds mostly innocent words.
+    stems = ((term, f"{term[:length]}*") for term in merits for length in _STEM_LENGTHS)
+    wider = {stem for term, stem in stems if stem != term and merits.get(stem, 0) <= merits[term]}
+    return sorted(merits.keys() - wider)
 
 
 def _features(weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -158,11 +162,11 @@ def _words_and_marks(chunk: pa.Array) -> Words:
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The words, then their stems from long to short; null where a word is too short."""
+    """The words, then their stems from long to short; null where a word is no longer than that."""
     yield vocabulary
     lengths = pc.utf8_length(vocabulary)
     for length in _STEM_LENGTHS:
-        star = pc.if_else(pc.greater_equal(lengths, length), "*", None)
+        star = pc.if_else(pc.greater(lengths, length), "*", None)
         yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), star, "")
 
 

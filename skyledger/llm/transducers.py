@@ -48,13 +48,12 @@ class Acceptor:
                     self._arcs[-1][symbol].append((numbers[after], weight))
         self._final = [transducer.final(state) for state in states]
 
-    def best_weight(self, symbols: Iterable[int]) -> float:
-        """The weight of the best path that reads these symbols, by the Viterbi algorithm."""
+    def total_weight(self, symbols: Iterable[int]) -> float:
+        """The summed weight of all paths that read these symbols, by the forward algorithm."""
         reached = {0: 1.0}
         for symbol in symbols:
             before, reached = reached, {}
             for state, weight in before.items():
                 for after, factor in self._arcs[state][symbol]:
-                    if weight * factor > reached.get(after, 0.0):
-                        reached[after] = weight * factor
-        return max((weight * self._final[state] for state, weight in reached.items()), default=0.0)
+                    reached[after] = reached.get(after, 0.0) + weight * factor
+        return sum(weight * self._final[state] for state, weight in reached.items())

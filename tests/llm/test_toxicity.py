@@ -18,7 +18,7 @@ UNTRAINED = ToxicityModel()
         ("What an idiot.", 1),
         ("You are an IDIOT!", 4),
         ("Idiot that you are", 4),
-        ("idiot moron", 1),
+        ("idiot moron", 2),
         ("Idiot. Moron", 2),
         ("You aren't an idiot.", 4 * 0.05),
         ("Not now, idiot", 1),
@@ -44,7 +44,7 @@ def test_composition_feeds_one_transducers_output_to_the_next():
     may_raise = Transducer(0, lambda state, digit: [(0, digit, 1.0), (0, digit + 1, 0.5)])
     parity = Transducer(0, lambda odd, digit: [((odd + digit) % 2, digit, 1.0)], final=float)
     odd_sum = Acceptor(compose(may_raise, parity), [0, 1])
-    assert [odd_sum.best_weight(digits) for digits in ([], [1, 0], [1, 1])] == [0, 1, 0.5]
+    assert [odd_sum.total_weight(digits) for digits in ([], [1, 0], [1, 1])] == [0, 1.25, 1]
 
 
 def test_held_out_labels_are_predicted(spark, data_dir, corpus):
