@@ -37,6 +37,11 @@ class Partitioning:
     def literal(self, name: str) -> str:
         return "NULL" if name == NULL_PARTITION else f"'{name}'"
 
+    def is_one_of(self, names: Collection[str]) -> str:
+        values = [f"{self.type}('{name}')" for name in sorted(names) if name != NULL_PARTITION]
+        listed = f"{self.column} IN ({', '.join(values)})" if values else "false"
+        return f"{listed} OR {self.column} IS NULL" if NULL_PARTITION in names else listed
+
 
 class Table:
     """The catalog table ``name``, with its files under ``path`` and one writer at a time.
@@ -101,9 +106,7 @@ class Table:
         self.ensure()
         rows, by = self.spark.table(self.name), self.partitioning
         if by and partitions is not None:
-            values = (f"{by.type}({by.literal(name)})" for name in {NULL_PARTITION, *partitions})
-            is_null = f"{by.column} IS NULL AND {NULL_PARTITION in partitions}"
-            rows = rows.where(f"{by.column} IN ({', '.join(sorted(values))}) OR {is_null}")
+            rows = rows.where(by.is_one_of(partitions))
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def replace(
