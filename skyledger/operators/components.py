@@ -31,15 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
         stars = materialize(ordered.hint("rebalance", "a").mapInArrow(_stars, ordered.schema))
-        parents = splittable(summarize(stars, ["a AS vertex"], component="min(b)"))
-        # A vertex is the root of its star or has one; in two different stars, it has two roots.
-        roots = stars.selectExpr("stack(2, a, b, b, b) AS (vertex, root)")
-        if not summarize(roots, ["vertex"], torn="min(root) < max(root)").where("torn").count():
+        rooted = stars.selectExpr("stack(2, a, b, b, b) AS (vertex, root)")
+        vertices = summarize(rooted, ["vertex"], component="min(root)", highest="max(root)")
+        parents = splittable(vertices.drop("highest"))
+        if vertices.where("component < highest").count() == 0:
             return parents
         edges = (
             stars.join(parents.toDF("a", "above_a"), "a")
-            .join(parents.toDF("b", "above_b"), "b", "left")
-            .selectExpr("IF(b = above_a, a, above_a) AS a", "coalesce(above_b, b) AS b")
+            .join(parents.toDF("b", "above_b"), "b")
+            .selectExpr("IF(b = above_a, a, above_a) AS a", "above_b AS b")
         )
 
 
