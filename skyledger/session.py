@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs store each step's result, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
