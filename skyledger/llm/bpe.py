@@ -16,7 +16,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from skyledger.llm.arrays import lists, offsets_of, portions, strings_of, sums
 from skyledger.llm.corpus import texts
 from skyledger.llm.tasks import broadcast_model, text_chunks
-from skyledger.llm.words import WordCache, split_words
+from skyledger.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -37,6 +37,7 @@ _WORD_END = " "
 _NO_TOKEN = -1
 _IDS = pa.list_(pa.int32())
 _CHUNK_IDS = 1 << 20
+_TABLE_PAIRS = 1 << 17
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -95,7 +96,7 @@ class BacktrackingEncoder:
             self._sizes[token] = len(text)
         self._automaton.make_automaton()
         # The pair-compatibility table is far too large to fill ahead, so it is filled on demand.
-        self._compatible = lru_cache(1 << 17)(self._stay_apart)
+        self._compatibility: dict[int, bool] = {}
 
     def encode(self, word: str) -> list[int]:
         longest = [_NO_TOKEN] * (len(word) + 1)
@@ -116,6 +117,14 @@ class BacktrackingEncoder:
                 token = longest[place]
         return tokens
 
+    def _compatible(self, left: int, right: int) -> bool:
+        pair = left << 32 | right
+        if (known := self._compatibility.get(pair)) is None:
+            if len(self._compatibility) >= _TABLE_PAIRS:
+                self._compatibility.clear()
+            known = self._compatibility[pair] = self._stay_apart(left, right)
+        return known
+
     def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
         """Undo both tokens' merges, latest first; no merge across them may have come earlier."""
         while self._pair_ranks.get((left, right), before) >= before:
@@ -135,7 +144,7 @@ class Codec:
         spec = json.loads(definition)
         if not spec["model"].get("end_of_word_suffix") or spec["decoder"]:
             raise ValueError("the tokenizer must be a BPE with word ends and without a decoder")
-        self._definition = definition
+        self._definition, self._cache = definition, WordCache()
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({choices or '(?!)'})")
@@ -144,8 +153,7 @@ class Codec:
         self._normalizer, self._splitter = splitter.normalizer, splitter.pre_tokenizer
 
     def encode(self, chunk: pa.Array) -> pa.ListArray:
-        words = split_words(chunk)
-        return words.spelled(self._word_cache.ids(words.vocabulary))
+        return self._cache.encode(chunk, lambda words: pa.array(map(self._ids_of, words), _IDS))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens as the vocabulary spells them, joined by spaces."""
@@ -162,11 +170,7 @@ class Codec:
         spelled = [by_id.get(token, b"") for token in range(max(by_id) + 1)]
         return strings_of(b"".join(spelled), offsets_of([len(text) for text in spelled]))
 
-    @cached_property
-    def _word_cache(self) -> WordCache:
-        return WordCache(lambda words: pa.array([self._encode_word(word) for word in words], _IDS))
-
-    def _encode_word(self, word: str) -> list[int]:
+    def _ids_of(self, word: str) -> list[int]:
         ids = []
         for part in self._special_pattern.split(word):
             if part in self._special:

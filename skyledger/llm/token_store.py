@@ -25,7 +25,7 @@ from skyledger.llm.bpe import read_tokenizer
 from skyledger.llm.corpus import texts
 from skyledger.llm.re_pair import BLOCK_IDS, Grammar, compress
 from skyledger.llm.tasks import broadcast_model, text_chunks
-from skyledger.llm.words import WordCache, split_words
+from skyledger.llm.word_cache import WordCache
 from skyledger.sources.literals import literal_rows
 
 _SHARD = (
@@ -62,8 +62,8 @@ def write_tokens(
             offset += shard["n_tokens"][0].as_py()
             yield shard
 
-    shards = texts(docs).orderBy("doc_id", "text").mapInArrow(compress_part, _SHARD)
-    numbered = shards.withColumn("part", F.spark_partition_id())
+    in_order = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    numbered = in_order.mapInArrow(compress_part, _SHARD).withColumn("part", F.spark_partition_id())
     numbered.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards", compression="zstd")
     sizes = sorted(spark.read.parquet(f"{path}/shards").groupBy("part").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
@@ -151,23 +151,13 @@ def _compressed(documents: pa.Table, end_id: int, offset: int) -> pa.RecordBatch
 
 
 class _CachingTokenizer:
-    """A tokenizer of the ``tokenizers`` library.
-
-    One that marks word ends drops white space, so it is asked once per distinct word.
-    """
+    """A tokenizer of the ``tokenizers`` library, which each worker loads on first use."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._definition, self._cache = definition, WordCache()
 
     def encode(self, chunk: pa.Array) -> pa.ListArray:
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            return self._encode_each(chunk.to_pylist())
-        words = split_words(chunk)
-        return words.spelled(self._cache.ids(words.vocabulary))
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return self._cache.encode(chunk, self._encode_each)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

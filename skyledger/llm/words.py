@@ -1,6 +1,5 @@
 """The words of a chunk of texts, held so that work is done once per distinct word."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from skyledger.llm.arrays import chained, mix, offsets_of, portions, ranges, sums
+from skyledger.llm.arrays import chained, mix, offsets_of, ranges, sums
 
 # Anything but letters, their accents, digits and ASCII white space.
 PUNCTUATION = r"[^\pL\pM\pN\s]"
@@ -69,31 +68,3 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
-
-
-class WordCache:
-    """Remembers the ids that ``encode`` gives words. When full, it keeps only the latest words."""
-
-    _CAPACITY_BYTES = 64 << 20
-    _STEP_BYTES = 1 << 16
-
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
-        self._encode = encode
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
-    def ids(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of these distinct words."""
-        asked = pc.index_in(self._words, words)
-        slots = np.full(len(words), -1)
-        slots[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        steps = portions(pc.binary_length(new), self._STEP_BYTES)
-        encoded = [self._encode(new[step].to_pylist()) for step in steps]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
-        ids = self._ids.take(slots)
-        if self._words.nbytes + self._ids.nbytes > self._CAPACITY_BYTES:
-            self._words, self._ids = words, ids
-        return ids
