@@ -13,6 +13,7 @@ def write_tables(folder, **tables) -> str:
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, frame, documents, tmp_path):
     passage, item = prose(70, 31), prose(20, 32)
     clean = [(number, prose(20 * (number - 97), number)) for number in range(100, 130)]
+    # Made-up spam.
     junk = [(number, "BUY!! NOW$$ " * (number - 190)) for number in range(200, 210)]
     planted = [
         (300, clean[20][1]),

@@ -1,3 +1,5 @@
+"""The spam here is made up for the tests."""
+
 import numpy as np
 import pytest
 
