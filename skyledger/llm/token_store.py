@@ -12,7 +12,7 @@ repeated ones too, and a null or empty text is just the end id.
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, batched, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ _SHARD = (
     "offset LONG, n_tokens LONG, doc_ids ARRAY<LONG>, sizes ARRAY<LONG>, grammars ARRAY<BINARY>"
 )
 _PART = "part INT, part_start LONG"
+_WORDS_PER_STRING = 50
 # Shards are large rows, so Parquet must look at the size of its row group after each one.
 _PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -157,7 +158,27 @@ class _CachingTokenizer:
         self._definition, self._cache = definition, WordCache()
 
     def encode(self, chunk: pa.Array) -> pa.ListArray:
-        return self._cache.encode(chunk, self._encode_each)
+        return self._cache.encode(chunk, self._encode_together)
+
+    def _encode_together(self, strings: list[str]) -> pa.ListArray:
+        """Words of letters alone are sent many to a string, and told apart by their end marks."""
+        is_word = np.fromiter(map(str.isalpha, strings), bool)
+        groups = batched(filter(str.isalpha, strings), _WORDS_PER_STRING)
+        ids = self._encode_each([" ".join(words) for words in groups]).flatten()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != is_word.sum():
+            return self._encode_each(strings)
+        others = self._encode_each(list(filterfalse(str.isalpha, strings)))
+        words_first = pa.concat_arrays([lists(np.append(0, ends), ids), others])
+        return words_first.take(np.argsort(np.argsort(~is_word, kind="stable")))
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            marked[[token for text, token in vocabulary.items() if text.endswith(suffix)]] = True
+        return marked
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -12,7 +12,7 @@ from skyledger.llm.words import split_words
 # Gives the token ids of each of some strings.
 Encode = Callable[[list[str]], pa.ListArray]
 
-_CAPACITY_BYTES = 40 << 20
+_CAPACITY_BYTES = 56 << 20
 _STEP_BYTES = 1 << 16
 
 
