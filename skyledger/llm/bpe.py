@@ -5,18 +5,20 @@ when BPE would leave those two apart. So no merges need to be replayed. The enco
 longest token that Aho-Corasick finds at a place, tries shorter ones while the pair is incompatible,
 and steps back from dead ends, each of which it visits once. That takes linear time.
 
-Ids and decoded texts are those of the ``tokenizers`` library without added special tokens,
-truncation or padding. That library only normalizes words and cuts them at punctuation here, since
-the results depend on its Unicode tables. There is no shuffle, and each input row gives one row,
-repeated or without an id. Null and empty texts give no ids; null or no ids give the empty text.
+A vocabulary must be byte-level, with or without word ends. Ids and decoded texts are those of the
+``tokenizers`` library without added special tokens, truncation or padding. That library only
+normalizes words and cuts them at punctuation here, since the results depend on its Unicode tables.
+
+There is no shuffle, and each input row gives one row, repeated or without an id. Null and empty
+texts give no ids; null or no ids give the empty text, and part of a character gives U+FFFD.
 """
 
 import json
 import math
 import os
 import re
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from skyledger.llm.arrays import lists, offsets_of, portions, strings_of, sums
+from skyledger.llm.arrays import lists, offsets_of, portions, sums
 from skyledger.llm.corpus import texts
 from skyledger.llm.tasks import broadcast_model, text_chunks
 from skyledger.llm.word_cache import WordCache
@@ -38,6 +40,13 @@ _NO_TOKEN = -1
 _IDS = pa.list_(pa.int32())
 _CHUNK_IDS = 1 << 20
 _TABLE_PAIRS = 1 << 17
+_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+
+# In a byte-level vocabulary, visible Latin-1 characters spell their own bytes. The other bytes are
+# spelled, in order, by the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = [byte for byte in range(0x100) if byte not in _VISIBLE]
+_BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(code): b for code, b in enumerate(_HIDDEN, 0x100)}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -142,9 +151,10 @@ class Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        if not spec["model"].get("end_of_word_suffix") or spec["decoder"]:
-            raise ValueError("the tokenizer must be a BPE with word ends and without a decoder")
+        _require_byte_level_bpe(spec)
         self._definition, self._cache = definition, WordCache()
+        self._word_end = _WORD_END if spec["model"].get("end_of_word_suffix") else ""
+        self._has_decoder = spec["decoder"] is not None
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._special_pattern = re.compile(f"({choices or '(?!)'})")
@@ -153,42 +163,69 @@ class Codec:
         self._normalizer, self._splitter = splitter.normalizer, splitter.pre_tokenizer
 
     def encode(self, chunk: pa.Array) -> pa.ListArray:
-        return self._cache.encode(chunk, lambda words: pa.array(map(self._ids_of, words), _IDS))
+        return self._cache.encode(chunk, self._encode_strings)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens as the vocabulary spells them, joined by spaces."""
+        """The tokens' bytes as text; without a decoder, their spellings joined by spaces."""
         flat = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
         known = (flat >= 0) & (flat < len(self._spellings))
         offsets = offsets_of(sums(known, offsets_of(ids.value_lengths())))
-        return pc.binary_join(lists(offsets, self._spellings.take(flat[known])), " ")
+        tokens = lists(offsets, self._spellings.take(flat[known]))
+        if not self._has_decoder:
+            return pc.binary_join(tokens, b" ").view(pa.string())
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
     @cached_property
-    def _spellings(self) -> pa.Array:
+    def _spellings(self) -> pa.BinaryArray:
         """The offset table: all tokens' bytes in one buffer, and where each id starts in it."""
         vocabulary = json.loads(self._definition)["model"]["vocab"] | self._special
-        by_id = {token: text.encode() for text, token in vocabulary.items()}
-        spelled = [by_id.get(token, b"") for token in range(max(by_id) + 1)]
-        return strings_of(b"".join(spelled), offsets_of([len(text) for text in spelled]))
+        spell = _spelled_bytes if self._has_decoder else str.encode
+        by_id = {token: spell(text) for text, token in vocabulary.items()}
+        return pa.array([by_id.get(token, b"") for token in range(max(by_id) + 1)], pa.binary())
 
-    def _ids_of(self, word: str) -> list[int]:
+    def _encode_strings(self, strings: list[str]) -> pa.ListArray:
+        encode_piece = cache(self._encoder.encode)
+        return pa.array((self._ids_of(string, encode_piece) for string in strings), _IDS)
+
+    def _ids_of(self, string: str, encode_piece: Callable[[str], list[int]]) -> list[int]:
         ids = []
-        for part in self._special_pattern.split(word):
+        for part in self._special_pattern.split(string):
             if part in self._special:
                 ids.append(self._special[part])
                 continue
-            for piece, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)):
-                ids += self._encoder.encode(piece + _WORD_END)
+            normal = self._normalizer.normalize_str(part) if self._normalizer else part
+            for piece, _ in self._splitter.pre_tokenize_str(normal):
+                ids += encode_piece(piece + self._word_end)
         return ids
 
     @cached_property
     def _encoder(self) -> BacktrackingEncoder:
         model = json.loads(self._definition)["model"]
-        suffix = model["end_of_word_suffix"]
+        suffix = model.get("end_of_word_suffix") or ""
 
         def marked(token: str) -> str:
-            return token.removesuffix(suffix) + _WORD_END if token.endswith(suffix) else token
+            return token.removesuffix(suffix) + self._word_end if token.endswith(suffix) else token
 
+        # Older files give a merge as one string.
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return BacktrackingEncoder(
             {marked(text): token for text, token in model["vocab"].items()},
-            [(marked(left), marked(right)) for left, right in model["merges"]],
+            [(marked(left), marked(right)) for left, right in merges],
         )
+
+
+def _require_byte_level_bpe(spec: dict) -> None:
+    model, splitter, decoder = spec["model"], spec["pre_tokenizer"] or {}, spec["decoder"]
+    steps = [step.get("type") for step in splitter.get("pretokenizers", [splitter])]
+    if "merges" not in model or "ByteLevel" not in steps:
+        raise ValueError("the tokenizer must be a byte-level BPE")
+    if decoder and decoder["type"] != "ByteLevel":
+        raise ValueError(f"the decoder {decoder['type']} is not supported")
+    if options := [option for option in _UNSUPPORTED if model.get(option)]:
+        raise ValueError(f"the BPE options {options} are not supported")
+
+
+def _spelled_bytes(token: str) -> bytes:
+    """The bytes that a token stands for. An added token may be plain text instead."""
+    return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()

@@ -1,6 +1,7 @@
 """BPE and the token store, against the tokenizers library."""
 
 import hashlib
+import json
 import os
 import zlib
 from itertools import accumulate
@@ -25,9 +26,15 @@ def library() -> Tokenizer:
     return Tokenizer.from_str(bpe.read_tokenizer())
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def tokenizer(request) -> str:
+    """The path of a vocabulary with word ends, and of one without."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def codec() -> bpe.Codec:
-    return bpe.Codec(bpe.read_tokenizer())
+def both(tokenizer) -> tuple[Tokenizer, bpe.Codec]:
+    return Tokenizer.from_file(tokenizer), bpe.Codec(bpe.read_tokenizer(tokenizer))
 
 
 def ids_of(library: Tokenizer, texts) -> list[list[int]]:
@@ -48,25 +55,49 @@ def sha256(text: str) -> str:
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.text("aehinrst!.' ", max_size=80), min_size=1, max_size=5))
-def test_backtracking_gives_the_librarys_ids(library, codec, texts):
+def test_backtracking_gives_the_librarys_ids(both, texts):
+    library, codec = both
     assert codec.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(0, 255) | st.integers(0, 51_000)))
+def test_any_ids_decode_as_in_the_library_even_inside_a_character(both, ids):
+    library, codec = both
+    decoded = codec.decode(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"pre_tokenizer": None},
+        {"decoder": {"type": "Metaspace"}},
+        {"model": {"type": "WordPiece"}},
+        {"model": {"merges": [], "dropout": 0.1}},
+    ],
+)
+def test_a_tokenizer_of_another_kind_is_refused(change):
+    with pytest.raises(ValueError, match="byte-level|not supported"):
+        bpe.Codec(json.dumps(json.loads(bpe.read_tokenizer()) | change))
+
+
 def test_the_longest_match_gives_way_where_merges_would_not_make_it():
     vocabulary = {text: token for token, text in enumerate("a b c bc ab abc".split())}
     encoder = bpe.BacktrackingEncoder(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])
     assert encoder.encode("abcab") == [vocabulary[text] for text in ("a", "bc", "ab")]
 
 
-def test_odd_rows_encode_and_decode_as_in_the_library(library, odd_docs):
+def test_odd_rows_encode_and_decode_as_in_the_library(tokenizer, odd_docs):
+    library = Tokenizer.from_file(tokenizer)
     expected = [
         (doc_id, ids, library.decode(ids, skip_special_tokens=False))
         for doc_id, text in ODD_ROWS
         for ids in ids_of(library, [text])
     ]
-    encoded = bpe.encode(odd_docs, decoded=True)
+    encoded = bpe.encode(odd_docs, tokenizer, decoded=True)
     assert_rows(encoded, expected)
-    assert_rows(bpe.decode(encoded), [(doc_id, text) for doc_id, _, text in expected])
+    assert_rows(bpe.decode(encoded, tokenizer), [(doc_id, text) for doc_id, _, text in expected])
 
 
 def test_null_and_unknown_ids_decode_to_nothing(frame):
@@ -104,10 +135,8 @@ def test_stored_realistic_documents(spark, data_dir, corpus, library):
     assert_rows(stored_tokens(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_odd_rows_are_stored_in_order_over_many_parts(spark, odd_docs, set_conf, tmp_path, file):
+def test_odd_rows_are_stored_in_order_in_many_parts(spark, odd_docs, set_conf, tmp_path, tokenizer):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], file)
     write_tokens(odd_docs, str(tmp_path), 7, tokenizer, shard_ids=300)
     expected = stream_of(Tokenizer.from_file(tokenizer), ODD_ROWS, 7)
     assert_rows(read_documents(spark, str(tmp_path)), expected)
