@@ -7,7 +7,7 @@ of at least ``threshold``. A document shorter than the item is a single window.
 
 The Hamming search misses nothing: fingerprints within the radius differ in at most
 ``radius // blocks`` bits in one of their blocks, and every such value of every block is looked up.
-A verbatim copy is at distance 0; right at the default threshold, 95% of windows are in the radius.
+A verbatim copy is at distance 0; right at the default threshold, over 99% are within the radius.
 Windows with too few of the benchmark's shingles to reach the threshold are not fingerprinted.
 
 Documents are never shuffled. The benchmark is broadcast in parts of a checked size, with one pass
@@ -35,6 +35,7 @@ _MATCHES = "ARRAY<STRUCT<item_id LONG, first_word LONG, distance LONG, similarit
 _MATCH_FIELDS = dict.fromkeys(["item_id", "first_word", "distance"], pa.int64())
 _MATCH = pa.struct({**_MATCH_FIELDS, "similarity": pa.float64()})
 _STEP_SHINGLES = 1 << 13
+_STEP_PROBES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Matching:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 14
+    radius: int = 19
     blocks: int = 5
     part_bytes: int = 8 << 20
 
@@ -108,21 +109,27 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int, int]]:
         """The number of a query, the number of a fingerprint near it, and their distance."""
-        probes = (self._keys(queries)[:, :, None] ^ self._flips).ravel()
-        taken = np.zeros(len(self._shifts) << self._width, bool)
-        taken[self._sorted] = True
-        hits = np.flatnonzero(taken[probes])
-        firsts = np.searchsorted(self._sorted, probes[hits])
-        sizes = np.searchsorted(self._sorted, probes[hits], "right") - firsts
         found = set()
-        for step in portions(sizes, 1 << 20):
-            query = np.repeat(hits[step] // (len(self._shifts) * len(self._flips)), sizes[step])
-            entry = self._entries[ranges(firsts[step], sizes[step])]
+        for query, entry in self._near_in_a_block(queries):
             distance = np.bitwise_count(queries[query] ^ self._fingerprints[entry])
             near = np.column_stack([query, entry, distance])[distance <= self._radius]
             found.update(map(tuple, near.tolist()))
         return found
 
+    def _near_in_a_block(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of queries and of their candidates, a bounded amount at a time."""
+        taken = np.zeros(len(self._shifts) << self._width, bool)
+        taken[self._sorted] = True
+        per_query = len(self._shifts) * len(self._flips)
+        for part in portions(np.full(len(queries), per_query), _STEP_PROBES):
+            probes = (self._keys(queries[part])[:, :, None] ^ self._flips).ravel()
+            hits = np.flatnonzero(taken.take(probes))
+            firsts = np.searchsorted(self._sorted, probes[hits])
+            sizes = np.searchsorted(self._sorted, probes[hits], "right") - firsts
+            for step in portions(sizes, _STEP_PROBES):
+                query = np.repeat(part.start + hits[step] // per_query, sizes[step])
+                yield query, self._entries[ranges(firsts[step], sizes[step])]
+
     def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """Each block's value, after the block's number."""
         values = (fingerprints[:, None] >> self._shifts) & ((1 << self._width) - 1)
@@ -226,6 +233,8 @@ class _ItemIndex:
                 at_most = (known[ends] - known[starts]) / (weight[ends] - weight[starts])
                 is_window = leads | (ends == starts + size)
                 viable = np.flatnonzero(is_window & (at_most >= self._matching.threshold))
+                if not len(viable):
+                    continue
                 near = index.search(simhashes(votes, viable, ends[viable] - first))
                 for query, entry, distance in sorted(near):
                     place = viable[query]

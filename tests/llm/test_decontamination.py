@@ -14,7 +14,7 @@ def codes(start: int, count: int) -> str:
     return " ".join(f"w{number:04}" for number in range(start, start + count))
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (15, 8), (20, 9)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (19, 5), (15, 8), (20, 9)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, blocks):
     draw = np.random.default_rng(1)
     stored = draw.integers(0, 2**64, 300, np.uint64)
@@ -53,6 +53,19 @@ def test_matches_survive_case_punctuation_and_small_changes(frame, documents):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_nearly_all_copies_right_at_the_threshold_are_found(frame, documents):
+    items = [(number, codes(49 * number, 49)) for number in range(200)]
+    # One other word changes 5 of 45 shingles, which leaves a similarity of exactly 0.8.
+    copies = [
+        (number * 100 + place, item.replace(item.split()[place], "other"))
+        for number, item in items
+        for place in range(4, 44, 4)
+    ]
+    found = tuples(find_leaks(documents(copies), frame(items, BENCHMARK)))
+    assert all((item, score) == (doc_id // 100, 0.8) for doc_id, item, _, _, score in found)
+    assert len(found) >= 0.995 * len(copies)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 500], ids=["one part", "several parts"])
 def test_odd_rows_and_odd_items(frame, odd_docs, part_bytes):
     far_in = " ".join(LONG_TEXT.split()[16_370:16_400])
