@@ -24,23 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``, both strings or both numbers. Vertices with no edge
     to another are left out.
 
-    In each round the tasks turn the edges that they see into stars. Then every vertex takes its
-    least neighbour as its parent, and all edges move up to the parents, which halves long chains.
-    The rounds end when the stars no longer touch. Spark splits a hub over many tasks.
+    In each round the tasks turn the edges that they see into stars. Only the graph of the stars
+    that share a vertex goes on to the next round, so finished components cost nothing more. Even a
+    chain scattered over many tasks loses about a third per round. Spark splits a hub's edges.
     """
-    while True:
-        ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
-        stars = materialize(ordered.hint("rebalance", "a").mapInArrow(_stars, ordered.schema))
-        rooted = stars.selectExpr("stack(2, a, b, b, b) AS (vertex, root)")
-        vertices = summarize(rooted, ["vertex"], component="min(root)", highest="max(root)")
-        parents = splittable(vertices.drop("highest"))
-        if vertices.where("component < highest").count() == 0:
-            return parents
-        edges = (
-            stars.join(parents.toDF("a", "above_a"), "a")
-            .join(parents.toDF("b", "above_b"), "b")
-            .selectExpr("IF(b = above_a, a, above_a) AS a", "above_b AS b")
-        )
+    return _contract(edges, round_no=0)
 
 
 def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -60,10 +48,27 @@ def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
+def _contract(edges: DataFrame, round_no: int) -> DataFrame:
+    ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
+    # Edges meet at the end that wins this round's draw, so no order of the vertices is a bad one.
+    meeting = f"least(xxhash64({round_no}, a), xxhash64({round_no}, b)) AS meeting"
+    gathered = ordered.selectExpr("*", meeting).hint("rebalance", "meeting").drop("meeting")
+    stars = materialize(gathered.mapInArrow(_stars, ordered.toDF("vertex", "root").schema))
+    roots = summarize(stars, ["vertex"], component="min(root)", highest="max(root)")
+    if roots.where("component < highest").count() == 0:
+        return splittable(roots.drop("highest"))
+    # Even a hub has only one row here for each lot of edges that a task held at once.
+    touching = stars.selectExpr("root AS a", "min(root) OVER (PARTITION BY vertex) AS b")
+    merged = _contract(touching, round_no + 1).toDF("component", "merged")
+    return roots.join(merged, "component", "left").selectExpr(
+        "vertex", "coalesce(merged, component) AS component"
+    )
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batched(batches, _HELD_BATCHES):
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held])
         vertices = pc.unique(ends).sort()
         a, b = np.split(pc.index_in(ends, vertices).to_numpy(), 2)
         roots = vertices.take(least_connected(a, b, len(vertices)))
-        yield pa.record_batch({"a": vertices, "b": roots}).filter(pc.not_equal(vertices, roots))
+        yield pa.record_batch({"vertex": vertices, "root": roots})
