@@ -79,3 +79,11 @@ def test_components_of_a_long_chain_a_hub_and_small_clusters(frame, set_conf, co
         groups.update(dict.fromkeys(joined, joined))
     table = frame([*edges, *edges[:50], ("loop", "loop")], "a STRING, b STRING")
     assert_rows(connected_components(table), [(name, min(group)) for name, group in groups.items()])
+
+
+def test_a_chain_in_order_is_joined_by_tasks_that_each_see_little_of_it(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    chain = spark.range(2000).selectExpr("id * 7919 % 2000 AS a", "a + 1 AS b")
+    open_ended = spark.sql("SELECT * FROM VALUES (5000L, NULL), (NULL, 7L), (NULL, NULL)")
+    found = connected_components(chain.union(open_ended))
+    assert_rows(found, [(vertex, 0) for vertex in range(2001)])
