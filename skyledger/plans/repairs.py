@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.checks import SILVER_CHECKS, TEMPERATURE_RANGE
 from skyledger.functions.text import fold_name
-from skyledger.operators.grouping import latest_per_key, summarize, with_keys
+from skyledger.operators.grouping import latest_per_key, summarize, with_keys, without_keys
 from skyledger.operators.quality import count_violations
 from skyledger.plans.lakehouse import Lakehouse
-from skyledger.readings import cast_timestamps, keyed_rows, newest_readings
+from skyledger.readings import OBSERVATION_DAY, cast_timestamps, keyed_rows, newest_readings
 from skyledger.scratch import materialize, materialized, temporary_results
-from skyledger.streaming.layers import summarize_again
+from skyledger.streaming.layers import summarize_again, touched_city_days
 from skyledger.weather import MEASURES, READING_KEY, TEMPERATURE, VERSION
 
 _VALUES = [*MEASURES, VERSION]
@@ -26,14 +26,17 @@ def withdraw_batches(lake: Lakehouse, batches: DataFrame) -> DataFrame:
     withdrawn = cast_timestamps(lake.bronze.withdraw(batches))
     affected = materialize(summarize(withdrawn, READING_KEY, withdrawn_rows="count(*)"))
     keys, values = affected.select(*READING_KEY), f"struct({', '.join(_VALUES)})"
-    days = lake.silver.partitions_of(keys)
+    # The few city-days narrow bronze and silver down before either is joined by reading.
+    touched = materialize(touched_city_days(keys))
 
     def stored(name: str) -> DataFrame:
-        return lake.silver.read(days).selectExpr(*READING_KEY, f"{values} AS {name}")
+        return lake.silver.matching(touched).selectExpr(*READING_KEY, f"{values} AS {name}")
 
     before = materialize(affected.join(stored("before"), READING_KEY, "left"))
-    remaining = newest_readings(with_keys(cast_timestamps(lake.bronze.read()), keys))
-    lake.silver.update(keys, lambda _: remaining)
+    bronze = cast_timestamps(lake.bronze.read())
+    dated = bronze.selectExpr(*READING_KEY, "payload", VERSION, f"{OBSERVATION_DAY} AS obs_date")
+    remaining = newest_readings(with_keys(with_keys(dated, touched), keys))
+    days = lake.silver.update(touched, lambda old: without_keys(old, keys).unionByName(remaining))
     summarize_again(keys, lake.silver.read(days), lake.gold)
     outcome = "IF(after IS NULL, 'removed', IF(after <=> before, 'unchanged', 'reverted'))"
     return before.join(stored("after"), READING_KEY, "left").selectExpr(

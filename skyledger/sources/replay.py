@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.times import instant
 from skyledger.sources.files import Folder, TemporaryFolder
+from skyledger.sources.tables import COMPRESSION
 
 _LEAST_ROWS_PER_FILE = 10_000
 
@@ -36,7 +37,7 @@ def replay(landed: DataFrame, landing: str, stops: Sequence[datetime] = ()) -> I
     shares = len(deliveries) * spark.sparkContext.defaultParallelism
     writer.option("maxRecordsPerFile", max(landed.count() // shares, _LEAST_ROWS_PER_FILE))
     with TemporaryFolder(spark, landing) as waiting:
-        writer.parquet(waiting / "rows")
+        writer.parquet(waiting / "rows", compression=COMPRESSION)
         for delivery in deliveries:
             files = f"rows/delivery={delivery}"
             if waiting.exists(files):

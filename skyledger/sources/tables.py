@@ -21,6 +21,9 @@ from skyledger.sources.files import Folder, TemporaryFolder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ALL_ROWS = "rows"
 
+# Payloads take far less room than with the default codec.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -86,11 +89,13 @@ class Table:
         """Names of the partitions that ``rows`` belong to."""
         if self.partitioning is None:
             return {ALL_ROWS}
-        return {row[0] for row in rows.selectExpr(self.partition_name()).distinct().collect()}
+        by = self.partitioning
+        names = rows.selectExpr(_named(by.column if by.column in rows.columns else by.value))
+        return {row[0] for row in names.distinct().collect()}
 
     def partition_name(self) -> str:
         """SQL for the name of the partition that a row belongs to."""
-        return f"coalesce(string({self.partitioning.value}), '{NULL_PARTITION}')"
+        return _named(self.partitioning.value)
 
     def locations(self) -> dict[str, str]:
         """Each partition's newest folder, relative to the path."""
@@ -103,11 +108,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All or some partitions, as they are when the result is first computed."""
-        self.ensure()
-        rows, by = self.spark.table(self.name), self.partitioning
-        if by and partitions is not None:
-            rows = rows.where(by.is_one_of(partitions))
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return self._declared(self._scan(partitions))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``, which are given as for ``update``."""
+        return self._declared(with_keys(self._scan(self.partitions_of(keys)), keys))
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, gather: bool = True
@@ -127,12 +132,14 @@ class Table:
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Replace the rows that have one of ``keys`` with ``change(those rows)``.
 
-        ``keys`` is read several times and must determine the partition; the partitions touched are
-        returned. If Spark finds the keys small enough to broadcast, no other row is shuffled.
+        ``keys`` is read several times and must determine the partition or hold its column; the
+        partitions touched are returned. If Spark finds the keys small enough to broadcast, no other
+        row is shuffled, so prefer coarse keys such as a city and a day.
         """
         if partitions := self.partitions_of(keys):
-            stored = self.read(partitions)
-            changed = self._stored_form(change(with_keys(stored, keys)), gather=True)
+            stored = self._scan(partitions)
+            matched = self._declared(with_keys(stored, keys))
+            changed = self._stored_form(change(matched), gather=True)
             others = self._stored_form(without_keys(stored, keys), gather=False)
             self._write(others.union(changed), partitions)
         return partitions
@@ -144,6 +151,14 @@ class Table:
         self._stored_form(rows, gather=True).select(*columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def _scan(self, partitions: Collection[str] | None) -> DataFrame:
+        self.ensure()
+        rows, by = self.spark.table(self.name), self.partitioning
+        return rows.where(by.is_one_of(partitions)) if by and partitions is not None else rows
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
     def _register(self) -> None:
         spark, by = self.spark, self.partitioning
         data = [field for field in self.schema if not by or field.name != by.column]
@@ -161,6 +176,7 @@ class Table:
         self._folder.create(first)
         spark.sql(f"""
             CREATE TABLE {self.name} ({StructType(data).toDDL()}) USING parquet
+            OPTIONS (compression '{COMPRESSION}')
             {f"PARTITIONED BY ({by.column} {by.type})" if by else ""}
             LOCATION {_quoted(self._folder.uri(first))} COMMENT {_quoted(self._folder.uri())}""")
 
@@ -201,9 +217,9 @@ class Table:
         number = self._last_write + 1
         with TemporaryFolder(self.spark, self.path) as draft:
             if by is None:
-                rows.write.parquet(draft / f"new/{ALL_ROWS}")
+                rows.write.parquet(draft / f"new/{ALL_ROWS}", compression=COMPRESSION)
             else:
-                rows.write.partitionBy(by.column).parquet(draft / "new")
+                rows.write.partitionBy(by.column).parquet(draft / "new", compression=COMPRESSION)
                 written = set(map(_partition_in, draft.entries("new")))
                 if partitions is not None and (strays := written - set(partitions)):
                     raise ValueError(f"rows lie outside the replaced partitions: {sorted(strays)}")
@@ -222,6 +238,10 @@ def name_of(path: str) -> str:
     return re.sub(r"\W|^(?=\d)", "_", path.rstrip("/").rpartition("/")[2].lower(), flags=re.ASCII)
 
 
+def _named(value: str) -> str:
+    return f"coalesce(string({value}), '{NULL_PARTITION}')"
+
+
 def _write_name(number: int) -> str:
     return f"{number:08d}"
 

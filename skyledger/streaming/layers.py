@@ -48,7 +48,8 @@ def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
 
 def touched_city_days(landed: DataFrame) -> DataFrame:
     """The city-days that the landed rows belong to."""
-    return landed.selectExpr(*CITY_DAY).distinct()
+    # With each name in one file only, the stored keys stay small enough to broadcast for longer.
+    return landed.selectExpr(*CITY_DAY).distinct().repartition("city")
 
 
 def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
