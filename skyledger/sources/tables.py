@@ -144,11 +144,11 @@ class Table:
             self._write(others.union(changed), partitions)
         return partitions
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add files to the partitions where they lie. A stop may leave only some of them added."""
         self.ensure()
         columns = self.spark.table(self.name).columns
-        self._stored_form(rows, gather=True).select(*columns).write.insertInto(self.name)
+        self._stored_form(rows, gather).select(*columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:

@@ -71,9 +71,16 @@ def summarize_again(changed: DataFrame, silver: DataFrame, gold: Table) -> None:
 
 
 @temporary_results()
-def append_unseen(rows: DataFrame, table: Table) -> None:
-    """Append the distinct rows that a table of revisions does not hold yet. Null equals null."""
-    columns, keys = table.schema.names, materialize(rows.select(*READING_KEY, VERSION).distinct())
+def append_unseen(rows: DataFrame, table: Table, touched: DataFrame | None = None) -> None:
+    """Append the distinct rows that a table of revisions does not hold yet. Null equals null.
+
+    The table is partitioned by day. Pass the rows' city-days as ``touched`` if they are at hand.
+    """
+    if touched is None:
+        touched = materialize(touched_city_days(rows))
+    columns = table.schema.names
     offered = rows.selectExpr(*columns, "false AS seen")
-    stored = with_keys(table.read(table.partitions_of(keys)), keys).selectExpr("*", "true AS seen")
-    table.append(summarize(offered.union(stored), columns, seen="max(seen)").where("NOT seen"))
+    stored = table.matching(touched).selectExpr("*", "true AS seen")
+    # Ranges of time bring copies together and gather the days into files, in one shuffle.
+    both = offered.union(stored).repartitionByRange("obs_time", "city", VERSION)
+    table.append(summarize(both, columns, seen="max(seen)").where("NOT seen"), gather=False)

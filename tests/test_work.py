@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from skyledger.plans import refine, repairs
+from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.sources.tables import Table
-from skyledger.weather import LANDED_SCHEMA
+from skyledger.streaming import layers
+from skyledger.weather import BATCH_SCHEMA, LANDED_SCHEMA
 from tests.support import assert_rows, at, landed_row, payload, physical_plan
 
 
@@ -53,3 +55,24 @@ def test_a_withdrawal_finds_its_readings_by_city_day(frame, lake, deliver, key_c
     assert_rows(lake.silver.read().select("obs_time", "temperature_c"), [(at(0), 9), (at(3), 5)])
     [file, *_] = Path(lake.bronze.path).glob("rows/*/*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Everything that has been written, temporary results included."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        frames.append(rows)
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return frames
+
+
+def test_unseen_payloads_are_shuffled_once(spark, tmp_path, day_of, written):
+    table = Table(spark, str(tmp_path / "revisions"), BATCH_SCHEMA, BY_OBSERVATION_DAY)
+    layers.append_unseen(day_of(1, 30), table)
+    layers.append_unseen(day_of(1, 30).union(day_of(2, 30)), table)
+    assert sum("payload" in columns for columns in shuffles(written[-1])) == 1
+    assert table.read().count() == 48
