@@ -2,7 +2,7 @@
 
 A correction may come weeks late, so no watermark could ever expire per-reading state. That state
 therefore lives in day-partitioned tables and not in the state store, and each batch reads and
-writes only the days that it touches. Of those it merges only the rows with its own keys. Every
+writes only the days that it touches. Of those it merges only its own city-days. Every
 update gives the same result when it is applied twice, which is what makes a restart safe.
 
 Each function returns the job; start it with one of the functions in ``runner``.
@@ -41,9 +41,7 @@ def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
     Unlike in the daily merge, a tie of versions goes to the greater measures and not to the
     stored row, so the result does not depend on how the rows were split into batches.
     """
-    revisions = project_readings(landed)
-    keys = materialize(revisions.select(*READING_KEY).distinct())
-    return silver.update(keys, lambda old: merge_greatest(old, revisions, READING_KEY, [VERSION]))
+    return _absorb(landed, materialize(touched_city_days(landed)), silver)
 
 
 def touched_city_days(landed: DataFrame) -> DataFrame:
@@ -52,22 +50,22 @@ def touched_city_days(landed: DataFrame) -> DataFrame:
     return landed.selectExpr(*CITY_DAY).distinct().repartition("city")
 
 
+@temporary_results()
 def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
     """Absorb landed rows into silver and summarize again only the city-days that they touch.
 
     Summaries are recomputed from silver and not adjusted, so a replaced value leaves no trace in
     a minimum or maximum, and applying an increment twice changes nothing.
     """
-    days = absorb_revisions(landed, silver)
-    summarize_again(landed, silver.read(days), gold)
+    touched = materialize(touched_city_days(landed))
+    days = _absorb(landed, touched, silver)
+    _summarize(touched, silver.read(days), gold)
 
 
 @temporary_results()
 def summarize_again(changed: DataFrame, silver: DataFrame, gold: Table) -> None:
     """Recompute gold's city-days that hold a changed reading; one without readings goes."""
-    touched = materialize(touched_city_days(changed))
-    readings = with_keys(silver.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date"), touched)
-    gold.update(touched, lambda _: daily_rollup(readings, DAY_KEY))
+    _summarize(materialize(touched_city_days(changed)), silver, gold)
 
 
 @temporary_results()
@@ -84,3 +82,13 @@ def append_unseen(rows: DataFrame, table: Table, touched: DataFrame | None = Non
     # Ranges of time bring copies together and gather the days into files, in one shuffle.
     both = offered.union(stored).repartitionByRange("obs_time", "city", VERSION)
     table.append(summarize(both, columns, seen="max(seen)").where("NOT seen"), gather=False)
+
+
+def _absorb(landed: DataFrame, touched: DataFrame, silver: Table) -> set[str]:
+    new = project_readings(landed)
+    return silver.update(touched, lambda old: merge_greatest(old, new, READING_KEY, [VERSION]))
+
+
+def _summarize(touched: DataFrame, silver: DataFrame, gold: Table) -> None:
+    readings = with_keys(silver.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date"), touched)
+    gold.update(touched, lambda _: daily_rollup(readings, DAY_KEY))

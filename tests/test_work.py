@@ -76,3 +76,9 @@ def test_unseen_payloads_are_shuffled_once(spark, tmp_path, day_of, written):
     layers.append_unseen(day_of(1, 30).union(day_of(2, 30)), table)
     assert sum("payload" in columns for columns in shuffles(written[-1])) == 1
     assert table.read().count() == 48
+
+
+def test_an_increment_joins_one_key_per_city_day_to_silver_and_gold(lake, day_of, key_counts):
+    layers.apply_increment(day_of(3, 30), lake.silver, lake.gold)
+    assert key_counts == [1, 1]
+    assert_rows(lake.gold.read().select("avg_temp_c", "readings"), [(3.0, 24)])
