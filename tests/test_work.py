@@ -82,3 +82,13 @@ def test_an_increment_joins_one_key_per_city_day_to_silver_and_gold(lake, day_of
     layers.apply_increment(day_of(3, 30), lake.silver, lake.gold)
     assert key_counts == [1, 1]
     assert_rows(lake.gold.read().select("avg_temp_c", "readings"), [(3.0, 24)])
+
+
+def noise(spark) -> DataFrame:
+    """About 50 MB that no codec shrinks."""
+    return spark.range(800_000).selectExpr(*(f"xxhash64(id, {n}) AS c{n}" for n in range(8)))
+
+
+def test_a_large_shuffle_is_read_in_several_tasks_even_with_few_cores(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    assert noise(spark).repartition("c0").rdd.getNumPartitions() > 1
