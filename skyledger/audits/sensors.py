@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from skyledger.functions.numbers import floor_div, round_measure
 from skyledger.functions.times import HOUR, micros, micros_between
 from skyledger.operators.grouping import summarize
-from skyledger.operators.series import following, previous
+from skyledger.operators.series import following, previous, running
 from skyledger.readings import (
     CITY_DAY,
     city_series,
-    distinct_readings,
+    distinct_temperatures,
     keyed_rows,
     possible_temperatures,
 )
@@ -120,10 +120,18 @@ def stuck_runs(silver: DataFrame, min_readings: int = 6) -> DataFrame:
     continues = f"""
         temperature_c = before.temperature_c
         AND {micros_between("before.obs_time", "obs_time")} <= {HOUR}"""
-    rows = distinct_readings(silver).selectExpr(
+    is_continued = f"""
+        temperature_c = after.temperature_c
+        AND {micros_between("obs_time", "after.obs_time")} <= {HOUR}"""
+    rows = distinct_temperatures(silver).selectExpr(
         *READING_KEY, f"{TEMPERATURE.keep('temperature_c')} AS temperature_c"
     )
-    numbered = city_series(silver).number_runs(rows, ["obs_time", "temperature_c"], continues)
+    series, point = city_series(silver), ("obs_time", "temperature_c")
+    linked = series.scan(series.segment(rows), before=previous(*point), after=following(*point))
+    if min_readings > 1:
+        # Most readings are a run of their own, and each would take up a group in memory.
+        linked = linked.where(f"({continues}) OR ({is_continued})")
+    numbered = series.scan(linked, run_no=running("sum", f"IF({continues}, 0, 1)"))
     runs = summarize(
         numbered,
         ["city", "run_no"],

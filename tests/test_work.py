@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from skyledger.audits import sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.sources.tables import Table
 from skyledger.streaming import layers
-from skyledger.weather import BATCH_SCHEMA, LANDED_SCHEMA
-from tests.support import assert_rows, at, landed_row, payload, physical_plan
+from skyledger.weather import BATCH_SCHEMA, LANDED_SCHEMA, SILVER_SCHEMA
+from tests.support import assert_rows, at, landed_row, payload, physical_plan, silver_row
 
 
 def shuffles(rows: DataFrame) -> list[str]:
@@ -92,3 +93,19 @@ def noise(spark) -> DataFrame:
 def test_a_large_shuffle_is_read_in_several_tasks_even_with_few_cores(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
     assert noise(spark).repartition("c0").rdd.getNumPartitions() > 1
+
+
+def test_only_repeated_temperatures_are_grouped_into_runs(frame, monkeypatch):
+    grouped, summarize = [], sensors.summarize
+
+    def counting(rows, keys, **aggregates):
+        grouped.append(rows.count())
+        return summarize(rows, keys, **aggregates)
+
+    monkeypatch.setattr(sensors, "summarize", counting)
+    rows = [silver_row("A", hour, float(min(hour, 10))) for hour in range(16)]
+    runs = sensors.stuck_runs(frame(rows, SILVER_SCHEMA))
+    assert not any("humidity" in columns for columns in shuffles(runs))
+    assert_rows(runs, [("A", at(10), at(15), 6, 10.0)])
+    assert grouped == [6]
+    assert sensors.stuck_runs(frame(rows, SILVER_SCHEMA), min_readings=1).count() == 11
