@@ -2,7 +2,7 @@
 
 Whether a row matters can depend on one that has not arrived yet, so each job appends every
 revision's temperature to a day-partitioned record, unless it is there already. It then derives
-the alerts of the batch's readings afresh, so a batch can be repeated without harm.
+the alerts of the batch's city-days afresh, so a batch can be repeated without harm.
 """
 
 from collections.abc import Callable
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import HOUR, micros
-from skyledger.operators.grouping import summarize, with_keys
+from skyledger.operators.grouping import summarize
 from skyledger.operators.series import Series, later
 from skyledger.readings import project_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.tables import Table
-from skyledger.streaming.layers import append_unseen
+from skyledger.streaming.layers import append_unseen, touched_city_days
 from skyledger.weather import READING_KEY, TEMPERATURE, VERSION
 
 RECORD_SCHEMA = "city STRING, obs_time TIMESTAMP, temperature_c DOUBLE, ingested_at TIMESTAMP"
@@ -48,7 +48,8 @@ def keep_frost_alerts(
             READING_KEY,
             raised_at=f"min({VERSION}) FILTER (WHERE {_SHOWS_FROST})",
             temperature_c=f"max(struct({VERSION}, temperature_c)).temperature_c",
-        )
+            ever_frost=f"bool_or({_SHOWS_FROST})",
+        ).where("ever_frost")
         state = f"IF({_SHOWS_FROST}, 'active', 'withdrawn') AS alert_state"
         return readings.join(cities, "city", "left").selectExpr("*", state)
 
@@ -88,15 +89,14 @@ def _keep_derived(
     trigger: str,
     derive: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Keep ``result`` derived from all revisions of the readings that ever met ``trigger``."""
+    """Keep ``result`` derived from all revisions of the city-days that ever met ``trigger``."""
 
     @temporary_results()
     def update(batch: DataFrame, _: int) -> None:
-        arrived = materialize(project_readings(batch, ["temperature_c"]).distinct())
-        append_unseen(arrived, record)
-        revisions = record.read(record.partitions_of(arrived))
-        triggered = with_keys(revisions.where(trigger), arrived.select(*READING_KEY))
-        concerned = materialize(triggered.select(*READING_KEY).distinct())
-        result.update(concerned, lambda _: derive(with_keys(revisions, concerned)))
+        arrived = materialize(project_readings(batch, ["temperature_c"]))
+        touched = materialize(touched_city_days(arrived))
+        append_unseen(arrived, record, touched)
+        concerned = materialize(touched_city_days(record.matching(touched).where(trigger)))
+        result.update(concerned, lambda _: derive(record.matching(concerned)))
 
     return landed.writeStream.foreachBatch(update)

@@ -11,8 +11,9 @@ from skyledger.audits import sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.sources.tables import Table
-from skyledger.streaming import layers
-from skyledger.weather import BATCH_SCHEMA, LANDED_SCHEMA, SILVER_SCHEMA
+from skyledger.streaming import jobs, layers
+from skyledger.streaming.runner import run_available, stream_new_files
+from skyledger.weather import BATCH_SCHEMA, CITY_SCHEMA, LANDED_SCHEMA, SILVER_SCHEMA
 from tests.support import assert_rows, at, landed_row, payload, physical_plan, silver_row
 
 
@@ -109,3 +110,16 @@ def test_only_repeated_temperatures_are_grouped_into_runs(frame, monkeypatch):
     assert_rows(runs, [("A", at(10), at(15), 6, 10.0)])
     assert grouped == [6]
     assert sensors.stuck_runs(frame(rows, SILVER_SCHEMA), min_readings=1).count() == 11
+
+
+@pytest.fixture
+def space(spark, lake) -> jobs.Workspace:
+    return jobs.Workspace(stream_new_files(spark, lake.landing, LANDED_SCHEMA), f"{lake.root}/job")
+
+
+def test_frost_is_derived_by_city_day_and_mild_hours_raise_none(frame, space, deliver, key_counts):
+    job, raised = jobs.frost(space, frame([], CITY_SCHEMA))
+    deliver(*(landed_row("A", hour, payload(hour - 2), 9) for hour in range(4)))
+    run_available(job, space.checkpoint)
+    assert key_counts == [1]
+    assert_rows(raised.read().select("obs_time"), [(at(0),), (at(1),)])
