@@ -123,3 +123,13 @@ def test_frost_is_derived_by_city_day_and_mild_hours_raise_none(frame, space, de
     run_available(job, space.checkpoint)
     assert key_counts == [1]
     assert_rows(raised.read().select("obs_time"), [(at(0),), (at(1),)])
+
+
+def test_repairs_are_derived_by_city_day_and_its_other_pairs_stay(space, deliver, key_counts):
+    job, pairs = jobs.repairs(space)
+    deliver(*(landed_row("A", hour, None, 9) for hour in (0, 1)))
+    run_available(job, space.checkpoint)
+    deliver(*(landed_row("A", hour, payload(4), 10) for hour in (1, 2)))
+    run_available(job, space.checkpoint)
+    assert key_counts == [1, 1]
+    assert_rows(pairs.read().select("obs_time", "repaired_c"), [(at(0), None), (at(1), 4.0)])
