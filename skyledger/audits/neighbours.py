@@ -12,7 +12,7 @@ from skyledger.operators.grouping import summarize
 from skyledger.operators.proximity import within_radius
 from skyledger.operators.series import Series
 from skyledger.places import city_points
-from skyledger.readings import possible_temperatures
+from skyledger.readings import OBSERVATION_DAY, possible_temperatures
 from skyledger.scratch import materialize
 from skyledger.weather import READING_KEY
 
@@ -72,18 +72,27 @@ def _histograms(readings: DataFrame, homes: DataFrame, links: DataFrame) -> Data
     sizes = summarize(homes, ["home AS partner_home"], cities="count(*)")
     adjacent = links.select("home", "partner_home").distinct().join(sizes, "partner_home")
     adjacent = adjacent.selectExpr("*", "sum(cities) OVER (PARTITION BY home) AS capacity")
-    degree = ["home AS partner_home", "obs_time", "floor(temperature_c) AS degree"]
+    cell_day = ["home", "obs_date"]
+    dated = readings.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date").repartition(*cell_day)
+    degree = "int(floor(temperature_c)) AS degree"
+    own = summarize(dated, [*cell_day, "obs_time", degree], votes="count(*)")
+    # A cell's day travels to each adjacent cell as one row of arrays, and not as a row per bin.
+    packed = summarize(own, cell_day, bins="collect_list(struct(obs_time, degree, votes))")
+    parcels = packed.selectExpr(
+        "home AS partner_home", "obs_date", "bins.obs_time", "bins.degree", "bins.votes"
+    )
+    received = parcels.join(adjacent, "partner_home").repartition(*cell_day)
     bins = summarize(
-        summarize(readings, degree, votes="count(*)").join(adjacent, "partner_home"),
-        ["home", "obs_time", "capacity", "degree"],
+        received.selectExpr(*cell_day, "capacity", "inline(arrays_zip(obs_time, degree, votes))"),
+        [*cell_day, "obs_time", "capacity", "degree"],
         votes="sum(votes)",
     )
     return summarize(
         bins,
-        ["home", "obs_time"],
+        [*cell_day, "obs_time"],
         bins="collect_list(struct(degree, votes))",
         silent="max(capacity) - sum(votes)",
-    )
+    ).drop("obs_date")
 
 
 def _suspects(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from skyledger.audits import sensors
+from skyledger.audits import neighbours, sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.sources.tables import Table
@@ -133,3 +133,17 @@ def test_repairs_are_derived_by_city_day_and_its_other_pairs_stay(space, deliver
     run_available(job, space.checkpoint)
     assert key_counts == [1, 1]
     assert_rows(pairs.read().select("obs_time", "repaired_c"), [(at(0), None), (at(1), 4.0)])
+
+
+@pytest.fixture
+def warm_town(frame) -> tuple[DataFrame, DataFrame]:
+    """Silver and cities of four neighbours, of which A reads ten degrees more for twelve hours."""
+    rows = [silver_row(c, hour, 20.0 if c == "A" else 10.0) for c in "ABCD" for hour in range(12)]
+    cities = [(city, 0.0, place / 10) for place, city in enumerate("ABCD")]
+    return frame(rows, SILVER_SCHEMA), frame(cities, CITY_SCHEMA)
+
+
+def test_histograms_are_not_shuffled_bin_by_bin(warm_town, written):
+    flagged = neighbours.disagreements(*warm_town)
+    assert not any(re.search(r"hashpartitioning\(.*degree", physical_plan(r)) for r in written)
+    assert_rows(flagged.select("city", "neighbours", "median_c"), [("A", 3, 10.0)] * 12)
