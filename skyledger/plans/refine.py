@@ -79,9 +79,9 @@ def merge_into_silver(landed: DataFrame, silver: Table) -> None:
 
     Only the days that the landed rows touch are read, and only those that change are rewritten.
     """
-    newest = newest_readings(landed)
+    newest = newest_readings(landed, by_day=True)
     if not silver.partitions():
-        silver.replace(newest)
+        silver.replace(newest, gather=False)
         return
     newest = materialize(newest)
     stored = with_keys(silver.read(silver.partitions_of(newest)), newest.select(*READING_KEY))

@@ -1,6 +1,7 @@
 """Jobs shuffle, sort and store no more than they need to. All rows are made up for the test."""
 
 import re
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from skyledger.audits import neighbours, sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 from skyledger.streaming import jobs, layers
 from skyledger.streaming.runner import run_available, stream_new_files
@@ -147,3 +149,26 @@ def test_histograms_are_not_shuffled_bin_by_bin(warm_town, written):
     flagged = neighbours.disagreements(*warm_town)
     assert not any(re.search(r"hashpartitioning\(.*degree", physical_plan(r)) for r in written)
     assert_rows(flagged.select("city", "neighbours", "median_c"), [("A", 3, 10.0)] * 12)
+
+
+def test_a_first_load_reaches_silver_in_one_shuffle(lake, day_of, written):
+    refine.merge_into_silver(materialize(day_of(1, 30).union(day_of(2, 31))), lake.silver)
+    assert len(shuffles(written[-1])) == 1
+    assert_rows(lake.silver.read().select("temperature_c"), [(2.0,)] * 24)
+
+
+def is_sorted_for_writing(rows: DataFrame, column: str) -> bool:
+    """Whether the rows' session would sort them to write one folder per value of ``column``."""
+    spark, name = rows.sparkSession, f"parts_{uuid.uuid4().hex}"
+    layout = f"({rows.schema.toDDL()}) USING parquet PARTITIONED BY ({column})"
+    spark.sql(f"CREATE TABLE {name} {layout}")
+    [plan] = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first()
+    assert "WriteFiles" in plan
+    return "Sort " in plan
+
+
+def test_a_load_of_two_layouts_reaches_bronze_unsorted(lake, day_of, written):
+    day_of(1, 30).write.parquet(f"{lake.landing}/replayed")
+    day_of(2, 31).drop("batch_name", "landed_at").write.parquet(f"{lake.landing}/exported")
+    assert refine.ingest(lake) == 48
+    assert not is_sorted_for_writing(written[-1], "load_no")
