@@ -5,9 +5,9 @@ so that later steps do not build on the table. Each step returns its table's row
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.checks import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
-from skyledger.operators.grouping import with_keys
 from skyledger.operators.merge import effective_rows, merge_if_newer
 from skyledger.operators.quality import count_violations, enforce, run_checks, verdicts
 from skyledger.plans.lakehouse import Lakehouse
@@ -16,6 +16,7 @@ from skyledger.readings import daily_rollup, newest_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.literals import literal_rows
 from skyledger.sources.tables import Table
+from skyledger.streaming.layers import touched_city_days
 from skyledger.weather import READING_KEY, VERSION
 
 
@@ -78,15 +79,18 @@ def merge_into_silver(landed: DataFrame, silver: Table) -> None:
     """Merge each landed reading's newest revision where it is newer than the stored row.
 
     Only the days that the landed rows touch are read, and only those that change are rewritten.
+    Readings of a day that silver does not have yet can match nothing, so they enter no join.
     """
-    newest = newest_readings(landed, by_day=True)
-    if not silver.partitions():
+    newest, stored_days = newest_readings(landed, by_day=True), silver.partitions()
+    if not stored_days:
         silver.replace(newest, gather=False)
         return
     newest = materialize(newest)
-    stored = with_keys(silver.read(silver.partitions_of(newest)), newest.select(*READING_KEY))
-    changes = materialize(effective_rows(stored, newest, READING_KEY, VERSION))
+    may_match = F.expr(silver.partition_name()).isin(sorted(stored_days))
+    offered, first_of_day = newest.where(may_match), newest.where(~may_match)
+    stored = silver.matching(materialize(touched_city_days(offered)))
+    changes = materialize(effective_rows(stored, offered, READING_KEY, VERSION))
     silver.update(
-        changes.select(*READING_KEY),
-        lambda matched: merge_if_newer(matched, changes, READING_KEY, VERSION),
+        materialize(touched_city_days(changes.union(first_of_day))),
+        lambda old: merge_if_newer(old, changes, READING_KEY, VERSION).unionByName(first_of_day),
     )

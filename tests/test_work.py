@@ -172,3 +172,17 @@ def test_a_load_of_two_layouts_reaches_bronze_unsorted(lake, day_of, written):
     day_of(2, 31).drop("batch_name", "landed_at").write.parquet(f"{lake.landing}/exported")
     assert refine.ingest(lake) == 48
     assert not is_sorted_for_writing(written[-1], "load_no")
+
+
+def test_readings_of_new_days_are_not_compared_with_silver(lake, day_of, monkeypatch):
+    compared, effective_rows = [], refine.effective_rows
+
+    def counting(stored, offered, *arguments):
+        compared.append(offered.count())
+        return effective_rows(stored, offered, *arguments)
+
+    monkeypatch.setattr(refine, "effective_rows", counting)
+    refine.merge_into_silver(day_of(1, 30), lake.silver)
+    refine.merge_into_silver(day_of(2, 60).union(day_of(3, 60, day=1)), lake.silver)
+    assert compared == [24]
+    assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (3.0, 24)])
