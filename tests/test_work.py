@@ -186,3 +186,10 @@ def test_readings_of_new_days_are_not_compared_with_silver(lake, day_of, monkeyp
     refine.merge_into_silver(day_of(2, 60).union(day_of(3, 60, day=1)), lake.silver)
     assert compared == [24]
     assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (3.0, 24)])
+
+
+def test_corrections_are_merged_by_city_day_and_spare_its_other_hours(lake, day_of, key_counts):
+    refine.merge_into_silver(day_of(99, 30), lake.silver)
+    refine.merge_into_silver(day_of(9, 31).where("hour(obs_time) < 20"), lake.silver)
+    assert key_counts == [1]
+    assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(9.0, 20), (99.0, 4)])
