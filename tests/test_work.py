@@ -193,3 +193,10 @@ def test_corrections_are_merged_by_city_day_and_spare_its_other_hours(lake, day_
     refine.merge_into_silver(day_of(9, 31).where("hour(obs_time) < 20"), lake.silver)
     assert key_counts == [1]
     assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(9.0, 20), (99.0, 4)])
+
+
+def test_a_batch_is_absorbed_by_city_day_and_spares_its_other_hours(lake, day_of, key_counts):
+    layers.absorb_revisions(day_of(1, 30), lake.silver)
+    layers.absorb_revisions(day_of(2, 30).where("hour(obs_time) < 20"), lake.silver)
+    assert key_counts == [1, 1]
+    assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 20), (1.0, 4)])
