@@ -120,7 +120,9 @@ def _with_medians(suspects: DataFrame, readings_by_node: DataFrame, reach: DataF
     a city's own reading out moves the median by at most one place.
     """
     keys, value = ["district", "obs_time"], ["obs_time", "temperature_c"]
-    per_node = summarize(readings_by_node, ["node", *value], votes="count(*)")
+    # The count and the join after it share this shuffle.
+    gathered = readings_by_node.repartition("node", "obs_time")
+    per_node = summarize(gathered, ["node", *value], votes="count(*)")
     asked = suspects.select(*keys).distinct().join(reach, "district")
     votes = summarize(
         asked.join(per_node, ["node", "obs_time"]), ["district", *value], votes="sum(votes)"

@@ -200,3 +200,10 @@ def test_a_batch_is_absorbed_by_city_day_and_spares_its_other_hours(lake, day_of
     layers.absorb_revisions(day_of(2, 30).where("hour(obs_time) < 20"), lake.silver)
     assert key_counts == [1, 1]
     assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 20), (1.0, 4)])
+
+
+def test_readings_are_shuffled_once_on_their_way_to_the_medians(warm_town, written):
+    periods = neighbours.biases(*warm_town)
+    by_value = r"hashpartitioning\(node.*temperature_c"
+    assert not any(re.search(by_value, physical_plan(rows)) for rows in written)
+    assert_rows(periods, [("A", at(0), at(11), 12, 10.0)])
