@@ -12,6 +12,7 @@ from skyledger.audits import neighbours, sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.scratch import materialize
+from skyledger.sources.inputs import table_scan
 from skyledger.sources.tables import Table
 from skyledger.streaming import jobs, layers
 from skyledger.streaming.runner import run_available, stream_new_files
@@ -207,3 +208,9 @@ def test_readings_are_shuffled_once_on_their_way_to_the_medians(warm_town, writt
     by_value = r"hashpartitioning\(node.*temperature_c"
     assert not any(re.search(by_value, physical_plan(rows)) for rows in written)
     assert_rows(periods, [("A", at(0), at(11), 12, 10.0)])
+
+
+def test_a_large_input_is_scanned_in_several_tasks_even_with_few_cores(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    noise(spark).write.parquet(str(tmp_path / "noise.parquet"))
+    assert table_scan(spark, str(tmp_path), "noise").rdd.getNumPartitions() > 2
