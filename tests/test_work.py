@@ -214,3 +214,8 @@ def test_a_large_input_is_scanned_in_several_tasks_even_with_few_cores(spark, se
     set_conf("spark.sql.files.minPartitionNum", 1)
     noise(spark).write.parquet(str(tmp_path / "noise.parquet"))
     assert table_scan(spark, str(tmp_path), "noise").rdd.getNumPartitions() > 2
+
+
+def test_an_increment_lists_its_keys_once_for_both_layers(lake, day_of, written):
+    layers.apply_increment(day_of(3, 30), lake.silver, lake.gold)
+    assert [rows.columns for rows in written if len(rows.columns) == 2] == [["city", "obs_date"]]
