@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from skyledger.audits import neighbours, sensors
+from skyledger.audits import deliveries, neighbours, sensors
 from skyledger.plans import refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.scratch import materialize
@@ -219,3 +219,9 @@ def test_a_large_input_is_scanned_in_several_tasks_even_with_few_cores(spark, se
 def test_an_increment_lists_its_keys_once_for_both_layers(lake, day_of, written):
     layers.apply_increment(day_of(3, 30), lake.silver, lake.gold)
     assert [rows.columns for rows in written if len(rows.columns) == 2] == [["city", "obs_date"]]
+
+
+def test_repeated_readings_take_one_shuffle_of_the_payloads(day_of):
+    report = deliveries.repeated_readings(materialize(day_of(1, 30).union(day_of(2, 31))))
+    assert ["payload" in columns for columns in shuffles(report)] == [True, False]
+    assert_rows(report.drop("city", "obs_time"), [(2, 2, 2, False)] * 24)
