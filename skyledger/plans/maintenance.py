@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.times import instant
 from skyledger.operators.grouping import summarize
 from skyledger.readings import cast_timestamps, newest_readings
-from skyledger.scratch import materialize, temporary_results
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 from skyledger.weather import BATCH_SCHEMA, READING_KEY, VERSION
 
@@ -70,7 +70,6 @@ def preview_merge(landed: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-@temporary_results()
 def compact_bronze(landed: DataFrame, expire_before: datetime, compacted: Table) -> tuple[int, int]:
     """Write one row per revision that is still of use; return the row counts before and after.
 
@@ -78,17 +77,17 @@ def compact_bronze(landed: DataFrame, expire_before: datetime, compacted: Table)
     is older than ``expire_before`` and has been superseded, so silver comes out the same.
     """
     is_old = f"{VERSION} < {instant(expire_before)}"
-    newest = summarize(landed, READING_KEY, **{VERSION: f"max({VERSION})"})
-    old_but_current = landed.where(is_old).join(
-        materialize(newest.where(is_old)), [*READING_KEY, VERSION], "left_semi"
-    )
+    # One shuffle by ranges of time serves the folding, the expiry and the files of each day.
     revisions = summarize(
-        landed.where(f"NOT {is_old}").unionByName(old_but_current),
+        landed.repartitionByRange("obs_time", "city"),
         [*READING_KEY, VERSION, "payload"],
         first_landed_at="min(landed_at)",
         deliveries="count(*)",
     )
-    compacted.replace(revisions)
+    newest = f"max({VERSION}) OVER (PARTITION BY city, obs_time) AS newest"
+    is_current = f"{VERSION} = newest AND city IS NOT NULL AND obs_time IS NOT NULL"
+    kept = revisions.selectExpr("*", newest).where(f"NOT {is_old} OR ({is_current})")
+    compacted.replace(kept, gather=False)
     before, after = landed.count(), compacted.read().count()
     logger.info("compacted %d bronze rows to %d", before, after)
     return before, after

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from skyledger.audits import deliveries, neighbours, sensors
-from skyledger.plans import refine, repairs
+from skyledger.plans import maintenance, refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import table_scan
@@ -225,3 +225,11 @@ def test_repeated_readings_take_one_shuffle_of_the_payloads(day_of):
     report = deliveries.repeated_readings(materialize(day_of(1, 30).union(day_of(2, 31))))
     assert ["payload" in columns for columns in shuffles(report)] == [True, False]
     assert_rows(report.drop("city", "obs_time"), [(2, 2, 2, False)] * 24)
+
+
+def test_compaction_takes_one_shuffle(spark, tmp_path, day_of, written):
+    table = Table(spark, str(tmp_path / "small"), maintenance.COMPACTED_SCHEMA, BY_OBSERVATION_DAY)
+    landed = materialize(day_of(1, 30).union(day_of(2, 31)).union(day_of(2, 31)))
+    assert maintenance.compact_bronze(landed, at(99), table) == (72, 24)
+    assert sum(len(shuffles(rows)) for rows in written) == 1
+    assert_rows(table.read().select("ingested_at", "deliveries"), [(at(31), 2)] * 24)
