@@ -55,17 +55,17 @@ def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> Dat
         wet_readings(silver)
         .join(nearby.members.withColumnRenamed("point", "city"), "city")
         .selectExpr("*", f"{floor_div(micros('obs_time'), HOUR)} AS hour")
-        .selectExpr("*", "home || '@' || hour AS vertex")
     )
     showers = summarize(
         wet,
-        ["node", "home", "hour", "vertex"],
+        ["node", "home", "hour"],
         first=f"min({micros('obs_time')})",
         last=f"max({micros('obs_time')})",
     )
     edges = _witnessed_edges(materialize(showers), materialize(nearby.links))
+    readings = wet.where("level = 0").selectExpr("*", f"{_vertex('home', 'hour')} AS vertex")
     systems = summarize(
-        with_component(wet.where("level = 0"), edges),
+        with_component(readings, edges),
         ["component"],
         first_city="min(struct(obs_time, city)).city",
         start_time="min(obs_time)",
@@ -77,31 +77,42 @@ def trace_rain(silver: DataFrame, cities: DataFrame, link_km: float = 25) -> Dat
     return systems.drop("component")
 
 
+def _vertex(home: str, hour: str) -> str:
+    return f"{home} || '@' || ({hour})"
+
+
 def _witnessed_edges(showers: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs of wet cells ``a`` and ``b`` that a link between two of their showers joins.
 
     One witness is enough. In widespread rain the largest few links between two cells supply it, and
     only the pairs that they leave open are tried with the others.
+    A pair is two cells, the first one's ``hour`` and a ``step`` of 0 or 1 to the hour of the other.
+    Pairs come from each cell's list of wet hours, which the calendar bounds.
     """
-    cells, ends = ["home", "partner_home"], ["a", "b"]
-    vertices = showers.select("home", "hour", "vertex").distinct()
-    same_or_next = "explode(array(hour, hour + 1)) AS hour"
+    cells = ["home", "partner_home"]
+    ends = [*cells, "hour", "step"]
+    wet_hours = summarize(showers, ["home"], hours="sort_array(collect_set(hour))")
+    shared_hours = "array_intersect(hours, transform(partner_hours, later -> later - step))"
     possible = (
-        vertices.selectExpr("home", "vertex AS a", same_or_next)
-        .join(links.select(*cells).distinct(), "home")
-        .join(vertices.toDF("partner_home", "hour", "b"), ["partner_home", "hour"])
-        .where("a != b")
+        links.select(*cells)
+        .distinct()
+        .join(wet_hours, "home")
+        .join(wet_hours.toDF("partner_home", "partner_hours"), "partner_home")
+        .selectExpr("*", "explode(IF(home = partner_home, array(1), array(0, 1))) AS step")
+        .selectExpr(*cells, "step", f"explode({shared_hours}) AS hour")
     )
-    reaching = showers.selectExpr("vertex AS a", "node", "last")
-    reached = showers.selectExpr("vertex", "node AS wet_node", "first")
-    in_time = F.expr(f"b = vertex AND partner = wet_node AND first - last <= {HOUR}")
+    reaching = showers.select("home", "hour", "node", "last")
+    reached = showers.selectExpr("node AS wet_node", "hour AS wet_hour", "first")
+    in_time = F.expr(f"partner = wet_node AND hour + step = wet_hour AND first - last <= {HOUR}")
 
     def witnessed(pairs: DataFrame, by: DataFrame) -> DataFrame:
-        tried = pairs.join(reaching, "a").join(by, ["node", *cells])
+        tried = pairs.join(reaching, ["home", "hour"]).join(by, ["node", *cells])
         return tried.join(reached, in_time, "left_semi").select(*ends).distinct()
 
     largest = [F.desc("partner_size"), F.xxhash64("node", "partner")]
     likely = top_per_key(links, cells, largest, _LIKELY_LINKS, "place")
     found = materialize(witnessed(possible, likely))
     with_more_links = possible.join(likely.where(f"place = {_LIKELY_LINKS}"), cells, "left_semi")
-    return found.union(witnessed(with_more_links.join(found, ends, "left_anti"), links))
+    edges = found.union(witnessed(with_more_links.join(found, ends, "left_anti"), links))
+    a, b = _vertex("home", "hour"), _vertex("partner_home", "hour + step")
+    return edges.selectExpr(f"{a} AS a", f"{b} AS b")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from skyledger.analytics import regions
 from skyledger.audits import deliveries, neighbours, sensors
 from skyledger.plans import maintenance, refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
@@ -233,3 +234,10 @@ def test_compaction_takes_one_shuffle(spark, tmp_path, day_of, written):
     assert maintenance.compact_bronze(landed, at(99), table) == (72, 24)
     assert sum(len(shuffles(rows)) for rows in written) == 1
     assert_rows(table.read().select("ingested_at", "deliveries"), [(at(31), 2)] * 24)
+
+
+def test_rain_is_linked_before_its_vertices_get_their_long_names(frame, warm_town, written):
+    wet = [silver_row(city, hour, 9.0, 1.0) for city, hour in [("A", 0), ("C", 1), ("D", 2.5)]]
+    systems = regions.trace_rain(frame(wet, SILVER_SCHEMA), warm_town[1])
+    assert not any({"vertex", "hour"} <= set(rows.columns) for rows in written)
+    assert_rows(systems.select("first_city", "wet_readings"), [("A", 2), ("D", 1)])
