@@ -14,6 +14,8 @@ from skyledger.plans import maintenance, refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import table_scan
+from skyledger.sources.landing import read_landing
+from skyledger.sources.replay import replay
 from skyledger.sources.tables import Table
 from skyledger.streaming import jobs, layers
 from skyledger.streaming.runner import run_available, stream_new_files
@@ -241,3 +243,9 @@ def test_rain_is_linked_before_its_vertices_get_their_long_names(frame, warm_tow
     systems = regions.trace_rain(frame(wet, SILVER_SCHEMA), warm_town[1])
     assert not any({"vertex", "hour"} <= set(rows.columns) for rows in written)
     assert_rows(systems.select("first_city", "wet_readings"), [("A", 2), ("D", 1)])
+
+
+def test_history_is_split_into_deliveries_unsorted(spark, lake, day_of, written):
+    arrivals = replay(day_of(1, 30).union(day_of(2, 60)), lake.landing, [at(40)])
+    assert [read_landing(spark, lake.landing).count() for _ in arrivals] == [24, 48]
+    assert not is_sorted_for_writing(written[-1], "delivery")
