@@ -20,12 +20,12 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import changes, lists, mix, sums
 from skyledger.llm.corpus import texts
+from skyledger.llm.lookup import Lookup, places_in
 from skyledger.llm.ngrams import (
     LARGEST_DISCOUNTED,
     START,
@@ -35,7 +35,6 @@ from skyledger.llm.ngrams import (
     context_weights,
     discount,
     good_turing,
-    places_in,
     without_first,
     without_last,
 )
@@ -157,7 +156,7 @@ def _back_off(model: KatzModel, order: int, requests: DataFrame) -> DataFrame:
         scores = np.append(units(shard.probabilities), 0)
         bases = units(np.append(shard.token_counts + 1, 1) / (unigrams.tokens + unigrams.size + 1))
         for rows in in_steps(parcels["parcel"]):
-            places, (doc_ids,) = places_in(shard.grams, rows.keys), rows.numbers
+            places, (doc_ids,) = shard.grams.places_of(rows.keys), rows.numbers
             seen, score = places >= 0, scores[places]
             unseen = rows.keys.filter(~seen)
             score[~seen] = units(shard.backoff_of(without_last(unseen)))
@@ -214,12 +213,12 @@ def _count(corpus: DataFrame, sharding: Sharding) -> DataFrame:
 
     def merge(parcels: pa.Table) -> pa.Table:
         rows = Rows.unpack(parcels["parcel"])
-        distinct = rows.keys.dictionary_encode()
-        counts = np.bincount(distinct.indices, rows.numbers[0]).astype(np.int64)
+        distinct, codes = Lookup(rows.keys).distinct()
+        counts = np.bincount(codes, rows.numbers[0]).astype(np.int64)
         rare = counts[counts <= LARGEST_DISCOUNTED + 1]
         shard = {
             "slot": parcels["slot"][:1],
-            "parcel": [Rows.of(distinct.dictionary, counts).pack()],
+            "parcel": [Rows.of(distinct, counts).pack()],
             "tokens": [counts.sum()],
             "size": [len(counts)],
             "spectrum": [np.bincount(rare, minlength=LARGEST_DISCOUNTED + 2)],
@@ -240,13 +239,13 @@ def _shortened_grams(counted: DataFrame, model: KatzModel) -> GroupedData:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slot, parcel in zip(batch["slot"].to_pylist(), batch["parcel"], strict=True):
-                wanted = without_first(Rows.unpack([parcel]).keys).unique()
+                wanted, _ = Lookup(without_first(Rows.unpack([parcel]).keys)).distinct()
                 yield lower.request(Grams.parse(wanted, order), np.full(len(wanted), slot))
 
     def answer(parcels: pa.Table, stored: pa.Table) -> pa.Table:
         shard = lower.load(stored)
         rows = Rows.unpack(parcels["parcel"]) if len(parcels) else Rows.of(None, [])
-        places = places_in(shard.grams, rows.keys)
+        places = shard.grams.places_of(rows.keys)
         found = shard.probabilities[places].view(np.int64), shard.token_counts[places]
         return pa.table(replies.send(Rows.of(rows.keys, *found), rows.numbers[0]))
 
@@ -263,14 +262,15 @@ def _build_shard(
     common_count: float,
 ) -> pa.Table:
     rows = Rows.unpack(counted["parcel"])
-    by_context = without_last(rows.keys).dictionary_encode()
-    contexts, order = by_context.dictionary, pc.sort_indices(by_context.indices).to_numpy()
+    contexts, codes = Lookup(without_last(rows.keys)).distinct()
+    # Sorting codes together with their positions is much quicker than a stable argsort.
+    ranked = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
+    owners, order = ranked >> 32, ranked & 0xFFFFFFFF
     grams, counts = rows.keys.take(order), rows.numbers[0][order]
-    owners = by_context.indices.to_numpy()[order]
     lower_chances, token_counts = np.zeros(len(counts)), counts
     if sharding.order > 1:
         shortened = Rows.unpack(replies["parcel"])
-        places = places_in(shortened.keys, without_first(grams))
+        places = Lookup(shortened.keys).places_of(without_first(grams))
         lower_chances = shortened.numbers[0].view(np.float64)[places]
         token_counts = shortened.numbers[1][places]
     freed = counts - discount(counts, discounted)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.arrays import mix, offsets_of, ranges
+from skyledger.llm.arrays import bytes_of, mix, offsets_of, ranges, strings_of
+from skyledger.llm.lookup import Lookup, places_in
 from skyledger.llm.parcels import Rows
 from skyledger.llm.words import hashes_of, split_words
 
@@ -47,13 +48,23 @@ class Grams:
         return cls(words.vocabulary, words.codes.reshape(len(spelled), order).T)
 
     def spelled(self) -> pa.Array:
-        return pc.binary_join_element_wise(*map(self.vocabulary.take, self.codes), " ")
+        order, size = len(self.codes), len(self.vocabulary)
+        if order == 1:
+            return self.vocabulary.take(self.codes[0])
+        # Taken in reading order, with a space before all but the first, tokens need no joining.
+        spaced = pc.binary_join_element_wise("", self.vocabulary, " ")
+        tokens = np.stack([self.codes[0], *(self.codes[1:] + size)], axis=1).ravel()
+        data, offsets = bytes_of(pa.concat_arrays([self.vocabulary, spaced]).take(tokens))
+        return strings_of(data, offsets[::order].astype(np.int32))
 
     def counted(self) -> tuple["Grams", np.ndarray]:
         """The distinct n-grams, those of one context together, and how often each occurs."""
         size = len(self.vocabulary)
-        prefixes, ranks = np.zeros((0, 1), np.int64), np.zeros(self.codes.shape[1], np.int64)
-        for codes in self.codes[:-1]:
+        if len(self.codes) == 1:
+            counts = np.bincount(self.codes[0])
+            return Grams(self.vocabulary, np.flatnonzero(counts)[None]), counts[counts > 0]
+        prefixes, ranks = np.arange(size)[None], self.codes[0].astype(np.int64)
+        for codes in self.codes[1:-1]:
             encoded = pa.array(ranks * size + codes).dictionary_encode()
             shorter, last = np.divmod(encoded.dictionary, size)
             prefixes = np.vstack([prefixes[:, shorter], last])
@@ -65,13 +76,14 @@ class Grams:
 
 def without_first(spelled: pa.Array) -> pa.Array:
     """N-grams of two or more tokens, without the first."""
-    return pc.split_pattern(spelled, " ", max_splits=1).flatten()[1::2]
+    data, offsets, spaces = _with_spaces(spelled)
+    return _parts(data, spaces[:, :1].ravel() + 1, offsets[1:])
 
 
 def without_last(spelled: pa.Array) -> pa.Array:
     """The contexts of n-grams."""
-    parts = pc.split_pattern(spelled, " ", max_splits=1, reverse=True).flatten()
-    return parts[::2] if len(parts) > len(spelled) else pa.repeat("", len(spelled))
+    data, offsets, spaces = _with_spaces(spelled)
+    return _parts(data, offsets[:-1], spaces[:, -1]) if spaces.size else pa.repeat("", len(spelled))
 
 
 @dataclass(frozen=True)
@@ -103,10 +115,10 @@ class Sharding:
 class Shard:
     """Each n-gram's probability and the count of its last token, and each context's weight."""
 
-    grams: pa.Array
+    grams: Lookup
     probabilities: np.ndarray
     token_counts: np.ndarray
-    contexts: pa.Array
+    contexts: Lookup
     backoffs: np.ndarray
 
     @classmethod
@@ -121,18 +133,14 @@ class Shard:
         names = pa.concat_arrays([spread, contexts.keys])
         weights = np.reshape(list(spread_weights.values()), (-1, 2)).T
         totals, backoffs = np.hstack([weights, contexts.numbers.view(np.float64)])
-        totals = totals[places_in(names, contexts.keys)]
+        overall = places_in(spread, contexts.keys)
+        totals = np.where(overall >= 0, totals[overall], totals[len(spread) :])
         probabilities = discount(counts, discounted) / totals[owners]
-        return cls(grams.keys, probabilities, token_counts, names, backoffs)
+        return cls(Lookup(grams.keys), probabilities, token_counts, Lookup(names), backoffs)
 
     def backoff_of(self, contexts: pa.Array) -> np.ndarray:
         """The backoff weights of contexts; 1 for one that was never seen."""
-        return np.append(self.backoffs, 1.0)[places_in(self.contexts, contexts)]
-
-
-def places_in(known: pa.Array, strings: pa.Array) -> np.ndarray:
-    """Where each string first stands among the known ones, or -1."""
-    return pc.index_in(strings, known).fill_null(-1).to_numpy()
+        return np.append(self.backoffs, 1.0)[self.contexts.places_of(contexts)]
 
 
 def good_turing(spectrum: list[int]) -> list[float]:
@@ -167,6 +175,19 @@ def context_weights(total, freed, covered) -> np.ndarray:
     return np.array([total + added, (freed + added) / (total + added) / (1 - covered)], np.float64)
 
 
+def _with_spaces(spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes and offsets of n-grams of one order, and for each a row of its spaces' places."""
+    data, offsets = bytes_of(spelled)
+    return data, offsets, np.flatnonzero(data == ord(" ")).reshape(len(spelled) or 1, -1)
+
+
+def _parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings at ascending ranges of bytes."""
+    bounds = np.zeros(2 * len(starts) + 1, np.int32)
+    bounds[1::2], bounds[2::2] = starts, ends
+    return strings_of(data, bounds).take(np.arange(1, len(bounds), 2, dtype=np.int32))
+
+
 def _combined(token_hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     hashes = np.zeros(codes.shape[1], np.uint64)
     for place in codes:

@@ -39,8 +39,13 @@ class Rows:
     def pack(self) -> bytes:
         """The keys' bytes, then their lengths and the numbers by byte position, each compressed."""
         data, offsets = bytes_of(self.keys)
-        table = np.ascontiguousarray(np.vstack([np.diff(offsets), self.numbers]), "<i8")
-        planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).tobytes()
+        table = [np.diff(offsets), *self.numbers]
+        planes = np.zeros((len(table), 8, len(self.keys)), np.uint8)
+        for by_position, column in zip(planes, table, strict=True):
+            unsigned = column.astype("<u8")
+            # Most numbers are small, and their higher bytes stay zero.
+            for position in range((int(unsigned.max(initial=0)).bit_length() + 7) // 8):
+                by_position[position] = unsigned.view(np.uint8)[position::8]
         keys, numbers = (pa.compress(part, "zstd", asbytes=True) for part in (data, planes))
         header = struct.pack(_HEADER, len(self.keys), len(table), len(data), len(keys))
         return header + keys + numbers

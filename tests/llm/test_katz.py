@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from skyledger.llm.katz import fit_katz, open_katz, score_texts
-from skyledger.llm.ngrams import good_turing
+from skyledger.llm.ngrams import Shard, good_turing
 from skyledger.llm.parcels import PARCELS, Exchange, Rows
 from skyledger.llm.queries import language_model_scores
 from tests.llm.samples import ODD_ROWS, prose
@@ -116,3 +117,20 @@ def test_relayed_parcels_bring_every_row_to_its_slot(spark):
     grouped = exchange.deliver(spark.range(500).mapInArrow(send, PARCELS))
     received = grouped.applyInArrow(receive, "slot LONG, key STRING, number LONG")
     assert_rows(received, [(number % 23, str(number), -number) for number in range(500)])
+
+
+def test_a_shard_is_not_hashed_again_for_every_search(monkeypatch):
+    numbers, ones = list(range(5000)), [1] * 5000
+    weights = pa.array([number + 2.0 for number in numbers]).view(pa.int64()).to_numpy()
+    grams = Rows.of(pa.array([f"w{number} x" for number in numbers]), ones, ones, numbers)
+    contexts = Rows.of(pa.array([f"w{number}" for number in numbers]), weights, weights)
+    stored = pa.table({"grams": [grams.pack()], "contexts": [contexts.pack()]})
+    shard, hashed, index_in = Shard.load(stored, good_turing([0] * 7), {}), [], pc.index_in
+
+    def counting(strings, known):
+        hashed.append(len(known))
+        return index_in(strings, known)
+
+    monkeypatch.setattr(pc, "index_in", counting)
+    assert shard.backoff_of(pa.array(["w7", "unseen", "w4999"])).tolist() == [9, 1, 5001]
+    assert sum(hashed) < 1000
