@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import HOUR, micros
-from skyledger.operators.grouping import summarize
+from skyledger.operators.grouping import summarize, with_keys
 from skyledger.operators.series import Series, later
 from skyledger.readings import project_readings
 from skyledger.scratch import materialize, temporary_results
@@ -62,7 +62,10 @@ def keep_repairs(
     """Pair each null or impossible temperature with the first good revision soon after it."""
 
     def derive(revisions: DataFrame) -> DataFrame:
-        timed = revisions.selectExpr("*", f"{micros(VERSION)} AS moment")
+        # Most hours of a day with a bad temperature never had one, and so have nothing to pair.
+        ever_bad = materialize(revisions.where(_IS_BAD).select(*READING_KEY).distinct())
+        needed = materialize(with_keys(revisions, ever_bad))
+        timed = needed.selectExpr("*", f"{micros(VERSION)} AS moment")
         versions = summarize(
             timed,
             [*READING_KEY, "moment"],
