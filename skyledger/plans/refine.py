@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.checks import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS
+from skyledger.operators.grouping import summarize, with_keys
 from skyledger.operators.merge import effective_rows, merge_if_newer
 from skyledger.operators.quality import count_violations, enforce, run_checks, verdicts
 from skyledger.plans.lakehouse import Lakehouse
@@ -15,7 +16,7 @@ from skyledger.plans.progress import pending_partitions
 from skyledger.readings import daily_rollup, newest_readings
 from skyledger.scratch import materialize, temporary_results
 from skyledger.sources.literals import literal_rows
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Gathered, Table
 from skyledger.streaming.layers import touched_city_days
 from skyledger.weather import READING_KEY, VERSION
 
@@ -53,6 +54,7 @@ def refresh_gold(silver_name: str, gold: Table) -> int:
     return enforce(run_checks(gold.read(), GOLD_CHECKS))
 
 
+@temporary_results()
 def check_silver(lake: Lakehouse) -> int:
     """Run the silver checks on the whole table, reading only the days changed since the last time.
 
@@ -63,7 +65,7 @@ def check_silver(lake: Lakehouse) -> int:
     saved = memory.read()
     changed = {day for day, folder in folders.items() if folder not in saved}
     rows = lake.silver.read(changed).selectExpr("*", f"{lake.silver.partition_name()} AS day")
-    counted = count_violations(rows, SILVER_CHECKS, by=["day"])
+    counted = _violations_by_day(rows)
     schema = counted.drop("day").schema
     nothing = [0] * len(schema)
     if changed:
@@ -79,7 +81,8 @@ def merge_into_silver(landed: DataFrame, silver: Table) -> None:
     """Merge each landed reading's newest revision where it is newer than the stored row.
 
     Only the days that the landed rows touch are read, and only those that change are rewritten.
-    Readings of a day that silver does not have yet can match nothing, so they enter no join.
+    Readings of a day that silver does not have yet can match nothing, so they enter no join and
+    no second shuffle.
     """
     newest, stored_days = newest_readings(landed, by_day=True), silver.partitions()
     if not stored_days:
@@ -90,7 +93,24 @@ def merge_into_silver(landed: DataFrame, silver: Table) -> None:
     offered, first_of_day = newest.where(may_match), newest.where(~may_match)
     stored = silver.matching(materialize(touched_city_days(offered)))
     changes = materialize(effective_rows(stored, offered, READING_KEY, VERSION))
-    silver.update(
-        materialize(touched_city_days(changes.union(first_of_day))),
-        lambda old: merge_if_newer(old, changes, READING_KEY, VERSION).unionByName(first_of_day),
-    )
+
+    def merge(old: DataFrame) -> Gathered:
+        merged = merge_if_newer(old, changes, READING_KEY, VERSION)
+        return Gathered(silver.gather(merged).unionByName(first_of_day))
+
+    silver.update(materialize(touched_city_days(changes.union(first_of_day))), merge)
+
+
+def _violations_by_day(rows: DataFrame) -> DataFrame:
+    """The counts of the silver checks for each ``day``.
+
+    A key can only repeat in a city-day that has more rows than distinct hours, so only the rows of
+    those are grouped by key.
+    """
+    hours = "coalesce(bit_count(bit_or(shiftleft(1, hour(obs_time)))), 0)"
+    city_days = summarize(rows, ["day", "city"], is_crowded=f"count(*) > {hours}")
+    crowded = with_keys(rows, materialize(city_days.where("is_crowded").drop("is_crowded")))
+    on_keys = [check for check in SILVER_CHECKS if check.unique]
+    on_rows = [check for check in SILVER_CHECKS if not check.unique]
+    repeats = count_violations(crowded, on_keys, by=["day"]).drop("total")
+    return count_violations(rows, on_rows, by=["day"]).join(repeats, "day", "left").fillna(0)

@@ -46,6 +46,13 @@ class Partitioning:
         return f"{listed} OR {self.column} IS NULL" if NULL_PARTITION in names else listed
 
 
+@dataclass(frozen=True)
+class Gathered:
+    """Rows that are already together by partition, and can be stored without another shuffle."""
+
+    rows: DataFrame
+
+
 class Table:
     """The catalog table ``name``, with its files under ``path`` and one writer at a time.
 
@@ -129,21 +136,29 @@ class Table:
         """Replace the stored rows of all or some partitions with ``change(those rows)``."""
         self.replace(change(self.read(partitions)), partitions)
 
-    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def update(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame | Gathered]
+    ) -> set[str]:
         """Replace the rows that have one of ``keys`` with ``change(those rows)``.
 
         ``keys`` is read several times and must determine the partition or hold its column; the
         partitions touched are returned. If Spark finds the keys small enough to broadcast, no other
-        row is shuffled, so prefer coarse keys such as a city and a day.
+        row is shuffled, so prefer coarse keys such as a city and a day. The changed rows are
+        shuffled into files of a good size unless they come as ``Gathered``.
         """
         if partitions := self.partitions_of(keys):
             stored = self._scan(partitions)
-            matched = self._declared(with_keys(stored, keys))
-            changed = self._stored_form(change(matched), gather=True)
+            result = change(self._declared(with_keys(stored, keys)))
+            is_gathered = isinstance(result, Gathered)
+            changed = self._stored_form(result.rows if is_gathered else result, not is_gathered)
             others = self._stored_form(without_keys(stored, keys), gather=False)
             self._write(others.union(changed), partitions)
         return partitions
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, shuffled so that they give files of a good size."""
+        return self._declared(self._stored_form(rows, gather=True))
+
     def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add files to the partitions where they lie. A stop may leave only some of them added."""
         self.ensure()

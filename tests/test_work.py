@@ -272,3 +272,15 @@ def test_only_readings_that_were_ever_bad_are_paired(space, deliver, monkeypatch
     run_available(job, space.checkpoint)
     assert grouped == [2]
     assert_rows(pairs.read(), [("A", at(5), at(30), at(31), 5.0)])
+
+
+def test_readings_of_new_days_are_stored_without_a_second_shuffle(lake, day_of, set_conf):
+    refine.merge_into_silver(day_of(1, 30), lake.silver)
+    # Ranges then spread a day over several tasks, which a shuffle by day would fold into one.
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.files.openCostInBytes", "1g")
+    refine.merge_into_silver(day_of(2, 60).union(day_of(3, 60, day=1)), lake.silver)
+    folders = sorted(lake.silver.locations().values())
+    corrected, new = (len(list(Path(lake.silver.path, f).glob("*.parquet"))) for f in folders)
+    assert corrected == 1 and new > 1
+    assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (3.0, 24)])
