@@ -41,10 +41,18 @@ def effective_rows(
 
 
 def merge_greatest(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    in_ranges: bool = False,
 ) -> DataFrame:
-    """Keep each key's greatest row of both sides, so the order of batches never matters."""
-    return latest_per_key(target.unionByName(source), keys, order)
+    """Keep each key's greatest row of both sides, so the order of batches never matters.
+
+    With ``in_ranges``, the one shuffle is by ranges of the keys, and both sides are read twice.
+    """
+    both = target.unionByName(source)
+    return latest_per_key(both.repartitionByRange(*keys) if in_ranges else both, keys, order)
 
 
 def upsert_stamped(

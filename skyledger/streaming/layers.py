@@ -15,7 +15,7 @@ from skyledger.operators.grouping import summarize, with_keys
 from skyledger.operators.merge import merge_greatest
 from skyledger.readings import CITY_DAY, OBSERVATION_DAY, daily_rollup, project_readings
 from skyledger.scratch import materialize, temporary_results
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Gathered, Table
 from skyledger.weather import DAY_KEY, READING_KEY, VERSION
 
 
@@ -41,7 +41,8 @@ def absorb_revisions(landed: DataFrame, silver: Table) -> set[str]:
     Unlike in the daily merge, a tie of versions goes to the greater measures and not to the
     stored row, so the result does not depend on how the rows were split into batches.
     """
-    return _absorb(landed, materialize(touched_city_days(landed)), silver)
+    arrived = materialize(project_readings(landed))
+    return _absorb(arrived, materialize(touched_city_days(arrived)), silver)
 
 
 def touched_city_days(landed: DataFrame) -> DataFrame:
@@ -57,8 +58,9 @@ def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
     Summaries are recomputed from silver and not adjusted, so a replaced value leaves no trace in
     a minimum or maximum, and applying an increment twice changes nothing.
     """
-    touched = materialize(touched_city_days(landed))
-    days = _absorb(landed, touched, silver)
+    arrived = materialize(project_readings(landed))
+    touched = materialize(touched_city_days(arrived))
+    days = _absorb(arrived, touched, silver)
     _summarize(touched, silver.read(days), gold)
 
 
@@ -84,11 +86,19 @@ def append_unseen(rows: DataFrame, table: Table, touched: DataFrame | None = Non
     table.append(summarize(both, columns, seen="max(seen)").where("NOT seen"), gather=False)
 
 
-def _absorb(landed: DataFrame, touched: DataFrame, silver: Table) -> set[str]:
-    new = project_readings(landed)
-    return silver.update(touched, lambda old: merge_greatest(old, new, READING_KEY, [VERSION]))
+def _absorb(arrived: DataFrame, touched: DataFrame, silver: Table) -> set[str]:
+    def merge(old: DataFrame) -> Gathered:
+        # Ranges of day, city and time bring revisions together and gather the days into files.
+        sides, keys = (_dated(old), _dated(arrived)), ["obs_date", *READING_KEY]
+        return Gathered(merge_greatest(*sides, keys, [VERSION], in_ranges=True))
+
+    return silver.update(touched, merge)
+
+
+def _dated(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date")
 
 
 def _summarize(touched: DataFrame, silver: DataFrame, gold: Table) -> None:
-    readings = with_keys(silver.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date"), touched)
+    readings = with_keys(_dated(silver), touched)
     gold.update(touched, lambda _: daily_rollup(readings, DAY_KEY))

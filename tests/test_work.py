@@ -284,3 +284,10 @@ def test_readings_of_new_days_are_stored_without_a_second_shuffle(lake, day_of,
     corrected, new = (len(list(Path(lake.silver.path, f).glob("*.parquet"))) for f in folders)
     assert corrected == 1 and new > 1
     assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (3.0, 24)])
+
+
+def test_a_batch_is_merged_and_stored_with_one_shuffle(lake, day_of, written):
+    layers.absorb_revisions(day_of(1, 30), lake.silver)
+    layers.absorb_revisions(day_of(2, 31).union(day_of(3, 29)).union(day_of(4, 60, 1)), lake.silver)
+    assert len(shuffles(written[-1])) == 1
+    assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (4.0, 24)])
