@@ -103,7 +103,9 @@ def known_at_runs(landed: DataFrame, run_hour: int = 7) -> DataFrame:
     leaves a city one row per day, and the best so far is carried forward to the later runs.
     """
     known_from = f"{micros('greatest(landed_at, obs_time)')} - {run_hour * HOUR}"
-    arrivals = cast_timestamps(landed).selectExpr("*", f"{ceil_div(known_from, DAY)} AS from_day")
+    arrivals = cast_timestamps(landed).selectExpr(
+        *READING_KEY, "payload", VERSION, f"{ceil_div(known_from, DAY)} AS from_day"
+    )
     latest = contenders(arrivals, ["city", "from_day"], ["obs_time", VERSION])
     news = summarize(
         parse_payload(latest, ["temperature_c"]),

@@ -35,6 +35,13 @@ def test_contenders_are_the_tied_leaders_of_each_task(spark):
     assert_rows(contenders(rows, ["key"], ["version"]), [("a", 9), ("a", 19)] * 2)
 
 
+def test_contenders_put_null_least_and_nan_greatest(frame):
+    leaders = [("a", float("nan"), 1), (None, -1.0, None), ("b", None, 2), ("c", None, None)]
+    beaten = [("a", 9.0, 5), ("a", None, 7), (None, None, 3), ("b", None, 1), ("b", None, None)]
+    rows = frame(beaten + leaders, "key STRING, first DOUBLE, second INT").coalesce(1)
+    assert_rows(contenders(rows, ["key"], ["first", "second"]), leaders)
+
+
 def test_duplicate_keys_treat_null_as_a_value(frame):
     rows = frame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "key STRING")
     assert_rows(duplicate_keys(rows, ["key"]), [("a", 3), (None, 2)])

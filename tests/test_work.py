@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from skyledger.analytics import regions
-from skyledger.audits import deliveries, neighbours, payloads, sensors
+from skyledger.audits import deliveries, neighbours, payloads, revisions, sensors
 from skyledger.plans import maintenance, refine, repairs
 from skyledger.readings import BY_OBSERVATION_DAY
 from skyledger.scratch import materialize
@@ -291,3 +291,12 @@ def test_a_batch_is_merged_and_stored_with_one_shuffle(lake, day_of, written):
     layers.absorb_revisions(day_of(2, 31).union(day_of(3, 29)).union(day_of(4, 60, 1)), lake.silver)
     assert len(shuffles(written[-1])) == 1
     assert_rows(lake.silver.read().groupBy("temperature_c").count(), [(2.0, 24), (4.0, 24)])
+
+
+def test_conditions_at_runs_neither_sort_nor_shuffle_payloads(day_of, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    landed = materialize(day_of(9, 29).union(day_of(2, 30)).union(day_of(1, 30)))
+    known = revisions.known_at_runs(landed)
+    held = re.findall(r"\) (?:Sort|Exchange)\nInput \[\d+\]: (.*)", physical_plan(known))
+    assert held and not any("payload" in columns for columns in held)
+    assert_rows(known, [("A", at(31), at(23), at(30), 2.0, 480)])
