@@ -60,14 +60,20 @@ def apply_increment(landed: DataFrame, silver: Table, gold: Table) -> None:
     """
     arrived = materialize(project_readings(landed))
     touched = materialize(touched_city_days(arrived))
+    stored_days = silver.partitions()
     days = _absorb(arrived, touched, silver)
-    _summarize(touched, silver.read(days), gold)
+    readings = with_keys(_dated(silver.read(days & stored_days)), touched)
+    # All readings of a day that is new to silver have just arrived, so no join has to find them.
+    if new_days := days - stored_days:
+        readings = readings.union(_dated(silver.read(new_days)))
+    _summarize(touched, readings, gold)
 
 
 @temporary_results()
 def summarize_again(changed: DataFrame, silver: DataFrame, gold: Table) -> None:
     """Recompute gold's city-days that hold a changed reading; one without readings goes."""
-    _summarize(materialize(touched_city_days(changed)), silver, gold)
+    touched = materialize(touched_city_days(changed))
+    _summarize(touched, with_keys(_dated(silver), touched), gold)
 
 
 @temporary_results()
@@ -99,6 +105,5 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("*", f"{OBSERVATION_DAY} AS obs_date")
 
 
-def _summarize(touched: DataFrame, silver: DataFrame, gold: Table) -> None:
-    readings = with_keys(_dated(silver), touched)
+def _summarize(touched: DataFrame, readings: DataFrame, gold: Table) -> None:
     gold.update(touched, lambda _: daily_rollup(readings, DAY_KEY))

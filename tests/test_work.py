@@ -300,3 +300,19 @@ def test_conditions_at_runs_neither_sort_nor_shuffle_payloads(day_of, set_conf):
     held = re.findall(r"\) (?:Sort|Exchange)\nInput \[\d+\]: (.*)", physical_plan(known))
     assert held and not any("payload" in columns for columns in held)
     assert_rows(known, [("A", at(31), at(23), at(30), 2.0, 480)])
+
+
+def test_new_days_are_summarized_without_a_join(lake, day_of, monkeypatch):
+    joined, with_keys = [], layers.with_keys
+
+    def counting(rows, keys):
+        joined.append(rows.count())
+        return with_keys(rows, keys)
+
+    monkeypatch.setattr(layers, "with_keys", counting)
+    layers.apply_increment(day_of(1, 30), lake.silver, lake.gold)
+    increment = day_of(3, 60).where("hour(obs_time) < 12").union(day_of(5, 60, day=1))
+    for _ in range(2):
+        layers.apply_increment(increment, lake.silver, lake.gold)
+        assert_rows(lake.gold.read().select("avg_temp_c", "readings"), [(2.0, 24), (5.0, 24)])
+    assert joined == [0, 24, 48]
